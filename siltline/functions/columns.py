@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -25,6 +26,16 @@ def packed(names: Iterable[str]) -> Column:
     return F.struct(*map(quoted, names))
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """A list as one literal. ``lit`` would send it to the JVM element by element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def position_of(names: Column | str, name: Column) -> Column:
+    """The first position of a name in an array, from 0; -1, at which ``get`` finds null, if it is not there."""
+    return F.array_position(names, name).cast("int") - 1
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, or there is none."""
     return reduce(and_, conditions, F.lit(True))

@@ -47,14 +47,14 @@ def window_start(instant: Column | str, width: timedelta) -> Column:
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(width))))
 
 
-def utc_day(instant: Column | str) -> Column:
-    """The UTC day of an instant."""
-    return F.date_from_unix_date((F.unix_seconds(window_start(instant, DAY)) / DAY.total_seconds()).cast("int"))
+def utc_day_sql(instant: str) -> str:
+    """SQL for the UTC day of an instant. A cast to date would use the session's zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
 
 
-def day_start(day: Column | str) -> Column:
-    """00:00 UTC of a date column."""
-    return F.timestamp_micros(F.unix_date(day) * micros(DAY))
+def utc_day(instant: str) -> Column:
+    """The UTC day of a timestamp column or SQL expression."""
+    return F.expr(utc_day_sql(instant))
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from siltline.functions.columns import evaluate_once, quoted
+from siltline.functions.columns import constant, evaluate_once, position_of, quoted
 from siltline.functions.text import is_blank, is_plain_decimal
 from siltline.operators.inference import csv_column_types, csv_header_counts, json_field_tallies, majority_type
 from siltline.operators.rescue import CORRUPT_RECORD, IS_CORRUPT, RESCUED, parse_with_rescue, with_rescued_data
 from siltline.sources.csv_text import cell, csv_records, header_names
 from siltline.sources.json_text import entries_as_written, source_name, sourced_field, texts_by_name
+from siltline.sources.schema_log import added_fields
 
 # A table stops growing at this width. The values of any further field are kept in _rescued_data.
 MAX_COLUMNS = 1_000
@@ -28,7 +29,7 @@ _TYPES = {"string": StringType(), "long": LongType(), "double": DoubleType(), "b
 # Names that parsing and storage use for their own columns.
 _RESERVED = {
     *("_batch_id", "_partition", "_metadata", "_rescued", "_rescued_data", "_is_corrupt"),
-    *("_is_object", "_json", "_names", "_unfilled", "_entries", "header", "cells", "line_no"),
+    *("_is_object", "_json", "_names", "_unfilled", "_entries", "_values", "header", "cells", "line_no"),
 }
 
 
@@ -36,9 +37,9 @@ _RESERVED = {
 class JsonLines:
     """Typed JSON objects, one per ``line_text``. Values that do not fit go to ``_rescued_data``.
 
-    A field becomes a column once it has a value. It takes the type of its entry in ``hints``, or else that of most
-    of its values, or string without ``infer_types``. A hinted name in another case is taken for a misspelling and
-    is rescued. Without ``evolve``, only hinted fields become columns.
+    The ``hints`` are columns from the start, and a hinted name in another case is rescued as a misspelling. With
+    ``evolve``, any other field becomes a column once it has a value. It takes the type of most of its values, or
+    string without ``infer_types``.
     """
 
     hints: StructType = field(default_factory=StructType)
@@ -46,15 +47,15 @@ class JsonLines:
     evolve: bool = True
 
     def discover(self, lines: DataFrame, schema: StructType) -> list[StructField]:
-        hinted = {source_name(hint): hint for hint in self.hints}
-        name = F.col("field_name")
-        admitted = name.isin(*hinted) | (F.lit(self.evolve) & ~F.lower(name).isin(*map(str.lower, hinted)))
-        unfamiliar = lines.where(F.size(F.array_except(F.json_object_keys("line_text"), _known(schema))) > 0)
-        tallies = json_field_tallies(unfamiliar, "line_text").where((F.col("filled_count") > 0) & admitted)
-        found = unknown_fields(tallies.select(name, majority_type() if self.infer_types else F.lit("string")), schema)
-        taken = [*schema.names, *lines.columns, *self.hints.names]
-        inferred = name_columns([entry for entry in found if entry[0] not in hinted], taken)
-        return [hinted[source] for source in hinted if source in dict(found)] + inferred
+        hinted = added_fields(schema, self.hints)
+        if not self.evolve:
+            return hinted
+        known = StructType([*schema, *hinted])
+        unfamiliar = lines.where(F.size(F.array_except(F.json_object_keys("line_text"), _known(known))) > 0)
+        misspelt = F.lower("field_name").isin([source_name(hint).lower() for hint in self.hints])
+        tallies = json_field_tallies(unfamiliar, "line_text").where((F.col("filled_count") > 0) & ~misspelt)
+        types = tallies.select("field_name", majority_type() if self.infer_types else F.lit("string"))
+        return hinted + name_columns(unknown_fields(types, known), [*known.names, *lines.columns])
 
     def parse(self, lines: DataFrame, schema: StructType) -> DataFrame:
         parsed = parse_with_rescue(lines.where(~is_blank("line_text")), "line_text", schema)
@@ -79,17 +80,19 @@ class JsonDocuments:
     def parse(self, files: DataFrame, schema: StructType) -> DataFrame:
         # Reversed, so that the last of a repeated name is the one found.
         entries = F.reverse(entries_as_written("file_text"))
-        documents = evaluate_once(files.where(~is_blank("file_text")), "_entries", entries)
+        documents = evaluate_once(files.where(~is_blank("file_text")), "_entries", entries).selectExpr(
+            "*", "inline(array(struct(_entries.key AS _names, _entries.value AS _values)))"
+        )
 
         def last_value(name: Column) -> Column:
-            return F.get("_entries.value", F.array_position("_entries.key", name).cast("int") - 1)
+            return F.get("_values", position_of("_names", name))
 
-        beyond_schema = _values_of(F.array_except("_entries.key", _known(schema)), last_value)
-        corrupt = F.isnull("_entries")
+        beyond_schema = _values_of(F.array_except("_names", _known(schema)), last_value)
+        corrupt = F.isnull("_names")
         columns = {column.name: last_value(F.lit(source_name(column))) for column in schema}
         rescued = F.when(corrupt, F.create_map(F.lit(CORRUPT_RECORD), "file_text")).otherwise(beyond_schema)
         parsed = with_rescued_data(documents.withColumns({**columns, RESCUED: rescued}))
-        return parsed.withColumn(IS_CORRUPT, corrupt).drop("file_text", "_entries")
+        return parsed.withColumn(IS_CORRUPT, corrupt).drop("file_text", "_entries", "_names", "_values")
 
 
 @dataclass(frozen=True)
@@ -158,7 +161,7 @@ def name_columns(
 
 
 def _known(schema: StructType) -> Column:
-    return F.array(*(F.lit(source_name(column)) for column in schema)).cast("array<string>")
+    return constant([source_name(column) for column in schema], "array<string>")
 
 
 def unknown_fields(names_and_types: DataFrame, schema: StructType) -> list[tuple[str, str]]:

@@ -7,28 +7,33 @@ import math
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from siltline.operators.joins import join_skewed
-from siltline.sources.workspace import materialize
+from siltline.operators.joins import join_skewed, repeated_join
+from siltline.sources.workspace import checkpoint, materialize
+
+# How many further choices a node follows in one pass. Chains of ever lower hashes are rarely longer.
+_HOPS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``, which is one of its members.
 
-    Each pass merges every node into the neighbour, or itself, that hashes lowest, and drops the edges that have
-    become loops. A fresh hash per pass shrinks any graph by a constant factor on average, so even a long chain
-    takes a logarithmic number of passes over ever fewer edges (Bögeholz, Brand and Todor, ICDE 2020).
+    In each pass every node chooses the neighbour, or itself, that hashes lowest, and is merged into the node that
+    those choices lead to. Edges that have become loops are dropped. A fresh hash per pass shrinks any graph by a
+    constant factor on average, so even a long chain takes a logarithmic number of passes over ever fewer edges
+    (Bögeholz, Brand and Todor, ICDE 2020).
     """
     merges = []
-    edges = materialize(edges.select("a", "b"))
+    edges = checkpoint(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
-        ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-        choices = ends.select("node", F.explode(F.array("node", "other")).alias("choice"))
-        lowest = F.min_by("choice", F.xxhash64(F.lit(len(merges)), "choice"))
-        merged = materialize(choices.groupBy("node").agg(lowest.alias("component")))
-        merges.append(merged)
+        options = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
+        lowest = F.expr(f"min_by(option, xxhash64({len(merges)}, option)) AS component")
+        merged = choices = materialize(options.groupBy("node").agg(lowest))
+        for _ in range(_HOPS):
+            merged = _relabel(merged, "component", choices)
+        merges.append(materialize(merged))
         for end in ("a", "b"):
-            edges = _relabel(edges, end, merged)
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            edges = _relabel(edges, end, merges[-1])
+        edges = checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     labels = merges.pop()
     while merges:
@@ -41,16 +46,16 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _relabel(rows.withColumn("component", F.col(node)), "component", connected_components(edges))
 
 
-def co_occurrence_rank(sets: DataFrame, column: str, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def co_occurrence_rank(sets: DataFrame, column: str, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank of the ``node`` values that occur together in arrays of distinct values, weighted by how often.
 
     Returns each node's ``neighbour_count`` and ``score``. An array of k nodes is never spelt out as k² pairs: what
     a node receives through it is the total of all its members less the node's own share.
     """
-    groups = sets.where(F.size(column) > 1).groupBy(F.sort_array(column).alias("nodes")).agg(F.count("*").alias("weight"))
+    groups = sets.where(F.size(column) > 1).groupBy(F.sort_array(column).alias("nodes")).count()
     memberships = materialize(
-        groups.withColumn("group", F.monotonically_increasing_id()).select(
-            "group", "weight", (F.size("nodes") - 1).alias("others"), F.explode("nodes").alias("node")
+        groups.withColumn("group", F.monotonically_increasing_id()).selectExpr(
+            "group", "count AS weight", "size(nodes) - 1 AS others", "explode(nodes) AS node"
         )
     )
     nodes = materialize(
@@ -58,14 +63,14 @@ def co_occurrence_rank(sets: DataFrame, column: str, damping: float = 0.85, tole
         .agg(F.expr("double(sum(weight * others)) AS degree"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    members = materialize(join_skewed(memberships, nodes.select("node", "id"), ["node"]).select("group", "weight", "id"))
-    scores = _solve_rank(nodes.select("id", "degree"), members, damping, tolerance)
+    members = checkpoint(join_skewed(memberships, nodes, ["node"]).select("group", "weight", "id"))
+    scores = _solve_rank(nodes, members, damping, tolerance)
     return nodes.join(_neighbour_counts(members), "id").join(scores, "id").select("node", "neighbour_count", "score")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return join_skewed(rows, renamed, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    joined = join_skewed(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:
@@ -81,51 +86,50 @@ def _solve_rank(nodes: DataFrame, members: DataFrame, damping: float, tolerance:
     """Solve (D - damping W) x = (1 - damping) / N for the scores D x, where D holds the degrees.
 
     The weights W are symmetric, so conjugate gradients apply, and need a fraction of the passes of the usual power
-    iteration. Each pass is one job, which also reports the inner products that the next one needs.
+    iteration. The pass that multiplies by the matrix also reports the inner products that the next one needs.
     """
-    share = (1 - damping) / max(nodes.count(), 1)
-    state = nodes.withColumns({"x": F.lit(0.0), "residual": F.lit(share), "direction": share / F.col("degree")})
+    count, total_degree = nodes.selectExpr("greatest(count(*), 1)", "coalesce(sum(degree), 1)").first()
+    # The first guess makes each score proportional to the node's degree.
+    residual = f"{1 - damping!r}D * ({1 / count!r}D - degree / {total_degree!r}D)"
+    state = nodes.selectExpr(
+        "id", "degree", f"{1 / total_degree!r}D AS x", f"{residual} AS residual", f"{residual} / degree AS direction"
+    )
     products = {
         "rr": "residual * residual / degree",
         "rq": "residual * image / degree",
         "qq": "image * image / degree",
         "pq": "direction * image",
     }
+    sums = [F.expr(f"coalesce(sum({term}), 0.0D) AS {name}") for name, term in products.items()]
+    with_members = repeated_join(members, nodes, ["id"])
+    goal = (tolerance * (1 - damping)) ** 2 / total_degree
     # The error shrinks at least this much per pass, whatever the graph; twice the implied count is a safe limit.
     worst_rate = (1 - math.sqrt(1 - damping**2)) / damping
-    goal = None
     for _ in range(2 * math.ceil(math.log(tolerance, worst_rate))):
         observed = Observation()
-        sums = (F.expr(f"coalesce(sum({term}), 0.0D) AS {name}") for name, term in products.items())
-        state = materialize(_with_image(state, members, damping).observe(observed, *sums))
-        rr, rq, qq, pq = (observed.get[name] for name in products)
-        goal = rr * tolerance**2 if goal is None else goal
+        inflows = _inflows(with_members(state.select("id", "direction")))
+        state = checkpoint(_with_image(state, inflows, damping).observe(observed, *sums))
+        rr, rq, qq, pq = map(observed.get.get, products)
         step = rr / pq if pq else 0.0
-        remaining = max(rr - 2 * step * rq + step**2 * qq, 0.0)
-        state = state.withColumns(
-            {"x": F.col("x") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
-        )
+        remaining = rr - 2 * step * rq + step**2 * qq
+        x, residual = f"(x + {step!r}D * direction)", f"(residual - {step!r}D * image)"
         if remaining <= goal:
-            return state.selectExpr("id", "x * degree AS score")
-        state = state.withColumn("direction", F.expr("residual / degree") + remaining / rr * F.col("direction"))
+            return state.selectExpr("id", f"{x} * degree AS score")
+        direction = f"{residual} / degree + {remaining / rr!r}D * direction"
+        state = state.selectExpr("id", "degree", f"{x} AS x", f"{residual} AS residual", f"{direction} AS direction")
     raise ArithmeticError(f"the ranks did not settle to within {tolerance}")
 
 
-def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
-    """Add ``image``, the product of (D - damping W) and ``direction``. A group is no larger than one input array."""
-    groups = (
-        join_skewed(members, state.select("id", "direction"), ["id"])
-        .groupBy("group", "weight")
-        .agg(F.sum("direction").alias("total"), F.collect_list(F.struct("id", "direction")).alias("members"))
-    )
-    inflows = groups.selectExpr("weight", "total", "inline(members)").selectExpr(
-        "id", "weight * (total - direction) AS inflow"
-    )
-    carried = ("degree", "x", "residual", "direction")
-    return (
-        state.select("id", *carried)
-        .unionByName(inflows, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*carried, "inflow")))
-        .select("id", *carried, (F.expr("degree * direction") - damping * F.col("inflow")).alias("image"))
+def _inflows(members: DataFrame) -> DataFrame:
+    """What each member receives through each of its groups. A group is no larger than one input array."""
+    groups = members.groupBy("group", "weight").agg(
+        F.expr("sum(direction) AS total"), F.expr("collect_list(struct(id, direction)) AS members")
     )
+    return groups.selectExpr("*", "inline(members)").selectExpr("id", "weight * (total - direction) AS inflow")
+
+
+def _with_image(state: DataFrame, inflows: DataFrame, damping: float) -> DataFrame:
+    """Add ``image``, the product of (D - damping W) and ``direction``."""
+    carried = (F.expr(f"sum({name}) AS {name}") for name in ("degree", "x", "residual", "direction"))
+    image = F.expr(f"sum(degree * direction) - {damping!r}D * sum(inflow) AS image")
+    return state.unionByName(inflows, allowMissingColumns=True).groupBy("id").agg(*carried, image)

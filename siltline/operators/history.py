@@ -28,7 +28,7 @@ VALID_FROM, VALID_TO, IS_CURRENT = VALIDITY = ("valid_from", "valid_to", "is_cur
 
 def history_table(spark: SparkSession, path: str) -> SnapshotTable:
     """A table that keeps current and closed versions apart, so that a merge never rewrites the closed ones."""
-    return SnapshotTable(spark, path, partition_by=F.col(IS_CURRENT))
+    return SnapshotTable(spark, path, partition_by=IS_CURRENT)
 
 
 def open_versions(rows: DataFrame, clock: datetime) -> DataFrame:
@@ -90,7 +90,7 @@ def daily_values(history: DataFrame, keys: Sequence[str], value: str, first_day:
     """Each key's ``value`` at 00:00 UTC of every ``snapshot_day`` in a range on which it had a valid version."""
 
     def last_midnight_before(instant: str) -> Column:
-        return utc_day(F.timestamp_micros(F.unix_micros(instant) - 1))
+        return utc_day(f"timestamp_micros(unix_micros({instant}) - 1)")
 
     covered = history.withColumns(
         {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,29 +29,14 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """
     if _under_broadcast_threshold(right):
         return left.join(right, list(keys), how)
+    return _salted_join(left, keys, how)(right)
 
-    spark = left.sparkSession
-    rate = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice(spark))
-    most_salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = materialize(
-        left.select(packed(keys).alias("_hot_key"))
-        .sample(rate, seed=0)
-        .groupBy("_hot_key")
-        .count()
-        .where(F.col("count") >= 3 * _SAMPLES_PER_SLICE)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"least(count div {_SAMPLES_PER_SLICE}, {2 * most_salts}) AS _salts")
-    )
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), packed(keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(left, F.pmod(F.xxhash64(*map(quoted, left.columns)), salts))
-    copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def repeated_join(left: DataFrame, stored_right: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Prepare :func:`join_skewed` once, for a loop whose right sides are all about the size of a stored table."""
+    if _under_broadcast_threshold(stored_right):
+        return lambda right: left.join(F.broadcast(right), list(keys))
+    return _salted_join(left, keys, "inner")
 
 
 def as_of_join(probes: DataFrame, facts: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
@@ -102,6 +87,31 @@ def interval_join(
     return found.groupBy(*probes.columns).agg(F.max(value).alias(value))
 
 
+def _salted_join(left: DataFrame, keys: Sequence[str], how: str) -> Callable[[DataFrame], DataFrame]:
+    spark = left.sparkSession
+    rate = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice(spark))
+    most_salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = materialize(
+        left.select(packed(keys).alias("_hot_key"))
+        .sample(rate, seed=0)
+        .groupBy("_hot_key")
+        .count()
+        .where(F.col("count") >= 3 * _SAMPLES_PER_SLICE)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .selectExpr("_hot_key", f"least(count div {_SAMPLES_PER_SLICE}, {2 * most_salts}) AS _salts")
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), packed(keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(left, F.pmod(F.xxhash64(*map(quoted, left.columns)), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return lambda right: dealt.join(salted(right, every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
 def _under_broadcast_threshold(rows: DataFrame) -> bool:
     """Whether the planner will broadcast these rows of its own accord."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

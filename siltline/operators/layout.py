@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltline.functions.columns import quoted
-from siltline.operators.ordered import with_running_sum
+from siltline.operators.ordered import with_cuts_passed, with_running_sum
 from siltline.sources.filesystem import Location
 from siltline.sources.landing import decoded_path
 from siltline.sources.records import from_records
@@ -81,7 +81,7 @@ def compact(table: SnapshotTable, target_file_bytes: int = TARGET_FILE_BYTES, cl
             continue
         change = Change("COMPACT", clock, {"partition": partition, "target_file_bytes": target_file_bytes})
         if partition:
-            table.replace_partitions([partition], table.read(partitions=[partition]).coalesce(needed), change, 0)
+            table.replace_partitions([partition], table.read(partitions=[partition]).coalesce(needed), change)
         else:
             table.overwrite(table.read().coalesce(needed), change)
         rewritten.append(partition)
@@ -94,14 +94,20 @@ def write_clustered(
     """Replace the table with ``files`` files that each cover a narrow range of every clustering column.
 
     A plain sort would serve only its first column. Here each further column is cut into stripes at its quantiles,
-    and the rows are sorted by stripe and then by the first column, so that the files tile the space.
+    and the rows are sorted by stripe and then by the first column, so that the files tile the space. Every other
+    stripe runs backwards, which keeps a file narrow when it spills over from one stripe into the next.
     """
     stripes = int(files ** (1 / len(columns)) + 1e-9)
-    order = [_stripe(rows, name, stripes) for name in columns[1:] if stripes > 1] + [*map(quoted, columns)]
-    # The hash lets a range boundary fall between rows that agree in all clustering columns.
-    tiled = rows.repartitionByRange(files, *order, F.xxhash64(*map(quoted, rows.columns))).sortWithinPartitions(*order)
-    properties = {**change.properties, CLUSTERING: list(columns)}
-    table.overwrite(tiled, Change(change.operation, change.clock, change.parameters, properties), rows_per_file=0)
+    striped, stripe_names = rows, []
+    for index, name in enumerate(columns[1:] if stripes > 1 else []):
+        if cuts := _quantile_cuts(rows, name, stripes):
+            stripe_names.append(f"_stripe_{index}")
+            striped = with_cuts_passed(striped, stripe_names[-1], F.col(quoted(name)), F.lit(cuts), len(cuts))
+    backwards = F.when(sum(map(F.col, stripe_names), F.lit(0)) % 2 == 1, F.col(quoted(columns[0]))).desc()
+    # The hash lets a boundary fall between rows that agree in all clustering columns.
+    order = [*stripe_names, backwards, *map(quoted, columns), F.xxhash64(*map(quoted, rows.columns))]
+    tiled = striped.repartitionByRange(files, *order).drop(*stripe_names).sortWithinPartitions(*map(quoted, columns))
+    table.overwrite(tiled, change.keeping(**{CLUSTERING: list(columns)}))
 
 
 def optimize(
@@ -178,10 +184,8 @@ def _version_that_wrote_live_files(table: SnapshotTable) -> Version:
     return version
 
 
-def _stripe(rows: DataFrame, name: str, stripes: int) -> Column:
-    """Number the quantile ranges of a column of any ordered type, from a sample of a few hundred values each."""
-    value = F.col(quoted(name))
+def _quantile_cuts(rows: DataFrame, name: str, stripes: int) -> list[Any]:
+    """Cut a column of any ordered type into equally filled stripes, from a sample of a few hundred values each."""
     rate = min(1.0, _SAMPLES_PER_STRIPE * stripes / max(rows.count(), 1))
-    sample = sorted(row[0] for row in rows.select(value).sample(rate, seed=0).dropna().collect())
-    cuts = {sample[len(sample) * index // stripes] for index in range(1, stripes)} if sample else set()
-    return sum((F.when(value >= F.lit(cut), 1).otherwise(0) for cut in sorted(cuts)), F.lit(0).cast("bigint"))
+    sample = sorted(row[0] for row in rows.select(quoted(name)).sample(rate, seed=0).dropna().collect())
+    return sorted({sample[len(sample) * index // stripes] for index in range(1, stripes)}) if sample else []

@@ -10,17 +10,16 @@ a row within its key, and is ascending.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siltline.functions.columns import evaluate_once, packed
+from siltline.functions.columns import constant, evaluate_once, packed
 from siltline.operators.dedup import top_per_key
 from siltline.session import rows_per_slice
-from siltline.sources.workspace import freeze_partitions, materialize
+from siltline.sources.workspace import checkpoint, materialize
 
 # The cuts are broadcast, so the sample is thinned to about this many however large the input is.
 MAX_CUTS = 50_000
@@ -111,15 +110,27 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     The sort is range-partitioned. A row's number is its position in its partition plus the sizes of the earlier
     partitions, so only one count per partition is collected.
     """
-    ordered = freeze_partitions(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _POSITION_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
-    partition_start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition)
+    partition_start = F.get(constant(list(starts), "array<bigint>"), partition)
     number = partition_start + F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1)
     return ordered.withColumn(name, number).drop("_id"), sum(sizes.values())
 
 
+def with_cuts_passed(rows: DataFrame, name: str, value: Column, cuts: Column, most_cuts: int) -> DataFrame:
+    """Add the number of ``cuts``, a sorted array, that are at or below ``value``; null where the array is null.
+
+    The binary search is unrolled into projections, so that it stays in generated code and never copies the array.
+    """
+    located = rows.withColumn(name, F.when(cuts.isNotNull(), 0))
+    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+        passed = F.get(cuts, F.col(name) + (step - 1)) <= value
+        located = located.withColumn(name, F.col(name) + F.when(passed, step).otherwise(0))
+    return evaluate_once(located, name, F.col(name))
+
+
 def _with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -169,12 +180,5 @@ def _slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if most_cuts is None:
         return None
-
-    # A binary search, unrolled so that it stays in generated code, counts the cuts at or before each row.
-    located = rows.join(F.broadcast(cuts), packed(keys) == F.col("_group"), "left").withColumns(
-        {"_position": packed(order), "_passed": F.when(F.isnotnull("_cuts"), 0)}
-    )
-    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        advanced = f"_passed + if(get(_cuts, _passed + {step - 1}) <= _position, {step}, 0)"
-        located = located.withColumn("_passed", F.expr(advanced))
-    return evaluate_once(located, _SLICE, F.col("_passed")).drop("_group", "_cuts", "_position", "_passed")
+    located = rows.join(F.broadcast(cuts), packed(keys) == F.col("_group"), "left")
+    return with_cuts_passed(located, _SLICE, packed(order), F.col("_cuts"), most_cuts).drop("_group", "_cuts")

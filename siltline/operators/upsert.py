@@ -73,8 +73,10 @@ def upsert_into(
     actions = ("inserted", "updated", "skipped", "kept")
     counts = (F.expr(f"count_if({ACTION} = '{action}') AS {action}_rows") for action in actions)
     merged = upsert(table.read(partitions=touched), source, keys, sequence, evolve)
-    merged = merged.observe(change.metrics, *counts).drop(ACTION)
-    return table.overwrite(merged, change) if touched is None else table.replace_partitions(touched, merged, change)
+    if touched is None:
+        return table.overwrite(merged.observe(change.metrics, *counts).drop(ACTION), change)
+    merged = table.gathered(merged).observe(change.metrics, *counts)
+    return table.replace_partitions(touched, merged.drop(ACTION), change)
 
 
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,3 +4,26 @@ A module has two kinds of function. Job entry points take DataFrames, tables and
 calls. Queries take ``(spark, data_dir)``, run a job over the tables of a data folder with its outputs in the
 shared scratch folder, and return the result.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = (import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}."))
+    queries = {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+    return dict(sorted(queries.items()))

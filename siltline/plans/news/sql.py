@@ -1,6 +1,6 @@
 """What the news queries return, in DuckDB SQL."""
 
-from siltline.plans.sql_parts import json_object, response_objects, utc, utc_day
+from siltline.plans.sql_parts import json_integer, json_object, response_objects, utc, utc_day
 
 NEWS_DOCUMENTS = f"documents AS (SELECT *, {json_object('file_text')} AS doc FROM news_files)"
 
@@ -72,3 +72,15 @@ SELECT field_name, first_day, CAST(dense_rank() OVER (ORDER BY first_day) AS INT
     CAST(row_number() OVER (ORDER BY first_day, field_name) AS INT) AS column_no, filled_rows,
     (SELECT count(*) FROM dated WHERE day < first_day) AS earlier_rows
 FROM fields"""
+
+LABELLED_ARTICLES = f"""
+WITH {NEWS_DOCUMENTS},
+articles AS (
+    SELECT doc, doc ->> 'id' AS article_id, nullif(doc ->> 'category', '') AS actual_category,
+        {json_integer("datetime")} < epoch(TIMESTAMP '2026-03-05') AS is_early
+    FROM documents WHERE article_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY modified_at, file_name) = 1
+)
+SELECT article_id, actual_category IS NOT NULL AND is_early IS TRUE AS is_training, actual_category,
+    concat_ws(' ', doc ->> 'headline', doc ->> 'summary') AS text
+FROM articles"""

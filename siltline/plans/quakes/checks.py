@@ -20,8 +20,10 @@ from siltline.plans.quakes.events import (
     contract_violations,
     is_clean,
     load_day,
+    staged_events,
 )
 from siltline.sources.datasets import load
+from siltline.sources.json_text import texts_by_name
 from siltline.sources.snapshot_table import SnapshotTable
 from siltline.sources.workspace import materialize, scratch_path
 
@@ -95,6 +97,27 @@ def quality_by_load(bronze: DataFrame) -> DataFrame:
     return scored.fillna(0, ["new_events", "late_rows"])
 
 
+def rescued_fields(bronze: DataFrame) -> DataFrame:
+    """Per load and rescued field, how many rows and files it spoils, and its least text as an example."""
+    values = bronze.where(F.isnotnull(RESCUED_DATA)).select(
+        load_day(), "_source_file", F.explode(texts_by_name(RESCUED_DATA)).alias("field_name", "text")
+    )
+    return values.groupBy("load_day", "field_name").agg(
+        F.count("*").alias("rescued_values"),
+        F.count_distinct("_source_file").alias("source_files"),
+        F.min("text").alias("example"),
+    )
+
+
+def source_lineage(bronze: DataFrame) -> DataFrame:
+    """What became of each landed file: its rows, those that break the contract, and the events it is newest for."""
+    delivered = bronze.groupBy("_source_file").agg(
+        F.count("*").alias("row_count"), F.count_if(any_of(contract_violations().values())).alias("violating_rows")
+    )
+    staged = staged_events(bronze, ["_source_file"]).groupBy("_source_file").agg(F.count("*").alias("staged_events"))
+    return delivered.join(staged, "_source_file", "left").fillna(0, ["staged_events"])
+
+
 def audit_sample(bronze: DataFrame, picks: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each load's valid rows and of its violating rows. Repeated rows count once."""
     group = ["load_day", "stratum"]
@@ -145,6 +168,16 @@ def quakes_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(measures, ["load_day"], MEASURED_COLUMNS)
 
 
+def quakes_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each load had to rescue, to tell the producer what to fix."""
+    return rescued_fields(load(spark, data_dir, "quake_bronze"))
+
+
+def quakes_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of silver rests on each landed file, to judge the impact of one that turns out to be bad."""
+    return source_lineage(load(spark, data_dir, "quake_bronze"))
+
+
 def quakes_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten valid and ten violating rows of each load, for a person to inspect."""
     return audit_sample(load(spark, data_dir, "quake_bronze"))

@@ -34,12 +34,12 @@ def backfill_history(bronze: DataFrame, history: SnapshotTable) -> None:
     """Replace the history with the one that a merge after every load of bronze would have built."""
     reports = bronze.where(is_clean()).select(*HISTORY_COLUMNS, "arrival_id")
     versions = rebuild_history(reports, KEY, REPORT_ORDER, TRACKED, window_start("_ingested_at", DAY))
-    history.overwrite(versions.drop("arrival_id"), Change("REBUILD"), rows_per_file=0)
+    history.overwrite(versions.drop("arrival_id"), Change("REBUILD"))
 
 
 def write_repaired_history(damaged: DataFrame, history: SnapshotTable) -> None:
     """Replace the history with a repaired one, which has no gaps, overlaps, needless versions or second current row."""
-    history.overwrite(repair_history(damaged, KEY, TRACKED), Change("REPAIR"), rows_per_file=0)
+    history.overwrite(repair_history(damaged, KEY, TRACKED), Change("REPAIR"))
 
 
 def reports_with_known_version(calls: DataFrame, history: DataFrame) -> DataFrame:

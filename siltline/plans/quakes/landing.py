@@ -26,6 +26,8 @@ FEATURE_PATHS = {
 }
 # What a landed event holds where the feature has no value.
 LANDING_DEFAULTS = {"magnitude": 0.0, "tsunami_flag": 0}
+# The fields with which landing traces an event back to its call.
+TRACE_FIELDS = ("request_id", "feature_no")
 
 
 def flatten_features(calls: DataFrame) -> DataFrame:

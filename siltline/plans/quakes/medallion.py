@@ -7,6 +7,7 @@ work for bronze being large, and a run that stopped after any stage is finished
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from siltline.functions.columns import any_of, quoted
 from siltline.functions.times import clock_or_now
 from siltline.operators.dedup import latest_per_key
-from siltline.operators.formats import column_for
 from siltline.operators.history import history_table, merge_history
 from siltline.operators.layout import optimize
 from siltline.operators.quality import for_quarantine, split_by_contract
@@ -34,11 +34,11 @@ from siltline.plans.quakes.events import (
     SILVER_MIGRATION,
     TRACKED,
 )
+from siltline.plans.quakes.landing import TRACE_FIELDS
 from siltline.plans.quakes.silver import merge_staged
 from siltline.session import run_together
 from siltline.sources.batch_table import BATCH_ID, BatchTable
 from siltline.sources.datasets import load
-from siltline.sources.json_text import source_name
 from siltline.sources.schema_log import SchemaLog
 from siltline.sources.snapshot_table import LAST_BATCH, Change, SnapshotTable
 from siltline.sources.workspace import scratch_path
@@ -59,10 +59,15 @@ class RunReport:
 
 
 class Medallion:
-    """The seismic tables under one root. ``staged`` holds each event's best valid line so far."""
+    """The seismic tables under one root. ``staged`` holds each event's best valid line so far.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A value in any field that is not approved sends its line to quarantine, except in the ``tolerated`` fields,
+    which stay in bronze only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tolerated: Collection[str] = TRACE_FIELDS):
         self.spark = spark
+        self.tolerated = set(tolerated)
         self.bronze = BatchTable(spark, f"{root}/bronze")
         self.quarantine = BatchTable(spark, f"{root}/quarantine")
         self.staged = SnapshotTable(spark, f"{root}/staged")
@@ -94,10 +99,7 @@ class Medallion:
         """Let the new valid lines compete with each event's best line so far."""
         if not self._is_behind(self.staged, self.bronze):
             return
-        fields = SchemaLog(self.spark, self._schema_location).latest()
-        valid = self._split_new_rows(self.staged.last_batch)[0]
-        approved = (column_for(fields, source_name(field)).cast(field.dataType).alias(field.name) for field in APPROVED_SCHEMA)
-        lines = SILVER_MIGRATION.apply(valid.select(*approved, *valid.drop(*fields.names, RESCUED_DATA).columns))
+        lines = SILVER_MIGRATION.apply(self._split_new_rows(self.staged.last_batch)[0])
         # Lines read from plain files have no id; the hash then settles ties the same way on every attempt.
         arrival = ["line_id"] if "line_id" in lines.columns else ["landed_at", "_source_file", F.xxhash64(*MIGRATED_FIELDS)]
         contenders = self.staged.read().unionByName(lines) if self.staged.exists() else lines
@@ -129,13 +131,11 @@ class Medallion:
         unapproved = set(SchemaLog(self.spark, self._schema_location).latest().names) - set(APPROVED_SCHEMA.names)
         violations = {
             "rescued": F.isnotnull(RESCUED_DATA),
-            "unapproved": any_of(F.isnotnull(quoted(name)) for name in sorted(unapproved)),
+            "unapproved": any_of(F.isnotnull(quoted(name)) for name in sorted(unapproved - self.tolerated)),
             "missing_key": F.isnull("event_id"),
         }
-        rows = self.bronze.read(after)
-        if "event_id" not in rows.columns:
-            rows = rows.withColumn("event_id", F.lit(None).cast("string"))
-        return split_by_contract(rows, violations)
+        valid, rejected = split_by_contract(self.bronze.read(after), violations)
+        return valid.drop(RESCUED_DATA, *unapproved), rejected
 
     def _newly_staged(self, target: SnapshotTable) -> DataFrame:
         return self.staged.read().where(F.col(BATCH_ID) > target.last_batch).drop(BATCH_ID)
@@ -152,7 +152,7 @@ class Medallion:
 def quakes_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each event and its number of versions, after one run of the workflow per landed batch."""
     landing = Replay(load(spark, data_dir, "quake_lines"), F.col("batch_no"))
-    medallion = Medallion(spark, scratch_path(spark, "medallion"))
+    medallion = Medallion(spark, scratch_path(spark, "medallion"), tolerated=())
     for run_no, batch_no in enumerate(landing.waiting() or [0]):
         landing.release(batch_no)
         medallion.run(landing.stream(), QUERY_CLOCK + timedelta(hours=run_no))

@@ -53,11 +53,19 @@ def upsert_current_state(bronze: DataFrame, current: SnapshotTable, clock: datet
 
 
 def merge_event_history(
-    bronze: DataFrame, history: SnapshotTable, tracked: Sequence[str] = TRACKED, clock: datetime | None = None
+    bronze: DataFrame,
+    history: SnapshotTable,
+    tracked: Sequence[str] = TRACKED,
+    clock: datetime | None = None,
+    ignore_stale: bool = False,
 ) -> Version:
-    """Close the versions that each event's newest clean report changes and open new ones, in a table made if missing."""
-    change = Change("MERGE", clock_or_now(clock), {"tracked": list(tracked)})
-    return merge_history(history, staged_events(bronze, HISTORY_COLUMNS), KEY, tracked, change)
+    """Close the versions that each event's newest clean report changes, and open new ones.
+
+    A missing table is created. With ``ignore_stale``, a report older than the current version changes nothing.
+    """
+    change = Change("MERGE", clock_or_now(clock), {"tracked": list(tracked), "ignore_stale": ignore_stale})
+    staged = staged_events(bronze, HISTORY_COLUMNS)
+    return merge_history(history, staged, KEY, tracked, change, "event_time" if ignore_stale else None)
 
 
 def create_silver_tables(
@@ -120,10 +128,12 @@ def quakes_scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quakes_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table after merging bronze into it."""
-    history = history_table(spark, scratch_path(spark, "quake-history"))
-    history.overwrite(load(spark, data_dir, "quake_history"), Change("CREATE", QUERY_CLOCK), rows_per_file=0)
-    merge_event_history(load(spark, data_dir, "quake_bronze"), history, clock=QUERY_CLOCK)
-    return history.read().select(*FIELDS, RISK_SCORE, *VALIDITY)
+    return _merged_history(spark, data_dir, ignore_stale=False)
+
+
+def quakes_scd2_merge_fresh_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table after a merge in which a stale report cannot replace a newer version."""
+    return _merged_history(spark, data_dir, ignore_stale=True)
 
 
 def quakes_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +144,10 @@ def quakes_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quakes_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two silver tables contradict each other."""
     return reconcile(load(spark, data_dir, "quake_current"), load(spark, data_dir, "quake_history"))
+
+
+def _merged_history(spark: SparkSession, data_dir: str, ignore_stale: bool) -> DataFrame:
+    history = history_table(spark, scratch_path(spark, "quake-history"))
+    history.overwrite(load(spark, data_dir, "quake_history"), Change("CREATE", QUERY_CLOCK))
+    merge_event_history(load(spark, data_dir, "quake_bronze"), history, TRACKED, QUERY_CLOCK, ignore_stale)
+    return history.read().select(*FIELDS, RISK_SCORE, *VALIDITY)

@@ -49,6 +49,20 @@ close_pairs AS (
 )"""
 
 
+def _merged_history(may_open: str) -> str:
+    return f"""
+WITH {_BRONZE}, {_HISTORY},
+opening AS (
+    SELECT event_id FROM staged LEFT JOIN (SELECT * FROM history WHERE is_current) AS stored USING (event_id)
+    GROUP BY event_id HAVING bool_or(staged.tracked IS DISTINCT FROM stored.tracked) AND bool_and({may_open})
+),
+marked AS (SELECT *, is_current AND event_id IN (SELECT event_id FROM opening) AS closes FROM history)
+SELECT {_FIELDS}, CAST(NULL AS DOUBLE) AS aftershock_risk_score, valid_from, if(closes, {_CLOCK}, valid_to) AS valid_to,
+    is_current AND NOT closes AS is_current
+FROM marked
+UNION ALL SELECT {_FIELDS}, aftershock_risk_score, {_CLOCK}, NULL, true FROM staged SEMI JOIN opening USING (event_id)"""
+
+
 _FEATURES = f"""
 features AS (
     SELECT request_id, element_no AS feature_no, {utc("fetched_at")} AS fetched_at, {json_string("id")} AS event_id,
@@ -129,6 +143,10 @@ WITH {_FEATURES}
 SELECT * EXCLUDE (fetched_at) REPLACE (coalesce(magnitude, 0) AS magnitude, coalesce(tsunami_flag, 0) AS tsunami_flag)
 FROM features"""
 
+QUAKES_RESPONSES_TO_BRONZE = f"""
+SELECT if({utc("fetched_at")} < TIMESTAMP '2026-03-01', 1, 2) AS batch_no, landed.*
+FROM ({QUAKES_LAND_SNAPSHOT}) AS landed JOIN quake_responses USING (request_id)"""
+
 QUAKES_BRONZE_INGEST = f"""
 WITH {_LINES},
 rescued AS (
@@ -217,17 +235,9 @@ source AS (
 ), {_MERGED}
 SELECT {_MIGRATED}, aftershock_risk_score, _updated_at, coalesce(magnitude BETWEEN 0 AND 10, true) AS in_range FROM merged"""
 
-QUAKES_SCD2_MERGE = f"""
-WITH {_BRONZE}, {_HISTORY},
-opening AS (
-    SELECT DISTINCT event_id FROM staged LEFT JOIN (SELECT * FROM history WHERE is_current) AS stored USING (event_id)
-    WHERE staged.tracked IS DISTINCT FROM stored.tracked
-),
-marked AS (SELECT *, is_current AND event_id IN (SELECT event_id FROM opening) AS closes FROM history)
-SELECT {_FIELDS}, CAST(NULL AS DOUBLE) AS aftershock_risk_score, valid_from, if(closes, {_CLOCK}, valid_to) AS valid_to,
-    is_current AND NOT closes AS is_current
-FROM marked
-UNION ALL SELECT {_FIELDS}, aftershock_risk_score, {_CLOCK}, NULL, true FROM staged SEMI JOIN opening USING (event_id)"""
+QUAKES_SCD2_MERGE = _merged_history(may_open="true")
+
+QUAKES_SCD2_MERGE_FRESH_ONLY = _merged_history(may_open="(staged.event_time < stored.event_time) IS NOT TRUE")
 
 QUAKES_DETECT_CHANGES = f"""
 WITH {_BRONZE}, {_HISTORY}
@@ -452,6 +462,21 @@ SELECT load_day, count(*) AS row_count, count(*) - count(DISTINCT arrival_id) AS
     coalesce(max(new_events), 0) AS new_events, coalesce(max(late_rows), 0) AS late_rows
 FROM bronze LEFT JOIN timeliness USING (load_day) GROUP BY load_day"""
 
+QUAKES_RESCUED_FIELDS = f"""
+WITH {_BRONZE}
+SELECT load_day, field_name, count(*) AS rescued_values, count(DISTINCT _source_file) AS source_files,
+    min(item ->> '$') AS example
+FROM (
+    SELECT *, unnest(json_keys(doc)) AS field_name, unnest(json_extract(doc, '$.*')) AS item
+    FROM (SELECT *, {json_object("_rescued_data")} AS doc FROM bronze)
+) GROUP BY ALL"""
+
+QUAKES_SOURCE_LINEAGE = f"""
+WITH {_BRONZE}
+SELECT _source_file, count(*) AS row_count, count(coalesce(_rescued_data, unauthorized_sensor_data)) AS violating_rows,
+    (SELECT count(*) FROM staged WHERE staged._source_file = bronze._source_file) AS staged_events
+FROM bronze GROUP BY _source_file"""
+
 QUAKES_COLUMN_PROFILE = f"""
 WITH {_BRONZE},
 cells AS (
@@ -478,7 +503,7 @@ FROM events GROUP BY ROLLUP (region_name, band)"""
 
 QUAKES_STRONGEST_PER_CELL = f"""
 WITH {_BRONZE}
-SELECT CAST(floor(latitude / 10) * 10 AS INT) AS cell_lat, CAST(floor(longitude / 10) * 10 AS INT) AS cell_lon,
+SELECT TRY_CAST(floor(latitude / 10) * 10 AS INT) AS cell_lat, TRY_CAST(floor(longitude / 10) * 10 AS INT) AS cell_lon,
     CAST(row_number() OVER (PARTITION BY cell_lat, cell_lon ORDER BY magnitude DESC, event_id) AS INT) AS rank_no,
     event_id, magnitude, count(*) OVER (PARTITION BY cell_lat, cell_lon) AS cell_events
 FROM staged WHERE magnitude BETWEEN 0 AND 10 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180

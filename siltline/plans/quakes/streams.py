@@ -27,7 +27,7 @@ from siltline.sources.workspace import scratch_path
 from siltline.streaming.drain import drain
 from siltline.streaming.fold import fold_batch, refresh_batch
 
-# More buckets mean that a small batch rewrites less. A table must keep the number that it was created with.
+# More buckets mean that a small batch rewrites less. A table keeps the number that it was created with.
 KEY_BUCKETS = 8
 
 _MEASURED = ["magnitude", "depth_km"]
@@ -35,7 +35,7 @@ _MEASURED = ["magnitude", "depth_km"]
 
 def bucketed_table(spark: SparkSession, path: str, buckets: int = KEY_BUCKETS) -> SnapshotTable:
     """A table partitioned by a hash of the event, so that a batch rewrites only the buckets of its own events."""
-    return SnapshotTable(spark, path, partition_by=F.pmod(F.xxhash64(*KEY), F.lit(buckets)))
+    return SnapshotTable(spark, path, partition_by=f"pmod(xxhash64(event_id), {buckets})")
 
 
 def follow_current_state(bronze: DataFrame, current: SnapshotTable, quarantine: BatchTable, checkpoint: str) -> None:

@@ -10,7 +10,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltline.functions.times import DAY, clock_or_now, epoch_millis, midnight
+from siltline.functions.times import DAY, clock_or_now, epoch_millis, midnight, utc_day_sql
 from siltline.operators.layout import (
     TARGET_FILE_BYTES,
     Footprint,
@@ -76,7 +76,7 @@ def quakes_table_optimize(spark: SparkSession, data_dir: str) -> DataFrame:
 def quakes_compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load of bronze after its small files were compacted, with proof that no row changed."""
     bronze = load(spark, data_dir, "quake_bronze")
-    table = SnapshotTable(spark, scratch_path(spark, "quakes"), partition_by=load_day())
+    table = SnapshotTable(spark, scratch_path(spark, "quakes"), partition_by=utc_day_sql("_ingested_at"))
     table.create_if_absent(bronze.schema)
     for day, rows in load_sizes(bronze).items():
         loaded = bronze.where((F.col("_ingested_at") >= midnight(day)) & (F.col("_ingested_at") < midnight(day) + DAY))

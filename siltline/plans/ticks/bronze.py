@@ -13,7 +13,7 @@ from siltline.functions.text import plain_decimal
 from siltline.functions.times import format_iso_instant
 from siltline.functions.variants import typed
 from siltline.plans.ticks.messages import MESSAGE_ID, PRICES, decode_messages, with_payload
-from siltline.sources.batch_table import BATCH_ID, BatchTable
+from siltline.sources.batch_table import BATCH_ID
 from siltline.sources.catalog import Namespace
 from siltline.sources.datasets import load, load_stream
 from siltline.sources.json_text import objects

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siltline.functions.columns import first_name_where
-from siltline.functions.times import micros, utc_day, window_start
+from siltline.functions.times import micros, utc_day_sql, window_start
 from siltline.operators.dedup import first_per_key, latest_per_key
 from siltline.operators.upsert import upsert_into
 from siltline.plans.ticks.messages import (
@@ -34,12 +33,11 @@ SESSION_GAP = timedelta(minutes=15)
 LATE_TICK_WAIT = timedelta(minutes=10)
 
 _TICK_IDENTITY = ["symbol", "event_timestamp", "current_price"]
-_TOPIC_CLOCK = "topic_clock_us"
 
 
 def bars_table(spark: SparkSession, path: str) -> SnapshotTable:
     """A table of rows with a ``bar_start``, partitioned by day so that a batch rewrites only the days it touches."""
-    return SnapshotTable(spark, path, partition_by=utc_day("bar_start"))
+    return SnapshotTable(spark, path, partition_by=utc_day_sql("bar_start"))
 
 
 def maintain_bars(messages: DataFrame, path: str, checkpoint: str, width: timedelta = BAR_WIDTH) -> DataFrame:
@@ -80,7 +78,7 @@ def store_first_copies(messages: DataFrame, path: str, checkpoint: str) -> DataF
 
     A copy has the same event time as the original, so a batch is checked only against the days that it touches.
     """
-    table = SnapshotTable(messages.sparkSession, path, partition_by=utc_day("event_timestamp"))
+    table = SnapshotTable(messages.sparkSession, path, partition_by=utc_day_sql("event_timestamp"))
     ticks = valid_ticks(messages).select(*_TICK_IDENTITY, *MESSAGE_ID)
     table.create_if_absent(ticks.schema)
 
@@ -162,7 +160,7 @@ def publish_final_bars(
         if batch_id <= open_bars.last_batch:
             return
         with kept_for_batch(batch):
-            clock = open_bars.properties.get(_TOPIC_CLOCK)
+            clock = open_bars.properties.get("topic_clock_us")
             arrival = F.greatest(F.unix_micros("enqueued_at"), F.lit(clock))
             is_late = arrival >= deadline("event_timestamp")
             clock = batch.agg(F.coalesce(F.max(arrival), F.lit(clock))).first()[0]
@@ -170,8 +168,7 @@ def publish_final_bars(
             with kept_for_batch(combine_bars(open_bars.read().unionByName(as_bars(batch.where(~is_late))))) as bars:
                 is_due = deadline("bar_start") <= F.lit(clock)
                 final_bars.append(bars.where(is_due), batch_id)
-                change = batch_change(batch_id)
-                open_bars.overwrite(bars.where(~is_due), replace(change, properties={**change.properties, _TOPIC_CLOCK: clock}))
+                open_bars.overwrite(bars.where(~is_due), batch_change(batch_id).keeping(topic_clock_us=clock))
 
     drain(ticks, checkpoint, store, [final_bars, late_ticks, open_bars])
 

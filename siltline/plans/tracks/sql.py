@@ -19,16 +19,20 @@ newest AS (
     QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY modified_at DESC, source_filename DESC, line_no DESC) = 1
 )"""
 
-_PERCENTAGES = ", ".join(
-    f"if(regexp_full_match({name}, '[0-9]+') AND TRY_CAST({name} AS INT) <= 100, TRY_CAST({name} AS INT), NULL) AS {name}"
-    for name in ("energy_pct", "dance_pct", "live_pct")
-)
+
+def _percentages(*names: str) -> str:
+    valid = "regexp_full_match({0}, '[0-9]+') AND TRY_CAST({0} AS INT) <= 100"
+    return ", ".join(f"if({valid.format(name)}, TRY_CAST({name} AS INT), NULL) AS {name}" for name in names)
+
 
 TRACKS_BRONZE_INGEST = f"WITH {_CHART} SELECT * EXCLUDE (modified_at, line_no) FROM chart"
 
+TRACKS_CSV_EXPORT = TRACKS_BRONZE_INGEST
+
 TRACKS_SILVER_UPSERT = f"""
 WITH {_NEWEST}
-SELECT track_id, track_name, artists, streams, {_PERCENTAGES}, source_filename FROM newest"""
+SELECT track_id, track_name, artists, streams, {_percentages("energy_pct", "dance_pct", "live_pct")}, source_filename
+FROM newest"""
 
 TRACKS_ARTIST_TOTALS = f"""
 WITH {_NEWEST},
@@ -37,6 +41,13 @@ SELECT artist, count(*) AS track_count, count(*) FILTER (len(names) = 1) AS solo
     CAST(sum(streams) AS BIGINT) AS total_streams, first(track_id ORDER BY streams DESC, track_id) AS best_track_id
 FROM (SELECT *, unnest(names) AS artist FROM credits) GROUP BY artist"""
 
+TRACK_SOUNDS = f"""
+WITH {_CHART}
+SELECT track_id, energy_pct, dance_pct, acoustic_pct
+FROM (SELECT * REPLACE ({_percentages("energy_pct", "dance_pct", "acoustic_pct")}) FROM chart)
+WHERE track_id IS NOT NULL AND energy_pct + dance_pct + acoustic_pct IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY modified_at DESC, source_filename DESC, line_no DESC) = 1"""
+
 TRACKS_HEADER_DRIFT = f"""
 WITH {csv_tables("track_files")},
 named AS (

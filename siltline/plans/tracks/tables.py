@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltline.functions.columns import quoted
 from siltline.functions.text import grouped_integer, percentage
@@ -18,6 +19,7 @@ from siltline.operators.upsert import upsert_into
 from siltline.sources.batch_table import BatchTable
 from siltline.sources.catalog import Namespace
 from siltline.sources.datasets import load, load_stream
+from siltline.sources.landing import CSV_OPTIONS, LandingFolder
 from siltline.sources.records import as_schema
 from siltline.sources.schema_log import SchemaLog
 from siltline.sources.snapshot_table import LAST_BATCH, Change, SnapshotTable
@@ -54,7 +56,7 @@ def ingest_chart_files(source: DataFrame, checkpoint: str, schema_location: str,
         "file_text",
         F.col("file_name").alias("source_filename"),
         F.current_timestamp().alias("ingested_at"),
-        utc_day(F.current_timestamp()).alias("ingested_date"),
+        utc_day("current_timestamp()").alias("ingested_date"),
     )
     ingest(audited, CsvFiles(), target, checkpoint, schema_location)
     total = target.read().count()
@@ -81,13 +83,19 @@ def upsert_tracks(
 
     numbers = {"streams": streams, **{name: percentage(quoted(name)) for name in _PERCENTAGES if name in valid.columns}}
     newest = latest_per_key(valid, ["track_id"], _RECENCY).withColumns(numbers)
+    if tracks.exists():
+        # A record wins whole, so it must bring nulls for the stored columns that this run's files lack.
+        newest = newest.unionByName(tracks.read().limit(0), allowMissingColumns=True)
     change = Change("MERGE", clock, {"run_no": run_no}, {LAST_BATCH: run_no})
-    upsert_into(tracks, newest.unionByName(_no_rows_of(tracks, newest), True), ["track_id"], _RECENCY, change, evolve=True)
+    upsert_into(tracks, newest, ["track_id"], _RECENCY, change, evolve=True)
 
 
-def _no_rows_of(table: SnapshotTable, fallback: DataFrame) -> DataFrame:
-    """The table's columns. A record wins whole, so it must bring nulls for those that its files lack."""
-    return (table.read() if table.exists() else fallback).limit(0)
+def export_charts(files: DataFrame, folder: str) -> StructType:
+    """Write all chart records as CSV under one header, for readers that bind by position. Returns the schema."""
+    chart = CsvFiles(hints=dict.fromkeys(CHART_COLUMNS, "string"))
+    records = read_all(files.selectExpr("file_name AS source_filename", "file_text"), chart)
+    records.write.csv(folder, **CSV_OPTIONS)
+    return records.schema
 
 
 def tracks_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +123,10 @@ def tracks_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             "energy_pct int, dance_pct int, live_pct int, source_filename string"
         )
     )
+
+
+def tracks_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chart record as a plain CSV reader finds it in an export under one header."""
+    exported = LandingFolder(spark, scratch_path(spark, "chart-export"))
+    records = exported.read_csv(export_charts(load(spark, data_dir, "track_files"), exported.path))
+    return records.withColumnsRenamed(CHART_COLUMNS).select("source_filename", *CHART_COLUMNS.values())

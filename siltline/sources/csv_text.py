@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltline.functions.columns import as_column, evaluate_once
+from siltline.functions.columns import as_column, evaluate_once, position_of
 
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 
@@ -53,5 +53,4 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 def cell(name: Column | str) -> Column:
     """A record's cell under a header name; null if it is empty, or if the record or the header lacks it."""
-    position = F.array_position("header", name).cast("int") - 1
-    return F.nullif(F.get("cells", position), F.lit(""))
+    return F.nullif(F.get("cells", position_of("header", F.lit(name))), F.lit(""))

@@ -6,6 +6,8 @@ text and trailing text all make a document unreadable, while one mistyped field
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,8 +21,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from siltline.functions.columns import evaluate_once
-from siltline.functions.variants import typed
+from siltline.functions.columns import evaluate_once, quoted
+from siltline.functions.variants import members, typed
 from siltline.sources.records import as_schema
 
 IS_OBJECT = "_is_object"
@@ -48,19 +50,25 @@ def with_fields(
     A field is null if it is absent or of another type. With ``any_as_text``, a string column takes any value as
     text instead. Names are case-sensitive.
     """
-    fields = as_schema(schema).fields
-    checked = [field.dataType == StringType() and not any_as_text for field in fields]
-    types = [VariantType() if check else field.dataType for field, check in zip(fields, checked)]
-    as_written = StructType([StructField(source_name(field), kind) for field, kind in zip(fields, types)])
-    by_position = StructType([StructField(f"field_{index}", kind) for index, kind in enumerate(types)])
-
+    schema = as_schema(schema)
+    as_written = StructType([StructField(source_name(field), field.dataType) for field in schema])
     parsed = evaluate_once(rows, "_json", _parse_enveloped(text, as_written))
-    parsed = parsed.withColumn("_json", F.expr("if(_json.complete, _json.value, NULL)").cast(by_position))
-    columns = {IS_OBJECT: F.isnotnull("_json")}
-    for index, field in enumerate(fields):
-        value = F.expr(f"_json.field_{index}")
-        columns[field.name] = typed(value, "string") if checked[index] else value
-    return parsed.withColumns(columns).drop("_json")
+    record = "if(_json.complete, _json.value, NULL)"
+    fields = [F.expr(f"inline(array({record}))").alias(*schema.names)] if schema else []
+    parsed = parsed.select("*", F.expr(f"{record} IS NOT NULL AS {IS_OBJECT}"), *fields).drop("_json")
+    if any_as_text:
+        return parsed
+
+    # The parser turns any value into text on request. Only text that looks like another value needs a second look.
+    values = members(F.try_parse_json(text))
+    looks_like_json = F.lit(rf'\A(?:[\[{{"]|(?:true|false|{_NUMBER})\z)')
+
+    def if_string(field: StructField) -> Column:
+        name = quoted(field.name)
+        checked = typed(F.try_element_at(values, F.lit(source_name(field))), "string")
+        return F.when(F.rlike(name, looks_like_json), checked).otherwise(F.expr(name))
+
+    return parsed.withColumns({field.name: if_string(field) for field in schema if field.dataType == StringType()})
 
 
 def objects(rows: DataFrame, text: Column | str, schema: StructType | str, any_as_text: bool = False) -> DataFrame:
@@ -81,14 +89,20 @@ def values_by_name(text: Column | str) -> Column:
 def entries_as_written(text: Column | str) -> Column:
     """The entries of :func:`texts_by_name`, with numbers such as ``1.50`` and ``1e3`` in their own spelling.
 
-    The parser respells numbers, so they are taken from a second parse in which they have been put in quotes.
+    The parser respells all numbers but plain integers. They are taken from a second parse, after being quoted.
     """
     quoted_numbers = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
-    return F.zip_with(
-        F.map_entries(texts_by_name(text)),
-        F.map_entries(texts_by_name(quoted_numbers)),
-        lambda parsed, spelt: F.when(parsed["value"].rlike(r"\A[\[{]"), parsed).otherwise(spelt),
-    )
+
+    def respell(entries: Column) -> Column:
+        may_differ = F.exists(entries, lambda entry: entry["value"].rlike(r'\A(?:-?\d+\.\d|0\z|")'))
+        spelt = F.zip_with(
+            entries,
+            F.map_entries(texts_by_name(quoted_numbers)),
+            lambda parsed, written: F.when(parsed["value"].rlike(r"\A[\[{]"), parsed).otherwise(written),
+        )
+        return F.when(may_differ, spelt).otherwise(entries)
+
+    return _given(F.map_entries(texts_by_name(text)), respell)
 
 
 def elements(text: Column | str, within: str | None = None) -> Column:
@@ -124,5 +138,9 @@ def _parse_enveloped(text: Column | str, data_type: DataType) -> Column:
 
 
 def _parse_whole(text: Column | str, data_type: DataType) -> Column:
-    parsed = F.array(_parse_enveloped(text, data_type))
-    return F.get(F.transform(parsed, lambda envelope: F.when(envelope["complete"], envelope["value"])), 0)
+    return _given(_parse_enveloped(text, data_type), lambda envelope: F.when(envelope["complete"], envelope["value"]))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)

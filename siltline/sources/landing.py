@@ -12,9 +12,13 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltline.sources.filesystem import Location
 
+# Standard CSV doubles a quote inside a quoted cell, and spaces are part of a cell. Spark's defaults differ.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class FileFeed(Protocol):
     """A source of landed files, as rows with at least ``file_name``, ``modified_at`` and ``file_text``."""
@@ -58,6 +62,14 @@ class LandingFolder:
             F.col("file_text").alias("line_text"),
         )
 
+    def read_csv(self, schema: StructType | str | None = None) -> DataFrame:
+        """The records of CSV files that share one header, under a schema or with inferred types.
+
+        Unlike :meth:`read`, this splits a large file over several tasks. A file with another header is an error.
+        """
+        options = {**CSV_OPTIONS, "enforceSchema": False, "recursiveFileLookup": True}
+        return self.spark.read.csv(self.path, schema, inferSchema=schema is None, **options)
+
     def file_count(self) -> int:
         return self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True).count()
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,10 @@ class Change:
     properties: Mapping[str, Any] = field(default_factory=dict)
     metrics: Observation | None = None
 
+    def keeping(self, **properties: Any) -> Change:
+        """This change, with further properties."""
+        return replace(self, properties={**self.properties, **properties})
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,6 +52,7 @@ class Version:
     metrics: dict[str, Any]
     properties: dict[str, Any]
     schema: StructType
+    partition_by: str | None
     folders: list[str]
 
 
@@ -59,17 +64,20 @@ def partition_of(folder: str) -> str:
 class SnapshotTable:
     """A versioned folder of Parquet files.
 
-    ``partition_by`` is a non-null date, integer or boolean expression. With it, a write may replace some
-    partitions and keep the files of all others. Partitions are named by their value cast to text.
+    ``partition_by`` is a SQL expression that gives a non-null date, integer or boolean, and is fixed when the table
+    is created. With it, a write may replace some partitions and keep the files of all others. Partitions are named
+    by their value as text.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = partition_by
         self.written_folders: list[NewFolder] = []
         self._log = Location(spark, f"{self.path}/_versions")
         self._known: dict[int, Version] = {}
+        self.partition_by = self.version().partition_by if self.exists() else partition_by
+        if partition_by not in (None, self.partition_by):
+            raise ValueError(f"{self.path} is partitioned by {self.partition_by}, not by {partition_by}")
 
     def exists(self) -> bool:
         return self._version_file(0).exists()
@@ -115,7 +123,11 @@ class SnapshotTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which these rows would go."""
-        return sorted(row[0] for row in rows.select(self.partition_by.cast("string")).distinct().collect())
+        return sorted(row[0] for row in self._with_partition(rows).select(PARTITION).distinct().collect())
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that writing them makes few files. A large one is still split."""
+        return self._with_partition(rows).hint("rebalance", PARTITION).drop(PARTITION)
 
     def partitions_since(self, batch_id: int) -> set[str]:
         """The partitions whose files have changed since a micro-batch was applied."""
@@ -129,17 +141,17 @@ class SnapshotTable:
         if not self.exists():
             self._commit(schema, [], Change("CREATE", clock))
 
-    def overwrite(self, rows: DataFrame, change: Change = Change(), rows_per_file: int | None = None) -> Version:
-        """Replace the rows and the schema."""
+    def overwrite(self, rows: DataFrame, change: Change = Change(), rows_per_file: int = 0) -> Version:
+        """Replace the rows and the schema. A positive ``rows_per_file`` limits the size of the files."""
         return self._commit(rows.schema, self._write(rows, change, rows_per_file), change)
 
-    def append(self, rows: DataFrame, change: Change = Change("APPEND"), rows_per_file: int | None = None) -> Version:
+    def append(self, rows: DataFrame, change: Change = Change("APPEND"), rows_per_file: int = 0) -> Version:
         """Add rows. New columns and other types are refused before anything is written."""
         require_fit(self.version().schema, rows.schema)
         return self.replace_partitions([], rows, change, rows_per_file)
 
     def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, change: Change = Change(), rows_per_file: int | None = None
+        self, partitions: Collection[str], rows: DataFrame, change: Change = Change(), rows_per_file: int = 0
     ) -> Version:
         """Drop some partitions and add rows to any, in one step. The rows may bring new columns."""
         state = self.version()
@@ -163,22 +175,22 @@ class SnapshotTable:
             replace(earlier, number=self._newest_number() + 1, committed_at=clock_or_now(clock), **details)
         )
 
-    def _write(self, rows: DataFrame, change: Change, rows_per_file: int | None) -> list[str]:
-        """Write a new folder. Given ``rows_per_file`` (0 for any number), the caller has arranged the rows."""
+    def _write(self, rows: DataFrame, change: Change, rows_per_file: int) -> list[str]:
         for name, predicate in {**self.properties, **change.properties}.get(CONSTRAINTS, {}).items():
             holds = F.coalesce(F.expr(predicate), F.lit(True))
             rows = rows.where(F.assert_true(holds, f"constraint {name} is violated: {predicate}").isNull())
         folder = NewFolder(self.spark, self.path, "data")
         self.written_folders.append(folder)
         if self.partition_by is None:
-            rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(folder.path)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
             return [folder.name]
-        rows = rows.withColumn(PARTITION, self.partition_by.cast("string"))
-        if rows_per_file is None:
-            rows = rows.hint("rebalance", PARTITION)
-        rows.write.option("maxRecordsPerFile", rows_per_file or 0).partitionBy(PARTITION).parquet(folder.path)
+        writer = self._with_partition(rows).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(PARTITION).parquet(folder.path)
         return [f"{folder.name}/{name}" for name in folder.names() if name.startswith(f"{PARTITION}=")]
 
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, F.expr(f"string({self.partition_by})"))
+
     def _commit(self, schema: StructType, folders: list[str], change: Change) -> Version:
         return self._publish(
             Version(
@@ -189,6 +201,7 @@ class SnapshotTable:
                 metrics=change.metrics.get if change.metrics else {},
                 properties={**self.properties, **change.properties},
                 schema=schema.toNullable(),
+                partition_by=self.partition_by,
                 folders=folders,
             )
         )
@@ -200,7 +213,7 @@ class SnapshotTable:
         return version
 
     def _folders_of(self, state: Version, partitions: Collection[str]) -> list[str]:
-        if partitions and not all(map(partition_of, state.folders)):
+        if partitions and self.partition_by is None:
             raise ValueError(f"{self.path} is not partitioned")
         wanted = set(partitions)
         return [folder for folder in state.folders if partition_of(folder) in wanted]

@@ -48,7 +48,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def freeze_partitions(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, keeping their partitions and order, as a reliable checkpoint."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once as a reliable checkpoint, which keeps their partitions and order but not their size."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

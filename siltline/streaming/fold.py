@@ -29,12 +29,12 @@ def fold_batch(table: SnapshotTable, rows: DataFrame, batch_id: int, combine: Co
     """
     if batch_id <= table.last_batch:
         return
-    if not table.version().folders:
-        table.overwrite(combine(rows), batch_change(batch_id))
-        return
-    news = materialize(combine(rows))
-    touched = table.partitions_of(news)
-    table.replace_partitions(touched, combine(table.read(partitions=touched).unionByName(news)), batch_change(batch_id))
+    touched, rows = [], combine(rows)
+    if table.version().folders:
+        rows = materialize(rows)
+        touched = table.partitions_of(rows)
+        rows = combine(table.read(partitions=touched).unionByName(rows))
+    table.replace_partitions(touched, table.gathered(rows), batch_change(batch_id))
 
 
 def append_unseen(table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
@@ -44,7 +44,7 @@ def append_unseen(table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Se
     if table.version().folders:
         rows = materialize(rows)
         rows = rows.join(table.read(partitions=table.partitions_of(rows)), list(keys), "left_anti")
-    table.append(rows, batch_change(batch_id))
+    table.append(table.gathered(rows), batch_change(batch_id))
 
 
 def refresh_batch(
@@ -54,4 +54,4 @@ def refresh_batch(
     if batch_id <= table.last_batch:
         return
     touched = source.partitions_since(table.last_batch)
-    table.replace_partitions(touched, compute(touched), batch_change(batch_id))
+    table.replace_partitions(touched, table.gathered(compute(touched)), batch_change(batch_id))

@@ -10,9 +10,10 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from siltline.sources.datasets import SCHEMAS
+from siltline.sources.records import as_schema, from_records
 
 
 def data_folder(name: str) -> str:
@@ -54,6 +55,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
+def rows_of(spark: SparkSession, table: str, *rows: dict[str, Any]) -> DataFrame:
+    """Rows in the shape of an input table. Columns that a row does not give are null."""
+    schema = as_schema(SCHEMAS[table])
+    return from_records(spark, [tuple(map(row.get, schema.names)) for row in rows], schema)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
