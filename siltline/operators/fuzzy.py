@@ -55,7 +55,8 @@ def near_texts(probes: DataFrame, candidates: DataFrame, keys: Sequence[str], te
     pairs = members.where("is_probe").selectExpr(*keys, "block", "text AS probe").join(
         members.where("NOT is_probe").selectExpr(*keys, "block", "text AS candidate"), [*keys, "block"]
     )
-    measured = pairs.select(*keys, "probe", "candidate", F.levenshtein("probe", "candidate", limit).alias("edit_distance"))
+    distance = F.levenshtein("probe", "candidate", limit)
+    measured = pairs.select(*keys, "probe", "candidate", distance.alias("edit_distance"))
     return measured.where("edit_distance >= 0").distinct()
 
 

@@ -19,7 +19,7 @@ from siltline.operators.dedup import latest_per_key
 from siltline.operators.joins import interval_join, join_skewed
 from siltline.operators.ordered import collapse_runs, with_preceding
 from siltline.operators.upsert import require_unique_keys
-from siltline.sources.schema_log import added_fields
+from siltline.sources.schema_log import added_fields, require_same_types
 from siltline.sources.snapshot_table import Change, SnapshotTable, Version
 from siltline.sources.workspace import materialize
 
@@ -33,7 +33,8 @@ def history_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def open_versions(rows: DataFrame, clock: datetime) -> DataFrame:
     """Make every row a version that is valid from the clock on."""
-    return rows.withColumns({VALID_FROM: F.lit(clock), VALID_TO: F.lit(None).cast("timestamp"), IS_CURRENT: F.lit(True)})
+    no_end = F.lit(None).cast("timestamp")
+    return rows.withColumns({VALID_FROM: F.lit(clock), VALID_TO: no_end, IS_CURRENT: F.lit(True)})
 
 
 def apply_history(
@@ -99,7 +100,8 @@ def daily_values(history: DataFrame, keys: Sequence[str], value: str, first_day:
         }
     ).where("_first <= _last")
     # A key has at most one row per pair of days from here on, so it can be placed before its days are spelt out.
-    spans = latest_per_key(covered.select(*keys, "_first", "_last", VALID_FROM, value), [*keys, "_first", "_last"], [VALID_FROM])
+    span = [*keys, "_first", "_last"]
+    spans = latest_per_key(covered.select(*span, VALID_FROM, value), span, [VALID_FROM])
     return (
         spans.repartition(*keys)
         .withColumn("_day", F.explode(F.sequence("_first", "_last")))
@@ -212,8 +214,8 @@ def _versions_to_open(
     clock: datetime,
     sequence: str | None,
 ) -> DataFrame:
+    require_same_types(history.schema, source.schema)
     # All of a key's current rows equal the source exactly if the least and the greatest of them do.
-    added_fields(history.schema, source.schema)
     summary = {"_least": F.min(packed(tracked)), "_greatest": F.max(packed(tracked))}
     opens = ~(packed(tracked).eqNullSafe(F.col("_least")) & packed(tracked).eqNullSafe(F.col("_greatest")))
     if sequence is not None:

@@ -80,9 +80,8 @@ def interval_join(
     levels = [row[0] for row in spans.select("_level").distinct().collect()] or [0]
 
     ends = placed(spans.withColumn("_point", F.explode(F.array(first, last))))
-    lookups = placed(
-        probes.withColumn("_level", F.explode(F.lit(levels))).withColumn("_point", F.unix_micros(instant) + _AXIS_ORIGIN)
-    )
+    points = probes.withColumn("_point", F.unix_micros(instant) + _AXIS_ORIGIN)
+    lookups = placed(points.withColumn("_level", F.explode(F.lit(levels))))
     found = as_of_join(lookups.drop("_point"), ends, [*keys, "_level", "_half"], "_towards_middle", value)
     return found.groupBy(*probes.columns).agg(F.max(value).alias(value))
 

@@ -69,7 +69,9 @@ def footprint(table: SnapshotTable) -> Footprint:
     return Footprint(sum(part.files for part in parts), sum(part.bytes for part in parts))
 
 
-def compact(table: SnapshotTable, target_file_bytes: int = TARGET_FILE_BYTES, clock: datetime | None = None) -> list[str]:
+def compact(
+    table: SnapshotTable, target_file_bytes: int = TARGET_FILE_BYTES, clock: datetime | None = None
+) -> list[str]:
     """Rewrite each partition that has more files than its size needs, without a shuffle, and name those rewritten.
 
     Each partition is published on its own, so a stop loses at most one rewrite and the next run carries on.

@@ -31,8 +31,10 @@ class LinearModel:
         examples = rows.select(_vector(features), F.col(label).cast("double").alias("label"))
         if examples.isEmpty():
             return None
-        learner = LogisticRegression(family="binomial", regParam=1e-4) if logistic else LinearRegression(solver="normal")
-        fitted = learner.fit(examples)
+        if logistic:
+            fitted = LogisticRegression(family="binomial", regParam=1e-4).fit(examples)
+        else:
+            fitted = LinearRegression(solver="normal").fit(examples)
         return cls(float(fitted.intercept), dict(zip(features, map(float, fitted.coefficients.toArray()))), logistic)
 
     @classmethod
@@ -68,7 +70,8 @@ def with_nearest_centre(rows: DataFrame, features: Sequence[str], k: int, seed:
     centres = [[0.0] * len(features)]
     if not points.isEmpty():
         learner = KMeans(k=k, seed=seed, weightCol="count", maxIter=300, tol=0.01)
-        centres = [centre.tolist() for centre in learner.fit(points.select(_vector(features), "count")).clusterCenters()]
+        fitted = learner.fit(points.select(_vector(features), "count"))
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
 
     def option(number: int, centre: list[float]) -> Column:
         distance = sum(F.pow(F.col(name) - value, 2) for name, value in zip(features, centre))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltline.functions.columns import constant, position_of
 from siltline.operators.joins import join_skewed
 from siltline.sources.filesystem import Location
 
@@ -36,7 +37,8 @@ class WordModel:
         """Learn from labelled arrays of words with add-one smoothing, and save the model under a new ``path``."""
         spark = documents.sparkSession
         documents = documents.select(F.col(label).alias("label"), F.col(words).alias("words"))
-        sizes = documents.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).orderBy("label").take(MAX_LABELS + 1)
+        per_label = documents.groupBy("label").agg(F.count("*"), F.sum(F.size("words")))
+        sizes = per_label.orderBy("label").take(MAX_LABELS + 1)
         if len(sizes) > MAX_LABELS:
             raise ValueError(f"{label} has more than {MAX_LABELS} values, which is too many for a class")
         (
@@ -67,16 +69,15 @@ class WordModel:
             return documents.drop(words).withColumn(prediction, F.lit(None).cast("string"))
         identity = [name for name in documents.columns if name != words]
         occurrences = documents.select(*identity, F.explode_outer(words).alias("word"))
-        known_words = F.count("weights")
-        scores = F.array(
-            *(
-                F.coalesce(F.sum(F.col("weights")[label.name]), F.lit(0.0)) + known_words * label.log_unseen + label.log_prior
-                for label in self.labels
-            )
-        )
-        scored = join_skewed(occurrences, self.weights, ["word"], "left").groupBy(*identity).agg(scores.alias("_scores"))
-        best = F.array_position("_scores", F.array_max("_scores")).cast("int")
-        return scored.select(*identity, F.element_at(F.lit([label.name for label in self.labels]), best).alias(prediction))
+        weighted = join_skewed(occurrences, self.weights, ["word"], "left")
+
+        def score(label: Label) -> Column:
+            evidence = F.coalesce(F.sum(F.col("weights")[label.name]), F.lit(0.0))
+            return evidence + F.count("weights") * label.log_unseen + label.log_prior
+
+        scored = weighted.groupBy(*identity).agg(F.array(*map(score, self.labels)).alias("_scores"))
+        names = constant([label.name for label in self.labels], "array<string>")
+        return scored.select(*identity, F.get(names, position_of("_scores", F.array_max("_scores"))).alias(prediction))
 
     @staticmethod
     def _read_weights(spark: SparkSession, path: str) -> DataFrame:

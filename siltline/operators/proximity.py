@@ -82,7 +82,8 @@ def chained_groups(points: DataFrame, reach: Reach, witnesses: int = 32) -> Data
         members, level = materialize(members), level + 1
         halves = materialize(_boxes(members, reach, level, witnesses, "parent"))
         for side in ("a", "b"):
-            undecided = undecided.join(halves.selectExpr(f"parent AS {side}_cell", f"struct(*) AS {side}"), f"{side}_cell")
+            parts = halves.selectExpr(f"parent AS {side}_cell", f"struct(*) AS {side}")
+            undecided = undecided.join(parts, f"{side}_cell")
         pairs = undecided.where(_boxes_within(reach))
 
     edges = reduce(DataFrame.union, links).select("link.*")
@@ -101,7 +102,8 @@ def _boxes(points: DataFrame, reach: Reach, level: int, witnesses: int, *carried
     is_one_spot = " AND ".join(f"min({axis}) = max({axis})" for axis in _AXES)
     extents = placed.groupBy("cell", *carried).agg(
         F.expr(f"count(*) <= {witnesses} OR {is_one_spot} AS complete"),
-        *(F.expr(f"{pick}({axis}) AS {axis}_{end}") for axis in _AXES for pick, end in (("min", "low"), ("max", "high"))),
+        *(F.expr(f"min({axis}) AS {axis}_low") for axis in _AXES),
+        *(F.expr(f"max({axis}) AS {axis}_high") for axis in _AXES),
     )
     chosen = top_per_key(placed, ["cell"], [F.xxhash64(*_AXES)], witnesses, "_rank")
     return extents.join(chosen.groupBy("cell").agg(F.collect_list(F.struct(*_AXES)).alias("witnesses")), "cell")

@@ -53,7 +53,9 @@ def price_reaction(files: DataFrame, messages: DataFrame, horizon: timedelta = t
         "instant", F.explode(F.array(published, published + micros(horizon)))
     )
     ticks = valid_ticks(messages).select(
-        "symbol", F.unix_micros("event_timestamp").alias("instant"), packed([*TICK_ORDER, "current_price"]).alias("tick")
+        "symbol",
+        F.unix_micros("event_timestamp").alias("instant"),
+        packed([*TICK_ORDER, "current_price"]).alias("tick"),
     )
     return (
         as_of_join(probes, ticks, ["symbol"], "instant", "tick")

@@ -19,7 +19,8 @@ SYMBOLS_PER_ARTICLE = f"WITH {_MENTIONS} SELECT symbols FROM landings WHERE is_f
 
 MARKET_BRONZE_WORKFLOW = f"""
 WITH arrivals AS (
-    SELECT 'news' AS stream_name, {utc("modified_at")} AS arrived_at FROM news_files WHERE regexp_matches(file_text, '\\S')
+    SELECT 'news' AS stream_name, {utc("modified_at")} AS arrived_at FROM news_files
+    WHERE regexp_matches(file_text, '\\S')
     UNION ALL SELECT 'ticks', {utc("enqueued_at")} FROM tick_messages
 ),
 stored AS (SELECT *, if(arrived_at < TIMESTAMP '2026-03-05', 1, 2) AS run_no FROM arrivals),
@@ -36,7 +37,8 @@ days AS (
     FROM ticks GROUP BY ALL
 ),
 coverage AS (
-    SELECT symbol, CAST(published_at AS DATE) AS trade_day, count(*) AS articles FROM mentions WHERE is_first GROUP BY ALL
+    SELECT symbol, CAST(published_at AS DATE) AS trade_day, count(*) AS articles FROM mentions
+    WHERE is_first GROUP BY ALL
 )
 SELECT days.*, close_price / lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_day) AS close_ratio,
     coalesce(articles, 0) AS article_count

@@ -69,12 +69,15 @@ def join_news_with_trading(files: DataFrame, messages: DataFrame, path: str, che
         F.col("current_price").alias("min_price"),
         F.col("current_price").alias("max_price"),
     )
-    news = mentions(landed_articles(files, MENTION_FIELDS)).withColumn("bar_start", window_start("published_at", BAR_WIDTH))
+    articles = landed_articles(files, MENTION_FIELDS)
+    news = mentions(articles).withColumn("bar_start", window_start("published_at", BAR_WIDTH))
     events = trades.unionByName(news, allowMissingColumns=True)
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_WINDOW, "article_id", "published_at").agg(
-            F.sum("tick_count").alias("tick_count"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")
+            F.sum("tick_count").alias("tick_count"),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
         )
 
     def join(days: Collection[str]) -> DataFrame:

@@ -57,12 +57,12 @@ def categorize_articles(files: DataFrame, train_before: datetime, model_path: st
     category = F.nullif("category", F.lit(""))
     is_training = F.coalesce(category.isNotNull() & (F.col("datetime") < int(train_before.timestamp())), F.lit(False))
     words = F.array_remove(F.split(F.lower(F.concat_ws(" ", "headline", "summary")), r"(?U)\s+"), "")
-    documents = materialize(
-        articles.select("article_id", is_training.alias("is_training"), category.alias("actual_category"), words.alias("words"))
-    )
+    columns = {"is_training": is_training, "actual_category": category, "words": words}
+    documents = materialize(articles.withColumns(columns).select("article_id", *columns))
     model = WordModel.fit(documents.where("is_training"), "words", "actual_category", model_path)
     predicted = materialize(model.predict(documents, "words", "predicted_category"))
-    accuracy = predicted.where("NOT is_training").agg(F.expr("avg(int(predicted_category = actual_category))")).first()[0]
+    held_out = predicted.where("NOT is_training")
+    accuracy = held_out.agg(F.expr("avg(int(predicted_category = actual_category))")).first()[0]
     log.info("category accuracy outside training: %s", accuracy)
     return predicted, accuracy
 

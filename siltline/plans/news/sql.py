@@ -51,7 +51,8 @@ NEWS_BRONZE_INGEST = f"""
 WITH {NEWS_DOCUMENTS}
 SELECT file_name, doc ->> 'id' AS article_id, doc ->> 'category' AS category, doc ->> 'headline' AS headline,
     doc ->> 'related' AS related, doc ->> '_schema_phase' AS _schema_phase, doc ->> 'index_tracker' AS index_tracker,
-    doc ->> '_landing_batch_id' AS _landing_batch_id, doc ->> 'sentiment' AS sentiment, doc ->> 'paywalled' AS paywalled,
+    doc ->> '_landing_batch_id' AS _landing_batch_id, doc ->> 'sentiment' AS sentiment,
+    doc ->> 'paywalled' AS paywalled,
     doc IS NULL AS is_corrupt
 FROM documents WHERE regexp_matches(file_text, '\\S')"""
 

@@ -83,7 +83,8 @@ def quality_by_load(bronze: DataFrame) -> DataFrame:
     sightings = materialize(
         reports.groupBy(*sighting)
         .agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"))
-        .withColumns({"known_time": F.max("newest").over(earlier_loads), "is_new": F.count("*").over(earlier_loads) == 0})
+        .withColumn("known_time", F.max("newest").over(earlier_loads))
+        .withColumn("is_new", F.count("*").over(earlier_loads) == 0)
     )
     new_events = sightings.groupBy("load_day").agg(F.count_if("is_new").alias("new_events"))
     behind = sightings.where("oldest < known_time").select(*sighting, "known_time")
@@ -125,7 +126,8 @@ def audit_sample(bronze: DataFrame, picks: int = 10, seed: int = 0) -> DataFrame
     shown = ["arrival_id", "event_id", "magnitude"]
     rows = bronze.select(load_day(), stratum, *shown).distinct()
     sizes = rows.groupBy(*group).agg(F.count("*").alias("stratum_rows"))
-    return sample_per_key(rows, group, "arrival_id", picks, seed).join(sizes, group).select(*group, "pick_no", "stratum_rows", *shown)
+    sample = sample_per_key(rows, group, "arrival_id", picks, seed)
+    return sample.join(sizes, group).select(*group, "pick_no", "stratum_rows", *shown)
 
 
 def store_event_sketches(bronze: DataFrame, sketches: SnapshotTable) -> None:
@@ -154,7 +156,8 @@ def distinct_event_estimates(sketches: DataFrame) -> DataFrame:
 
 def quakes_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, key uniqueness, and rescued, active, expired and out-of-range rows of bronze and silver."""
-    return layer_checks({name: load(spark, data_dir, name) for name in ("quake_bronze", "quake_current", "quake_history")})
+    layers = ("quake_bronze", "quake_current", "quake_history")
+    return layer_checks({name: load(spark, data_dir, name) for name in layers})
 
 
 def quakes_quality_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def run_governed_merge(
     valid = quarantine_violations(bronze, quarantine, clock)
     if current.exists():
         migrate(current, SILVER_MIGRATION, clock)
-    merge_staged(SILVER_MIGRATION.apply(staged_events(valid, SILVER_COLUMNS)), current, Change("MERGE", clock), evolve=True)
+    staged = SILVER_MIGRATION.apply(staged_events(valid, SILVER_COLUMNS))
+    merge_staged(staged, current, Change("MERGE", clock), evolve=True)
     failing = add_constraint(current, MAGNITUDE_RANGE, clock)
     if failing:
         log.warning("%s is not recorded: %d rows of %s fail it", MAGNITUDE_RANGE.name, failing, current.path)
@@ -95,9 +96,9 @@ def replay_quarantine(quarantined: DataFrame, repaired: SnapshotTable, remaining
         }
     )
     judged = materialize(rows.withColumn("outcome", outcome))
-    mended = judged.withColumns(
-        {name: F.expr(f"if(outcome IN ('repaired', 'out_of_range'), coalesce({name}_value, {name}), {name})") for name in _REPAIRABLE}
-    )
+    was_read = F.col("outcome").isin("repaired", "out_of_range")
+    repairs = {name: F.coalesce(F.when(was_read, F.col(f"{name}_value")), name) for name in _REPAIRABLE}
+    mended = judged.withColumns(repairs)
     recovered = mended.where("outcome = 'repaired'").withColumn(RESCUED_DATA, F.lit(None).cast("string"))
     repaired.overwrite(recovered.select(quarantined.columns).drop(*QUARANTINE_COLUMNS))
     remaining.overwrite(judged.where("outcome != 'repaired'").select(quarantined.columns))
@@ -122,7 +123,8 @@ def quakes_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quakes_governed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The migrated current-state table after a governed merge, marking the rows that meet the constraint."""
-    current, quarantine = copy_of_current_state(spark, data_dir), SnapshotTable(spark, scratch_path(spark, "quarantine"))
+    current = copy_of_current_state(spark, data_dir)
+    quarantine = SnapshotTable(spark, scratch_path(spark, "quarantine"))
     run_governed_merge(load(spark, data_dir, "quake_bronze"), current, quarantine, QUERY_CLOCK)
     return current.read().select(*MIGRATED_FIELDS, RISK_SCORE, "_updated_at", MAGNITUDE_RANGE.holds().alias("in_range"))
 
@@ -131,7 +133,8 @@ def quakes_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each quarantined row when quoted numbers are read as numbers."""
     root = scratch_path(spark, "quarantine")
     _, quarantined = split_by_contract(load(spark, data_dir, "quake_bronze"), contract_violations())
-    outcomes = replay_quarantine(quarantined, SnapshotTable(spark, f"{root}/repaired"), SnapshotTable(spark, f"{root}/remaining"))
+    repaired, remaining = SnapshotTable(spark, f"{root}/repaired"), SnapshotTable(spark, f"{root}/remaining")
+    outcomes = replay_quarantine(quarantined, repaired, remaining)
     return outcomes.select("arrival_id", "event_id", "outcome", *_REPAIRABLE)
 
 

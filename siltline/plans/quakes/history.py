@@ -48,7 +48,8 @@ def reports_with_known_version(calls: DataFrame, history: DataFrame) -> DataFram
         "request_id", "feature_no", "event_id", "magnitude AS fetched_magnitude", "fetched_at"
     )
     known = look_up_versions(reports, history, KEY, "fetched_at", ["magnitude"])
-    return known.selectExpr("*", f"version.{VALID_FROM}", "version.magnitude AS stored_magnitude").drop("fetched_at", "version")
+    stored = (f"version.{VALID_FROM}", "version.magnitude AS stored_magnitude")
+    return known.selectExpr("*", *stored).drop("fetched_at", "version")
 
 
 def daily_catalogue(history: DataFrame, first_day: date, last_day: date, strong_from: float = 5.0) -> DataFrame:

@@ -33,7 +33,10 @@ TRACE_FIELDS = ("request_id", "feature_no")
 def flatten_features(calls: DataFrame) -> DataFrame:
     """One row per feature: its call, its ``feature_no``, and the event's fields, null where missing or mistyped."""
     features = response_elements(calls, within="features").where(members("element").isNotNull())
-    fields = (typed_at("element", FEATURE_PATHS[field.name], field.dataType.typeName()).alias(field.name) for field in EVENT_SCHEMA)
+    fields = (
+        typed_at("element", FEATURE_PATHS[field.name], field.dataType.typeName()).alias(field.name)
+        for field in EVENT_SCHEMA
+    )
     return features.select("request_id", "fetched_at", F.col("element_no").alias("feature_no"), *fields)
 
 

@@ -101,9 +101,10 @@ class Medallion:
             return
         lines = SILVER_MIGRATION.apply(self._split_new_rows(self.staged.last_batch)[0])
         # Lines read from plain files have no id; the hash then settles ties the same way on every attempt.
-        arrival = ["line_id"] if "line_id" in lines.columns else ["landed_at", "_source_file", F.xxhash64(*MIGRATED_FIELDS)]
+        by_file = ["landed_at", "_source_file", F.xxhash64(*MIGRATED_FIELDS)]
+        order = ["event_time", *(["line_id"] if "line_id" in lines.columns else by_file)]
         contenders = self.staged.read().unionByName(lines) if self.staged.exists() else lines
-        self.staged.overwrite(latest_per_key(contenders, KEY, ["event_time", *arrival]), self._up_to(self.bronze, clock))
+        self.staged.overwrite(latest_per_key(contenders, KEY, order), self._up_to(self.bronze, clock))
 
     def update_current_state(self, clock: datetime) -> None:
         """Upsert the events that have a new best line, then cluster and compact the table."""

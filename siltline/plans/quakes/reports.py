@@ -62,7 +62,8 @@ def twin_reports(bronze: DataFrame, reach: Reach = SAME_QUAKE) -> DataFrame:
 def aftershock_sequences(bronze: DataFrame, reach: Reach = AFTERSHOCK) -> DataFrame:
     """Each event with its sequence, a chain of events within reach of each other, and that sequence's main shock."""
     strength = F.when(has_plausible_magnitude(), F.struct(-F.col("magnitude"), "event_id"))
-    events = materialize(chained_groups(_epicentres(bronze, "magnitude"), reach).select("event_id", "magnitude", "component"))
+    chained = chained_groups(_epicentres(bronze, "magnitude"), reach)
+    events = materialize(chained.select("event_id", "magnitude", "component"))
     sequences = events.groupBy("component").agg(
         F.min("event_id").alias("sequence_id"),
         F.count("*").alias("sequence_size"),

@@ -24,7 +24,9 @@ def revise_events(
     The least id is a scalar subquery, so the whole revision is one plan.
     """
     least = events.agg(F.min("event_id")).scalar()
-    adjusted = {name: F.when(F.col("adjusted"), F.col(name) + step).otherwise(F.col(name)) for name, step in adjustments.items()}
+    adjusted = {
+        name: F.when(F.col("adjusted"), F.col(name) + step).otherwise(F.col(name)) for name, step in adjustments.items()
+    }
     score = F.round(uniform_from(seed, "event_id") * 10, 2)
     return events.withColumn("adjusted", F.col("event_id") == least).withColumns(
         {**adjusted, "event_time": F.col("event_time") + shift_ms, RISK_SCORE: score}

@@ -60,7 +60,8 @@ marked AS (SELECT *, is_current AND event_id IN (SELECT event_id FROM opening) A
 SELECT {_FIELDS}, CAST(NULL AS DOUBLE) AS aftershock_risk_score, valid_from, if(closes, {_CLOCK}, valid_to) AS valid_to,
     is_current AND NOT closes AS is_current
 FROM marked
-UNION ALL SELECT {_FIELDS}, aftershock_risk_score, {_CLOCK}, NULL, true FROM staged SEMI JOIN opening USING (event_id)"""
+UNION ALL SELECT {_FIELDS}, aftershock_risk_score, {_CLOCK}, NULL, true FROM staged
+SEMI JOIN opening USING (event_id)"""
 
 
 _FEATURES = f"""
@@ -161,26 +162,30 @@ FROM lines LEFT JOIN rescued USING (line_id)"""
 
 QUAKES_RESCUE_FROZEN_SCHEMA = f"""
 WITH {_LINES}
-SELECT line_id, field_name, if(is_approved, 'wrong_type', 'unknown_field') AS problem, raw_text FROM members WHERE is_misfit
+SELECT line_id, field_name, if(is_approved, 'wrong_type', 'unknown_field') AS problem, raw_text FROM members
+WHERE is_misfit
 UNION ALL SELECT line_id, '_corrupt_record', 'corrupt', line_text FROM documents WHERE doc IS NULL"""
 
 QUAKES_INFER_TYPES = f"""
 WITH {_LINES},
 filled AS (
     SELECT *, min(batch_no) OVER (PARTITION BY field_name) AS first_batch, kind LIKE '%BIGINT' AS is_integer,
-        CASE WHEN is_integer OR kind = 'DOUBLE' THEN 'number' WHEN kind = 'BOOLEAN' THEN 'boolean' ELSE 'string' END AS family
+        CASE WHEN is_integer OR kind = 'DOUBLE' THEN 'number'
+             WHEN kind = 'BOOLEAN' THEN 'boolean' ELSE 'string' END AS family
     FROM members WHERE kind <> 'NULL'
 ),
 types AS (
     SELECT field_name, count(*) FILTER (family = 'number') AS numbers, count(*) FILTER (family = 'boolean') AS booleans,
         count(*) FILTER (family = 'string') AS strings,
-        CASE WHEN numbers > booleans AND numbers > strings THEN if(count(*) FILTER (is_integer) = numbers, 'long', 'double')
+        CASE WHEN numbers > booleans AND numbers > strings
+             THEN if(count(*) FILTER (is_integer) = numbers, 'long', 'double')
              WHEN booleans > numbers AND booleans > strings THEN 'boolean' ELSE 'string' END AS inferred_type
     FROM filled WHERE batch_no = first_batch GROUP BY field_name
 )
 SELECT field_name, first_batch, inferred_type, count(*) AS value_count,
     count(*) FILTER (CASE inferred_type
-        WHEN 'long' THEN NOT is_integer WHEN 'double' THEN family <> 'number' WHEN 'boolean' THEN family <> 'boolean' END
+        WHEN 'long' THEN NOT is_integer WHEN 'double' THEN family <> 'number'
+        WHEN 'boolean' THEN family <> 'boolean' END
     ) AS misfit_count
 FROM filled JOIN types USING (field_name) GROUP BY ALL"""
 
@@ -199,14 +204,18 @@ judged AS (
     FROM documents
 )
 SELECT file_path, count(is_bad) AS line_count, count(*) FILTER (is_bad) AS bad_lines,
-    min(line_id) FILTER (is_bad) AS first_bad_line_id, bad_lines = 0 AS accepted, if(accepted, line_count, 0) AS stored_rows
+    min(line_id) FILTER (is_bad) AS first_bad_line_id, bad_lines = 0 AS accepted,
+    if(accepted, line_count, 0) AS stored_rows
 FROM quake_lines LEFT JOIN judged USING (line_id) GROUP BY file_path"""
 
 QUAKES_MEDALLION = f"""
 WITH {_LINES},
-valid AS (SELECT * FROM lines ANTI JOIN (SELECT * FROM members WHERE is_misfit) USING (line_id) WHERE event_id IS NOT NULL),
+valid AS (
+    SELECT * FROM lines ANTI JOIN (SELECT * FROM members WHERE is_misfit) USING (line_id) WHERE event_id IS NOT NULL
+),
 staged AS (
-    SELECT *, {_TRACKED} AS tracked FROM valid JOIN (SELECT DISTINCT batch_no AS run FROM quake_lines) ON batch_no <= run
+    SELECT *, {_TRACKED} AS tracked
+    FROM valid JOIN (SELECT DISTINCT batch_no AS run FROM quake_lines) ON batch_no <= run
     QUALIFY row_number() OVER (PARTITION BY event_id, run ORDER BY event_time DESC NULLS LAST, line_id DESC) = 1
 ),
 merges AS (
@@ -233,7 +242,8 @@ source AS (
     SELECT * FROM clean WHERE unauthorized_sensor_data IS NULL
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_NEWEST_FIRST}) = 1
 ), {_MERGED}
-SELECT {_MIGRATED}, aftershock_risk_score, _updated_at, coalesce(magnitude BETWEEN 0 AND 10, true) AS in_range FROM merged"""
+SELECT {_MIGRATED}, aftershock_risk_score, _updated_at, coalesce(magnitude BETWEEN 0 AND 10, true) AS in_range
+FROM merged"""
 
 QUAKES_SCD2_MERGE = _merged_history(may_open="true")
 
@@ -248,7 +258,8 @@ FROM active AS old JOIN staged AS new USING (event_id) WHERE changed_columns <>
 QUAKES_SILVER_RECONCILE = f"""
 WITH {_HISTORY}
 SELECT event_id,
-    CASE WHEN old.event_id IS NULL THEN 'only_current' WHEN new.event_id IS NULL THEN 'only_history' ELSE 'differs' END AS finding,
+    CASE WHEN old.event_id IS NULL THEN 'only_current'
+         WHEN new.event_id IS NULL THEN 'only_history' ELSE 'differs' END AS finding,
     if(finding = 'differs', {_differing(*_FIELDS.split(", ")[1:])}, NULL) AS differing_columns,
     new.event_time AS current_event_time, old.event_time AS history_event_time
 FROM active AS old FULL JOIN quake_current AS new USING (event_id) WHERE differing_columns IS DISTINCT FROM ''"""
@@ -267,7 +278,8 @@ WITH quarantined AS (
     WHERE _rescued_data IS NOT NULL OR unauthorized_sensor_data IS NOT NULL
 ),
 judged AS (
-    SELECT *, {plain_decimal(json_string("magnitude"))} AS read_magnitude, {plain_decimal(json_string("depth_km"))} AS read_depth,
+    SELECT *, {plain_decimal(json_string("magnitude"))} AS read_magnitude,
+        {plain_decimal(json_string("depth_km"))} AS read_depth,
         list_count([read_magnitude, read_depth]) AS readable,
         CASE WHEN unauthorized_sensor_data IS NOT NULL THEN 'unapproved'
              WHEN event_id IS NULL OR readable = 0 OR readable < len(json_keys(doc)) THEN 'unrepairable'
@@ -302,7 +314,8 @@ FROM loads LEFT JOIN actions USING (load_day) GROUP BY load_day, source_rows"""
 QUAKES_RESTORE_VERSION = f"""
 WITH {_LOADS},
 states AS (
-    SELECT event_id, arg_max(state, load_day) AS newest, arg_max(state, load_day) FILTER (load_day < '2026-03-07') AS restored
+    SELECT event_id, arg_max(state, load_day) AS newest,
+        arg_max(state, load_day) FILTER (load_day < '2026-03-07') AS restored
     FROM (SELECT *, struct_pack(magnitude, place, event_time, depth_km, _source_file) AS state FROM actions)
     WHERE action <> 'skipped' GROUP BY event_id HAVING min(load_day) < '2026-03-07'
 )
@@ -346,9 +359,11 @@ WITH {_HISTORY} SELECT {_FIELDS}, valid_from, valid_to FROM ({_state_at("TIMESTA
 QUAKES_CHANGE_FEED = f"""
 WITH {_HISTORY}
 SELECT event_id,
-    CASE WHEN old.event_id IS NULL THEN 'insert' WHEN new.event_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+    CASE WHEN old.event_id IS NULL THEN 'insert'
+         WHEN new.event_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
     {_OLD_AND_NEW}
-FROM ({_state_at("TIMESTAMP '2026-02-10'")}) AS old FULL JOIN ({_state_at("TIMESTAMP '2026-02-25'")}) AS new USING (event_id)
+FROM ({_state_at("TIMESTAMP '2026-02-10'")}) AS old
+FULL JOIN ({_state_at("TIMESTAMP '2026-02-25'")}) AS new USING (event_id)
 WHERE old.tracked IS DISTINCT FROM new.tracked"""
 
 QUAKES_HISTORY_AUDIT = f"""
@@ -386,7 +401,9 @@ daily AS (
     FROM clean JOIN (SELECT DISTINCT event_id, load_day AS day FROM clean) USING (event_id) WHERE load_day <= day
     QUALIFY row_number() OVER (PARTITION BY event_id, day ORDER BY {_NEWEST_FIRST}) = 1
 ),
-openers AS (SELECT * FROM daily QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY event_id ORDER BY valid_from))
+openers AS (
+    SELECT * FROM daily QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY event_id ORDER BY valid_from)
+)
 SELECT event_id, CAST(row_number() OVER event AS INT) AS version_no, magnitude, depth_km, event_time, place, valid_from,
     lead(valid_from) OVER event AS valid_to, valid_to IS NULL AS is_current
 FROM openers WINDOW event AS (PARTITION BY event_id ORDER BY valid_from)"""
@@ -408,7 +425,8 @@ states AS (
     FROM days JOIN history ON valid_from <= day AND coalesce(valid_to, 'infinity') > day
     QUALIFY valid_from = max(valid_from) OVER (PARTITION BY day, event_id)
 )
-SELECT CAST(day AS DATE) AS snapshot_day, count(event_id) AS event_count, count(*) FILTER (plausible >= 5) AS strong_count,
+SELECT CAST(day AS DATE) AS snapshot_day, count(event_id) AS event_count,
+    count(*) FILTER (plausible >= 5) AS strong_count,
     avg(plausible) AS avg_magnitude, max(plausible) AS max_magnitude
 FROM days LEFT JOIN states USING (day) GROUP BY day"""
 
@@ -425,7 +443,8 @@ counted AS (
     QUALIFY row_number() OVER (PARTITION BY event_id, event_time ORDER BY arrival_id DESC) = 1
 ),
 openers AS (
-    SELECT * FROM counted QUALIFY measured IS DISTINCT FROM lag(measured) OVER (PARTITION BY event_id ORDER BY event_time)
+    SELECT * FROM counted
+    QUALIFY measured IS DISTINCT FROM lag(measured) OVER (PARTITION BY event_id ORDER BY event_time)
 )
 SELECT event_id, event_time AS from_time, lead(event_time) OVER (PARTITION BY event_id ORDER BY event_time) AS to_time,
     to_time IS NULL AS is_current, magnitude, depth_km
@@ -457,7 +476,8 @@ timeliness AS (
 )
 SELECT load_day, count(*) AS row_count, count(*) - count(DISTINCT arrival_id) AS repeated_rows,
     count(*) - count(event_id) AS null_key_rows, count(_rescued_data) AS rescued_rows,
-    count(unauthorized_sensor_data) AS unapproved_rows, count(*) FILTER (magnitude NOT BETWEEN 0 AND 10) AS out_of_range_rows,
+    count(unauthorized_sensor_data) AS unapproved_rows,
+    count(*) FILTER (magnitude NOT BETWEEN 0 AND 10) AS out_of_range_rows,
     count(event_id) FILTER (_rescued_data IS NULL) AS clean_rows,
     coalesce(max(new_events), 0) AS new_events, coalesce(max(late_rows), 0) AS late_rows
 FROM bronze LEFT JOIN timeliness USING (load_day) GROUP BY load_day"""
@@ -496,7 +516,8 @@ events AS (
         CAST(floor(magnitude) AS INT) AS band
     FROM staged WHERE magnitude BETWEEN 0 AND 10
 )
-SELECT CASE grouping(region_name, band) WHEN 0 THEN 'band' WHEN 1 THEN 'region' ELSE 'total' END AS grain, region_name, band,
+SELECT CASE grouping(region_name, band) WHEN 0 THEN 'band' WHEN 1 THEN 'region' ELSE 'total' END AS grain, region_name,
+    band,
     count(*) AS event_count, count(*) FILTER (tsunami_flag = 1) AS tsunami_count,
     avg(magnitude) AS avg_magnitude, max(magnitude) AS max_magnitude
 FROM events GROUP BY ROLLUP (region_name, band)"""
@@ -519,9 +540,12 @@ links AS MATERIALIZED (SELECT first_event_id, second_event_id FROM close_pairs),
 reached AS (
     SELECT first_event_id AS origin, first_event_id AS event_id FROM links
     GROUP BY first_event_id HAVING first_event_id = min(second_event_id)
-    UNION SELECT origin, second_event_id FROM reached JOIN links ON event_id = first_event_id AND origin < second_event_id
+    UNION SELECT origin, second_event_id
+    FROM reached JOIN links ON event_id = first_event_id AND origin < second_event_id
+),
+members AS (
+    SELECT event_id, magnitude, min(origin) AS sequence_id FROM reached JOIN epicentres USING (event_id) GROUP BY ALL
 ),
-members AS (SELECT event_id, magnitude, min(origin) AS sequence_id FROM reached JOIN epicentres USING (event_id) GROUP BY ALL),
 sequences AS (
     SELECT sequence_id, count(*) AS sequence_size,
         first(event_id ORDER BY magnitude DESC, event_id) FILTER (magnitude BETWEEN 0 AND 10) AS main_event_id

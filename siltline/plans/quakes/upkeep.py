@@ -122,7 +122,8 @@ def quakes_clustered_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 def quakes_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file of a clustered copy of the current-state table: its size, rows, key ranges and overlaps."""
     report = layout_report(_clustered_copy(spark, data_dir, "quake_current"))
-    return report.withColumn("file_path", F.substring_index("file_path", "/", -1)).withColumnRenamed("file_path", "file_name")
+    named = report.withColumnRenamed("file_path", "file_name")
+    return named.withColumn("file_name", F.substring_index("file_name", "/", -1))
 
 
 def _small_file_rows(rows: int, least_files: int) -> int:

@@ -34,7 +34,8 @@ def merge_loads(bronze: DataFrame, current: SnapshotTable) -> None:
     staged = materialize(staged_events(reports, SILVER_COLUMNS, per=["load_day"]), partition_by="load_day")
     for day, source_rows in pending.items():
         applied = [*applied, day.isoformat()]
-        change = Change("MERGE", midnight(day), {"load_day": day.isoformat(), "source_rows": source_rows}, {_LOADS: applied})
+        parameters = {"load_day": day.isoformat(), "source_rows": source_rows}
+        change = Change("MERGE", midnight(day), parameters, properties={_LOADS: applied})
         merge_staged(staged.where(F.col("load_day") == day).drop("load_day"), current, change)
 
 

@@ -63,7 +63,8 @@ def csv_tables(table: str) -> str:
 lines AS (
     SELECT file_name, modified_at, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
     FROM (
-        SELECT *, [text FOR text IN regexp_split_to_array(ltrim(file_text, chr(65279)), '\\r?\\n') IF text <> ''] AS texts
+        SELECT *, [text FOR text IN regexp_split_to_array(ltrim(file_text, chr(65279)),
+            '\\r?\\n') IF text <> ''] AS texts
         FROM {table}
     )
 ),

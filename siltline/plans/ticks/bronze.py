@@ -6,13 +6,13 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.functions.text import plain_decimal
 from siltline.functions.times import format_iso_instant
 from siltline.functions.variants import typed
-from siltline.plans.ticks.messages import MESSAGE_ID, PRICES, decode_messages, with_payload
+from siltline.plans.ticks.messages import MESSAGE_ID, PRICES, decode_messages, message_fields, with_payload
 from siltline.sources.batch_table import BATCH_ID
 from siltline.sources.catalog import Namespace
 from siltline.sources.datasets import load, load_stream
@@ -42,10 +42,11 @@ def quote_messages(calls: DataFrame, missing_price: float = 0.0) -> DataFrame:
     A price is a number or a quoted plain decimal. Anything else becomes ``missing_price``.
     """
     quotes = objects(successful(calls), "body", ", ".join(f"{field} variant" for field in QUOTE_FIELDS))
-    prices = (
-        F.coalesce(typed(F.col(field), "double"), plain_decimal(typed(F.col(field), "string")), F.lit(missing_price)).alias(price)
-        for field, price in QUOTE_FIELDS.items()
-    )
+
+    def amount(value: Column) -> Column:
+        return F.coalesce(typed(value, "double"), plain_decimal(typed(value, "string")), F.lit(missing_price))
+
+    prices = (amount(F.col(field)).alias(price) for field, price in QUOTE_FIELDS.items())
     message = F.to_json(F.struct("symbol", *prices, format_iso_instant("fetched_at").alias("event_timestamp")))
     return quotes.select(
         F.col("request_id").alias("sequence_no"),
@@ -95,8 +96,7 @@ def quotes_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message published for each usable quote call, as read back from the topic."""
     topic = FolderTopic(spark, TOPIC, scratch_path(spark, "topic"))
     topic.publish(quote_messages(load(spark, data_dir, "quote_responses")))
-    fields = ", ".join(["symbol string", *(f"{price} double" for price in PRICES), "event_timestamp string"])
-    return with_payload(topic.read(), fields, any_as_text=True).selectExpr(
+    return with_payload(topic.read(), message_fields(), any_as_text=True).selectExpr(
         "msg_offset AS request_id", "symbol", *PRICES, "event_timestamp", "string(msg_value) AS message"
     )
 

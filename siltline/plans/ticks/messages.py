@@ -18,6 +18,11 @@ TICK_ORDER = ("event_timestamp", *MESSAGE_ID)
 BAR_WIDTH = timedelta(minutes=15)
 
 
+def message_fields(prices: Sequence[str] = PRICES) -> str:
+    """The declared schema of a message's value, as DDL, with only the given prices."""
+    return ", ".join(["symbol string", *(f"{price} double" for price in prices), "event_timestamp string"])
+
+
 def with_payload(messages: DataFrame, fields: str, any_as_text: bool = False) -> DataFrame:
     """Add ``fields`` (as DDL) of each message's UTF-8 JSON value. All are null if it is not a complete object."""
     return with_fields(messages, F.try_validate_utf8(F.col("msg_value").cast("string")), fields, any_as_text)
@@ -25,8 +30,8 @@ def with_payload(messages: DataFrame, fields: str, any_as_text: bool = False) ->
 
 def decode_messages(messages: DataFrame, prices: Sequence[str] = PRICES, any_as_text: bool = False) -> DataFrame:
     """Add ``symbol``, the ``prices`` and ``event_timestamp``. One bad field leaves the others intact."""
-    fields = ", ".join(["symbol string", *(f"{price} double" for price in prices), "event_timestamp string"])
-    return evaluate_once(with_payload(messages, fields, any_as_text), "event_timestamp", parse_iso_instant("event_timestamp"))
+    payloads = with_payload(messages, message_fields(prices), any_as_text)
+    return evaluate_once(payloads, "event_timestamp", parse_iso_instant("event_timestamp"))
 
 
 def valid_ticks(messages: DataFrame, *more_prices: str) -> DataFrame:

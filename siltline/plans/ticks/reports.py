@@ -29,7 +29,9 @@ def newest_first(messages: DataFrame) -> DataFrame:
 
 def price_history(messages: DataFrame) -> DataFrame:
     """Each symbol's intervals of constant price in event time. Of two prices at one instant the later message wins."""
-    ticks = valid_ticks(messages).selectExpr("symbol", "event_timestamp AS valid_from", "current_price AS price", *MESSAGE_ID)
+    ticks = valid_ticks(messages).selectExpr(
+        "symbol", "event_timestamp AS valid_from", "current_price AS price", *MESSAGE_ID
+    )
     instants = materialize(latest_per_key(ticks, ["symbol", "valid_from"], MESSAGE_ID).drop(*MESSAGE_ID))
     return collapse_runs(instants, ["symbol"], ["price"], "valid_from", "valid_to", "tick_count").selectExpr(
         "symbol", "valid_from", "valid_to", "valid_to IS NULL AS is_current", "price", "tick_count"
@@ -66,7 +68,9 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     return delivery.join(originals, "msg_partition", "left").select(*delivery.columns[:-1], resent, "null_values")
 
 
-def price_outliers(messages: DataFrame, lookback: int = 20, least: int = 5, low: float = 0.8, high: float = 1.2) -> DataFrame:
+def price_outliers(
+    messages: DataFrame, lookback: int = 20, least: int = 5, low: float = 0.8, high: float = 1.2
+) -> DataFrame:
     """The ticks whose price is outside ``low..high`` times the exact median of the symbol's ``lookback`` before.
 
     A tick with fewer than ``least`` ticks before it is never flagged.
@@ -99,7 +103,8 @@ def latency_quantiles(messages: DataFrame, accuracy: int = 2000) -> DataFrame:
         F.max("delay").alias("max_delay_us"),
         F.percentile_approx("delay", list(LATENCY_QUANTILES.values()), accuracy).alias("quantiles"),
     )
-    return hours.withColumns({name: F.get("quantiles", index) for index, name in enumerate(LATENCY_QUANTILES)}).drop("quantiles")
+    quantiles = {name: F.get("quantiles", index) for index, name in enumerate(LATENCY_QUANTILES)}
+    return hours.withColumns(quantiles).drop("quantiles")
 
 
 def heavy_symbols(messages: DataFrame, share: float = 0.01) -> DataFrame:

@@ -84,14 +84,16 @@ SELECT msg_partition, count(*) AS message_count, min(msg_offset) AS first_offset
     count(*) FILTER (gap > 0) AS gap_count, CAST(sum(gap) AS BIGINT) AS missing_offsets, max(gap) AS largest_gap,
     count(msg_value) FILTER (copy_no > 1) AS resent_count, count(*) - count(msg_value) AS null_values
 FROM (
-    SELECT *, coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - 1, 0) AS gap,
+    SELECT *, coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - 1,
+        0) AS gap,
         row_number() OVER (PARTITION BY msg_value ORDER BY enqueued_at, msg_partition, msg_offset) AS copy_no
     FROM tick_messages
 ) GROUP BY msg_partition"""
 
 TICKS_PRICE_OUTLIERS = f"""
 WITH {TICKS}
-SELECT msg_partition, msg_offset, symbol, event_timestamp, current_price, median(current_price) OVER recent AS median_price
+SELECT msg_partition, msg_offset, symbol, event_timestamp, current_price,
+    median(current_price) OVER recent AS median_price
 FROM ticks WINDOW recent AS (PARTITION BY symbol ORDER BY tick_no ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER recent >= 5 AND (current_price > 1.2 * median_price OR current_price < 0.8 * median_price)"""
 
@@ -109,7 +111,8 @@ FROM ticks WINDOW per_symbol AS (PARTITION BY symbol) QUALIFY tick_no = max(tick
 TICKS_STREAM_SESSIONS = f"""
 WITH {TICKS},
 paused AS (
-    SELECT *, event_timestamp > lag(event_timestamp) OVER (PARTITION BY symbol ORDER BY tick_no) + INTERVAL 15 MINUTES AS resumes
+    SELECT *, lag(event_timestamp) OVER (PARTITION BY symbol ORDER BY tick_no) AS previous_at,
+        event_timestamp > previous_at + INTERVAL 15 MINUTES AS resumes
     FROM ticks
 )
 SELECT symbol, min(event_timestamp) AS first_tick_at, max(event_timestamp) AS last_tick_at, count(*) AS tick_count
@@ -145,7 +148,9 @@ FROM timed GROUP BY symbol, bar_start"""
 
 SORTED_HOURLY_DELAYS = f"""
 WITH {TICKS}
-SELECT date_trunc('hour', enqueued_at) AS hour_start, list_sort(list(epoch_us(enqueued_at) - epoch_us(event_timestamp))) AS delays
+SELECT date_trunc('hour', enqueued_at) AS hour_start,
+    list_sort(list(epoch_us(enqueued_at) - epoch_us(event_timestamp))) AS delays
 FROM ticks GROUP BY ALL"""
 
-MESSAGES_PER_SYMBOL = f"WITH {TICKS} SELECT symbol, count(*) AS messages FROM messages WHERE symbol IS NOT NULL GROUP BY ALL"
+MESSAGES_PER_SYMBOL = f"""
+WITH {TICKS} SELECT symbol, count(*) AS messages FROM messages WHERE symbol IS NOT NULL GROUP BY ALL"""

@@ -106,7 +106,7 @@ def maintain_latest_quotes(messages: DataFrame, path: str, checkpoint: str) -> D
 
 
 def route_messages(messages: DataFrame, clean: BatchTable, dead_letters: BatchTable, checkpoint: str) -> None:
-    """Append each message to exactly one table: typed to ``clean``, or with its bytes and a reason to ``dead_letters``."""
+    """Append each message to one table: typed to ``clean``, or with its bytes and a reason to ``dead_letters``."""
     reason = first_name_where(
         {
             "empty": F.expr("msg_value IS NULL OR length(msg_value) = 0"),
@@ -199,7 +199,8 @@ def ticks_stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, path, checkpoint = _scratch_job(spark, data_dir)
     dead_letters = BatchTable(spark, f"{path}/dead_letters")
     route_messages(messages, BatchTable(spark, f"{path}/clean"), dead_letters, checkpoint)
-    return dead_letters.read().selectExpr(*MESSAGE_ID, "enqueued_at", "reason", "bigint(length(msg_value)) AS value_bytes")
+    value_bytes = F.length("msg_value").cast("bigint").alias("value_bytes")
+    return dead_letters.read().select(*MESSAGE_ID, "enqueued_at", "reason", value_bytes)
 
 
 def ticks_stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,9 +211,11 @@ def ticks_stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_final_bars(messages, final_bars, late_ticks, open_bars, checkpoint)
 
     columns = ["symbol", "bar_start", "open_price", "high_price", "low_price", "close_price", "tick_count"]
-    bars = final_bars.read().selectExpr(*columns, "'final' AS status").union(open_bars.read().selectExpr(*columns, "'open'"))
+    published = final_bars.read().selectExpr(*columns, "'final' AS status")
+    bars = published.unionByName(open_bars.read().selectExpr(*columns, "'open' AS status"))
     late = as_bars(late_ticks.read()).groupBy("symbol", "bar_start").agg(F.count("*").alias("late_ticks"))
-    return bars.join(late, ["symbol", "bar_start"], "full").fillna({"status": "missed", "tick_count": 0, "late_ticks": 0})
+    defaults = {"status": "missed", "tick_count": 0, "late_ticks": 0}
+    return bars.join(late, ["symbol", "bar_start"], "full").fillna(defaults)
 
 
 def _scratch_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:

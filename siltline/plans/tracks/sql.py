@@ -56,7 +56,9 @@ named AS (
         (SELECT count(*) FROM records WHERE records.file_name = track_files.file_name) AS record_count
     FROM track_files LEFT JOIN headers USING (file_name)
 ),
-earliest AS (SELECT coalesce(first(names ORDER BY modified_at, file_name), []) AS baseline FROM named WHERE len(names) > 0)
+earliest AS (
+    SELECT coalesce(first(names ORDER BY modified_at, file_name), []) AS baseline FROM named WHERE len(names) > 0
+)
 SELECT file_name, CAST(len(names) AS INT) AS column_count, record_count,
     array_to_string(list_sort([name FOR name IN names IF NOT list_contains(baseline, name)]), '|') AS added_columns,
     array_to_string(list_sort([name FOR name IN baseline IF NOT list_contains(names, name)]), '|') AS missing_columns,

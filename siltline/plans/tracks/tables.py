@@ -78,7 +78,8 @@ def upsert_tracks(
     chart = CsvFiles(hints=dict.fromkeys(["Track ID", "Streams (total)"], "string"), renames=CHART_COLUMNS)
     records = materialize(read_all(files.selectExpr("file_name AS source_filename", "modified_at", "file_text"), chart))
     streams = grouped_integer("streams", MAX_STREAM_DIGITS)
-    valid, rejected = split_by_contract(records, {"missing_track_id": F.isnull("track_id"), "bad_streams": streams.isNull()})
+    violations = {"missing_track_id": F.isnull("track_id"), "bad_streams": streams.isNull()}
+    valid, rejected = split_by_contract(records, violations)
     quarantine.append(for_quarantine(rejected, clock), run_no)
 
     numbers = {"streams": streams, **{name: percentage(quoted(name)) for name in _PERCENTAGES if name in valid.columns}}

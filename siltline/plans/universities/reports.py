@@ -72,7 +72,9 @@ def closest_directory_names(files: DataFrame, calls: DataFrame, limit: int) -> D
     folded = F.lower(F.trim("institution_name"))
     ranked = ranking_records(files).select(*names).dropna().distinct()
     lost = materialize(ranked.join(listed, names, "left_anti").withColumn("probe", folded))
-    spellings = listed.groupBy("location", folded.alias("candidate")).agg(F.min("institution_name").alias("matched_name"))
+    spellings = listed.groupBy("location", folded.alias("candidate")).agg(
+        F.min("institution_name").alias("matched_name")
+    )
 
     near = near_texts(lost, listed.withColumn("probe", folded), ["location"], "probe", limit)
     closest = first_per_key(

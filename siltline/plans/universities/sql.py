@@ -66,7 +66,8 @@ digits AS (
     FROM rankings WHERE location IS NOT NULL AND institution_name IS NOT NULL
 ),
 ranks AS (
-    SELECT DISTINCT location, institution_name, TRY_CAST(earlier AS INT) AS rank_2024, TRY_CAST(later AS INT) AS rank_2025
+    SELECT DISTINCT location, institution_name, TRY_CAST(earlier AS INT) AS rank_2024,
+        TRY_CAST(later AS INT) AS rank_2025
     FROM digits WHERE length(earlier) BETWEEN 1 AND 9 AND length(later) BETWEEN 1 AND 9
 )
 SELECT location, CAST(row_number() OVER best_first AS INT) AS mover_no, institution_name, rank_2024, rank_2025,
@@ -83,12 +84,14 @@ lost AS (
     EXCEPT SELECT * FROM listed
 ),
 letters AS (
-    SELECT name, string_split(lower(trim(name, ' ')), '') AS letters FROM (SELECT name FROM lost UNION SELECT name FROM listed)
+    SELECT name, string_split(lower(trim(name, ' ')), '') AS letters
+    FROM (SELECT name FROM lost UNION SELECT name FROM listed)
 ),
 -- DuckDB measures edits in bytes, so each distinct code point is first replaced with a one-byte character.
 alphabet AS (SELECT list(DISTINCT letter) AS alphabet FROM (SELECT unnest(letters) AS letter FROM letters)),
 coded AS (
-    SELECT name, array_to_string([chr(list_position(alphabet, letter)) FOR letter IN letters IF letter <> ''], '') AS code
+    SELECT name,
+        array_to_string([chr(list_position(alphabet, letter)) FOR letter IN letters IF letter <> ''], '') AS code
     FROM letters, alphabet
 ),
 closest AS (
@@ -99,7 +102,8 @@ closest AS (
     WHERE edit_distance <= 2
     QUALIFY row_number() OVER (PARTITION BY location, probe.name ORDER BY edit_distance, matched_name) = 1
 )
-SELECT location, name AS institution_name, matched_name, edit_distance FROM lost LEFT JOIN closest USING (location, name)"""
+SELECT location, name AS institution_name, matched_name, edit_distance
+FROM lost LEFT JOIN closest USING (location, name)"""
 
 DIRECTORY_ENTITY_GROUPS = f"""
 WITH RECURSIVE entries AS (
@@ -107,7 +111,8 @@ WITH RECURSIVE entries AS (
     FROM ({response_objects("directory_responses")}) WHERE name IS NOT NULL
 ),
 holdings AS (
-    SELECT DISTINCT name, lower(trim(item ->> '$', ' ')) AS domain FROM (SELECT name, unnest(domains) AS item FROM entries)
+    SELECT DISTINCT name, lower(trim(item ->> '$', ' ')) AS domain
+    FROM (SELECT name, unnest(domains) AS item FROM entries)
     WHERE json_type(item) = 'VARCHAR' AND domain <> ''
 ),
 links AS (SELECT DISTINCT a.name AS one, b.name AS other FROM holdings AS a JOIN holdings AS b USING (domain)),

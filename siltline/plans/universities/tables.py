@@ -28,7 +28,9 @@ RANKING_TYPES = {
 _SCORE_PLACES = 15
 
 
-def load_rankings(files: DataFrame, namespace: Namespace, table: str = "rankings", infer_types: bool = False) -> DataFrame:
+def load_rankings(
+    files: DataFrame, namespace: Namespace, table: str = "rankings", infer_types: bool = False
+) -> DataFrame:
     """Replace a named table with the records of all ranking files. Undeclared columns are kept too."""
     records = read_all(files.select("file_name", "file_text"), CsvFiles(RANKING_TYPES, infer_types))
     return namespace.overwrite(table, records, replace_schema=True)
@@ -61,7 +63,8 @@ def summarize_by_size(rankings: DataFrame, directory: DataFrame, country: str) -
     Repeats on both sides multiply, so each side is counted per name and the pairs are never formed. The mean is
     taken in whole numbers, which makes rounding half up to two places exact.
     """
-    units = f"CAST(CAST(Academic_Reputation_Score AS decimal(38, {_SCORE_PLACES})) * {10**_SCORE_PLACES} AS decimal(38, 0))"
+    score = f"CAST(Academic_Reputation_Score AS decimal(38, {_SCORE_PLACES}))"
+    units = f"CAST({score} * {10**_SCORE_PLACES} AS decimal(38, 0))"
     records = (
         rankings.where(F.col("Location") == country)
         .groupBy(F.col("Institution_Name").alias("name"), F.col("SIZE").alias("size"))

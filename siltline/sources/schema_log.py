@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -14,17 +14,20 @@ class SchemaMismatch(ValueError):
     """Rows do not have the columns or types of the table that they were meant for."""
 
 
-def added_fields(stored: StructType, incoming: Iterable[StructField]) -> list[StructField]:
-    """The incoming fields that the stored schema lacks. A shared column of another type is an error."""
+def require_same_types(stored: StructType, incoming: Collection[StructField]) -> None:
+    """Refuse a column that is already stored with another type."""
     stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    added = []
     for field in incoming:
-        expected, found = stored_types.get(field.name.lower()), field.dataType.simpleString()
-        if expected is None:
-            added.append(StructField(field.name, field.dataType, True, field.metadata))
-        elif expected != found:
+        found = field.dataType.simpleString()
+        if (expected := stored_types.get(field.name.lower(), found)) != found:
             raise SchemaMismatch(f"column {field.name!r} is stored as {expected}, not {found}")
-    return added
+
+
+def added_fields(stored: StructType, incoming: Collection[StructField]) -> list[StructField]:
+    """The incoming fields that the stored schema lacks, made nullable. The others must keep their types."""
+    require_same_types(stored, incoming)
+    known = {name.lower() for name in stored.names}
+    return StructType([field for field in incoming if field.name.lower() not in known]).toNullable().fields
 
 
 def require_fit(stored: StructType, incoming: StructType) -> None:
@@ -48,7 +51,7 @@ class SchemaLog:
         names = self._file_names()
         return self._read(names[-1]) if names else StructType()
 
-    def extend(self, fields: Iterable[StructField]) -> StructType:
+    def extend(self, fields: Collection[StructField]) -> StructType:
         """Append the fields that are new, save a version if there were any, and return the whole schema."""
         schema = self.latest()
         if added := added_fields(schema, fields):

@@ -25,14 +25,18 @@ class FolderTopic:
     partitions: int = 16
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select(
+        """Append the messages that the topic does not hold yet, so that a retry repeats no offset."""
+        records = messages.select(
             F.col("sequence_no").cast("bigint").alias("msg_offset"),
             F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             "msg_key",
             "msg_value",
             F.current_timestamp().alias("enqueued_at"),
-        ).write.mode("append").parquet(self.path)
+        )
+        if Location(self.spark, self.path).names():
+            records = records.join(self.read(), "msg_offset", "left_anti")
+        records.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)

@@ -25,7 +25,9 @@ from siltline.sources.records import as_schema
 from tests.support import at
 
 ABSENT = object()
-NOT_OBJECTS = ["", "  ", "null", "7", "[]", '[{"id": 1}]', '{"id": 1', '{"id": "cut', "{'id': 1}", '{"id": 1} x', "<html>"]
+NOT_OBJECTS = [
+    "", "  ", "null", "7", "[]", '[{"id": 1}]', '{"id": 1', '{"id": "cut', "{'id': 1}", '{"id": 1} x', "<html>"
+]
 SYMBOLS = ["HOT", "HOT", "HOT", "AAA", "BBB", "aaa", " AAA", "ÅÄÖ", "77"]
 EVENTS = ["hot"] * 12 + [f"ev{number}" for number in range(20)] + ["EV1", " ev1", "", "é", "12"]
 MAGNITUDES = [None, 0.0, -0.0, 2.5, 2.5, 2.5, 5.0, 7.25, 10.0, 10.1, -0.1]
@@ -90,7 +92,9 @@ class _Maker(random.Random):
             )
             coordinates = self.choice([[1, 2.5, 3], [1.5, 2], [1, "2", None], [], None])
             return self.document(
-                id=[*EVENTS, None, 12], properties=[properties] * 8 + [None], geometry=[{"coordinates": coordinates}, None]
+                id=[*EVENTS, None, 12],
+                properties=[properties] * 8 + [None],
+                geometry=[{"coordinates": coordinates}, None],
             )
 
         for request_id in range(30):
@@ -115,7 +119,8 @@ class _Maker(random.Random):
                 fit=[*rare, {"gap": [1]}, 3, False],
             )
             text = self.choice([text] * 30 + ['{"event_id": "a", "event_id": "b"}'])
-            yield line_id, batch_no, f"batch_{batch_no}/{self.choice([0] * 9 + [*range(20)])}.json", at("2026-03-13"), text
+            file_no = self.choice([0] * 9 + [*range(20)])
+            yield line_id, batch_no, f"batch_{batch_no}/{file_no}.json", at("2026-03-13"), text
         yield 1000, 2, "batch_2/blank.json", at("2026-03-13"), " "
 
     def quake_bronze(self) -> Iterator[tuple]:
@@ -143,7 +148,8 @@ class _Maker(random.Random):
         for event_id, valid_from in sorted(starts):
             values = self.choice([self.event([event_id]), (event_id, "t", 2.5, "", MARCH, 1.0, 1.0, 1.5, 0)])
             valid_to = self.choice([None, valid_from, self.instant(*days), self.instant(*days)])
-            yield *values, valid_from, "old file", valid_from, valid_to, self.choice([valid_to is None] * 5 + [True, False])
+            is_current = self.choice([valid_to is None] * 5 + [True, False])
+            yield *values, valid_from, "old file", valid_from, valid_to, is_current
 
     def ranking_files(self) -> Iterator[tuple]:
         ranks = ["17", "=17", "3", "601-610", "1401+", "n/a", "", "1234567890", "000000004"]
@@ -188,7 +194,8 @@ class _Maker(random.Random):
         return self.csv_files(columns, "2026-03-01", "2026-03-07T23:45")
 
     def instant(self, *starts: str) -> datetime:
-        return at(self.choice(starts)) + timedelta(minutes=self.choice([0, 5, 15, 30, 45]), microseconds=self.choice([0, 0, 1]))
+        start, minutes = at(self.choice(starts)), self.choice([0, 5, 15, 30, 45])
+        return start + timedelta(minutes=minutes, microseconds=self.choice([0, 0, 1]))
 
     def fields(self, **options: list) -> dict:
         chosen = {name: self.choice(values) for name, values in options.items()}
@@ -224,7 +231,8 @@ class _Maker(random.Random):
         magnitude = self.choice([*MAGNITUDES, *MAGNITUDES, math.nan, math.inf])
         depth = self.choice([1.5, 1.5, 1.5, 700.0, None, math.nan])
         place, event_time, flag = self.choice(PLACES), self.choice(EVENT_TIMES), self.choice([0, 1, 2, None])
-        return self.choice(ids), self.choice(["t", None]), magnitude, place, event_time, longitude, latitude, depth, flag
+        title = self.choice(["t", None])
+        return self.choice(ids), title, magnitude, place, event_time, longitude, latitude, depth, flag
 
     def institutions(self) -> list[str]:
         town = "".join(self.choices("abł", k=self.randrange(1, 5)))

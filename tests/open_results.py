@@ -1,4 +1,4 @@
-"""Checks for the queries whose result SQL cannot state: brute force, round trips and held-out accuracy.
+"""Checks for the queries whose result SQL cannot state: brute force, reading back, and held-out accuracy.
 
 Each function is named after its query, and takes the query's result and the data folder.
 """
@@ -168,7 +168,8 @@ def quakes_audit_sample(result: pa.Table, data_dir: str) -> None:
     strata, picks = defaultdict(set), defaultdict(list)
     for row in records(run_sql("FROM quake_bronze", data_dir)):
         is_valid = row["_rescued_data"] is None and row["unauthorized_sensor_data"] is None
-        strata[row["_ingested_at"].date(), "valid" if is_valid else "violating"].add((row["arrival_id"], row["event_id"]))
+        group = row["_ingested_at"].date(), "valid" if is_valid else "violating"
+        strata[group].add((row["arrival_id"], row["event_id"]))
     for row in records(result.sort_by("pick_no")):
         group = row["load_day"], row["stratum"]
         picks[group].append((row["arrival_id"], row["event_id"]))
@@ -214,5 +215,7 @@ def quakes_layout_report(result: pa.Table, data_dir: str) -> None:
         filled = [file for file in files if file[low] is not None]
         for file in files:
             others = [other for other in filled if other is not file and file in filled]
-            assert file[f"overlaps_{name}"] == sum(other[low] <= file[high] and file[low] <= other[high] for other in others)
+            assert file[f"overlaps_{name}"] == sum(
+                other[low] <= file[high] and file[low] <= other[high] for other in others
+            )
             assert (file["format"], file["clustering_columns"]) == ("parquet", "event_id,event_time")

@@ -49,7 +49,8 @@ def bag(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal column names, types and rows. Doubles may differ by the error of adding in another order."""
     actual, expected = _normalised(actual), _normalised(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(bag(actual), bag(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"

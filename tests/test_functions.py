@@ -20,7 +20,10 @@ def evaluate(spark, input_type, function, inputs):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.plain_decimal, {"-1.50": -1.5, "7": 7.0, **dict.fromkeys([" 7", "7\n", "1e3", ".5", "5.", "NaN", "", None])}),
+        (
+            text.plain_decimal,
+            {"-1.50": -1.5, "7": 7.0, **dict.fromkeys([" 7", "7\n", "1e3", ".5", "5.", "NaN", "", None])},
+        ),
         (text.percentage, {"0": 0, "100": 100, "0007": 7, **dict.fromkeys(["101", "-1", "5.0", "٥", ""])}),
         (text.first_number, {"=17": 17, "601-610": 601, "1401+": 1401, "n/a": None, "1234567890": None}),
         (lambda value: text.grouped_integer(value, 4), {"1,204": 1204, "12,345": None, ",": None, "-1": None}),
@@ -46,7 +49,9 @@ def test_iso_instants_are_utc_unless_they_say_otherwise(either_spark):
 
 def test_days_windows_and_formats_ignore_the_session_zone(either_spark):
     def describe(name):
-        return F.struct(times.utc_day(name), times.window_start(name, timedelta(minutes=15)), times.format_iso_instant(name))
+        return F.struct(
+            times.utc_day(name), times.window_start(name, timedelta(minutes=15)), times.format_iso_instant(name)
+        )
 
     found = evaluate(either_spark, "timestamp", describe, [at("1969-12-31T23:59:59.5"), at("2026-03-08T02:15")])
     assert [tuple(parts.values()) for parts in found.values()] == [

@@ -15,7 +15,7 @@ from siltline.operators.dedup import latest_per_key, sample_per_key, top_per_key
 from siltline.operators.joins import as_of_join, interval_join, join_skewed
 from siltline.operators.ordered import collapse_runs, number_rows, with_preceding, with_running_max, with_running_sum
 from siltline.sources.records import from_records
-from tests.support import assert_same_rows, bag, plan_of
+from tests.support import assert_same_rows, at, bag, plan_of
 
 KEYS = ["hot"] * 6 + [None] * 3 + ["a", "b", "c"]
 
@@ -111,16 +111,14 @@ def test_interval_join_handles_nested_open_and_empty_intervals(either_spark):
         intervals.append((draw.choice("hhhabcde"), start, end, value))
     probes = [(no, draw.choice("hhhabcdez"), instant()) for no in range(300)]
 
-    found = interval_join(
-        from_records(either_spark, probes, "no int, key string, time timestamp"),
-        from_records(either_spark, intervals, "key string, since timestamp, until timestamp, value int"),
-        *(["key"], "time", "since", "until", "value"),
-    )
-    expected = [
-        (no, max((v for k, start, end, v in intervals if k == key and start <= time and (not end or time < end)), default=None))
-        for no, key, time in probes
-    ]
-    assert bag(found.select("no", "value")) == expected
+    def greatest_holding(key, time):
+        holding = (v for k, start, end, v in intervals if k == key and start <= time < (end or at("9999-01-01")))
+        return max(holding, default=None)
+
+    asked = from_records(either_spark, probes, "no int, key string, time timestamp")
+    known = from_records(either_spark, intervals, "key string, since timestamp, until timestamp, value int")
+    found = interval_join(asked, known, ["key"], "time", "since", "until", "value")
+    assert bag(found.select("no", "value")) == [(no, greatest_holding(key, time)) for no, key, time in probes]
 
 
 def test_rows_per_key_are_reduced_before_the_only_shuffle(spark):

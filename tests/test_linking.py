@@ -53,7 +53,9 @@ def swarms():
     """Tight swarms, some just within reach of each other, across longitude 180 and around a pole; and their links."""
     draw, spots = random.Random(5), []
     for _ in range(45):
-        centre = draw.choice([(draw.uniform(0, 1), draw.uniform(179.4, 180.6)), (draw.uniform(89.3, 89.9), draw.uniform(0, 360))])
+        centre = draw.choice(
+            [(draw.uniform(0, 1), draw.uniform(179.4, 180.6)), (draw.uniform(89.3, 89.9), draw.uniform(0, 360))]
+        )
         time = draw.randrange(-200, 200)
         for _ in range(draw.choice([1, 4, 20])):
             north, east = (degrees + draw.uniform(-0.04, 0.04) for degrees in centre)
@@ -68,11 +70,15 @@ def swarms():
 
 
 def as_points(spark, points):
-    return located(from_records(spark, points, "no int, north double, east double, time bigint"), "north", "east", "time")
+    return located(
+        from_records(spark, points, "no int, north double, east double, time bigint"), "north", "east", "time"
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_loops(make):
-    edges = [*pairwise(range(1500)), *((2000, leaf) for leaf in range(2001, 2300)), (3000, 3000), (3001, 3002), (3002, 3001)]
+    edges = [
+        *pairwise(range(1500)), *((2000, leaf) for leaf in range(2001, 2300)), (3000, 3000), (3001, 3002), (3002, 3001)
+    ]
     expected = [list(range(1500)), list(range(2000, 2300)), [3000], [3001, 3002]]
     assert grouped(bag(connected_components(make("a int, b int", *edges)))) == expected
 

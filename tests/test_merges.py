@@ -29,8 +29,12 @@ MONDAY, TUESDAY, WEDNESDAY = (at(f"2026-03-0{day}") for day in (2, 3, 4))
 
 def test_upsert_takes_whole_rows_that_are_at_least_as_new(make):
     sequences = {"newer": (1, 2), "equal": (1, 1), "older": (1, 0), "null source": (1, None), "null target": (None, 1)}
-    target = make(f"{STATE}, own int", ("alone", 1, "old", 7), *((key, old, "old", 7) for key, (old, _) in sequences.items()))
-    source = make(f"{STATE}, extra int", ("new", None, None, 8), *((key, new, None, 8) for key, (_, new) in sequences.items()))
+    target = make(
+        f"{STATE}, own int", ("alone", 1, "old", 7), *((key, old, "old", 7) for key, (old, _) in sequences.items())
+    )
+    source = make(
+        f"{STATE}, extra int", ("new", None, None, 8), *((key, new, None, 8) for key, (_, new) in sequences.items())
+    )
     assert bag(upsert(target, source, ["key"], ["seq"], evolve=True)) == [
         ("alone", 1, "old", 7, None, "kept"),
         ("equal", 1, None, 7, 8, "updated"),

@@ -41,8 +41,12 @@ def test_a_string_that_looks_like_another_value_is_still_a_string(make):
 
 
 def test_an_ambiguous_element_does_not_spoil_its_call(make):
-    calls = make("http_status int, body string", (200, '[{"a": 1, "a": 2}, 5, {"a": 3}]'), (500, "[1]"), (200, '{"a": 1}'))
-    assert bag(response_elements(calls).select("element_no", F.to_json("element"))) == [(0, None), (1, "5"), (2, '{"a":3}')]
+    calls = make(
+        "http_status int, body string", (200, '[{"a": 1, "a": 2}, 5, {"a": 3}]'), (500, "[1]"), (200, '{"a": 1}')
+    )
+    assert bag(response_elements(calls).select("element_no", F.to_json("element"))) == [
+        (0, None), (1, "5"), (2, '{"a":3}')
+    ]
 
 
 def test_misfits_are_rescued_as_written_and_the_rest_survives(parse):
@@ -67,7 +71,9 @@ def test_new_fields_take_the_type_of_most_of_their_values(parse):
         '{"whole": "many", "flag": 0}',
     ]
     parsed = parse(JsonLines(as_schema("id string")), *lines)
-    expected = {"id": "string", "flag": "boolean", "nested": "string", "part": "double", "tie": "string", "whole": "bigint"}
+    expected = {
+        "id": "string", "flag": "boolean", "nested": "string", "part": "double", "tie": "string", "whole": "bigint"
+    }
     assert parsed.drop("no", "_rescued_data").dtypes == list(expected.items())
     assert records(parsed.where("no = 2"))[0]["_rescued_data"] == '{"whole":"many","flag":"0"}'
     assert {kind for _, kind in parse(JsonLines(infer_types=False), *lines).drop("no").dtypes} == {"string"}

@@ -51,7 +51,9 @@ def test_a_constraint_that_rows_fail_is_reported_and_not_recorded(make, tables):
 
 def test_a_refusal_names_its_cause(spark, tables):
     reports = [(1, 5.0, "good"), (2, 5.0, "bad"), (3, 11.0, "bad")]
-    bronze = rows_of(spark, "quake_bronze", *(dict(zip(["arrival_id", "magnitude", "_source_file"], row)) for row in reports))
+    bronze = rows_of(
+        spark, "quake_bronze", *(dict(zip(["arrival_id", "magnitude", "_source_file"], row)) for row in reports)
+    )
     verdicts = append_within_range(bronze, tables[0]).select("_source_file", "refusal", "stored_rows")
     assert bag(verdicts) == [("bad", "check_magnitude_range", 0), ("good", None, 1)]
 
@@ -77,7 +79,9 @@ def test_replayed_rows_can_be_merged_and_the_others_stay_as_they_were(spark, tab
     rows = ({"arrival_id": no, "event_id": "a", "_rescued_data": text} for no, text in enumerate(rescued))
     quarantine_violations(rows_of(spark, "quake_bronze", *rows), quarantine)
     replay_quarantine(quarantine.read(), repaired, remaining)
-    assert_same_rows(repaired.read(), rows_of(spark, "quake_bronze", {"arrival_id": 0, "event_id": "a", "magnitude": 4.5}))
+    assert_same_rows(
+        repaired.read(), rows_of(spark, "quake_bronze", {"arrival_id": 0, "event_id": "a", "magnitude": 4.5})
+    )
     assert_same_rows(remaining.read(), quarantine.read().where("arrival_id > 0"))
 
 

@@ -100,7 +100,9 @@ def test_every_message_is_routed_to_exactly_one_table(spark, bumpy_ride, odd_dir
 def test_a_bar_is_final_once_and_no_tick_is_lost(spark, bumpy_ride, odd_dir, tmp_path):
     final, late = BatchTable(spark, f"{tmp_path}/final"), BatchTable(spark, f"{tmp_path}/late")
     pending = SnapshotTable(spark, f"{tmp_path}/open")
-    bumpy_ride(lambda stream: ticks.publish_final_bars(stream, final, late, pending, f"{tmp_path}/progress"), "tick_messages")
+    bumpy_ride(
+        lambda stream: ticks.publish_final_bars(stream, final, late, pending, f"{tmp_path}/progress"), "tick_messages"
+    )
     bars = final.read().drop("_batch_id").union(pending.read())
     assert 0 < bars.count() == bars.select("symbol", "bar_start").distinct().count()
     counted = bars.agg(F.sum("tick_count")).first()[0] + late.read().count()
@@ -119,7 +121,8 @@ def test_current_state_and_quarantine_account_for_every_bronze_row(spark, bumpy_
     bumpy_ride(lambda stream: follow_current_state(stream, current, quarantine, f"{tmp_path}/progress"), "quake_bronze")
     assert_matches(current.read(), quakes_sql.QUAKES_STREAM_UPSERT, odd_dir)
     accepted = current.read().agg(F.sum("report_count")).first()[0]
-    assert accepted + quarantine.read().where("_quarantine_reason != ''").count() == load(spark, odd_dir, "quake_bronze").count()
+    rejected = quarantine.read().where("_quarantine_reason != ''").count()
+    assert accepted + rejected == load(spark, odd_dir, "quake_bronze").count()
 
 
 def test_late_reports_split_and_join_versions(spark, bumpy_ride, odd_dir, tmp_path):

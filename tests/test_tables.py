@@ -12,7 +12,7 @@ from siltline.sources.catalog import Namespace
 from siltline.sources.landing import LandingFolder, land_documents, replace_json_lines
 from siltline.sources.schema_log import SchemaMismatch
 from siltline.sources.snapshot_table import Change, SnapshotTable
-from siltline.sources.topics import from_kafka_layout
+from siltline.sources.topics import FolderTopic, from_kafka_layout
 from siltline.sources.workspace import SHARED_FOLDER, materialize, shared_folder
 from tests.support import at, bag, rows_of
 
@@ -129,6 +129,13 @@ def test_uniform_csv_files_are_read_with_inferred_types_and_drift_is_an_error(sp
         folder.read_csv("name string, score string").collect()
 
 
+def test_publishing_again_repeats_no_offset(spark, make, tmp_path):
+    topic = FolderTopic(spark, "ticks", str(tmp_path))
+    for numbers in ([1, 2], [2, 3]):
+        topic.publish(make("sequence_no int, msg_key binary, msg_value binary", *((no, b"k", b"v") for no in numbers)))
+    assert bag(topic.read().select("msg_offset", "msg_value")) == [(1, b"v"), (2, b"v"), (3, b"v")]
+
+
 def test_kafka_records_get_the_layout_of_a_message_table(spark, make):
     kafka = make("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
     assert from_kafka_layout(kafka).dtypes == rows_of(spark, "tick_messages").dtypes

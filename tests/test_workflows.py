@@ -42,7 +42,9 @@ def hundred_quakes(spark):
         }
         for number in range(100)
     ]
-    return rows_of(spark, "quake_responses", {"request_id": 1, "http_status": 200, "body": json.dumps({"features": features})})
+    return rows_of(
+        spark, "quake_responses", {"request_id": 1, "http_status": 200, "body": json.dumps({"features": features})}
+    )
 
 
 def test_a_baseline_a_drifted_and_a_corrupt_batch(spark, hundred_quakes, tmp_path):
@@ -68,7 +70,9 @@ def test_a_run_that_stops_after_any_stage_is_finished_by_the_next(spark, tmp_pat
     later_stages = ["quarantine_violations", "stage", "update_current_state", "update_history"]
     for run in range(1, len(later_stages) + 2):
         (tmp_path / "landing" / f"batch_{run}").mkdir(parents=True)
-        (tmp_path / "landing" / f"batch_{run}" / "a.json").write_text(f'{{"event_id": "a", "event_time": {run}}}\ncut\n')
+        (tmp_path / "landing" / f"batch_{run}" / "a.json").write_text(
+            f'{{"event_id": "a", "event_time": {run}}}\ncut\n'
+        )
         clock, stopped = at(f"2026-03-0{run}"), Medallion(spark, root)
         stopped.ingest(landing.stream_lines())
         for stage in later_stages[: run - 1]:
@@ -128,17 +132,30 @@ def test_a_track_record_wins_whole_and_a_replayed_run_changes_nothing(spark, mak
     ]
     for run_no in (0, 1, 0, 1):
         upsert_tracks(runs[run_no], run_no, tracks, quarantine)
-    assert bag(tracks.read().select("track_id", "streams", "live_pct", "Label")) == [("a", 1204, None, "Own"), ("b", 2, 60, None)]
+    assert bag(tracks.read().select("track_id", "streams", "live_pct", "Label")) == [
+        ("a", 1204, None, "Own"), ("b", 2, 60, None)
+    ]
     assert bag(quarantine.read().select("_quarantine_reason")) == [("missing_track_id,bad_streams",)]
 
 
 def test_landed_articles_keep_their_fields_and_gain_stamps(spark, tmp_path):
-    bodies = {"company": '[{"id": 1}, {"id": 2}, {"id": 3}]', "general": '[{"id": "1", "x": {"y": null}, "index_tracker": 5}]'}
-    calls = ({"request_id": no, "feed": feed, "http_status": 200, "body": bodies[feed]} for no, feed in enumerate(bodies))
+    bodies = {
+        "company": '[{"id": 1}, {"id": 2}, {"id": 3}]', "general": '[{"id": "1", "x": {"y": null}, "index_tracker": 5}]'
+    }
+    calls = (
+        {"request_id": no, "feed": feed, "http_status": 200, "body": bodies[feed]} for no, feed in enumerate(bodies)
+    )
     land_articles(rows_of(spark, "news_responses", *calls), str(tmp_path), 1, quota=2, clock=at("2026-03-01"))
-    landed = sorted((json.loads(path.read_text()) for path in tmp_path.glob("*/part-*")), key=lambda article: article["article_name"])
+    landed = sorted(
+        (json.loads(path.read_text()) for path in tmp_path.glob("*/part-*")),
+        key=lambda article: article["article_name"],
+    )
     stamps = [
-        {"_landing_batch_id": no, "article_name": f"news_article_000{no}.json", "_ingested_at": "2026-03-01T00:00:00.000000+00:00"}
+        {
+            "_landing_batch_id": no,
+            "article_name": f"news_article_000{no}.json",
+            "_ingested_at": "2026-03-01T00:00:00.000000+00:00",
+        }
         for no in (0, 1)
     ]
     assert landed == [
@@ -183,14 +200,17 @@ def test_the_mean_score_is_exact_at_half_a_cent(make):
 
 
 def test_saved_models_score_later_rows(spark, make, tmp_path):
-    LinearModel.fit(make("x double, y double", (0.0, 1.0), (1.0, 3.0), (2.0, 5.0)), ["x"], "y").save(spark, f"{tmp_path}/line")
+    points = make("x double, y double", (0.0, 1.0), (1.0, 3.0), (2.0, 5.0))
+    LinearModel.fit(points, ["x"], "y").save(spark, f"{tmp_path}/line")
     prediction = LinearModel.load(spark, f"{tmp_path}/line").prediction()
     assert make("x double", (10.0,)).select(prediction).first()[0] == pytest.approx(21)
 
     labelled = make("words array<string>, topic string", (["buy", "firm"], "merger"), (["profit"], "earnings"))
     WordModel.fit(labelled, "words", "topic", f"{tmp_path}/words")
     later = make("no int, words array<string>", (1, ["profit", "unheard"]), (2, ["buy"]))
-    assert bag(WordModel.load(spark, f"{tmp_path}/words").predict(later, "words", "topic")) == [(1, "earnings"), (2, "merger")]
+    assert bag(WordModel.load(spark, f"{tmp_path}/words").predict(later, "words", "topic")) == [
+        (1, "earnings"), (2, "merger")
+    ]
 
 
 @pytest.mark.parametrize("flag", [0, 1])
