@@ -21,20 +21,26 @@ _AXIS_ORIGIN = 1 << 60
 _OPEN_END = 1 << 61
 
 
+def under_broadcast_threshold(rows: DataFrame) -> bool:
+    """Whether the planner will broadcast these rows of its own accord."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which one key may hold a large share of ``left``.
 
     A right side under the session's broadcast threshold needs no shuffle. Otherwise the hot keys of ``left`` are
     found from a sample; their rows are dealt over several salts, and their partners are copied to each salt.
     """
-    if _under_broadcast_threshold(right):
+    if under_broadcast_threshold(right):
         return left.join(right, list(keys), how)
     return _salted_join(left, keys, how)(right)
 
 
 def repeated_join(left: DataFrame, stored_right: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Prepare :func:`join_skewed` once, for a loop whose right sides are all about the size of a stored table."""
-    if _under_broadcast_threshold(stored_right):
+    if under_broadcast_threshold(stored_right):
         return lambda right: left.join(F.broadcast(right), list(keys))
     return _salted_join(left, keys, "inner")
 
@@ -67,7 +73,7 @@ def interval_join(
 
     Every interval straddles the middle of one aligned block whose length is a power of two. In the lower half of
     that block only its start can exclude an instant, and in the upper half only its end, so each half is an as-of
-    join. A probe is looked up once per block length in use, at most 62 times, however many intervals its key has.
+    join. A probe is looked up once per block length that its key uses, at most 62 however many intervals there are.
     """
 
     def placed(rows: DataFrame) -> DataFrame:
@@ -77,11 +83,9 @@ def interval_join(
     first = F.unix_micros(start) + _AXIS_ORIGIN
     last = F.coalesce(F.unix_micros(end) + (_AXIS_ORIGIN - 1), F.lit(_OPEN_END))
     spans = intervals.where(first <= last).withColumn("_level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
-    levels = [row[0] for row in spans.select("_level").distinct().collect()] or [0]
-
     ends = placed(spans.withColumn("_point", F.explode(F.array(first, last))))
-    points = probes.withColumn("_point", F.unix_micros(instant) + _AXIS_ORIGIN)
-    lookups = placed(points.withColumn("_level", F.explode(F.lit(levels))))
+    points = materialize(probes).withColumn("_point", F.unix_micros(instant) + _AXIS_ORIGIN)
+    lookups = placed(join_skewed(points, spans.select(*keys, "_level").distinct(), keys, "left"))
     found = as_of_join(lookups.drop("_point"), ends, [*keys, "_level", "_half"], "_towards_middle", value)
     return found.groupBy(*probes.columns).agg(F.max(value).alias(value))
 
@@ -109,9 +113,3 @@ def _salted_join(left: DataFrame, keys: Sequence[str], how: str) -> Callable[[Da
     dealt = salted(left, F.pmod(F.xxhash64(*map(quoted, left.columns)), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return lambda right: dealt.join(salted(right, every_salt), [*keys, "_salt"], how).drop("_salt")
-
-
-def _under_broadcast_threshold(rows: DataFrame) -> bool:
-    """Whether the planner will broadcast these rows of its own accord."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from siltline.functions.columns import quoted
 from siltline.operators.ordered import with_cuts_passed, with_running_sum
+from siltline.session import run_together
 from siltline.sources.filesystem import Location
 from siltline.sources.landing import decoded_path
 from siltline.sources.records import from_records
@@ -74,20 +76,23 @@ def compact(
 ) -> list[str]:
     """Rewrite each partition that has more files than its size needs, without a shuffle, and name those rewritten.
 
-    Each partition is published on its own, so a stop loses at most one rewrite and the next run carries on.
+    Partitions are rewritten side by side and published one by one, so after a stop the next run carries on.
     """
-    rewritten = []
-    for partition, size in sorted(footprints(table).items()):
-        needed = size.files_needed(target_file_bytes)
-        if size.files <= needed:
-            continue
+
+    def rewrite(partition: str, files: int) -> None:
         change = Change("COMPACT", clock, {"partition": partition, "target_file_bytes": target_file_bytes})
-        if partition:
-            table.replace_partitions([partition], table.read(partitions=[partition]).coalesce(needed), change)
+        if table.partition_by is None:
+            table.overwrite(table.read().coalesce(files), change)
         else:
-            table.overwrite(table.read().coalesce(needed), change)
-        rewritten.append(partition)
-    return rewritten
+            table.replace_partitions([partition], table.read(partitions=[partition]).coalesce(files), change)
+
+    due = {
+        partition: needed
+        for partition, size in footprints(table).items()
+        if (needed := size.files_needed(target_file_bytes)) < size.files
+    }
+    run_together(table.spark, *(partial(rewrite, *job) for job in due.items()))
+    return sorted(due)
 
 
 def write_clustered(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from siltline.functions.columns import all_of, quoted
+from siltline.operators.joins import under_broadcast_threshold
 from siltline.sources.schema_log import added_fields
 from siltline.sources.snapshot_table import Change, SnapshotTable, Version
 
@@ -25,33 +26,15 @@ def upsert(
     Rows that the source does not mention are ``kept``. Target-only columns keep their values, and source-only
     columns are added only with ``evolve``. A null or repeated source key, or a conflict of types, is an error.
 
-    Keys are unique on both sides, so the join cannot be skewed.
+    Keys are unique on both sides, so the join cannot be skewed. A source under the broadcast threshold first picks
+    out its own rows of a larger target, and the rest of the target is not shuffled at all.
     """
-    added = [field.name for field in added_fields(target.schema, source.schema)]
-    supplied = {name.lower() for name in source.columns}
-
-    def sequence_of(side: str) -> str:
-        parts = [f"{side}.{quoted(name)}" for name in sequence]
-        return f"if({' AND '.join(f'{part} IS NOT NULL' for part in parts)}, struct({', '.join(parts)}), NULL)"
-
-    def merged(name: str) -> str:
-        stored = "NULL" if name in added else f"stored.{quoted(name)}"
-        incoming = f"incoming.{quoted(name)}" if name.lower() in supplied else stored
-        return f"if({ACTION} IN ('inserted', 'updated'), {incoming}, {stored}) AS {quoted(name)}"
-
-    action = f"""
-        CASE WHEN incoming._present IS NULL THEN 'kept'
-             WHEN stored._present IS NULL THEN 'inserted'
-             WHEN {sequence_of("incoming")} >= {sequence_of("stored")} THEN 'updated'
-             ELSE 'skipped' END"""
-    same_key = F.expr(" AND ".join(f"stored.{quoted(key)} = incoming.{quoted(key)}" for key in keys))
-    stored_rows = target.withColumn("_present", F.lit(True)).alias("stored")
-    incoming_rows = require_unique_keys(source, keys).withColumn("_present", F.lit(True)).alias("incoming")
-    return (
-        stored_rows.join(incoming_rows, same_key, "full")
-        .withColumn(ACTION, F.expr(action))
-        .selectExpr(*map(merged, target.columns + (added if evolve else [])), ACTION)
-    )
+    if under_broadcast_threshold(target) or not under_broadcast_threshold(source):
+        return _merge(target, source, keys, sequence, evolve)
+    mentioned = F.broadcast(source.select(*map(quoted, keys)))
+    matched, others = (target.join(mentioned, list(keys), how) for how in ("left_semi", "left_anti"))
+    merged = _merge(matched.select(*map(quoted, target.columns)), source, keys, sequence, evolve)
+    return merged.unionByName(others.withColumn(ACTION, F.lit("kept")), allowMissingColumns=True)
 
 
 def upsert_into(
@@ -89,3 +72,33 @@ def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.assert_true("_sound", message).isNull())
         .drop("_sound")
     )
+
+
+def _merge(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: Sequence[str], evolve: bool
+) -> DataFrame:
+    added = [field.name for field in added_fields(target.schema, source.schema)]
+    supplied = {name.lower() for name in source.columns}
+
+    def sequence_of(side: str) -> str:
+        parts = [f"{side}.{quoted(name)}" for name in sequence]
+        return f"if({' AND '.join(f'{part} IS NOT NULL' for part in parts)}, struct({', '.join(parts)}), NULL)"
+
+    def merged(name: str) -> str:
+        stored = "NULL" if name in added else f"stored.{quoted(name)}"
+        incoming = f"incoming.{quoted(name)}" if name.lower() in supplied else stored
+        return f"if({ACTION} IN ('inserted', 'updated'), {incoming}, {stored}) AS {quoted(name)}"
+
+    action = f"""
+        CASE WHEN incoming._present IS NULL THEN 'kept'
+             WHEN stored._present IS NULL THEN 'inserted'
+             WHEN {sequence_of("incoming")} >= {sequence_of("stored")} THEN 'updated'
+             ELSE 'skipped' END"""
+    same_key = F.expr(" AND ".join(f"stored.{quoted(key)} = incoming.{quoted(key)}" for key in keys))
+    stored_rows = target.withColumn("_present", F.lit(True)).alias("stored")
+    incoming_rows = require_unique_keys(source, keys).withColumn("_present", F.lit(True)).alias("incoming")
+    return (
+        stored_rows.join(incoming_rows, same_key, "full")
+        .withColumn(ACTION, F.expr(action))
+        .selectExpr(*map(merged, target.columns + (added if evolve else [])), ACTION)
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from siltline.operators.layout import (
 from siltline.operators.rescue import RESCUED_DATA
 from siltline.operators.retention import RETENTION, clear_expired
 from siltline.plans.quakes.events import CLUSTER_BY, FIELDS, QUERY_CLOCK, load_day, load_sizes
+from siltline.session import run_together
 from siltline.sources.datasets import load, stored_bytes
 from siltline.sources.records import from_records
 from siltline.sources.snapshot_table import Change, SnapshotTable
@@ -78,9 +80,12 @@ def quakes_compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = load(spark, data_dir, "quake_bronze")
     table = SnapshotTable(spark, scratch_path(spark, "quakes"), partition_by=utc_day_sql("_ingested_at"))
     table.create_if_absent(bronze.schema)
-    for day, rows in load_sizes(bronze).items():
+
+    def store_load(day: date, rows: int) -> None:
         loaded = bronze.where((F.col("_ingested_at") >= midnight(day)) & (F.col("_ingested_at") < midnight(day) + DAY))
         table.append(loaded, rows_per_file=_small_file_rows(rows, least_files=8))
+
+    run_together(spark, *(partial(store_load, *size) for size in load_sizes(bronze).items()))
     before = footprints(table)
     compact(table)
     file_counts = [(day, before[day].files, after.files) for day, after in footprints(table).items()]

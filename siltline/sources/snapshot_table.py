@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from siltline.functions.times import clock_or_now
 from siltline.sources.filesystem import Location, NewFolder
 from siltline.sources.records import from_records
-from siltline.sources.schema_log import added_fields, require_fit
+from siltline.sources.schema_log import added_fields, require_fit, require_same_types
 
 PARTITION = "_partition"
 CONSTRAINTS = "constraints"
@@ -75,6 +76,7 @@ class SnapshotTable:
         self.written_folders: list[NewFolder] = []
         self._log = Location(spark, f"{self.path}/_versions")
         self._known: dict[int, Version] = {}
+        self._committing = Lock()
         self.partition_by = self.version().partition_by if self.exists() else partition_by
         if partition_by not in (None, self.partition_by):
             raise ValueError(f"{self.path} is partitioned by {self.partition_by}, not by {partition_by}")
@@ -153,12 +155,17 @@ class SnapshotTable:
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, change: Change = Change(), rows_per_file: int = 0
     ) -> Version:
-        """Drop some partitions and add rows to any, in one step. The rows may bring new columns."""
-        state = self.version()
-        schema = StructType([*state.schema, *added_fields(state.schema, rows.schema)])
-        dropped = set(self._folders_of(state, partitions))
-        kept = [folder for folder in state.folders if folder not in dropped]
-        return self._commit(schema, kept + self._write(rows, change, rows_per_file), change)
+        """Drop some partitions and add rows to any, in one step. The rows may bring new columns.
+
+        Threads that share this object may work on different partitions at the same time.
+        """
+        require_same_types(self.version().schema, rows.schema)
+        dropped = set(self._folders_of(self.version(), partitions))
+        written = self._write(rows, change, rows_per_file)
+        with self._committing:
+            state = self.version()
+            schema = StructType([*state.schema, *added_fields(state.schema, rows.schema)])
+            return self._commit(schema, [folder for folder in state.folders if folder not in dropped] + written, change)
 
     def record(self, change: Change) -> Version:
         """Publish a version that changes properties only."""

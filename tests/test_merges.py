@@ -17,10 +17,11 @@ from siltline.operators.history import (
 from siltline.operators.migration import Migration, migrate
 from siltline.operators.upsert import upsert, upsert_into
 from siltline.plans.quakes.events import KEY, TRACKED
+from siltline.plans.quakes.versions import merge_loads, roll_back
 from siltline.sources.datasets import load
 from siltline.sources.schema_log import SchemaMismatch
 from siltline.sources.snapshot_table import Change, SnapshotTable
-from tests.support import assert_same_rows, at, bag, plan_of
+from tests.support import assert_same_rows, at, bag, plan_of, rows_of
 
 STATE = "key string, seq int, value string"
 HISTORY = f"{STATE}, valid_from timestamp, valid_to timestamp, is_current boolean"
@@ -48,6 +49,19 @@ def test_upsert_takes_whole_rows_that_are_at_least_as_new(make):
     assert "extra" not in plain.columns and plan_of(plain).count("Exchange") == 2
 
 
+def test_a_small_source_does_not_shuffle_a_large_target(spark, make):
+    target = spark.range(2_000_000).selectExpr("1 AS seq", "id AS key")
+    source = make("key bigint, seq int, extra string", (5, 2, "newer"), (6, 0, "older"), (-1, 0, "new"))
+    merged = upsert(target, source, ["key"], ["seq"], evolve=True)
+    assert bag(merged.where("key IN (-1, 5, 6, 7)")) == [
+        (0, -1, "new", "inserted"),
+        (1, 6, None, "skipped"),
+        (1, 7, None, "kept"),
+        (2, 5, "newer", "updated"),
+    ]
+    assert merged.count() == 2_000_001 and plan_of(merged).count("BroadcastHashJoin") == 2
+
+
 @pytest.mark.parametrize("keys", [["a", "a"], [None]])
 def test_merges_refuse_null_and_repeated_source_keys(make, keys):
     source = make(STATE, *((key, 1, "x") for key in keys))
@@ -122,6 +136,16 @@ def test_a_repaired_history_has_no_faults_between_versions_and_repairs_to_itself
     assert_same_rows(repair_history(repaired, KEY, TRACKED).drop("merged_rows"), repaired)
 
 
+def test_a_load_is_merged_once_and_a_rollback_keeps_the_undone_versions(spark, tmp_path):
+    loads = ({"event_id": "a", "event_time": day.day, "_ingested_at": day} for day in (MONDAY, TUESDAY, WEDNESDAY))
+    bronze, current = rows_of(spark, "quake_bronze", *loads), SnapshotTable(spark, str(tmp_path))
+    for arrived in (bronze.where("event_time < 4"), bronze, bronze):
+        merge_loads(arrived, current)
+    roll_back(current, to_before=WEDNESDAY)
+    assert [version.operation for version in current.versions()] == ["CREATE", "MERGE", "MERGE", "MERGE", "RESTORE"]
+    assert [bag(current.read(number).select("event_time")) for number in (3, 4)] == [[(4,)], [(3,)]]
+
+
 def test_a_migration_does_only_what_is_still_due(spark, make, tmp_path):
     migration, table = Migration({"old": "new"}, ["leftover"]), SnapshotTable(spark, str(tmp_path))
     table.overwrite(make("old int, leftover int", (1, 2)))

@@ -58,12 +58,12 @@ def test_compaction_resumes_after_a_stop_and_skips_compact_partitions(spark, eve
     table.overwrite(events, rows_per_file=300)
     publish = table._publish
 
-    def stop_at_the_second_partition(version):
-        if version.parameters["partition"] == "1":
+    def stop_after_one_partition(version):
+        if version.parameters["partition"] != "0":
             raise InterruptedError
         return publish(version)
 
-    monkeypatch.setattr(table, "_publish", stop_at_the_second_partition)
+    monkeypatch.setattr(table, "_publish", stop_after_one_partition)
     with pytest.raises(InterruptedError):
         compact(table)
     resumed = SnapshotTable(spark, str(tmp_path))
