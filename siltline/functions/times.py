@@ -38,6 +38,8 @@ def midnight(day: date) -> datetime:
 
 def clock_or_now(clock: datetime | None) -> datetime:
     """The given clock, or the present. A job reads it once, so that all of its writes carry one time."""
+    if clock is not None and clock.tzinfo is None:
+        raise ValueError(f"the clock {clock} has no time zone")
     return clock or datetime.now(UTC)
 
 

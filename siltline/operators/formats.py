@@ -153,7 +153,9 @@ def name_columns(
     used = {name.lower() for name in (*taken, *renames.values(), *_RESERVED, "")}
     columns = []
     for source, type_name in found:
-        options = (source if attempt == 1 else f"{source}_{attempt}" for attempt in count(1))
+        # Spark substitutes ${...} anywhere in SQL text, even inside a quoted name.
+        wanted = source.replace("${", "$_{")
+        options = (wanted if attempt == 1 else f"{wanted}_{attempt}" for attempt in count(1))
         name = renames.get(source) or next(option for option in options if option.lower() not in used)
         used.add(name.lower())
         columns.append(sourced_field(name, _TYPES[type_name], source))

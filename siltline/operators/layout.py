@@ -46,16 +46,22 @@ class PrunedRead:
 
 
 def list_files(table: SnapshotTable, folders: Sequence[str] | None = None) -> DataFrame:
-    """The ``file_path``, ``folder`` and ``file_bytes`` of the live data files, or of those in ``folders``.
+    """The ``file_path``, ``folder``, ``file_bytes`` and ``modified_at`` of the live files, or of those in ``folders``.
 
     This lists storage and opens no file.
     """
     folders = table.version().folders if folders is None else folders
-    if not folders:
-        return from_records(table.spark, [], "file_path string, folder string, file_bytes bigint")
-    listing = table.spark.read.format("binaryFile").load([f"{table.path}/{folder}" for folder in folders])
-    folder = F.regexp_extract("path", rf"([^/]+(?:/{PARTITION}=[^/]*)?)/[^/]+\z", 1)
-    return listing.select(F.col("path").alias("file_path"), folder.alias("folder"), F.col("length").alias("file_bytes"))
+    if folders:
+        paths = [f"{table.path}/{folder}" for folder in folders]
+        listing = table.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    else:
+        listing = from_records(table.spark, [], "path string, length bigint, modificationTime timestamp")
+    return listing.select(
+        F.col("path").alias("file_path"),
+        F.regexp_extract("path", rf"([^/]+(?:/{PARTITION}=[^/]*)?)/[^/]+\z", 1).alias("folder"),
+        F.col("length").alias("file_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
 
 
 def footprints(table: SnapshotTable) -> dict[str, Footprint]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siltline.functions.columns import quoted
 from siltline.sources.batch_table import BatchTable
 from siltline.sources.ddl import column_list, sql_text
-from siltline.sources.schema_log import require_fit
+from siltline.sources.schema_log import conformed
 from siltline.sources.snapshot_table import SnapshotTable
 from siltline.sources.workspace import scratch_path
 
@@ -64,9 +64,7 @@ class Namespace:
         name = self.table_name(table)
         keeps_schema = not replace_schema and self.spark.catalog.tableExists(name)
         if keeps_schema:
-            stored = self.read(table)
-            require_fit(stored.schema, rows.schema)
-            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+            rows = conformed(rows, self.read(table).schema)
         files = SnapshotTable(self.spark, self.table_path(table))
         location = sql_text(f"{files.path}/{files.overwrite(rows).folders[0]}")
         if keeps_schema:

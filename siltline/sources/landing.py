@@ -45,7 +45,8 @@ class LandingFolder:
     def stream(self, max_files: int | None = None) -> DataFrame:
         """:meth:`read` as a stream. The folder is created if it is missing."""
         Location(self.spark, self.path).make_folder()
-        reader = self.spark.readStream
+        # By default a stream skips a new file whose modification time is a week behind that of the newest.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return _as_files(reader.text(self.path, wholetext=not self.per_line, recursiveFileLookup=True))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from siltline.sources.filesystem import Location
@@ -30,10 +30,11 @@ def added_fields(stored: StructType, incoming: Collection[StructField]) -> list[
     return StructType([field for field in incoming if field.name.lower() not in known]).toNullable().fields
 
 
-def require_fit(stored: StructType, incoming: StructType) -> None:
-    """Refuse rows that bring a new column, or a stored column with another type."""
-    if added := added_fields(stored, incoming):
+def conformed(rows: DataFrame, stored: StructType) -> DataFrame:
+    """The rows in a table's shape, with nulls for the columns that they lack. A new column or type is refused."""
+    if added := added_fields(stored, rows.schema):
         raise SchemaMismatch(f"the table has no column {', '.join(repr(field.name) for field in added)}")
+    return rows.to(stored)
 
 
 class SchemaLog:

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siltline.functions.columns import evaluate_once
 from siltline.functions.times import clock_or_now
 from siltline.sources.filesystem import Location, NewFolder
 from siltline.sources.records import from_records
-from siltline.sources.schema_log import added_fields, require_fit, require_same_types
+from siltline.sources.schema_log import added_fields, conformed, require_same_types
 
+DATA_FOLDER = "data"
 PARTITION = "_partition"
 CONSTRAINTS = "constraints"
 LAST_BATCH = "last_batch"
@@ -149,8 +151,7 @@ class SnapshotTable:
 
     def append(self, rows: DataFrame, change: Change = Change("APPEND"), rows_per_file: int = 0) -> Version:
         """Add rows. New columns and other types are refused before anything is written."""
-        require_fit(self.version().schema, rows.schema)
-        return self.replace_partitions([], rows, change, rows_per_file)
+        return self.replace_partitions([], conformed(rows, self.version().schema), change, rows_per_file)
 
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, change: Change = Change(), rows_per_file: int = 0
@@ -184,9 +185,11 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, change: Change, rows_per_file: int) -> list[str]:
         for name, predicate in {**self.properties, **change.properties}.get(CONSTRAINTS, {}).items():
-            holds = F.coalesce(F.expr(predicate), F.lit(True))
-            rows = rows.where(F.assert_true(holds, f"constraint {name} is violated: {predicate}").isNull())
-        folder = NewFolder(self.spark, self.path, "data")
+            # The check must not be pushed down to rows that a join would have removed.
+            checked = evaluate_once(rows, "_holds", F.coalesce(F.expr(predicate), F.lit(True)))
+            refusal = F.assert_true("_holds", f"constraint {name} is violated: {predicate}")
+            rows = checked.where(refusal.isNull()).drop("_holds")
+        folder = NewFolder(self.spark, self.path, DATA_FOLDER)
         self.written_folders.append(folder)
         if self.partition_by is None:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)

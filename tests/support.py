@@ -30,8 +30,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            # Parquet statistics leave out NaN, and DuckDB would otherwise skip range tests on the strength of them.
+            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(sql).to_arrow_table()
 
 

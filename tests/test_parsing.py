@@ -80,8 +80,9 @@ def test_new_fields_take_the_type_of_most_of_their_values(parse):
 
 
 def test_awkward_field_names_get_columns_of_their_own(parse):
-    document = '{"a": "1", "A": "2", "no": "3", "": "4", "a.b `c`": "5", "_batch_id": "6"}'
+    document = '{"a": "1", "A": "2", "no": "3", "": "4", "a.b `c`": "5", "_batch_id": "6", "${env:HOME}": "7"}'
     expected = {"no": 0, "A": "2", "a_2": "1", "no_2": "3", "_2": "4", "a.b `c`": "5", "_batch_id_2": "6"}
+    expected["$_{env:HOME}"] = "7"
     for text_format in (JsonLines(), JsonDocuments()):
         assert records(parse(text_format, document).drop("_rescued_data", "_is_corrupt")) == [expected]
 

@@ -44,6 +44,16 @@ def test_a_recorded_constraint_refuses_every_later_violation(spark, make, tables
         add_constraint(table, Constraint(MAGNITUDE_RANGE.name, "magnitude > 0"))
 
 
+def test_a_constraint_judges_only_the_rows_that_are_written(spark, make, tables):
+    table = tables[0]
+    table.create_if_absent(make("id bigint, magnitude double").schema)
+    add_constraint(table, MAGNITUDE_RANGE)
+    readings = spark.range(3).selectExpr("id", "id * 10.0D AS magnitude")
+    table.append(readings.join(make("id bigint", (2,)), "id", "left_anti"))
+    table.append(make("id bigint", (3,)))
+    assert bag(table.read()) == [(0, 0.0), (1, 10.0), (3, None)]
+
+
 def test_a_constraint_that_rows_fail_is_reported_and_not_recorded(make, tables):
     tables[0].overwrite(make("magnitude double", (11.0,), (12.0,), (5.0,)))
     assert add_constraint(tables[0], MAGNITUDE_RANGE) == 2 and constraints_of(tables[0]) == []

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -94,3 +94,13 @@ def test_files_from_another_run_are_listed_but_never_deleted(spark, daily_versio
     left = clear_expired(SnapshotTable(spark, daily_versions.path), at("2030-01-01"))
     assert bag(left.select("version_no").distinct()) == [(0,), (1,)]
     assert sorted(Path(daily_versions.path).rglob("*")) == stored
+
+
+def test_files_of_a_write_that_was_never_published_expire_by_their_age(spark, make, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path), partition_by="day")
+    table.overwrite(make("day int", (1,)))
+    monkeypatch.setattr(table, "_publish", lambda version: version)
+    table.overwrite(make("day int", (2,)))
+    now = datetime.now(UTC)
+    assert clear_expired(table, now + timedelta(days=6)).isEmpty()
+    assert bag(expired_files(table, now + timedelta(days=8)).select("version_no")) == [(None,)]

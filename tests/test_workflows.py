@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date
 
 import pytest
@@ -105,7 +106,7 @@ def test_sketches_of_a_new_load_combine_with_the_stored_ones(spark, tmp_path):
     assert bag(distinct_event_estimates(sketches.read())) == [(date(2026, 3, 1), 2, 2, 2), (date(2026, 3, 2), 3, 2, 3)]
 
 
-def test_chart_files_with_drifting_headers_reach_bronze_once(spark, tmp_path):
+def test_chart_files_reach_bronze_once_whatever_their_header_or_age(spark, tmp_path):
     namespace, landing = Namespace.scratch(spark, "charts"), LandingFolder(spark, str(tmp_path))
 
     def run():
@@ -116,6 +117,7 @@ def test_chart_files_with_drifting_headers_reach_bronze_once(spark, tmp_path):
     (tmp_path / "week 1+2 é%.csv").write_text("Track ID,Tempo (BPM)\na,90\n")
     assert run() == 1
     (tmp_path / "week 3.csv").write_text("Live %,Tempo (BPM),Track ID\n5,120,b\n")
+    os.utime(tmp_path / "week 3.csv", (86_400, 86_400))
     assert [run(), run()] == [2, 2]
     stored = namespace.read("charts").where("ingested_date = date(ingested_at)")
     assert bag(stored.select("source_filename", "Track ID", "Tempo (BPM)", "Live %")) == [
