@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
@@ -56,6 +57,11 @@ def first_name_where(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 
 
+def finite(value: Column | str) -> Column:
+    """A double, or null if it is NaN or infinite."""
+    return F.when(F.abs(value) < math.inf, as_column(value))
+
+
 def uniform_from(seed: int, identity: Column | str) -> Column:
     """A random number in [0, 1) fixed by a seed and a row's identity. Unlike ``rand``, it ignores partitioning."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / float(1 << 53)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltline.functions.columns import finite
 from siltline.operators.joins import join_skewed
 from siltline.operators.ordered import with_running_sum
 from siltline.sources.workspace import materialize
@@ -19,11 +20,8 @@ def profile_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str])
     memory. Here the values are counted, and the median is read off their running count.
     """
     group = [*by, "column_name"]
-    # Adding zero turns -0.0 into 0.0.
-    finite = F.expr("if(abs(value) < double('Infinity'), value + 0.0D, NULL) AS value")
-    frequencies = materialize(
-        rows.unpivot(list(by), list(columns), "column_name", "value").groupBy(*group, finite).count()
-    )
+    cells = rows.unpivot(list(by), list(columns), "column_name", "value")
+    frequencies = materialize(cells.groupBy(*group, finite("value").alias("value")).count())
     totals = materialize(
         frequencies.groupBy(*group).agg(
             F.expr("sum(if(value IS NULL, count, 0)) AS missing_count"),

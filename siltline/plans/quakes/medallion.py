@@ -1,7 +1,7 @@
 """The whole seismic workflow: landed lines to bronze, quarantine, current state and history, then upkeep.
 
-Every table remembers the last bronze batch that it has absorbed and reads only later ones. So a run does no more
-work for bronze being large, and a run that stopped after any stage is finished by the next.
+Every table remembers the last bronze batch that it has absorbed and reads only later ones. So no stage goes
+through old bronze rows again, and a run that stopped after any stage is finished by the next.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltline.functions.columns import finite
 from siltline.functions.text import plain_decimal
 from siltline.functions.times import format_iso_instant
 from siltline.functions.variants import typed
@@ -44,7 +45,8 @@ def quote_messages(calls: DataFrame, missing_price: float = 0.0) -> DataFrame:
     quotes = objects(successful(calls), "body", ", ".join(f"{field} variant" for field in QUOTE_FIELDS))
 
     def amount(value: Column) -> Column:
-        return F.coalesce(typed(value, "double"), plain_decimal(typed(value, "string")), F.lit(missing_price))
+        number = F.coalesce(typed(value, "double"), plain_decimal(typed(value, "string")))
+        return F.coalesce(finite(number), F.lit(missing_price))
 
     prices = (amount(F.col(field)).alias(price) for field, price in QUOTE_FIELDS.items())
     message = F.to_json(F.struct("symbol", *prices, format_iso_instant("fetched_at").alias("event_timestamp")))

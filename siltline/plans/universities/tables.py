@@ -26,6 +26,8 @@ RANKING_TYPES = {
 
 # Scores are added up as whole numbers of this many decimal places, which is all that a double holds.
 _SCORE_PLACES = 15
+# A score this large would overflow such a sum, and is added as a double instead.
+_ABSURD_SCORE = 1e9
 
 
 def load_rankings(
@@ -63,15 +65,17 @@ def summarize_by_size(rankings: DataFrame, directory: DataFrame, country: str) -
     Repeats on both sides multiply, so each side is counted per name and the pairs are never formed. The mean is
     taken in whole numbers, which makes rounding half up to two places exact.
     """
-    score = f"CAST(Academic_Reputation_Score AS decimal(38, {_SCORE_PLACES}))"
-    units = f"CAST({score} * {10**_SCORE_PLACES} AS decimal(38, 0))"
+    score = F.col("Academic_Reputation_Score")
+    is_absurd = F.abs(score) >= _ABSURD_SCORE
+    units = F.when(~is_absurd, score).cast(f"decimal(38, {_SCORE_PLACES})") * 10**_SCORE_PLACES
     records = (
         rankings.where(F.col("Location") == country)
         .groupBy(F.col("Institution_Name").alias("name"), F.col("SIZE").alias("size"))
         .agg(
             F.count("*").alias("records"),
-            F.count("Academic_Reputation_Score").alias("scores"),
-            F.expr(f"sum({units}) AS units"),
+            F.count(score).alias("scores"),
+            F.sum(units.cast("decimal(38, 0)")).alias("units"),
+            F.sum(F.when(is_absurd, score)).alias("absurd"),
         )
     )
     entries = (
@@ -82,10 +86,14 @@ def summarize_by_size(rankings: DataFrame, directory: DataFrame, country: str) -
     totals = join_skewed(records, entries, ["name"]).groupBy("size").agg(
         F.expr("sum(records * entries) AS university_count"),
         F.expr("sum(units * entries) AS units"),
-        F.expr(f"CAST(nullif(sum(scores * entries), 0) AS decimal(20, 0)) * {10 ** (_SCORE_PLACES - 2)} AS per_cent"),
+        F.expr("sum(absurd * entries) AS absurd"),
+        F.expr("nullif(sum(scores * entries), 0) AS scores"),
     )
-    cents = "(2 * units + if(units < 0, -per_cent, per_cent)) div (2 * per_cent)"
-    return totals.selectExpr("size", f"({cents}) / 100.0D AS avg_academic_score", "university_count")
+    per_cent = f"CAST(scores AS decimal(20, 0)) * {10 ** (_SCORE_PLACES - 2)}"
+    cents = f"(2 * units + int(sign(units)) * {per_cent}) div (2 * {per_cent})"
+    inexact = f"round((absurd + coalesce(units, 0) / 1e{_SCORE_PLACES}) / scores, 2)"
+    mean = f"coalesce({inexact}, ({cents}) / 100.0D)"
+    return totals.selectExpr("size", f"{mean} AS avg_academic_score", "university_count")
 
 
 def run_summary_job(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siltline.sources.filesystem import Location
+from siltline.sources.landing import ANY_FILE_AGE
 
 _CALL = "http_status int, fetched_at timestamp, body string"
 _QUAKE = (
@@ -52,6 +53,7 @@ _SPREAD_BELOW = {
     "track_files": 64 * _MIB,
 }
 _LEAST_TASK_BYTES = 128 * 1024
+_BATCH_BYTES_PER_CORE = 512 * _MIB
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,7 +63,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream. The braces make a glob, because a file stream refuses a plain file."""
-    return _spread(spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
+    return _spread(parquet_stream(spark, SCHEMAS[name], f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
+
+
+def parquet_stream(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Stream Parquet files, cutting a large backlog into micro-batches of a size that the cluster can hold."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes).parquet(path)
 
 
 def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from siltline.sources.filesystem import Location
 
+# By default a stream skips a new file whose modification time is a week behind that of the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # Standard CSV doubles a quote inside a quoted cell, and spaces are part of a cell. Spark's defaults differ.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -45,8 +47,7 @@ class LandingFolder:
     def stream(self, max_files: int | None = None) -> DataFrame:
         """:meth:`read` as a stream. The folder is created if it is missing."""
         Location(self.spark, self.path).make_folder()
-        # By default a stream skips a new file whose modification time is a week behind that of the newest.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return _as_files(reader.text(self.path, wholetext=not self.per_line, recursiveFileLookup=True))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltline.sources.datasets import MESSAGE_SCHEMA
+from siltline.sources.datasets import MESSAGE_SCHEMA, parquet_stream
 from siltline.sources.filesystem import Location
 
 
@@ -43,7 +43,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         Location(self.spark, self.path).make_folder()
-        return self.spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return parquet_stream(self.spark, MESSAGE_SCHEMA, self.path)
 
 
 @dataclass(frozen=True)

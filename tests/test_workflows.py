@@ -191,14 +191,20 @@ def test_a_failed_stream_fails_the_job_without_undoing_the_other(spark, odd_dir)
 
 
 def test_the_mean_score_is_exact_at_half_a_cent(make):
-    scores = {"up": [1.0, 1.01], "down": [-1.0, -1.01], "below": [1.004999999], "none": [None]}
+    scores = {"up": [1.0, 1.01], "down": [-1.0, -1.01], "below": [1.004999999], "none": [None], "vast": [1e40, 0.0]}
     rankings = make(
         "Institution_Name string, Location string, SIZE string, Academic_Reputation_Score double",
         *(("A", "Land", size, score) for size, values in scores.items() for score in values),
     )
     directory = make("institution_name_api string, country string", *[("A", "Land")] * 3)
     summary = summarize_by_size(rankings, directory, "Land")
-    assert bag(summary) == [("below", 1.0, 3), ("down", -1.01, 6), ("none", None, 3), ("up", 1.01, 6)]
+    assert bag(summary) == [
+        ("below", 1.0, 3),
+        ("down", -1.01, 6),
+        ("none", None, 3),
+        ("up", 1.01, 6),
+        ("vast", pytest.approx(5e39), 6),
+    ]
 
 
 def test_saved_models_score_later_rows(spark, make, tmp_path):
