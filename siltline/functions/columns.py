@@ -67,6 +67,11 @@ def uniform_from(seed: int, identity: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / float(1 << 53)
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A hash that tells rows apart, even exact copies in different partitions, and is the same when a task reruns."""
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters and projections will not compute again.
 

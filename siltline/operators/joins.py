@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltline.functions.columns import packed, quoted
+from siltline.functions.columns import packed, scatter
 from siltline.operators.ordered import with_running_max
 from siltline.session import rows_per_slice
 from siltline.sources.workspace import materialize
@@ -15,6 +15,7 @@ from siltline.sources.workspace import materialize
 # The list of hot keys is broadcast. Any key beyond this many holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_SLICE = 8
+_LEAST_PARTS = 3
 
 # Instants are shifted onto a positive axis, on which an open interval ends after every possible instant.
 _AXIS_ORIGIN = 1 << 60
@@ -35,14 +36,25 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """
     if under_broadcast_threshold(right):
         return left.join(right, list(keys), how)
-    return _salted_join(left, keys, how)(right)
+    salt = _Salt(left, keys)
+    return salt.dealt(left).join(salt.copied(right), [*keys, salt.name], how).drop(salt.name)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`join_skewed` in which a key may be hot on either side. Its pairs are split into a grid."""
+    if under_broadcast_threshold(right):
+        return left.join(right, list(keys))
+    across, down = _Salt(left, keys, "_across"), _Salt(right, keys, "_down")
+    salts = [across.name, down.name]
+    return down.copied(across.dealt(left)).join(across.copied(down.dealt(right)), [*keys, *salts]).drop(*salts)
 
 
 def repeated_join(left: DataFrame, stored_right: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Prepare :func:`join_skewed` once, for a loop whose right sides are all about the size of a stored table."""
     if under_broadcast_threshold(stored_right):
         return lambda right: left.join(F.broadcast(right), list(keys))
-    return _salted_join(left, keys, "inner")
+    salt = _Salt(left, keys)
+    return lambda right: salt.dealt(left).join(salt.copied(right), [*keys, salt.name]).drop(salt.name)
 
 
 def as_of_join(probes: DataFrame, facts: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
@@ -90,26 +102,31 @@ def interval_join(
     return found.groupBy(*probes.columns).agg(F.max(value).alias(value))
 
 
-def _salted_join(left: DataFrame, keys: Sequence[str], how: str) -> Callable[[DataFrame], DataFrame]:
-    spark = left.sparkSession
-    rate = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice(spark))
-    most_salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = materialize(
-        left.select(packed(keys).alias("_hot_key"))
-        .sample(rate, seed=0)
-        .groupBy("_hot_key")
-        .count()
-        .where(F.col("count") >= 3 * _SAMPLES_PER_SLICE)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"least(count div {_SAMPLES_PER_SLICE}, {2 * most_salts}) AS _salts")
-    )
+class _Salt:
+    """The hot keys of one side of a join, found from a sample, and into how many parts each is split."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], name: str = "_salt"):
+        self.name, self._keys = name, keys
+        most_parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._hot_keys = materialize(
+            rows.select(packed(keys).alias("_hot_key"))
+            .sample(min(1.0, _SAMPLES_PER_SLICE / rows_per_slice(rows.sparkSession)), seed=0)
+            .groupBy("_hot_key")
+            .count()
+            .where(F.col("count") >= _LEAST_PARTS * _SAMPLES_PER_SLICE)
+            .orderBy(F.desc("count"))
+            .limit(MAX_HOT_KEYS)
+            .selectExpr("_hot_key", f"least(count div {_SAMPLES_PER_SLICE}, {most_parts}) AS _parts")
+        )
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Send each row to one part of its key."""
+        return self._salted(rows, F.when(F.isnull("_parts"), 0).otherwise(F.pmod(scatter(rows), "_parts")))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), packed(keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Send each row to every part of its key."""
+        return self._salted(rows, F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))"))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(left, F.pmod(F.xxhash64(*map(quoted, left.columns)), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return lambda right: dealt.join(salted(right, every_salt), [*keys, "_salt"], how).drop("_salt")
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(self._hot_keys), packed(self._keys) == F.col("_hot_key"), "left")
+        return marked.withColumn(self.name, salt).drop("_hot_key", "_parts")

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltline.functions.columns import quoted
+from siltline.functions.columns import quoted, scatter
 from siltline.operators.ordered import with_cuts_passed, with_running_sum
 from siltline.session import run_together
 from siltline.sources.filesystem import Location
@@ -117,9 +117,10 @@ def write_clustered(
             stripe_names.append(f"_stripe_{index}")
             striped = with_cuts_passed(striped, stripe_names[-1], F.col(quoted(name)), F.lit(cuts), len(cuts))
     backwards = F.when(sum(map(F.col, stripe_names), F.lit(0)) % 2 == 1, F.col(quoted(columns[0]))).desc()
-    # The hash lets a boundary fall between rows that agree in all clustering columns.
-    order = [*stripe_names, backwards, *map(quoted, columns), F.xxhash64(*map(quoted, rows.columns))]
-    tiled = striped.repartitionByRange(files, *order).drop(*stripe_names).sortWithinPartitions(*map(quoted, columns))
+    # The tie-breaker lets a boundary fall between rows that agree in all clustering columns.
+    order = [*stripe_names, backwards, *map(quoted, columns), "_tie"]
+    tiles = striped.withColumn("_tie", scatter(rows)).repartitionByRange(files, *order)
+    tiled = tiles.drop(*stripe_names, "_tie").sortWithinPartitions(*map(quoted, columns))
     table.overwrite(tiled, change.keeping(**{CLUSTERING: list(columns)}))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from siltline.functions.geo import arc_km, cartesian_km, chord_km
 from siltline.operators.dedup import top_per_key
 from siltline.operators.graph import with_component
-from siltline.operators.joins import join_skewed
+from siltline.operators.joins import join_many_to_many, join_skewed
 from siltline.sources.workspace import materialize
 
 _SPACE = ("x", "y", "z")
@@ -122,7 +122,7 @@ def _nearby_boxes(boxes: DataFrame, reach: Reach, widest: float) -> DataFrame:
         homes = homes.withColumn(axis, F.expr(f"floor({low} / {width})"))
         cells = f"sequence(floor(({low} - {behind!r}D) / {width}), floor(({high} + {ahead!r}D) / {width}))"
         visits = visits.withColumn(axis, F.explode(F.expr(cells)))
-    met = join_skewed(visits.withColumnRenamed("box", "a"), homes.withColumnRenamed("box", "b"), _AXES)
+    met = join_many_to_many(visits.withColumnRenamed("box", "a"), homes.withColumnRenamed("box", "b"), _AXES)
     in_order = F.expr("a.t_low < b.t_low OR (a.t_low = b.t_low AND a.id < b.id)")
     return met.where(in_order & _boxes_within(reach)).select("a", "b")
 

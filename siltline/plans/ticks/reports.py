@@ -17,6 +17,8 @@ from siltline.sources.workspace import materialize
 
 LATENCY_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 
+_SKETCH_GROUPS = 1024
+
 
 def newest_first(messages: DataFrame) -> DataFrame:
     """All messages, most recently enqueued first, each with its position and the total count."""
@@ -110,13 +112,22 @@ def latency_quantiles(messages: DataFrame, accuracy: int = 2000) -> DataFrame:
 def heavy_symbols(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Every symbol with at least ``share`` of the messages, and none with under half of that, in one pass.
 
-    Each task keeps a frequent-items sketch of fixed size, whose counts are off by a few hundredths of the share.
+    Tasks keep frequent-items sketches of fixed size. These are merged in groups, so that no task receives them all,
+    and each group reports its top symbols. Sketching and reporting each cost a count under a tenth of the share.
     """
-    top = F.expr(f"approx_top_k(symbol, {int(2 / share)}, {int(100 / share)})")
-    symbols = with_payload(messages, "symbol string").where("symbol IS NOT NULL")
+    top = F.expr(f"approx_top_k(symbol, {int(10 / share)}, {int(30 / share)})")
+    summaries = materialize(
+        with_payload(messages, "symbol string")
+        .where("symbol IS NOT NULL")
+        .select("symbol", (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(top.alias("top"), F.count("*").alias("messages"))
+    )
     return (
-        symbols.agg(top.alias("top"), F.count("*").alias("total_messages"))
-        .select(F.inline("top").alias("symbol", "approx_count"), "total_messages")
+        summaries.select(F.inline("top").alias("symbol", "count"))
+        .groupBy("symbol")
+        .agg(F.sum("count").alias("approx_count"))
+        .withColumn("total_messages", summaries.agg(F.sum("messages")).scalar())
         .where(F.col("approx_count") >= 0.75 * share * F.col("total_messages"))
     )
 

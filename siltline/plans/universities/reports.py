@@ -11,7 +11,7 @@ from siltline.operators.dedup import first_per_key, top_per_key
 from siltline.operators.fuzzy import near_texts
 from siltline.operators.graph import with_component
 from siltline.operators.inference import csv_column_types
-from siltline.operators.joins import join_skewed
+from siltline.operators.joins import join_many_to_many, join_skewed
 from siltline.plans.universities.tables import HOME_COUNTRY, directory_entries
 from siltline.sources.csv_text import cell, csv_records
 from siltline.sources.datasets import load
@@ -39,7 +39,8 @@ def ranked_with_addresses(files: DataFrame, calls: DataFrame, country: str) -> D
     entries = directory_entries(calls.where(F.col("country") == country)).selectExpr(
         "institution_name_api AS institution_name", "institution_name_api", "domain", "web_page"
     )
-    return join_skewed(records, entries, ["institution_name"]).drop("file_name", "line_no", "location")
+    pairs = join_many_to_many(materialize(records), materialize(entries), ["institution_name"])
+    return pairs.drop("file_name", "line_no", "location")
 
 
 def biggest_climbers(files: DataFrame, per_country: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siltline.functions.variants import members, text_at
 from siltline.operators.formats import CsvFiles, read_all
 from siltline.operators.joins import join_skewed
+from siltline.session import run_together
 from siltline.sources.catalog import Namespace
 from siltline.sources.datasets import load
 from siltline.sources.responses import response_elements
@@ -106,8 +107,12 @@ def run_summary_job(
     summary_table: str = "university_summary",
 ) -> DataFrame:
     """Store the rankings and the directory, then replace the summary table with one computed from the two."""
-    rankings = load_rankings(files, namespace, rankings_table)
-    directory = load_directory(calls, namespace, directory_table)
+    namespace.create_if_absent()
+    rankings, directory = run_together(
+        namespace.spark,
+        lambda: load_rankings(files, namespace, rankings_table),
+        lambda: load_directory(calls, namespace, directory_table),
+    )
     return namespace.overwrite(summary_table, summarize_by_size(rankings, directory, country))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from siltline.functions.times import EPOCH
 from siltline.operators.dedup import latest_per_key, sample_per_key, top_per_key
-from siltline.operators.joins import as_of_join, interval_join, join_skewed
+from siltline.operators.joins import _Salt, as_of_join, interval_join, join_many_to_many, join_skewed
 from siltline.operators.ordered import collapse_runs, number_rows, with_preceding, with_running_max, with_running_sum
+from siltline.plans.ticks.reports import heavy_symbols
 from siltline.sources.records import from_records
 from tests.support import assert_same_rows, at, bag, plan_of
 
@@ -85,6 +86,14 @@ def test_a_salted_join_equals_a_plain_one(strained_spark, how):
     assert_same_rows(joined, left.join(right, "key", how))
 
 
+def test_exact_copies_are_split_on_whichever_side_of_a_join_they_are(strained_spark):
+    copies = strained_spark.range(0, 240, numPartitions=24).selectExpr("if(id < 0, 'cold', 'hot') AS key")
+    few = from_records(strained_spark, [("hot", 1), ("hot", 2), ("cold", 3)], "key string, tag int")
+    assert _Salt(copies, ["key"]).dealt(copies).groupBy("_salt").count().agg(F.max("count")).first()[0] <= 60
+    for left, right in ((copies, few), (few, copies), (series(strained_spark, 100), copies)):
+        assert_same_rows(join_many_to_many(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_as_of_join_finds_the_last_fact_at_or_before_each_probe(either_spark):
     draw = random.Random(2)
     facts, probes = ([(draw.choice("hhhab"), draw.randrange(40), no) for no in range(120)] for _ in range(2))
@@ -135,3 +144,9 @@ def test_a_sample_ignores_the_order_and_partitioning_of_its_input(spark):
 
     rows = series(spark)
     assert sample(rows, 1) == sample(rows.orderBy("value").repartition(5), 1) != sample(rows, 2)
+
+
+def test_heavy_symbols_stand_out_among_more_symbols_than_a_sketch_holds(spark):
+    symbol = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 250 = 1 THEN 'light' ELSE concat('rare ', id) END"
+    messages = spark.range(200_000).selectExpr(f"binary(to_json(named_struct('symbol', {symbol}))) AS msg_value")
+    assert bag(heavy_symbols(messages)) == [("heavy", pytest.approx(2000, abs=500), 200_000)]

@@ -36,9 +36,10 @@ def test_clustering_lets_reads_on_either_column_skip_files(spark, events, tmp_pa
     assert read_between(table, "time", 5000, 6000).files_read == 0
 
 
-def test_rows_that_agree_in_all_clustering_columns_still_spread_over_files(spark, tmp_path):
+def test_exact_copies_still_spread_over_files(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
-    write_clustered(table, spark.range(4000).selectExpr("'hot' AS key", "1 AS time", "id"), ["key", "time"], files=4)
+    copies = spark.range(0, 4000, numPartitions=16).selectExpr("'hot' AS key", "1 AS time")
+    write_clustered(table, copies, ["key", "time"], files=4)
     assert footprint(table).files == 4
 
 
