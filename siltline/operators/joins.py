@@ -22,19 +22,13 @@ _AXIS_ORIGIN = 1 << 60
 _OPEN_END = 1 << 61
 
 
-def under_broadcast_threshold(rows: DataFrame) -> bool:
-    """Whether the planner will broadcast these rows of its own accord."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which one key may hold a large share of ``left``.
 
     A right side under the session's broadcast threshold needs no shuffle. Otherwise the hot keys of ``left`` are
     found from a sample; their rows are dealt over several salts, and their partners are copied to each salt.
     """
-    if under_broadcast_threshold(right):
+    if _under_broadcast_threshold(right):
         return left.join(right, list(keys), how)
     salt = _Salt(left, keys)
     return salt.dealt(left).join(salt.copied(right), [*keys, salt.name], how).drop(salt.name)
@@ -42,7 +36,7 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner :func:`join_skewed` in which a key may be hot on either side. Its pairs are split into a grid."""
-    if under_broadcast_threshold(right):
+    if _under_broadcast_threshold(right):
         return left.join(right, list(keys))
     across, down = _Salt(left, keys, "_across"), _Salt(right, keys, "_down")
     salts = [across.name, down.name]
@@ -51,12 +45,24 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 def repeated_join(left: DataFrame, stored_right: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Prepare :func:`join_skewed` once, for a loop whose right sides are all about the size of a stored table."""
-    if under_broadcast_threshold(stored_right):
+    if _under_broadcast_threshold(stored_right):
         return lambda right: left.join(F.broadcast(right), list(keys))
     salt = _Salt(left, keys)
     return lambda right: salt.dealt(left).join(salt.copied(right), [*keys, salt.name]).drop(salt.name)
 
 
+def split_affected(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows into those that incoming rows may affect, and those that they certainly do not.
+
+    Incoming keys under the broadcast threshold pick out their own rows of a larger table, so that a merge can pass
+    the others through without a shuffle. Otherwise all rows count as affected. A null key matches a null key.
+    """
+    if _under_broadcast_threshold(stored) or not _under_broadcast_threshold(incoming):
+        return stored, stored.limit(0)
+    mentioned, same_key = F.broadcast(incoming.select(packed(keys).alias("_key"))), packed(keys) == F.col("_key")
+    return stored.join(mentioned, same_key, "left_semi"), stored.join(mentioned, same_key, "left_anti")
+
+
 def as_of_join(probes: DataFrame, facts: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
     """Give each probe the greatest ``value`` among its key's facts at or before its ``position``, or null.
 
@@ -102,6 +108,12 @@ def interval_join(
     return found.groupBy(*probes.columns).agg(F.max(value).alias(value))
 
 
+def _under_broadcast_threshold(rows: DataFrame) -> bool:
+    """Whether the planner will broadcast these rows of its own accord."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 class _Salt:
     """The hot keys of one side of a join, found from a sample, and into how many parts each is split."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from siltline.functions.columns import all_of, quoted
-from siltline.operators.joins import under_broadcast_threshold
+from siltline.operators.joins import split_affected
 from siltline.sources.schema_log import added_fields
 from siltline.sources.snapshot_table import Change, SnapshotTable, Version
 
@@ -26,14 +26,10 @@ def upsert(
     Rows that the source does not mention are ``kept``. Target-only columns keep their values, and source-only
     columns are added only with ``evolve``. A null or repeated source key, or a conflict of types, is an error.
 
-    Keys are unique on both sides, so the join cannot be skewed. A source under the broadcast threshold first picks
-    out its own rows of a larger target, and the rest of the target is not shuffled at all.
+    Keys are unique on both sides, so the join cannot be skewed.
     """
-    if under_broadcast_threshold(target) or not under_broadcast_threshold(source):
-        return _merge(target, source, keys, sequence, evolve)
-    mentioned = F.broadcast(source.select(*map(quoted, keys)))
-    matched, others = (target.join(mentioned, list(keys), how) for how in ("left_semi", "left_anti"))
-    merged = _merge(matched.select(*map(quoted, target.columns)), source, keys, sequence, evolve)
+    affected, others = split_affected(target, source, keys)
+    merged = _merge(affected, source, keys, sequence, evolve)
     return merged.unionByName(others.withColumn(ACTION, F.lit("kept")), allowMissingColumns=True)
 
 

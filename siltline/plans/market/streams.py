@@ -14,7 +14,7 @@ from siltline.plans.market.reports import MENTION_FIELDS, mentions
 from siltline.plans.news.bronze import MAX_FILES_PER_BATCH, NEWS_TABLE, NewsBronze
 from siltline.plans.news.reports import landed_articles
 from siltline.plans.ticks.bronze import TICKS_TABLE, ingest_ticks
-from siltline.plans.ticks.messages import BAR_WIDTH, valid_ticks
+from siltline.plans.ticks.messages import BAR_KEY, BAR_WIDTH, valid_ticks
 from siltline.plans.ticks.streams import bars_table
 from siltline.session import run_together
 from siltline.sources.catalog import Namespace
@@ -26,7 +26,8 @@ from siltline.streaming.drain import drain
 from siltline.streaming.fold import fold_batch, refresh_batch
 from siltline.streaming.replay import Replay
 
-_WINDOW = ["symbol", "bar_start"]
+# A window's trading has no article and no time of publication.
+_SIDE_KEY = [*BAR_KEY, "article_id", "published_at"]
 _TRADING = ["tick_count", "min_price", "max_price"]
 
 
@@ -74,7 +75,7 @@ def join_news_with_trading(files: DataFrame, messages: DataFrame, path: str, che
     events = trades.unionByName(news, allowMissingColumns=True)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_WINDOW, "article_id", "published_at").agg(
+        return rows.groupBy(*_SIDE_KEY).agg(
             F.sum("tick_count").alias("tick_count"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
@@ -82,11 +83,11 @@ def join_news_with_trading(files: DataFrame, messages: DataFrame, path: str, che
 
     def join(days: Collection[str]) -> DataFrame:
         rows = sides.read(partitions=days)
-        trading = rows.where("article_id IS NULL").select(*_WINDOW, *_TRADING)
-        return join_skewed(rows.where("article_id IS NOT NULL").drop(*_TRADING), trading, _WINDOW)
+        trading = rows.where("article_id IS NULL").select(*BAR_KEY, *_TRADING)
+        return join_skewed(rows.where("article_id IS NOT NULL").drop(*_TRADING), trading, BAR_KEY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(sides, batch, batch_id, combine)
+        fold_batch(sides, batch, batch_id, _SIDE_KEY, combine)
         refresh_batch(joined, sides, batch_id, join)
 
     sides.create_if_absent(events.schema)

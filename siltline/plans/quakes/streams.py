@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.functions.times import clock_or_now
 from siltline.operators.dedup import latest_per_key
+from siltline.operators.joins import join_skewed
 from siltline.operators.ordered import collapse_runs
 from siltline.operators.quality import for_quarantine, split_by_contract
 from siltline.plans.quakes.events import (
@@ -23,7 +25,7 @@ from siltline.plans.quakes.events import (
 from siltline.sources.batch_table import BatchTable
 from siltline.sources.datasets import load_stream
 from siltline.sources.snapshot_table import SnapshotTable
-from siltline.sources.workspace import scratch_path
+from siltline.sources.workspace import materialize, scratch_path
 from siltline.streaming.drain import drain
 from siltline.streaming.fold import fold_batch, refresh_batch
 
@@ -31,6 +33,7 @@ from siltline.streaming.fold import fold_batch, refresh_batch
 KEY_BUCKETS = 8
 
 _MEASURED = ["magnitude", "depth_km"]
+_REPORT_KEY = [*KEY, "from_time"]
 
 
 def bucketed_table(spark: SparkSession, path: str, buckets: int = KEY_BUCKETS) -> SnapshotTable:
@@ -58,7 +61,7 @@ def follow_current_state(bronze: DataFrame, current: SnapshotTable, quarantine:
     def store(batch: DataFrame, batch_id: int) -> None:
         reports, rejected = split(batch)
         quarantine.append(rejected, batch_id)
-        fold_batch(current, reports, batch_id, newest)
+        fold_batch(current, reports, batch_id, KEY, newest)
 
     for table, rows in zip((current, quarantine), split(bronze)):
         table.create_if_absent(rows.schema)
@@ -69,22 +72,33 @@ def follow_history(bronze: DataFrame, reports: SnapshotTable, history: SnapshotT
     """Keep a history by event time up to date from new bronze rows. Both tables need the same buckets.
 
     A late report can split a version or join two, and then reports that opened no version matter again. So
-    ``reports`` keeps one row per event and event time, and the versions are derived anew for the touched buckets.
+    ``reports`` keeps one row per event and event time, from which the versions of a reported event are derived anew.
     """
     usable = bronze.where(is_clean() & F.isnotnull("event_time")).selectExpr(
         *KEY, "event_time AS from_time", *_MEASURED, "arrival_id"
     )
 
-    def versions(buckets: Collection[str]) -> DataFrame:
-        runs = collapse_runs(reports.read(partitions=buckets), KEY, _MEASURED, "from_time", "to_time", "report_count")
+    def last_arrivals(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, _REPORT_KEY, ["arrival_id"])
+
+    def versions(counted: DataFrame) -> DataFrame:
+        runs = collapse_runs(counted, KEY, _MEASURED, "from_time", "to_time", "report_count")
         return runs.selectExpr(*KEY, "from_time", "to_time", "to_time IS NULL AS is_current", *_MEASURED)
 
+    def revised(batch: DataFrame, buckets: Collection[str]) -> DataFrame:
+        counted = reports.read(partitions=buckets)
+        if not history.version().folders:
+            return versions(counted)
+        reported = materialize(batch.select(*KEY).distinct())
+        unchanged = join_skewed(history.read(partitions=buckets), reported, KEY, "left_anti")
+        return unchanged.unionByName(versions(materialize(join_skewed(counted, reported, KEY, "left_semi"))))
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(reports, batch, batch_id, lambda rows: latest_per_key(rows, [*KEY, "from_time"], ["arrival_id"]))
-        refresh_batch(history, reports, batch_id, versions)
+        fold_batch(reports, batch, batch_id, _REPORT_KEY, last_arrivals)
+        refresh_batch(history, reports, batch_id, partial(revised, batch))
 
     reports.create_if_absent(usable.schema)
-    history.create_if_absent(versions([]).schema)
+    history.create_if_absent(versions(reports.read(partitions=[])).schema)
     drain(usable, checkpoint, store, [reports, history])
 
 

@@ -15,6 +15,7 @@ from siltline.sources.json_text import with_fields
 PRICES = ("current_price", "high_price", "low_price", "open_price", "previous_close")
 MESSAGE_ID = ("msg_partition", "msg_offset")
 TICK_ORDER = ("event_timestamp", *MESSAGE_ID)
+BAR_KEY = ["symbol", "bar_start"]
 BAR_WIDTH = timedelta(minutes=15)
 
 
@@ -58,7 +59,7 @@ def as_bars(ticks: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
 
 def combine_bars(bars: DataFrame) -> DataFrame:
     """Unite the partial bars of each symbol and window. A bar remembers its outermost ticks to allow this."""
-    return bars.groupBy("symbol", "bar_start").agg(
+    return bars.groupBy(*BAR_KEY).agg(
         F.expr("min_by(open_price, first_tick) AS open_price"),
         F.expr("max(high_price) AS high_price"),
         F.expr("min(low_price) AS low_price"),

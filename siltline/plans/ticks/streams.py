@@ -12,6 +12,7 @@ from siltline.functions.times import micros, utc_day_sql, window_start
 from siltline.operators.dedup import first_per_key, latest_per_key
 from siltline.operators.upsert import upsert_into
 from siltline.plans.ticks.messages import (
+    BAR_KEY,
     BAR_WIDTH,
     MESSAGE_ID,
     PRICES,
@@ -44,7 +45,7 @@ def maintain_bars(messages: DataFrame, path: str, checkpoint: str, width: timede
     """Keep a table of price bars per symbol and window up to date, however late a tick comes, and return it."""
     table, bars = bars_table(messages.sparkSession, path), as_bars(valid_ticks(messages), width)
     table.create_if_absent(bars.schema)
-    drain(bars, checkpoint, lambda batch, batch_id: fold_batch(table, batch, batch_id, combine_bars), [table])
+    drain(bars, checkpoint, lambda batch, batch_id: fold_batch(table, batch, batch_id, BAR_KEY, combine_bars), [table])
     return table.read()
 
 
@@ -210,12 +211,12 @@ def ticks_stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     open_bars = SnapshotTable(spark, f"{path}/open_bars")
     publish_final_bars(messages, final_bars, late_ticks, open_bars, checkpoint)
 
-    columns = ["symbol", "bar_start", "open_price", "high_price", "low_price", "close_price", "tick_count"]
+    columns = [*BAR_KEY, "open_price", "high_price", "low_price", "close_price", "tick_count"]
     published = final_bars.read().selectExpr(*columns, "'final' AS status")
     bars = published.unionByName(open_bars.read().selectExpr(*columns, "'open' AS status"))
-    late = as_bars(late_ticks.read()).groupBy("symbol", "bar_start").agg(F.count("*").alias("late_ticks"))
+    late = as_bars(late_ticks.read()).groupBy(*BAR_KEY).agg(F.count("*").alias("late_ticks"))
     defaults = {"status": "missed", "tick_count": 0, "late_ticks": 0}
-    return bars.join(late, ["symbol", "bar_start"], "full").fillna(defaults)
+    return bars.join(late, BAR_KEY, "full").fillna(defaults)
 
 
 def _scratch_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
+from siltline.operators.joins import split_affected
 from siltline.sources.snapshot_table import LAST_BATCH, Change, SnapshotTable
 from siltline.sources.workspace import materialize
 
@@ -22,19 +23,21 @@ def batch_change(batch_id: int) -> Change:
     return Change("STREAMING UPDATE", parameters={"batch_id": batch_id}, properties={LAST_BATCH: batch_id})
 
 
-def fold_batch(table: SnapshotTable, rows: DataFrame, batch_id: int, combine: Combine) -> None:
+def fold_batch(table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Sequence[str], combine: Combine) -> None:
     """Merge a batch's rows, which have the table's columns, into a partitioned table.
 
-    ``combine`` reduces such rows to one per key, and must give the same answer in any grouping and order.
+    ``combine`` reduces such rows to one per value of ``keys``, and must give the same answer in any grouping and order.
     """
     if batch_id <= table.last_batch:
         return
-    touched, rows = [], combine(rows)
-    if table.version().folders:
-        rows = materialize(rows)
-        touched = table.partitions_of(rows)
-        rows = combine(table.read(partitions=touched).unionByName(rows))
-    table.replace_partitions(touched, table.gathered(rows), batch_change(batch_id))
+    if not table.version().folders:
+        table.append(table.gathered(combine(rows)), batch_change(batch_id))
+        return
+    incoming = materialize(combine(rows))
+    touched = table.partitions_of(incoming)
+    affected, others = split_affected(table.read(partitions=touched), incoming, keys)
+    merged = table.gathered(combine(affected.unionByName(incoming)))
+    table.replace_partitions(touched, merged.unionByName(others), batch_change(batch_id))
 
 
 def append_unseen(table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:

@@ -19,10 +19,12 @@ from siltline.plans.ticks.messages import valid_ticks
 from siltline.sources.batch_table import BatchTable
 from siltline.sources.catalog import Namespace
 from siltline.sources.datasets import load, load_stream
+from siltline.sources.records import from_records
 from siltline.sources.snapshot_table import SnapshotTable
 from siltline.streaming.drain import drain_into
+from siltline.streaming.fold import fold_batch
 from siltline.streaming.replay import Replay
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, bag, run_sql
 
 
 @pytest.fixture
@@ -131,6 +133,25 @@ def test_late_reports_split_and_join_versions(spark, bumpy_ride, odd_dir, tmp_pa
     assert_matches(history.read(), quakes_sql.QUAKES_STREAM_HISTORY, odd_dir)
 
 
+def test_a_small_batch_folds_into_a_large_table_and_leaves_other_partitions_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    table = SnapshotTable(session, str(tmp_path), partition_by="coalesce(key, 0) % 2")
+    first = session.range(50_000).selectExpr("nullif(id, 0) AS key", "1L AS seen")
+    second = from_records(session, [(None, 1), (2, 1), (2, 1), (60_000, 5)], first.schema)
+
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("seen").alias("seen"))
+
+    table.create_if_absent(first.schema)
+    fold_batch(table, first, 0, ["key"], add_up)
+    odd_files = table.read(partitions=["1"]).inputFiles()
+    for _ in range(2):
+        fold_batch(table, second, 1, ["key"], add_up)
+    assert bag(table.read().where("seen > 1")) == [(None, 2), (2, 3), (60_000, 5)] and table.read().count() == 50_001
+    assert table.read(partitions=["1"]).inputFiles() == odd_files
+
+
 def test_the_recovery_drill_stops_between_the_write_and_the_record_of_progress(spark, odd_dir, tmp_path):
     namespace, messages = Namespace(spark, "drill", str(tmp_path)), load_stream(spark, odd_dir, "tick_messages")
     fail_after_writing(messages, namespace)
