@@ -29,7 +29,7 @@ _TYPES = {"string": StringType(), "long": LongType(), "double": DoubleType(), "b
 # Names that parsing and storage use for their own columns.
 _RESERVED = {
     *("_batch_id", "_partition", "_metadata", "_rescued", "_rescued_data", "_is_corrupt"),
-    *("_is_object", "_json", "_names", "_unfilled", "_entries", "_values", "header", "cells", "line_no"),
+    *("_is_object", "_json", "_fault", "_names", "_unfilled", "_entries", "_values", "header", "cells", "line_no"),
 }
 
 
@@ -137,12 +137,12 @@ def read_all(rows: DataFrame, text_format: Format) -> DataFrame:
     return text_format.parse(rows, StructType(text_format.discover(rows, StructType())))
 
 
-def column_for(schema: StructType, source: str, default_type: str = "string") -> Column:
-    """The column that holds a payload field, or nulls if the field has not been seen."""
+def column_for(schema: StructType, source: str) -> Column:
+    """The text column that holds a payload field, or nulls if the field has not been seen."""
     for column in schema:
         if source_name(column) == source:
             return F.col(quoted(column.name))
-    return F.lit(None).cast(default_type)
+    return F.lit(None).cast("string")
 
 
 def name_columns(
@@ -162,16 +162,17 @@ def name_columns(
     return columns
 
 
-def _known(schema: StructType) -> Column:
-    return constant([source_name(column) for column in schema], "array<string>")
-
-
 def unknown_fields(names_and_types: DataFrame, schema: StructType) -> list[tuple[str, str]]:
     """The names that the schema lacks, in order, as far as the table has room for them."""
     unknown = names_and_types.toDF("name", "type").where(~F.array_contains(_known(schema), F.col("name")))
     return [tuple(row) for row in unknown.orderBy("name").take(max(MAX_COLUMNS - len(schema), 0))]
 
 
+def _known(schema: StructType) -> Column:
+    return constant([source_name(column) for column in schema], "array<string>")
+
+
 def _values_of(names: Column, value_of: Callable[[Column], Column]) -> Column:
+    """A map of those names that have a value."""
     filled = F.filter(names, lambda name: value_of(name).isNotNull())
     return F.map_from_entries(F.transform(filled, lambda name: F.struct(name, value_of(name))))

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from siltline.functions.columns import evaluate_once, quoted
+from siltline.functions.columns import as_column, evaluate_once, quoted
 from siltline.functions.variants import members, typed
 from siltline.sources.records import as_schema
 
@@ -51,11 +51,9 @@ def with_fields(
     text instead. Names are case-sensitive.
     """
     schema = as_schema(schema)
-    as_written = StructType([StructField(source_name(field), field.dataType) for field in schema])
-    parsed = evaluate_once(rows, "_json", _parse_enveloped(text, as_written))
-    record = "if(_json.complete, _json.value, NULL)"
-    fields = [F.expr(f"inline(array({record}))").alias(*schema.names)] if schema else []
-    parsed = parsed.select("*", F.expr(f"{record} IS NOT NULL AS {IS_OBJECT}"), *fields).drop("_json")
+    fields = F.inline(F.array("_json")).alias(*schema.names, "_fault")
+    parsed = evaluate_once(rows, "_json", _parse_object(text, schema))
+    parsed = parsed.select("*", F.isnotnull("_json").alias(IS_OBJECT), fields).drop("_json", "_fault")
     if any_as_text:
         return parsed
 
@@ -131,14 +129,34 @@ def _parse_array(text: Column | str, element_type: DataType, within: str | None)
     return _parse_whole(text, StructType().add(within, ArrayType(element_type)))[within]
 
 
-def _parse_enveloped(text: Column | str, data_type: DataType) -> Column:
-    """Parse the text as the first field of an object, whose second field is reached only if the text is whole."""
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, StructType().add("value", data_type).add("complete", BooleanType()), STRICT_JSON)
+def _parse_object(text: Column | str, schema: StructType) -> Column:
+    """A struct of the schema's fields and the parser's note of a fault; null unless the text is one whole object.
+
+    The parser carries on after any error within a field, and ignores what follows the closing brace. So a document
+    gets a second, slower look unless it had no fault and its only closing brace is its last character.
+    """
+    as_written = StructType([StructField(source_name(field), field.dataType) for field in schema])
+    fault = "_" * (1 + max(map(len, as_written.names), default=0))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": fault}
+
+    def parse(document: Column) -> Column:
+        is_flat = F.octet_length(F.substring_index(document, "}", 1)) + 1 == F.octet_length(document)
+        return _given(
+            F.from_json(document, as_written.add(fault, StringType()), options),
+            lambda record: F.when((is_flat & record[fault].isNull()) | is_object(document), record),
+        )
+
+    return _given(as_column(text), parse)
 
 
 def _parse_whole(text: Column | str, data_type: DataType) -> Column:
-    return _given(_parse_enveloped(text, data_type), lambda envelope: F.when(envelope["complete"], envelope["value"]))
+    """Parse the text inside an envelope, whose last field is reached only if the text is exactly one value."""
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    schema = StructType().add("values", ArrayType(data_type)).add("complete", BooleanType())
+    return _given(
+        F.from_json(envelope, schema, STRICT_JSON),
+        lambda parsed: F.when(parsed["complete"] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0)),
+    )
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from siltline.operators import formats
 from siltline.operators.formats import CsvFiles, JsonDocuments, JsonLines, read_all
 from siltline.sources.csv_text import cell, csv_records
-from siltline.sources.json_text import with_fields
+from siltline.sources.json_text import elements, with_fields
 from siltline.sources.records import as_schema
 from siltline.sources.responses import response_elements
 from tests.support import bag, records
@@ -33,6 +34,30 @@ def test_only_one_complete_strict_object_is_readable(make):
     assert found == {**dict.fromkeys(unreadable, [False, None]), ' {"a": 1}\n': [True, 1.0], "{}": [True, None]}
 
 
+def test_damaged_documents_are_judged_as_by_a_strict_parser(make):
+    draw = random.Random(1)
+    originals = ['{"s":"ab","d":1.5,"x":{"k":[1,"z"]}}', '{"d":[{"a":2}],"s":{"b":true},"x":-2e3}', '[{"a":1},"x",[2]]']
+
+    def damaged(text):
+        for _ in range(draw.randint(1, 2)):
+            place, letter = draw.randrange(len(text)), draw.choice([*'{}[]",:\\ 1.-e\t/', ""])
+            text = text[:place] + letter + text[place + draw.randrange(2) :]
+        return text
+
+    def judged(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            value = None
+        string, number = (value.get(name) if isinstance(value, dict) else None for name in "sd")
+        fields = string if type(string) is str else None, number if type(number) in (int, float) else None
+        return text, isinstance(value, dict), *fields, len(value) if isinstance(value, list) else None
+
+    texts = sorted({damaged(draw.choice(originals)) for _ in range(20_000)})
+    found = with_fields(make("text string", *zip(texts)), "text", "s string, d double")
+    assert bag(found.withColumn("elements", F.size(elements("text")))) == list(map(judged, texts))
+
+
 def test_a_string_that_looks_like_another_value_is_still_a_string(make):
     values = ["12", "true", "{x", "[1]", '"', "12 km", 12, True, {"x": 1}, [1], -1.5e300]
     texts = make("no int, text string", *enumerate(json.dumps({"a": value}) for value in values))
