@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from siltline.sources.ddl import column_list, sql_text
+from siltline.sources.ddl import column_list, location_clause
 from siltline.sources.filesystem import Location
 from siltline.sources.records import from_records
 from siltline.sources.schema_log import SchemaLog, added_fields
@@ -72,7 +72,7 @@ class BatchTable:
         if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({column_list(schema)}, {BATCH_ID} bigint) USING parquet "
-                f"PARTITIONED BY ({BATCH_ID}) LOCATION {sql_text(self.path)}"
+                f"PARTITIONED BY ({BATCH_ID}) {location_clause(self.spark, self.path)}"
             )
         elif added := added_fields(self.spark.table(self.name).schema, schema):
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_list(added)})")

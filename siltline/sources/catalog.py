@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltline.functions.columns import quoted
 from siltline.sources.batch_table import BatchTable
-from siltline.sources.ddl import column_list, sql_text
+from siltline.sources.ddl import column_list, location_clause
 from siltline.sources.schema_log import conformed
 from siltline.sources.snapshot_table import SnapshotTable
 from siltline.sources.workspace import scratch_path
@@ -29,7 +29,7 @@ class Namespace:
         return cls(spark, f"{label}_{uuid4().hex[:12]}", scratch_path(spark, label))
 
     def create_if_absent(self) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.name)} LOCATION {sql_text(self.root)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.name)} {location_clause(self.spark, self.root)}")
 
     def table_name(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
@@ -66,10 +66,10 @@ class Namespace:
         if keeps_schema:
             rows = conformed(rows, self.read(table).schema)
         files = SnapshotTable(self.spark, self.table_path(table))
-        location = sql_text(f"{files.path}/{files.overwrite(rows).folders[0]}")
+        location = location_clause(self.spark, f"{files.path}/{files.overwrite(rows).folders[0]}")
         if keeps_schema:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({column_list(rows.schema)}) USING parquet LOCATION {location}")
+            self.spark.sql(f"CREATE TABLE {name} ({column_list(rows.schema)}) USING parquet {location}")
         return self.read(table)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
 
 from siltline.functions.columns import quoted
+from siltline.sources.filesystem import Location
 
 
-def sql_text(text: str) -> str:
-    """A string literal for a DDL statement."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def location_clause(spark: SparkSession, path: str) -> str:
+    """A ``LOCATION`` clause. The catalog would resolve a relative path differently from Spark's writers."""
+    escaped = Location(spark, path).absolute().replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
 def column_list(fields: Iterable[StructField]) -> str:

@@ -86,7 +86,7 @@ def land_documents(documents: DataFrame, folder: str, per_file: int) -> str:
 
     A file stream ignores a path that it has seen, so a landing must never reuse one.
     """
-    target = Location(documents.sparkSession, f"{folder}/run-{uuid4().hex}")
+    target = Location(documents.sparkSession, f"{folder}/run-{uuid4().hex}.json")
     draft = target.hidden_sibling("draft")
     documents.write.option("maxRecordsPerFile", per_file).text(draft.path)
     draft.move_to(target)

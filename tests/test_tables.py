@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -101,6 +102,13 @@ def test_overwriting_a_named_table_keeps_or_replaces_its_schema(spark, make, tmp
     assert replaced.columns == ["c"] and bag(replaced) == [(3,)]
 
 
+def test_named_tables_can_live_under_a_relative_path(spark, make, tmp_path):
+    namespace = Namespace(spark, "relative", os.path.relpath(tmp_path))
+    namespace.batch_table("appended").append(make("a int", (1,)), 0)
+    assert bag(namespace.read("appended")) == [(1, 0)]
+    assert bag(namespace.overwrite("replaced", make("a int", (2,)))) == [(2,)]
+
+
 def test_landings_never_reuse_a_path(spark, make, tmp_path):
     documents = make("text string", ("{}",), ("{}",), ("{}",))
     assert land_documents(documents, str(tmp_path), 1) != land_documents(documents, str(tmp_path), 1)
