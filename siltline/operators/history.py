@@ -8,13 +8,14 @@ history is sound: a key may have gaps, overlaps, and several or no current rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siltline.functions.columns import names_where, packed
-from siltline.functions.times import utc_day
+from siltline.functions.times import clock_or_now, utc_day
 from siltline.operators.dedup import latest_per_key
 from siltline.operators.joins import interval_join, join_skewed
 from siltline.operators.ordered import collapse_runs, with_preceding
@@ -64,17 +65,24 @@ def merge_history(
     change: Change,
     sequence: str | None = None,
 ) -> Version:
-    """Apply :func:`apply_history` to a :func:`history_table` at ``change.clock``, creating it if it is missing.
+    """Apply :func:`apply_history` to a table at ``change.clock``, creating the table if it is missing.
 
-    Closing and opening become visible together. A merge that opens nothing rewrites nothing.
+    Closing and opening become visible together. In a :func:`history_table` only current rows are rewritten, and a
+    merge that opens nothing rewrites nothing. One that opens something needs a later clock than the one before,
+    or it would leave empty or inverted intervals.
     """
+    clock = clock_or_now(change.clock)
+    merge = replace(change, clock=clock).keeping(last_opened_at=clock.isoformat())
     if not table.exists():
-        return table.overwrite(open_versions(require_unique_keys(source, keys), change.clock), change)
-    current = table.read(partitions=["true"])
-    opening = _versions_to_open(current, source, keys, tracked, change.clock, sequence)
-    if not added_fields(current.schema, source.schema) and opening.isEmpty():
+        return table.overwrite(open_versions(require_unique_keys(source, keys), clock), merge)
+    affected = ["true"] if table.partition_by == IS_CURRENT else None
+    stored = table.read(partitions=affected)
+    opening = _versions_to_open(stored, source, keys, tracked, clock, sequence)
+    if not added_fields(stored.schema, source.schema) and opening.isEmpty():
         return table.record(change) if change.properties else table.version()
-    return table.replace_partitions(["true"], _close_and_open(current, opening, keys, change.clock), change)
+    if (previous := table.properties.get("last_opened_at")) and clock <= datetime.fromisoformat(previous):
+        raise ValueError(f"{table.path} was last merged at {previous}, which is not before {clock}")
+    return table.replace_partitions(affected, _close_and_open(stored, opening, keys, clock), merge)
 
 
 def active_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:

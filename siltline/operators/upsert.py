@@ -47,13 +47,11 @@ def upsert_into(
     of the keys, only the partitions that the source touches are read and rewritten.
     """
     table.create_if_absent(source.schema, change.clock)
-    touched = None if table.partition_by is None else table.partitions_of(source)
+    touched = table.partitions_of(source.select(*map(quoted, keys)))
     change = replace(change, metrics=Observation())
     actions = ("inserted", "updated", "skipped", "kept")
     counts = (F.expr(f"count_if({ACTION} = '{action}') AS {action}_rows") for action in actions)
     merged = upsert(table.read(partitions=touched), source, keys, sequence, evolve)
-    if touched is None:
-        return table.overwrite(merged.observe(change.metrics, *counts).drop(ACTION), change)
     merged = table.gathered(merged).observe(change.metrics, *counts)
     return table.replace_partitions(touched, merged.drop(ACTION), change)
 

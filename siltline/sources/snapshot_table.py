@@ -120,17 +120,21 @@ class SnapshotTable:
     def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, by default the newest, optionally of some partitions only."""
         state = self.version(version)
-        folders = state.folders if partitions is None else self._folders_of(state, partitions)
+        folders = self._folders_of(state, partitions)
         if not folders:
             return from_records(self.spark, [], state.schema)
         return self.spark.read.schema(state.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which these rows would go."""
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The partitions into which these rows would go; None, for the whole table, if it has no partitions."""
+        if self.partition_by is None:
+            return None
         return sorted(row[0] for row in self._with_partition(rows).select(PARTITION).distinct().collect())
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that writing them makes few files. A large one is still split."""
+        if self.partition_by is None:
+            return rows
         return self._with_partition(rows).hint("rebalance", PARTITION).drop(PARTITION)
 
     def partitions_since(self, batch_id: int) -> set[str]:
@@ -154,9 +158,9 @@ class SnapshotTable:
         return self.replace_partitions([], conformed(rows, self.version().schema), change, rows_per_file)
 
     def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, change: Change = Change(), rows_per_file: int = 0
+        self, partitions: Collection[str] | None, rows: DataFrame, change: Change = Change(), rows_per_file: int = 0
     ) -> Version:
-        """Drop some partitions and add rows to any, in one step. The rows may bring new columns.
+        """Drop some partitions, or with None all, and add rows to any, in one step. The rows may bring new columns.
 
         Threads that share this object may work on different partitions at the same time.
         """
@@ -222,7 +226,9 @@ class SnapshotTable:
         self._known[version.number] = version
         return version
 
-    def _folders_of(self, state: Version, partitions: Collection[str]) -> list[str]:
+    def _folders_of(self, state: Version, partitions: Collection[str] | None) -> list[str]:
+        if partitions is None:
+            return state.folders
         if partitions and self.partition_by is None:
             raise ValueError(f"{self.path} is not partitioned")
         wanted = set(partitions)

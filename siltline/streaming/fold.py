@@ -24,7 +24,7 @@ def batch_change(batch_id: int) -> Change:
 
 
 def fold_batch(table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Sequence[str], combine: Combine) -> None:
-    """Merge a batch's rows, which have the table's columns, into a partitioned table.
+    """Merge a batch's rows, which have the table's columns, into a table that is partitioned by its keys.
 
     ``combine`` reduces such rows to one per value of ``keys``, and must give the same answer in any grouping and order.
     """
@@ -34,7 +34,7 @@ def fold_batch(table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Seque
         table.append(table.gathered(combine(rows)), batch_change(batch_id))
         return
     incoming = materialize(combine(rows))
-    touched = table.partitions_of(incoming)
+    touched = table.partitions_of(incoming.select(*keys))
     affected, others = split_affected(table.read(partitions=touched), incoming, keys)
     merged = table.gathered(combine(affected.unionByName(incoming)))
     table.replace_partitions(touched, merged.unionByName(others), batch_change(batch_id))
@@ -54,6 +54,8 @@ def refresh_batch(
     table: SnapshotTable, source: SnapshotTable, batch_id: int, compute: Callable[[Collection[str]], DataFrame]
 ) -> None:
     """Recompute those partitions of a derived table that have changed in its equally partitioned source."""
+    if table.partition_by is None or table.partition_by != source.partition_by:
+        raise ValueError(f"{table.path} and {source.path} are not partitioned alike")
     if batch_id <= table.last_batch:
         return
     touched = source.partitions_since(table.last_batch)

@@ -129,6 +129,25 @@ def test_repeated_merges_keep_a_sound_history_and_never_rewrite_closed_versions(
         assert_same_rows(known, make("key int, value double", *state.items()))
 
 
+@pytest.mark.parametrize("partition_by", [None, "is_current", "length(key)"])
+def test_a_history_merge_works_on_any_layout_and_needs_its_clock_to_advance(spark, make, tmp_path, partition_by):
+    table = SnapshotTable(spark, str(tmp_path), partition_by)
+
+    def merge(value, clock):
+        merge_history(table, make(STATE, ("a", 1, value)), ["key"], ["value"], Change("MERGE", clock))
+
+    for value, clock in (("x", MONDAY), ("y", TUESDAY), ("y", TUESDAY)):
+        merge(value, clock)
+    with pytest.raises(ValueError, match="not before"):
+        merge("z", TUESDAY)
+    assert bag(table.read()) == [("a", 1, "x", MONDAY, TUESDAY, False), ("a", 1, "y", TUESDAY, None, True)]
+
+
+def test_an_upsert_refuses_partitions_that_a_key_could_move_between(spark, make, tmp_path):
+    with pytest.raises(PySparkException, match="seq"):
+        upsert_into(SnapshotTable(spark, str(tmp_path), "seq"), make(STATE, ("a", 1, "x")), ["key"], ["seq"])
+
+
 def test_a_repaired_history_has_no_faults_between_versions_and_repairs_to_itself(spark, odd_dir):
     repaired = repair_history(load(spark, odd_dir, "quake_history"), KEY, TRACKED).drop("merged_rows")
     faults = audit_history(repaired, KEY, TRACKED)
