@@ -22,16 +22,20 @@ _AXIS_ORIGIN = 1 << 60
 _OPEN_END = 1 << 61
 
 
-def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", strategy: str | None = None
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which one key may hold a large share of ``left``.
 
     A right side under the session's broadcast threshold needs no shuffle. Otherwise the hot keys of ``left`` are
     found from a sample; their rows are dealt over several salts, and their partners are copied to each salt.
+    ``strategy`` is a join hint for that case.
     """
     if _under_broadcast_threshold(right):
         return left.join(right, list(keys), how)
     salt = _Salt(left, keys)
-    return salt.dealt(left).join(salt.copied(right), [*keys, salt.name], how).drop(salt.name)
+    copies = salt.copied(right)
+    return salt.dealt(left).join(copies.hint(strategy) if strategy else copies, [*keys, salt.name], how).drop(salt.name)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
