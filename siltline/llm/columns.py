@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +34,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def carry(rows: DataFrame, **working: Column) -> DataFrame:
-    """Fold all columns into one struct beside the ``working`` columns, so that no name can clash."""
-    return rows.select(packed(rows.columns).alias(_CARRIED), *(value.alias(name) for name, value in working.items()))
+def carry(rows: DataFrame, only: Sequence[str] | None = None, **working: Column) -> DataFrame:
+    """Fold all columns, or ``only`` some, into one struct beside the ``working`` ones, so that no name can clash."""
+    folded = packed(rows.columns if only is None else only).alias(_CARRIED)
+    return rows.select(folded, *(value.alias(name) for name, value in working.items()))
 
 
 def release(rows: DataFrame, *outputs: str) -> DataFrame:
