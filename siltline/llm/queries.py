@@ -4,21 +4,35 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.llm.byte_level import LibraryTokenizer
+from siltline.llm.columns import word_count
+from siltline.llm.mixing import Mixture, weights_in_turn
 from siltline.llm.pieces import PieceModel, round_trip_pieces
 from siltline.llm.pseudonyms import personal_kinds, pseudonymize
+from siltline.llm.quality import assess_quality
+from siltline.llm.scoring import score_texts
 from siltline.llm.sharding import assign_shards
+from siltline.llm.simhash import near_duplicate_groups
+from siltline.llm.threshold_search import quantize, top_k_search
 from siltline.llm.token_files import read_token_files, write_token_files
 from siltline.llm.word_cache import read_vocabulary
 from siltline.sources.datasets import stored_bytes
-from siltline.sources.workspace import scratch_path
+from siltline.sources.workspace import materialize, scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5
+MOST_PASSES = 2
+FOLDS = 7
+HELD_OUT_FOLD = 2
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
 PSEUDONYM_SECRET = "spark.siltline.pseudonymSecret"
@@ -46,21 +60,28 @@ def pseudonym_key(spark: SparkSession) -> str:
     return "public trial key"
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
+def training_mixture(docs: DataFrame, size: Column | str) -> Mixture:
+    """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and none passed over thrice."""
+    return Mixture(docs, weights_in_turn(*SOURCE_WEIGHTS), size, share=MIX_SHARE, most_passes=MOST_PASSES)
+
+
+def tokenized_documents(docs: DataFrame) -> DataFrame:
+    """Each row's SentencePiece ``ids`` and their number, and digests of them and of the text decoded from them."""
     trip = round_trip_pieces("text", PieceModel(read_vocabulary(PIECE_MODEL)))
-    return (
-        load_table(spark, data_dir, "documents")
-        .select("doc_id", trip.alias("trip"))
-        .selectExpr(
-            "doc_id",
-            "bigint(size(trip.ids)) AS n_tokens",
-            "sha2(concat_ws(',', CAST(trip.ids AS array<string>)), 256) AS ids_sha256",
-            "sha2(trip.decoded, 256) AS decoded_sha256",
-        )
+    return docs.select("doc_id", trip.alias("trip")).selectExpr(
+        "doc_id",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "sha2(concat_ws(',', CAST(trip.ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
+        "trip.ids",
     )
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
+    return tokenized_documents(load_table(spark, data_dir, "documents")).drop("ids")
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, as read back from entropy-coded token files: where its ids start, their number and checksum."""
     path, tokenizer = scratch_path(spark, "tokens"), LibraryTokenizer(read_vocabulary(BYTE_LEVEL_TOKENIZER))
@@ -76,6 +97,35 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(counted, pseudonym_key(spark))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint in hexadecimal, and the smallest id of its group of near copies."""
+    groups = near_duplicate_groups(load_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector: the twenty others with the highest inner product, after quantizing."""
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", VECTOR_SCALE).alias("v"))
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_k_search(asking, vectors, NEIGHBOURS, vector="v", skip_own_id=True)
+
+
+def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those of its source, the source's target, and the words that the mix takes of it."""
+    docs = load_table(spark, data_dir, "documents")
+    mixture = training_mixture(materialize(docs.select("doc_id", "source", word_count("text").alias("size"))), "size")
+    passes = mixture.rows().groupBy("doc_id").agg((F.max("epoch") + 1).alias("passes"))
+    described = mixture.with_targets().join(passes, "doc_id", "left")
+    return described.selectExpr("doc_id", "size", "source_size", "target", "size * coalesce(passes, 0) AS taken")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts of its words, symbols and repetitions, whether it is kept, and how likely it is good."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assessed = assess_quality(load_table(spark, data_dir, "documents"))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its place in 24 shards of nearly equal bytes, in which equal texts lie side by side."""
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -88,3 +138,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = assign_shards(records, SHARDS, key="text_hash", identity="doc_id", size="size")
     return placed.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability under a context tree and under word counts, both learnt from six folds of seven."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    return score_texts(load_table(spark, data_dir, "documents"), fold != HELD_OUT_FOLD)
