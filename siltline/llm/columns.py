@@ -20,8 +20,9 @@ def whole_text(text: Column | str) -> Column:
 
 
 def lower_ascii(text: Column | str) -> Column:
-    """Lower-case A to Z, and no other letter."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """Lower-case A to Z, and no other letter. Where there is no other, the far quicker ``lower`` does the same."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def word_count(text: Column | str) -> Column:
