@@ -7,6 +7,7 @@ text and trailing text all make a document unreadable, while one mistyped field
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from siltline.functions.columns import as_column, evaluate_once, quoted
-from siltline.functions.variants import members, typed
+from siltline.functions.columns import as_column, evaluate_once, position_of, quoted
 from siltline.sources.records import as_schema
 
 IS_OBJECT = "_is_object"
@@ -30,6 +30,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"[\d-][\d.eE+-]*+"
+# A closing bracket, or a scalar or an opening bracket together with the name before it.
+_TOKEN = rf'[}}\]]|(?:{_STRING}\s*+:\s*+)?(?:{_STRING}|[{{\[]|[^\s,:"{{}}\[\]]++)'
+_MARK = "_"
+# No marked name is like this one, so none is taken for the parser's note of a fault.
+_NO_FAULT_FIELD = {"columnNameOfCorruptRecord": "none"}
+# The name of an envelope's last field, which no payload can know.
+_SEAL = f"seal_{uuid4().hex}"
 
 
 def source_name(field: StructField) -> str:
@@ -58,13 +65,13 @@ def with_fields(
         return parsed
 
     # The parser turns any value into text on request. Only text that looks like another value needs a second look.
-    values = members(F.try_parse_json(text))
+    marked = _with_marked_strings(text)
     looks_like_json = F.lit(rf'\A(?:[\[{{"]|(?:true|false|{_NUMBER})\z)')
 
     def if_string(field: StructField) -> Column:
-        name = quoted(field.name)
-        checked = typed(F.try_element_at(values, F.lit(source_name(field))), "string")
-        return F.when(F.rlike(name, looks_like_json), checked).otherwise(F.expr(name))
+        value, marked_name = F.expr(quoted(field.name)), _MARK + source_name(field)
+        marked_value = F.from_json(marked, StructType().add(marked_name, StringType()), _NO_FAULT_FIELD)[marked_name]
+        return F.when(~F.rlike(value, looks_like_json), value).when(marked_value.startswith(_MARK), value)
 
     return parsed.withColumns({field.name: if_string(field) for field in schema if field.dataType == StringType()})
 
@@ -79,9 +86,14 @@ def texts_by_name(text: Column | str) -> Column:
     return _parse_whole(text, MapType(StringType(), StringType()))
 
 
-def values_by_name(text: Column | str) -> Column:
-    """Like :func:`texts_by_name`, with the values as variants."""
-    return _parse_whole(text, MapType(StringType(), VariantType()))
+def typed_entries(text: Column | str) -> Column:
+    """The entries of :func:`texts_by_name`, with variants as values. Within those, a repeated name's last one wins."""
+    one_by_one = F.zip_with(
+        F.map_entries(texts_by_name(text)),
+        F.map_values(texts_by_name(_with_marked_strings(text))),
+        lambda entry, marked: F.struct(entry["key"].alias("key"), _as_variant(entry["value"], marked).alias("value")),
+    )
+    return F.coalesce(F.map_entries(_parse_whole(text, MapType(StringType(), VariantType()))), one_by_one)
 
 
 def entries_as_written(text: Column | str) -> Column:
@@ -106,10 +118,11 @@ def entries_as_written(text: Column | str) -> Column:
 def elements(text: Column | str, within: str | None = None) -> Column:
     """A JSON array as an array of variants; null for anything else.
 
-    ``within`` names the field of a top-level object that holds the array. An element that repeats a name is
-    ambiguous and reads as null, without spoiling its neighbours.
+    ``within`` names the field of a top-level object that holds the array. Where an object repeats a name, at any
+    depth, the last value wins.
     """
-    one_by_one = F.transform(_parse_array(text, StringType(), within), lambda item: F.try_parse_json(item))
+    marked = _parse_array(_with_marked_strings(text), StringType(), within and _MARK + within)
+    one_by_one = F.zip_with(_parse_array(text, StringType(), within), marked, _as_variant)
     return F.coalesce(_parse_array(text, VariantType(), within), one_by_one)
 
 
@@ -123,6 +136,39 @@ def is_array(text: Column | str, within: str | None = None) -> Column:
     return _parse_array(text, StringType(), within).isNotNull()
 
 
+def _with_marked_strings(text: Column | str) -> Column:
+    """Start every string and name with a mark, by which a string that was read as text is told from other values."""
+    return F.regexp_replace(text, f'"({_STRING[1:]})', f'"{_MARK}$1')
+
+
+def _as_variant(text: Column, marked: Column) -> Column:
+    """A value that was read as text. Variants cannot hold a repeated name, so all but its last value must go."""
+    parsed = F.coalesce(F.try_parse_json(text), F.try_parse_json(_without_repeated_names(text)))
+    return F.when(marked.startswith(_MARK), text.try_cast("variant")).otherwise(parsed)
+
+
+def _without_repeated_names(text: Column) -> Column:
+    """Fold the tokens of valid JSON onto a stack, on which each closing bracket joins its members into one text."""
+
+    def entry(name: Column, written: Column, is_open: Column) -> Column:
+        return F.array(F.struct(name.alias("name"), written.alias("text"), is_open.alias("is_open")))
+
+    def close(stack: Column, bracket: Column, count: Column) -> Column:
+        opener, members = stack[count], F.slice(stack, 1, count)
+        newest = F.filter(members, lambda one, no: F.coalesce(position_of(stack["name"], one["name"]), no) == no)
+        joined = F.concat(opener["text"], F.array_join(F.reverse(newest["text"]), ","), bracket)
+        return F.concat(entry(opener["name"], joined, F.lit(False)), F.slice(stack, count + 2, F.size(stack)))
+
+    def push(stack: Column, token: Column) -> Column:
+        name = F.try_parse_json(F.regexp_extract(token, rf"\A({_STRING})\s*:", 1)).cast("string")
+        closed = _given(position_of(stack["is_open"], F.lit(True)), lambda count: close(stack, token, count))
+        pushed = F.concat(entry(name, token, F.right(token, F.lit(1)).isin("{", "[")), stack)
+        return F.when(token.isin("}", "]"), closed).otherwise(pushed)
+
+    empty = F.array().cast("array<struct<name: string, text: string, is_open: boolean>>")
+    return F.get(F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), empty, push), 0)["text"]
+
+
 def _parse_array(text: Column | str, element_type: DataType, within: str | None) -> Column:
     if within is None:
         return _parse_whole(text, ArrayType(element_type))
@@ -150,13 +196,17 @@ def _parse_object(text: Column | str, schema: StructType) -> Column:
 
 
 def _parse_whole(text: Column | str, data_type: DataType) -> Column:
-    """Parse the text inside an envelope, whose last field is reached only if the text is exactly one value."""
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = StructType().add("values", ArrayType(data_type)).add("complete", BooleanType())
-    return _given(
-        F.from_json(envelope, schema, STRICT_JSON),
-        lambda parsed: F.when(parsed["complete"] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0)),
-    )
+    """Parse the text inside an envelope, which keeps exactly its two fields only if the text is exactly one value."""
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_SEAL}":true}}'))
+    schema = StructType().add("values", ArrayType(data_type)).add(_SEAL, BooleanType())
+    # Only a text in which a name follows a closing bracket could add a field, and needs its envelope's names counted.
+    adds_no_field = F.when(as_column(text).rlike(r'\]\s*,\s*"'), F.size(F.json_object_keys(envelope)) == 2)
+
+    def only_value(parsed: Column) -> Column:
+        is_whole = parsed[_SEAL] & (F.size(parsed["values"]) == 1) & adds_no_field.otherwise(True)
+        return F.when(is_whole, F.get(parsed["values"], 0))
+
+    return _given(F.from_json(envelope, schema, STRICT_JSON), only_value)
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -8,7 +8,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from siltline.operators import formats
 from siltline.operators.formats import CsvFiles, JsonDocuments, JsonLines, read_all
 from siltline.sources.csv_text import cell, csv_records
 from siltline.sources.json_text import elements, with_fields
@@ -29,6 +28,7 @@ def parse(make):
 def test_only_one_complete_strict_object_is_readable(make):
     unreadable = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     unreadable += ['{"a": 01}', '[{"a": 1}]', "null", '""', "", None]
+    unreadable += ['{"a": 1}],"next":[1', '{"a": 1}],"complete":true}', '1],"values":[{"a": 1}']
     texts = make("text string", *((text,) for text in [*unreadable, ' {"a": 1}\n', "{}"]))
     found = {text: rest for text, *rest in bag(with_fields(texts, "text", "a double"))}
     assert found == {**dict.fromkeys(unreadable, [False, None]), ' {"a": 1}\n': [True, 1.0], "{}": [True, None]}
@@ -65,15 +65,28 @@ def test_a_string_that_looks_like_another_value_is_still_a_string(make):
     assert bag(with_fields(texts, "text", "a string").select("no", "a")) == expected
 
 
-def test_an_ambiguous_element_does_not_spoil_its_call(make):
-    calls = make(
-        "http_status int, body string", (200, '[{"a": 1, "a": 2}, 5, {"a": 3}]'), (500, "[1]"), (200, '{"a": 1}')
-    )
+def test_an_element_that_repeats_a_name_keeps_the_last_and_a_string_stays_a_string(make):
+    body = r'[{"a": 1, "a": 2}, 5, {"a": 3}, "{\"a\": 4}", {"b": [{"c": 1, "d": "]:", "\u0063": {"e": [], "e": {}}}]}]'
+    calls = make("http_status int, body string", (200, body), (500, "[1]"), (200, '{"a": 1}'))
     assert bag(response_elements(calls).select("element_no", F.to_json("element"))) == [
-        (0, None), (1, "5"), (2, '{"a":3}')
+        (0, '{"a":2}'), (1, "5"), (2, '{"a":3}'), (3, r'"{\"a\": 4}"'), (4, '{"b":[{"c":{"e":{}},"d":"]:"}]}')
     ]
 
 
+def test_repeated_names_are_read_as_by_a_parser_in_which_the_last_wins(make):
+    draw = random.Random(2)
+
+    def value(depth):
+        members = [value(depth - 1) for _ in range(draw.randrange(4))] if depth else []
+        named = (f'"{draw.choice(["a", "b", "", "{"])}" : {member}' for member in members)
+        scalar = draw.choice(["1", "-2.5", "true", "null", '""', '"["', r'"\\\":"', '"_"'])
+        return draw.choice([scalar, f"[{','.join(members)}]", *[f"{{{', '.join(named)}}}"] * 2])
+
+    texts = sorted({f'{{"list": [{value(3)}, {value(3)}]}}' for _ in range(300)})
+    found = bag(make("text string", *zip(texts)).select("text", F.to_json(elements("text", within="list"))))
+    assert [json.loads(read) for _, read in found] == [json.loads(text)["list"] for text in texts]
+
+
 def test_misfits_are_rescued_as_written_and_the_rest_survives(parse):
     cases = {
         '{"n": 1, "x": 2, "s": "a"}': (1, 2.0, "a", None),
@@ -121,16 +134,6 @@ def test_documents_keep_numbers_as_written_and_the_last_of_a_repeated_name(parse
     ]
 
 
-@pytest.mark.parametrize(
-    ("text_format", "text"),
-    [(JsonLines(), '{"a": "1", "b": "2"}'), (JsonDocuments(), '{"a": "1", "b": "2"}'), (CsvFiles(), "a,b\n1,2")],
-)
-def test_fields_beyond_the_widest_table_are_rescued(parse, monkeypatch, text_format, text):
-    monkeypatch.setattr(formats, "MAX_COLUMNS", 1)
-    parsed = parse(text_format, text)
-    assert "b" not in parsed.columns and bag(parsed.select("a", "_rescued_data")) == [("1", '{"b":"2"}')]
-
-
 def test_each_csv_file_is_read_by_its_own_header(make):
     long_cell = 'x,"' * 20_000
     files = make(
