@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -39,12 +38,12 @@ def position_of(names: Column | str, name: Column) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, or there is none."""
-    return reduce(and_, conditions, F.lit(True))
+    return _balanced(and_, [*conditions] or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one condition holds."""
-    return reduce(or_, conditions, F.lit(False))
+    return _balanced(or_, [*conditions] or [F.lit(False)])
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -69,7 +68,16 @@ def uniform_from(seed: int, identity: Column | str) -> Column:
 
 def scatter(rows: DataFrame) -> Column:
     """A hash that tells rows apart, even exact copies in different partitions, and is the same when a task reruns."""
-    return F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    hashable = (
+        F.col(quoted(name)).cast("string") if "map<" in kind or "variant" in kind else quoted(name)
+        for name, kind in rows.dtypes
+    )
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
+def row_digest(names: Iterable[str]) -> Column:
+    """A 64-bit hash of the named columns. Unlike Spark's own, it notices which of them are null."""
+    return F.xxhash64(*(part for name in map(quoted, names) for part in (F.isnull(name), F.col(name))))
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -79,3 +87,9 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     payload several times. It never does so with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _balanced(join: Callable[[Column, Column], Column], parts: Sequence[Column]) -> Column:
+    """Join as a balanced tree; a chain of a thousand conditions would overflow the planner's stack."""
+    half = len(parts) // 2
+    return join(_balanced(join, parts[:half]), _balanced(join, parts[half:])) if half else parts[0]

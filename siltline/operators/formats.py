@@ -1,11 +1,12 @@
 """Landed text as table rows, under a schema that grows when new fields appear.
 
-Each format can ``discover`` the fields that a schema lacks and ``parse`` text under a schema. Columns are never
-removed or retyped. Every field remembers its name in the payload, since a column name may have to differ from it.
+Columns are never removed or retyped. Every field remembers its name in the payload, since a column name may have to
+differ from it.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from itertools import count
@@ -17,24 +18,38 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from siltline.functions.columns import constant, evaluate_once, position_of, quoted
 from siltline.functions.text import is_blank, is_plain_decimal
 from siltline.operators.inference import csv_column_types, csv_header_counts, json_field_tallies, majority_type
+from siltline.operators.joins import join_skewed
 from siltline.operators.rescue import CORRUPT_RECORD, IS_CORRUPT, RESCUED, parse_with_rescue, with_rescued_data
-from siltline.sources.csv_text import cell, csv_records, header_names
-from siltline.sources.json_text import entries_as_written, source_name, sourced_field, texts_by_name
+from siltline.sources.csv_text import cell, csv_records, file_headers, header_names, split_cells, with_line_order
+from siltline.sources.json_text import entries_as_written, source_name, sourced_field
 from siltline.sources.schema_log import added_fields
-
-# A table stops growing at this width. The values of any further field are kept in _rescued_data.
-MAX_COLUMNS = 1_000
+from siltline.sources.workspace import materialize
 
 _TYPES = {"string": StringType(), "long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
 # Names that parsing and storage use for their own columns.
 _RESERVED = {
     *("_batch_id", "_partition", "_metadata", "_rescued", "_rescued_data", "_is_corrupt"),
-    *("_is_object", "_json", "_fault", "_names", "_unfilled", "_entries", "_values", "header", "cells", "line_no"),
+    *("_is_object", "_json", "_fault", "_names", "_unfilled", "_entries", "_values", "_texts"),
+    *("header", "cells", "line_no"),
 }
 
 
+class Format(ABC):
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Do the work, if any, that discovery and parsing share, so that a caller can cache it for both."""
+        return rows
+
+    @abstractmethod
+    def discover(self, rows: DataFrame, schema: StructType) -> list[StructField]:
+        """The fields of prepared rows that the schema lacks."""
+
+    @abstractmethod
+    def parse(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        """Replace the text of prepared rows with the schema's columns."""
+
+
 @dataclass(frozen=True)
-class JsonLines:
+class JsonLines(Format):
     """Typed JSON objects, one per ``line_text``. Values that do not fit go to ``_rescued_data``.
 
     The ``hints`` are columns from the start, and a hinted name in another case is rescued as a misspelling. With
@@ -63,7 +78,7 @@ class JsonLines:
 
 
 @dataclass(frozen=True)
-class JsonDocuments:
+class JsonDocuments(Format):
     """One JSON object per ``file_text``, with every top-level field as a text column.
 
     Strings are decoded, and numbers stay as they were written. Any other text gives a row whose ``_is_corrupt`` is
@@ -72,31 +87,31 @@ class JsonDocuments:
 
     renames: Mapping[str, str] = field(default_factory=dict)
 
-    def discover(self, files: DataFrame, schema: StructType) -> list[StructField]:
-        names = files.select(F.explode(F.map_keys(texts_by_name("file_text")))).distinct()
-        found = unknown_fields(names.select("*", F.lit("string")), schema)
-        return name_columns(found, [*schema.names, *files.columns], self.renames)
-
-    def parse(self, files: DataFrame, schema: StructType) -> DataFrame:
+    def prepare(self, files: DataFrame) -> DataFrame:
         # Reversed, so that the last of a repeated name is the one found.
         entries = F.reverse(entries_as_written("file_text"))
         documents = evaluate_once(files.where(~is_blank("file_text")), "_entries", entries).selectExpr(
             "*", "inline(array(struct(_entries.key AS _names, _entries.value AS _values)))"
         )
+        return documents.withColumn("file_text", F.when(F.isnull("_names"), F.col("file_text"))).drop("_entries")
+
+    def discover(self, documents: DataFrame, schema: StructType) -> list[StructField]:
+        found = unknown_fields(documents.select(F.explode("_names"), F.lit("string")).distinct(), schema)
+        return name_columns(found, [*schema.names, *documents.columns], self.renames)
 
+    def parse(self, documents: DataFrame, schema: StructType) -> DataFrame:
         def last_value(name: Column) -> Column:
             return F.get("_values", position_of("_names", name))
 
         beyond_schema = _values_of(F.array_except("_names", _known(schema)), last_value)
         corrupt = F.isnull("_names")
-        columns = {column.name: last_value(F.lit(source_name(column))) for column in schema}
         rescued = F.when(corrupt, F.create_map(F.lit(CORRUPT_RECORD), "file_text")).otherwise(beyond_schema)
-        parsed = with_rescued_data(documents.withColumns({**columns, RESCUED: rescued}))
-        return parsed.withColumn(IS_CORRUPT, corrupt).drop("file_text", "_entries", "_names", "_values")
+        parsed = with_rescued_data(_with_text_columns(documents, schema, last_value).withColumn(RESCUED, rescued))
+        return parsed.withColumn(IS_CORRUPT, corrupt).drop("file_text", "_names", "_values")
 
 
 @dataclass(frozen=True)
-class CsvFiles:
+class CsvFiles(Format):
     """CSV files, one per ``file_text``, with one row per record and one column per header name.
 
     Columns are text unless ``hints`` declares them ``long`` or ``double``, or ``infer_types`` finds that they are.
@@ -108,33 +123,55 @@ class CsvFiles:
     renames: Mapping[str, str] = field(default_factory=dict)
 
     def discover(self, files: DataFrame, schema: StructType) -> list[StructField]:
-        if self.infer_types:
-            columns = csv_column_types(files).select("column_name", "inferred_type")
-        else:
-            columns = csv_header_counts(files).select("column_name", F.lit("string"))
-        known = set(map(source_name, schema))
+        columns, known = self._names_and_types(files), set(map(source_name, schema))
         hinted = {name: type_name for name, type_name in self.hints.items() if name not in known}
         found = hinted | {name: type_name for name, type_name in unknown_fields(columns, schema) if name not in hinted}
         return name_columns(found.items(), [*schema.names, *files.columns], self.renames)
 
     def parse(self, files: DataFrame, schema: StructType) -> DataFrame:
-        columns, misfits = {}, []
-        for column in schema:
-            columns[column.name] = text = cell(source_name(column))
-            if column.dataType != StringType():
-                columns[column.name] = F.when(is_plain_decimal(text), text.try_cast(column.dataType))
-                misfits.append(F.when(F.isnull(quoted(column.name)), source_name(column)))
-        unplaced = F.concat(F.array_except(header_names(), _known(schema)), F.array(*misfits))
-        records = csv_records(files).withColumns(columns).withColumn(RESCUED, _values_of(unplaced, cell))
+        numeric = [column for column in schema if column.dataType != StringType()]
+        texts = {column: F.col(quoted(column.name)) for column in numeric}
+        numbers = {one.name: F.when(is_plain_decimal(text), text.try_cast(one.dataType)) for one, text in texts.items()}
+        misfits = F.array(*(F.when(F.isnull(quoted(column.name)), source_name(column)) for column in numeric))
+        unplaced = F.concat(F.array_except(header_names(), _known(schema)), misfits)
+        typed = _with_text_columns(self._records(files), schema, cell).withColumns(numbers)
+        records = typed.withColumn(RESCUED, _values_of(unplaced, cell))
         return with_rescued_data(records).drop("header", "cells")
 
+    def _names_and_types(self, files: DataFrame) -> DataFrame:
+        if self.infer_types:
+            return csv_column_types(files).select("column_name", "inferred_type")
+        return csv_header_counts(files).select("column_name", F.lit("string"))
+
+    def _records(self, files: DataFrame) -> DataFrame:
+        return csv_records(files)
+
+
+@dataclass(frozen=True)
+class CsvLines(CsvFiles):
+    """:class:`CsvFiles` for the lines of ``LandingFolder.stream_splits``, so that a file may be of any size.
+
+    Types are declared, not inferred, and records have no ``line_no``.
+    """
 
-Format = JsonLines | JsonDocuments | CsvFiles
+    infer_types: bool = field(default=False, init=False)
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return with_line_order(lines)
+
+    def _names_and_types(self, lines: DataFrame) -> DataFrame:
+        return file_headers(lines).select(F.explode(header_names()), F.lit("string")).distinct()
+
+    def _records(self, lines: DataFrame) -> DataFrame:
+        headed = join_skewed(lines, materialize(file_headers(lines)), ["file_path"]).where("line_order != header_order")
+        records = evaluate_once(headed, "cells", split_cells("line_text"))
+        return records.drop("file_path", "line_text", "line_order", "header_order")
 
 
 def read_all(rows: DataFrame, text_format: Format) -> DataFrame:
     """Parse a batch under the union of its own fields."""
-    return text_format.parse(rows, StructType(text_format.discover(rows, StructType())))
+    prepared = text_format.prepare(rows)
+    return text_format.parse(prepared, StructType(text_format.discover(prepared, StructType())))
 
 
 def column_for(schema: StructType, source: str) -> Column:
@@ -163,15 +200,21 @@ def name_columns(
 
 
 def unknown_fields(names_and_types: DataFrame, schema: StructType) -> list[tuple[str, str]]:
-    """The names that the schema lacks, in order, as far as the table has room for them."""
+    """The names that the schema lacks, in order, with their types."""
     unknown = names_and_types.toDF("name", "type").where(~F.array_contains(_known(schema), F.col("name")))
-    return [tuple(row) for row in unknown.orderBy("name").take(max(MAX_COLUMNS - len(schema), 0))]
+    return sorted(map(tuple, unknown.collect()))
 
 
 def _known(schema: StructType) -> Column:
     return constant([source_name(column) for column in schema], "array<string>")
 
 
+def _with_text_columns(rows: DataFrame, schema: StructType, value_of: Callable[[Column], Column]) -> DataFrame:
+    """Add the schema's columns as text. One loop looks them all up, so the plan stays small for a very wide table."""
+    picks = (f"_texts[{position}] AS {quoted(name)}" for position, name in enumerate(schema.names))
+    return evaluate_once(rows, "_texts", F.transform(_known(schema), value_of)).selectExpr("*", *picks).drop("_texts")
+
+
 def _values_of(names: Column, value_of: Callable[[Column], Column]) -> Column:
     """A map of those names that have a value."""
     filled = F.filter(names, lambda name: value_of(name).isNotNull())

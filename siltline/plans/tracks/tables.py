@@ -13,7 +13,7 @@ from siltline.functions.columns import quoted
 from siltline.functions.text import grouped_integer, percentage
 from siltline.functions.times import clock_or_now, utc_day
 from siltline.operators.dedup import latest_per_key
-from siltline.operators.formats import CsvFiles, column_for, read_all
+from siltline.operators.formats import CsvFiles, CsvLines, column_for, read_all
 from siltline.operators.quality import for_quarantine, split_by_contract
 from siltline.operators.upsert import upsert_into
 from siltline.sources.batch_table import BatchTable
@@ -50,15 +50,17 @@ _RECENCY = ["modified_at", "source_filename", "line_no"]
 def ingest_chart_files(source: DataFrame, checkpoint: str, schema_location: str, target: BatchTable) -> int:
     """Append the records of a stream's new chart files to bronze, as text under their header names.
 
-    Returns the table's total number of rows.
+    The source is a folder's ``stream_splits``, for files of any size, or holds a whole ``file_text`` per row, as an
+    archive does. Returns the table's total number of rows.
     """
+    is_whole = "file_text" in source.columns
     audited = source.select(
-        "file_text",
+        *(["file_text"] if is_whole else ["file_path", "line_text", "split_start"]),
         F.col("file_name").alias("source_filename"),
         F.current_timestamp().alias("ingested_at"),
         utc_day("current_timestamp()").alias("ingested_date"),
     )
-    ingest(audited, CsvFiles(), target, checkpoint, schema_location)
+    ingest(audited, CsvFiles() if is_whole else CsvLines(), target, checkpoint, schema_location)
     total = target.read().count()
     log.info("%s holds %d rows", target.name or target.path, total)
     return total

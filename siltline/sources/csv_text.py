@@ -1,4 +1,4 @@
-"""CSV files held one per row in ``file_text``, each read by its own header.
+"""CSV files, held whole in ``file_text`` or line by line in ``line_text``, each read by its own header.
 
 Spark's CSV source binds every file to one header by position, so a file with reordered columns silently swaps
 values. Here a cell is found by name in the header of the file that it came from. A record is one line.
@@ -26,20 +26,34 @@ def split_cells(line: Column | str) -> Column:
     return F.when(line.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(line, ","))
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` with ``header``, the cells of its first line, and ``lines``, the other lines.
+def file_lines(text: Column | str) -> Column:
+    """The lines of a whole file. Empty lines and a leading byte-order mark mean nothing."""
+    return F.array_remove(F.split(F.regexp_replace(text, "\\A\ufeff", ""), "\r?\n"), "")
+
 
-    Empty lines and a leading byte-order mark mean nothing.
-    """
-    lines = F.array_remove(F.split(F.regexp_replace("file_text", "\\A\ufeff", ""), "\r?\n"), "")
+def with_header(files: DataFrame) -> DataFrame:
+    """Replace ``file_text`` with ``header``, the cells of its first line, and ``lines``, the other lines."""
     header = F.coalesce(split_cells(F.get("lines", 0)), F.array())
     return (
-        evaluate_once(files, "lines", lines)
+        evaluate_once(files, "lines", file_lines("file_text"))
         .withColumns({"header": header, "lines": F.slice("lines", 2, F.size("lines"))})
         .drop("file_text")
     )
 
 
+def with_line_order(lines: DataFrame) -> DataFrame:
+    """Drop the empty lines of file splits, and replace ``split_start`` with ``line_order``, which sorts a file's lines."""
+    order = F.struct("split_start", F.monotonically_increasing_id().alias("position"))
+    return lines.where("line_text != ''").withColumn("line_order", order).drop("split_start")
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each ``file_path`` with its ``header`` and that line's ``header_order``. A split passes on only its first line."""
+    first_line = F.min_by("line_text", "line_order").alias("line_text")
+    firsts = lines.groupBy("file_path").agg(F.min("line_order").alias("header_order"), first_line)
+    return firsts.select("file_path", "header_order", split_cells("line_text").alias("header"))
+
+
 def header_names() -> Column:
     """The names in ``header``. A repeated name counts at its first position, and an empty cell names nothing."""
     return F.array_remove(F.array_distinct("header"), "")

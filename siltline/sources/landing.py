@@ -6,12 +6,15 @@ a real folder and on a Parquet archive of one alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from siltline.sources.filesystem import Location
@@ -46,11 +49,19 @@ class LandingFolder:
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """:meth:`read` as a stream. The folder is created if it is missing."""
-        Location(self.spark, self.path).make_folder()
-        reader = self.spark.readStream.options(**ANY_FILE_AGE)
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return _as_files(reader.text(self.path, wholetext=not self.per_line, recursiveFileLookup=True))
+        return _as_files(self._new_files(max_files).text(self.path, wholetext=not self.per_line))
+
+    def stream_splits(self, max_files: int | None = None) -> DataFrame:
+        """A stream of lines that end in LF or CRLF: ``file_name``, ``file_path``, ``line_text`` and ``split_start``.
+
+        Tasks share a large file. ``split_start`` is the offset of the part of it from which a line was read.
+        """
+        return self._new_files(max_files).text(self.path, lineSep="\n").select(
+            decoded_path("_metadata.file_name").alias("file_name"),
+            decoded_path("_metadata.file_path").alias("file_path"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+        )
 
     def stream_lines(self, max_files: int | None = None) -> DataFrame:
         """A stream of lines: ``batch_no``, ``file_path``, ``landed_at`` and ``line_text``.
@@ -75,6 +86,28 @@ class LandingFolder:
     def file_count(self) -> int:
         return self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True).count()
 
+    def _new_files(self, max_files: int | None) -> DataStreamReader:
+        Location(self.spark, self.path).make_folder()
+        reader = self.spark.readStream.options(**ANY_FILE_AGE, recursiveFileLookup=True)
+        return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
+@dataclass(frozen=True)
+class JoinedFeeds:
+    """Several feeds as one, under one checkpoint. A limit on files holds for each of them."""
+
+    feeds: Sequence[FileFeed]
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        def with_path(files: DataFrame) -> DataFrame:
+            path = F.col("file_path" if "file_path" in files.columns else "file_name")
+            return files.select("file_name", path.alias("file_path"), "modified_at", "file_text")
+
+        return reduce(DataFrame.union, (with_path(feed.stream(max_files)) for feed in self.feeds))
+
+    def file_count(self) -> int:
+        return sum(feed.file_count() for feed in self.feeds)
+
 
 def decoded_path(uri: Column | str) -> Column:
     """Undo the percent-encoding of Spark's file metadata. A plus sign in a path is a plus, not a space."""
