@@ -1,84 +1,90 @@
-"""Multinomial naive Bayes over words, kept as tables so that the vocabulary may be of any size."""
+"""Multinomial naive Bayes over words, kept as tables so that there may be any number of words and labels."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltline.functions.columns import constant, position_of
+from siltline.functions.columns import constant
 from siltline.operators.joins import join_skewed
-from siltline.sources.filesystem import Location
 
-# Every word carries one weight per label, so this bounds the width of the model and of the scoring job.
-MAX_LABELS = 1_000
-
-
-@dataclass(frozen=True)
-class Label:
-    """A class, the log of its share of the documents, and the log probability of a word that it never had."""
-
-    name: str
-    log_prior: float
-    log_unseen: float
+_LABEL_SCHEMA = "label string, log_prior double, log_unseen double"
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """A saved model. ``weights`` maps each ``word`` to how much likelier each label makes it than an unseen word."""
+    """A saved model.
+
+    ``labels`` holds each label's log share of the documents, and the log probability of a word that it never had.
+    ``weights`` holds how much likelier than that a label makes each ``word`` that it had. Every word also has a row
+    without a label and with the weight 1, which counts a document's known words.
+    """
 
-    labels: list[Label]
+    labels: DataFrame
     weights: DataFrame
 
     @classmethod
     def fit(cls, documents: DataFrame, words: str, label: str, path: str) -> WordModel:
         """Learn from labelled arrays of words with add-one smoothing, and save the model under a new ``path``."""
         spark = documents.sparkSession
-        documents = documents.select(F.col(label).alias("label"), F.col(words).alias("words"))
-        per_label = documents.groupBy("label").agg(F.count("*"), F.sum(F.size("words")))
-        sizes = per_label.orderBy("label").take(MAX_LABELS + 1)
-        if len(sizes) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values, which is too many for a class")
-        (
-            documents.select("label", F.explode("words").alias("word"))
-            .groupBy("word", "label")
-            .count()
-            .groupBy("word")
-            .agg(F.map_from_entries(F.collect_list(F.struct("label", F.log1p("count")))).alias("weights"))
-            .write.parquet(f"{path}/weights")
-        )
-        vocabulary = max(cls._read_weights(spark, path).count(), 1)
-        total = sum(count for _, count, _ in sizes)
-        labels = [(name, math.log(count / total), -math.log(length + vocabulary)) for name, count, length in sizes]
-        Location(spark, f"{path}/labels.json").publish_json(labels)
+        documents = documents.select(F.col(label).alias("label"), F.col(words).alias("words")).dropna()
+        occurrences = documents.select("label", F.explode("words").alias("word"))
+        counts = occurrences.groupingSets([["word", "label"], ["word"]], "word", "label").count()
+        weight = F.when(F.isnull("label"), 1.0).otherwise(F.log1p("count"))
+        counts.select("word", "label", weight.alias("weight")).write.parquet(f"{path}/weights")
+
+        vocabulary = max(cls._read_weights(spark, path).where("label IS NULL").count(), 1)
+        documents.groupBy("label").agg(
+            F.log(F.count("*") / max(documents.count(), 1)).alias("log_prior"),
+            (-F.log(F.sum(F.size("words")) + vocabulary)).alias("log_unseen"),
+        ).write.parquet(f"{path}/labels")
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordModel:
-        labels = [Label(*entry) for entry in Location(spark, f"{path}/labels.json").read_json()]
-        return cls(labels, cls._read_weights(spark, path))
+        return cls(spark.read.schema(_LABEL_SCHEMA).parquet(f"{path}/labels"), cls._read_weights(spark, path))
 
     def predict(self, documents: DataFrame, words: str, prediction: str) -> DataFrame:
         """Replace ``words`` with the likeliest label, or null if there are no labels. Unknown words are ignored.
 
-        The other columns must identify a document.
+        The other columns must identify a document. It is scored for the labels that had any of its words, and for the
+        one that is best without such evidence; no other can win.
         """
-        if not self.labels:
-            return documents.drop(words).withColumn(prediction, F.lit(None).cast("string"))
         identity = [name for name in documents.columns if name != words]
-        occurrences = documents.select(*identity, F.explode_outer(words).alias("word"))
+        occurrences = documents.select(F.struct(*identity).alias("document"), F.explode_outer(words).alias("word"))
         weighted = join_skewed(occurrences, self.weights, ["word"], "left")
-
-        def score(label: Label) -> Column:
-            evidence = F.coalesce(F.sum(F.col("weights")[label.name]), F.lit(0.0))
-            return evidence + F.count("weights") * label.log_unseen + label.log_prior
-
-        scored = weighted.groupBy(*identity).agg(F.array(*map(score, self.labels)).alias("_scores"))
-        names = constant([label.name for label in self.labels], "array<string>")
-        return scored.select(*identity, F.get(names, position_of("_scores", F.array_max("_scores"))).alias(prediction))
+        evidence = weighted.groupBy("document", "label").agg(F.zeroifnull(F.sum("weight")).alias("evidence"))
+
+        known = F.max(F.when(F.isnull("label"), F.col("evidence"))).over(Window.partitionBy("document"))
+        contenders = evidence.withColumn("known", known).withColumns(
+            {
+                "label": F.coalesce("label", self._best_without_evidence(F.col("known"))),
+                "evidence": F.when(F.isnull("label"), 0.0).otherwise(F.col("evidence")),
+            }
+        )
+        best = F.expr("min_by(label, struct(-(evidence + known * log_unseen + log_prior), label))")
+        scored = join_skewed(contenders, self.labels, ["label"], "left")
+        return scored.groupBy("document").agg(best.alias(prediction)).select("document.*", prediction)
+
+    def _best_without_evidence(self, known_words: Column) -> Column:
+        """Only one label per prior can be best, and n documents allow at most sqrt(2n) different priors."""
+        per_prior = self.labels.groupBy("log_prior").agg(
+            F.expr("min_by(label, struct(-log_unseen, label)) AS label"), F.max("log_unseen").alias("log_unseen")
+        )
+        unbeaten, highest = [], -math.inf
+        for label in sorted(per_prior.collect(), reverse=True):
+            if label.log_unseen > highest:
+                unbeaten.append(label.asDict())
+                highest = label.log_unseen
+        costs = F.transform(
+            constant(unbeaten, f"array<struct<{_LABEL_SCHEMA}>>"),
+            lambda one: F.struct(-(one["log_prior"] + known_words * one["log_unseen"]), one["label"].alias("label")),
+        )
+        return F.array_min(costs)["label"]
 
     @staticmethod
     def _read_weights(spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema("word string, weights map<string,double>").parquet(f"{path}/weights")
+        return spark.read.schema("word string, label string, weight double").parquet(f"{path}/weights")

@@ -25,10 +25,8 @@ RANKING_TYPES = {
     "Academic_Reputation_Score": "double",
 }
 
-# Scores are added up as whole numbers of this many decimal places, which is all that a double holds.
+# A score's fraction is added up as a whole number of this many decimal places, which is all that a double holds.
 _SCORE_PLACES = 15
-# A score this large would overflow such a sum, and is added as a double instead.
-_ABSURD_SCORE = 1e9
 
 
 def load_rankings(
@@ -64,19 +62,22 @@ def summarize_by_size(rankings: DataFrame, directory: DataFrame, country: str) -
     """Per size, the number of pairs of a country's ranking record and directory entry, and their mean score.
 
     Repeats on both sides multiply, so each side is counted per name and the pairs are never formed. The mean is
-    taken in whole numbers, which makes rounding half up to two places exact.
+    taken in whole numbers, which makes rounding half up to two places exact. Only a score that no decimal can hold,
+    from 1e23 on, is added as a double.
     """
     score = F.col("Academic_Reputation_Score")
-    is_absurd = F.abs(score) >= _ABSURD_SCORE
-    units = F.when(~is_absurd, score).cast(f"decimal(38, {_SCORE_PLACES})") * 10**_SCORE_PLACES
+    exact = score.try_cast(f"decimal(38, {_SCORE_PLACES})")
+    whole = F.floor(exact)
+    fraction = F.pmod(exact, F.lit(1)).cast(f"decimal({_SCORE_PLACES}, {_SCORE_PLACES})") * 10**_SCORE_PLACES
     records = (
         rankings.where(F.col("Location") == country)
         .groupBy(F.col("Institution_Name").alias("name"), F.col("SIZE").alias("size"))
         .agg(
             F.count("*").alias("records"),
             F.count(score).alias("scores"),
-            F.sum(units.cast("decimal(38, 0)")).alias("units"),
-            F.sum(F.when(is_absurd, score)).alias("absurd"),
+            F.sum(whole.cast("decimal(38, 0)")).alias("wholes"),
+            F.sum(fraction.cast("decimal(38, 0)")).alias("fractions"),
+            F.sum(F.when(exact.isNull(), score)).alias("beyond_decimals"),
         )
     )
     entries = (
@@ -86,15 +87,20 @@ def summarize_by_size(rankings: DataFrame, directory: DataFrame, country: str) -
     )
     totals = join_skewed(records, entries, ["name"]).groupBy("size").agg(
         F.expr("sum(records * entries) AS university_count"),
-        F.expr("sum(units * entries) AS units"),
-        F.expr("sum(absurd * entries) AS absurd"),
-        F.expr("nullif(sum(scores * entries), 0) AS scores"),
+        *(F.expr(f"coalesce(sum({name} * entries), 0) AS {name}") for name in ("wholes", "fractions", "beyond_decimals")),
+        F.expr("CAST(nullif(sum(scores * entries), 0) AS decimal(20, 0)) AS scores"),
     )
-    per_cent = f"CAST(scores AS decimal(20, 0)) * {10 ** (_SCORE_PLACES - 2)}"
-    cents = f"(2 * units + int(sign(units)) * {per_cent}) div (2 * {per_cent})"
-    inexact = f"round((absurd + coalesce(units, 0) / 1e{_SCORE_PLACES}) / scores, 2)"
-    mean = f"coalesce({inexact}, ({cents}) / 100.0D)"
-    return totals.selectExpr("size", f"{mean} AS avg_academic_score", "university_count")
+    # Long division in two steps, so that no figure outgrows a decimal. A half cent is rounded away from zero.
+    steps = {
+        "per_cent": f"scores * {10 ** (_SCORE_PLACES - 2)}",
+        "rest": f"wholes % scores * {10**_SCORE_PLACES} + fractions",
+        "excess": "pmod(rest, per_cent)",
+        "cents": "(wholes - wholes % scores) / scores * 100 + (rest - excess) div per_cent",
+        "mean": "double((cents + int(2 * excess > per_cent OR 2 * excess = per_cent AND cents >= 0)) / 100)",
+    }
+    for name, step in steps.items():
+        totals = totals.withColumn(name, F.expr(step))
+    return totals.selectExpr("size", "mean + beyond_decimals / scores AS avg_academic_score", "university_count")
 
 
 def run_summary_job(
