@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,14 +13,24 @@ from siltline.operators.joins import join_skewed
 from siltline.session import rows_per_slice
 from siltline.sources.workspace import materialize
 
+_GRID = ("grid_rows", "grid_columns")
+
 
 def near_texts(probes: DataFrame, candidates: DataFrame, keys: Sequence[str], text: str, limit: int) -> DataFrame:
-    """Every pair of a ``probe`` and a ``candidate`` text with equal keys and an ``edit_distance`` up to ``limit``.
+    """Every pair of a ``probe`` and a ``candidate`` text with equal keys and an ``edit_distance`` up to ``limit``."""
+    distance = F.levenshtein("probe", "candidate", limit).alias("edit_distance")
+    measured = pairs_to_compare(probes, candidates, keys, text, limit).select(*keys, "probe", "candidate", distance)
+    return measured.where("edit_distance >= 0").distinct()
+
+
+def pairs_to_compare(probes: DataFrame, candidates: DataFrame, keys: Sequence[str], text: str, limit: int) -> DataFrame:
+    """The pairs that may be near, each with the ``block`` and ``cell`` in which it is formed.
 
     Cut into ``limit + 1`` pieces, a candidate keeps at least one piece intact in any text that is near it, at
     almost the same place. So only texts that share a piece need comparing (Li, Deng, Wang and Feng, VLDB 2012).
     A stock phrase is shared by very many texts. In such a crowded block the shared piece is cut out, which leaves
-    near texts as near as before, and the remainders are blocked again until every block is small.
+    near texts as near as before, and the remainders are blocked again until every block is small. A block that
+    has nothing left to cut out is split into a grid, so that no task compares more than a cell's pairs.
     """
 
     def side(rows: DataFrame, is_probe: bool, slack: int) -> DataFrame:
@@ -33,31 +44,40 @@ def near_texts(probes: DataFrame, candidates: DataFrame, keys: Sequence[str], te
         )
 
     most_pairs = rows_per_slice(probes.sparkSession)
+    cell_side = math.ceil(most_pairs**0.75)
     rows, settled = side(probes, True, limit).unionByName(side(candidates, False, 0)), []
     while True:
         rows = materialize(_cut_out_pieces(rows, limit))
         blocks = materialize(
             rows.groupBy("block")
             .agg(
-                F.expr("double(count_if(is_probe)) * count_if(NOT is_probe) AS pairs"),
+                F.expr("count_if(is_probe) AS probes"),
+                F.expr("count_if(NOT is_probe) AS candidates"),
                 F.min("candidate_length").alias("shortest"),
             )
-            .where("pairs > 0")
-            .selectExpr("block", f"pairs > {most_pairs} AND shortest > {limit} AS crowded")
+            .where("probes > 0 AND candidates > 0")
+            .selectExpr(
+                "block",
+                f"double(probes) * candidates > {most_pairs} AND shortest > {limit} AS crowded",
+                f"ceil(probes / {cell_side}) AS grid_rows",
+                f"ceil(candidates / {cell_side}) AS grid_columns",
+            )
         )
         rows = join_skewed(rows, blocks, ["block"])
-        settled.append(rows.where("NOT crowded").select(*keys, "block", "is_probe", "text"))
+        settled.append(rows.where("NOT crowded").select(*keys, "block", "is_probe", "text", *_GRID))
         if blocks.where("crowded").isEmpty():
             break
-        rows = rows.where("crowded").drop("crowded").distinct()
+        rows = rows.where("crowded").drop("crowded", *_GRID).distinct()
 
-    members = reduce(DataFrame.union, settled)
-    pairs = members.where("is_probe").selectExpr(*keys, "block", "text AS probe").join(
-        members.where("NOT is_probe").selectExpr(*keys, "block", "text AS candidate"), [*keys, "block"]
+    # A probe visits every cell of one row of its block's grid, and a candidate every cell of one column.
+    row, column = "pmod(xxhash64(text), grid_rows) * grid_columns", "pmod(xxhash64(text), grid_columns)"
+    cells = f"""if(is_probe, sequence({row}, {row} + grid_columns - 1),
+        sequence({column}, grid_rows * grid_columns - 1, grid_columns))"""
+    members = reduce(DataFrame.union, settled).withColumn("cell", F.explode(F.expr(cells)))
+    place = [*keys, "block", "cell"]
+    return members.where("is_probe").selectExpr(*place, "text AS probe").join(
+        members.where("NOT is_probe").selectExpr(*place, "text AS candidate"), place
     )
-    distance = F.levenshtein("probe", "candidate", limit)
-    measured = pairs.select(*keys, "probe", "candidate", distance.alias("edit_distance"))
-    return measured.where("edit_distance >= 0").distinct()
 
 
 def _cut_out_pieces(rows: DataFrame, limit: int) -> DataFrame:

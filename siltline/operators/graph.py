@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltline.operators.joins import join_skewed, repeated_join
+from siltline.session import rows_per_slice
 from siltline.sources.workspace import checkpoint, materialize
 
 # How many further choices a node follows in one pass. Chains of ever lower hashes are rarely longer.
@@ -63,23 +64,32 @@ def co_occurrence_rank(sets: DataFrame, column: str, damping: float = 0.85, tole
         .agg(F.expr("double(sum(weight * others)) AS degree"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    members = checkpoint(join_skewed(memberships, nodes, ["node"]).select("group", "weight", "id"))
-    scores = _solve_rank(nodes, members, damping, tolerance)
-    return nodes.join(_neighbour_counts(members), "id").join(scores, "id").select("node", "neighbour_count", "score")
+    members = checkpoint(join_skewed(memberships, nodes, ["node"]).select("group", "weight", "others", "id"))
+    scores = _solve_rank(nodes, members.drop("others"), damping, tolerance)
+    united = neighbour_words(members, nodes.count()).groupBy("id", "word").agg(F.bit_or("bits").alias("bits"))
+    neighbours = united.groupBy("id").agg((F.sum(F.bit_count("bits")) - 1).alias("neighbour_count"))
+    return nodes.join(neighbours, "id").join(scores, "id").select("node", "neighbour_count", "score")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = join_skewed(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def neighbour_words(members: DataFrame, node_count: int) -> DataFrame:
+    """Give each member ``id`` the bit set of its ``group``, whose ``bits`` hold 64 ids to a ``word``.
 
-
-def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """Unite, for each node, the bit sets of its groups, which hold 64 node ids to a word."""
-    words = members.groupBy("group", F.shiftright("id", 6).alias("word")).agg(
+    The words of a group with many ``others`` are dealt into bands, each of which is joined on its own.
+    """
+    size = F.col("others").cast("bigint") + 1
+    word_count = F.least(size, F.lit(node_count // 64 + 1))
+    bands = F.least(word_count, F.ceil(size * word_count / rows_per_slice(members.sparkSession)))
+    word = F.shiftright("id", 6)
+    words = members.groupBy("group", word.alias("word"), F.pmod(F.xxhash64(word), bands).alias("band")).agg(
         F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits")
     )
-    united = members.join(words, "group").groupBy("id", "word").agg(F.bit_or("bits").alias("bits"))
-    return united.groupBy("id").agg((F.sum(F.bit_count("bits")) - 1).alias("neighbour_count"))
+    visits = members.select("group", "id", F.explode(F.sequence(F.lit(0), bands - 1)).alias("band"))
+    return visits.join(words, ["group", "band"])
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    joined = join_skewed(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _solve_rank(nodes: DataFrame, members: DataFrame, damping: float, tolerance: float) -> DataFrame:

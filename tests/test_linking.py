@@ -9,9 +9,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from siltline.operators.fuzzy import near_texts
-from siltline.operators.graph import co_occurrence_rank, connected_components
+from siltline.operators.fuzzy import near_texts, pairs_to_compare
+from siltline.operators.graph import co_occurrence_rank, connected_components, neighbour_words
 from siltline.operators.proximity import Reach, chained_groups, close_pairs, located
+from siltline.session import ROWS_PER_SLICE
 from siltline.sources.records import from_records
 from tests.support import bag
 
@@ -90,6 +91,12 @@ def test_one_very_wide_set_ranks_all_its_members_equally(make):
     assert [row[2] for row in ranked] == pytest.approx([1 / 3000] * 3000)
 
 
+def test_the_work_for_one_very_wide_set_falls_under_many_join_keys(spark):
+    members = spark.range(6400).selectExpr("0 AS group", "6399 AS others", "id")
+    shares = [rows for *_, rows in bag(neighbour_words(members, 6400).groupBy("group", "band").count())]
+    assert sum(shares) == 6400 * 100 and max(shares) < sum(shares) / 4
+
+
 def test_close_pairs_are_all_found_once(either_spark, swarms):
     points, links = swarms
     found = bag(close_pairs(as_points(either_spark, points), "no", REACH))
@@ -120,3 +127,12 @@ def test_near_texts_miss_nothing_even_when_all_share_a_stock_phrase(either_spark
         if land == other_land and (distance := edit_distance(probe, candidate)) <= 2
     ]
     assert bag(near_texts(*sides, ["land"], "name", 2)) == sorted(expected)
+
+
+def test_a_crowded_block_that_cannot_be_cut_is_spread_over_a_grid(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_SLICE, "100")
+    letters = from_records(session, [(0, chr(0x4E00 + no)) for no in range(300)], "land int, name string")
+    cells = pairs_to_compare(letters, letters, ["land"], "name", 1).groupBy("block", "cell").count()
+    shares = [pairs for *_, pairs in bag(cells)]
+    assert sum(shares) >= 300 * 300 and max(shares) < 300 * 300 / 30
