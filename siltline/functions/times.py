@@ -17,8 +17,8 @@ _TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-# The epoch seconds of the years 1 to 9999, which is what a timestamp can hold in every client.
-_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+# The most epoch seconds that a timestamp can hold, less a day in which to shift it or find its window.
+_MOST_SECONDS = (1 << 63) // 1_000_000 - 86_400
 
 
 def micros(span: timedelta) -> int:
@@ -60,9 +60,9 @@ def utc_day(instant: str) -> Column:
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
-    """The instant of a number of epoch seconds, or null outside the years 1 to 9999."""
+    """The instant of a number of epoch seconds, or null if that is more than a timestamp can hold."""
     seconds = as_column(seconds)
-    return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
+    return F.timestamp_seconds(F.when(seconds.between(-_MOST_SECONDS, _MOST_SECONDS), seconds))
 
 
 def parse_iso_instant(text: Column | str) -> Column:

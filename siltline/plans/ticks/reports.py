@@ -16,6 +16,7 @@ from siltline.sources.datasets import load
 from siltline.sources.workspace import materialize
 
 LATENCY_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
+_EXACT_IN_A_DOUBLE = 1 << 53
 
 _SKETCH_GROUPS = 1024
 
@@ -100,13 +101,23 @@ def latency_quantiles(messages: DataFrame, accuracy: int = 2000) -> DataFrame:
         window_start("enqueued_at", timedelta(hours=1)).alias("hour_start"),
         (F.unix_micros("enqueued_at") - F.unix_micros("event_timestamp")).alias("delay"),
     )
-    hours = delays.groupBy("hour_start").agg(
+    sketched = delays.groupBy("hour_start").agg(
         F.count("*").alias("tick_count"),
         F.max("delay").alias("max_delay_us"),
         F.percentile_approx("delay", list(LATENCY_QUANTILES.values()), accuracy).alias("quantiles"),
     )
     quantiles = {name: F.get("quantiles", index) for index, name in enumerate(LATENCY_QUANTILES)}
-    return hours.withColumns(quantiles).drop("quantiles")
+    hours = materialize(sketched.withColumns(quantiles).drop("quantiles"))
+
+    # The sketch holds doubles, which round a delay of centuries. Such an estimate is traded for a delay that it rounds.
+    if hours.where(F.greatest(*map(F.abs, quantiles)) >= _EXACT_IN_A_DOUBLE).isEmpty():
+        return hours
+    vast = delays.where(F.abs("delay") >= _EXACT_IN_A_DOUBLE).withColumn("rounded", F.expr("bigint(double(delay))"))
+    observed = materialize(vast.groupBy("hour_start", "rounded").agg(F.min("delay").alias("delay")))
+    for name in quantiles:
+        matched = hours.join(observed.withColumnRenamed("rounded", name), ["hour_start", name], "left")
+        hours = matched.withColumn(name, F.coalesce("delay", name)).select(hours.columns)
+    return hours
 
 
 def heavy_symbols(messages: DataFrame, share: float = 0.01) -> DataFrame:
