@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from siltline.functions.columns import packed
 from siltline.functions.text import comma_pieces
-from siltline.functions.times import from_epoch_seconds, micros, utc_day
-from siltline.operators.joins import as_of_join
+from siltline.functions.times import from_epoch_seconds, micros, utc_day, window_start
+from siltline.operators.joins import as_of_join, join_skewed
 from siltline.plans.news.reports import distinct_articles
-from siltline.plans.ticks.messages import TICK_ORDER, valid_ticks
+from siltline.plans.ticks.messages import BAR_WIDTH, TICK_ORDER, valid_ticks
 from siltline.sources.catalog import Namespace
 from siltline.sources.datasets import load
+from siltline.sources.workspace import materialize
 
 MENTION_FIELDS = "datetime bigint, related string"
+# A log return beyond this, either way, is a spike in the feed. Returns that deviate less than the other are flat.
+SPIKE_RETURN = 0.2
+FLAT_DEVIATION = 1e-9
 
 
 def mentions(articles: DataFrame) -> DataFrame:
@@ -68,6 +72,44 @@ def price_reaction(files: DataFrame, messages: DataFrame, horizon: timedelta = t
     )
 
 
+def symbol_risk(messages: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
+    """Per symbol with at least two returns: their volatility, and their beta and correlation against the index.
+
+    A return is the log ratio of the closes of two adjacent windows. The index return is the mean of all symbols'
+    returns in a window. Ticks are reduced to closes first, so the calendar bounds the rows of any symbol.
+    """
+    closes = valid_ticks(messages).groupBy("symbol", F.unix_micros(window_start("event_timestamp", width)).alias("start"))
+    in_order = Window.partitionBy("symbol").orderBy("start")
+    follows_previous = F.col("start") - F.lag("start").over(in_order) == micros(width)
+    change = F.when(follows_previous, F.log(F.col("close") / F.lag("close").over(in_order)))
+    returns = materialize(
+        closes.agg(F.max_by("current_price", packed(TICK_ORDER)).alias("close"))
+        .select("symbol", "start", change.alias("own"))
+        .where(F.col("own").between(-SPIKE_RETURN, SPIKE_RETURN))
+    )
+    index = returns.groupBy("start").agg(F.avg("own").alias("market"))
+    moments = join_skewed(returns, index, ["start"]).groupBy("symbol").agg(
+        F.count("*").alias("return_count"),
+        F.stddev_samp("own").alias("volatility"),
+        F.stddev_samp("market").alias("market_deviation"),
+        F.covar_samp("own", "market").alias("covariance"),
+    )
+    both_move = f"least(volatility, market_deviation) >= {FLAT_DEVIATION}"
+    return moments.where("return_count >= 2").selectExpr(
+        "symbol",
+        "return_count",
+        "volatility",
+        f"if({both_move}, covariance / pow(market_deviation, 2), NULL) AS beta",
+        f"if({both_move}, covariance / (volatility * market_deviation), NULL) AS correlation",
+    )
+
+
+def market_symbol_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk table per symbol, from quarter-hour returns, as read back by name."""
+    risk = symbol_risk(load(spark, data_dir, "tick_messages"))
+    return Namespace.scratch(spark, "market").overwrite("symbol_risk", risk)
+
+
 def market_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reporting table per symbol, as read back by name."""
     overview = daily_overview(load(spark, data_dir, "tick_messages"), load(spark, data_dir, "news_files"))

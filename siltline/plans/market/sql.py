@@ -63,3 +63,17 @@ trading AS (
 SELECT DISTINCT article_id, symbol, published_at, tick_count, min_price, max_price
 FROM (SELECT *, time_bucket(INTERVAL 15 MINUTES, published_at) AS bar_start FROM mentions)
 JOIN trading USING (symbol, bar_start)"""
+
+MARKET_SYMBOL_RISK = f"""
+WITH {TICKS},
+closes AS (SELECT symbol, bar_start, arg_max(current_price, tick_no) AS price FROM ticks GROUP BY ALL),
+changes AS (
+    SELECT later.symbol, later.bar_start, try(ln(later.price / earlier.price)) AS own
+    FROM closes AS later JOIN closes AS earlier
+        ON later.symbol = earlier.symbol AND later.bar_start = earlier.bar_start + INTERVAL 15 MINUTES
+),
+paired AS (SELECT *, avg(own) OVER (PARTITION BY bar_start) AS market FROM changes WHERE own BETWEEN -0.2 AND 0.2)
+SELECT symbol, count(*) AS return_count, stddev_samp(own) AS volatility,
+    if(least(volatility, stddev_samp(market)) >= 1e-9, regr_slope(own, market), NULL) AS beta,
+    if(least(volatility, stddev_samp(market)) >= 1e-9, corr(own, market), NULL) AS correlation
+FROM paired GROUP BY symbol HAVING count(*) >= 2"""
