@@ -25,6 +25,7 @@ from siltline.sources.snapshot_table import Change, SnapshotTable, Version
 from siltline.sources.workspace import materialize
 
 VALID_FROM, VALID_TO, IS_CURRENT = VALIDITY = ("valid_from", "valid_to", "is_current")
+LAST_OPENED_AT = "last_opened_at"
 
 
 def history_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -53,7 +54,7 @@ def apply_history(
     version, so a replay changes nothing. Source-only columns are added. With ``sequence``, a source row that is
     older than a current row is ignored.
     """
-    opening = _versions_to_open(history, source, keys, tracked, clock, sequence)
+    opening = materialize(versions_to_open(history, source, keys, tracked, clock, sequence))
     return _close_and_open(history, opening, keys, clock)
 
 
@@ -72,19 +73,46 @@ def merge_history(
     or it would leave empty or inverted intervals.
     """
     clock = clock_or_now(change.clock)
-    merge = replace(change, clock=clock).keeping(last_opened_at=clock.isoformat())
+    merge = replace(change, clock=clock).keeping(**{LAST_OPENED_AT: clock.isoformat()})
     if not table.exists():
         return table.overwrite(open_versions(require_unique_keys(source, keys), clock), merge)
     affected = ["true"] if table.partition_by == IS_CURRENT else None
     stored = table.read(partitions=affected)
-    opening = _versions_to_open(stored, source, keys, tracked, clock, sequence)
+    opening = materialize(versions_to_open(stored, source, keys, tracked, clock, sequence))
     if not added_fields(stored.schema, source.schema) and opening.isEmpty():
         return table.record(change) if change.properties else table.version()
-    if (previous := table.properties.get("last_opened_at")) and clock <= datetime.fromisoformat(previous):
+    if (previous := table.properties.get(LAST_OPENED_AT)) and clock <= datetime.fromisoformat(previous):
         raise ValueError(f"{table.path} was last merged at {previous}, which is not before {clock}")
     return table.replace_partitions(affected, _close_and_open(stored, opening, keys, clock), merge)
 
 
+def versions_to_open(
+    history: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    clock: datetime,
+    sequence: str | None = None,
+) -> DataFrame:
+    """The open versions that :func:`apply_history` adds."""
+    require_same_types(history.schema, source.schema)
+    # All of a key's current rows equal the source exactly if the least and the greatest of them do.
+    summary = {"_least": F.min(packed(tracked)), "_greatest": F.max(packed(tracked))}
+    opens = ~(packed(tracked).eqNullSafe(F.col("_least")) & packed(tracked).eqNullSafe(F.col("_greatest")))
+    if sequence is not None:
+        summary["_newest"] = F.max(sequence)
+        opens &= ~F.coalesce(F.col(sequence) < F.col("_newest"), F.lit(False))
+    current = history.where(IS_CURRENT).groupBy(*keys).agg(*(value.alias(name) for name, value in summary.items()))
+    changed = require_unique_keys(source, keys).join(current, list(keys), "left").where(opens).drop(*summary)
+    return open_versions(changed, clock)
+
+
+def chain_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """End each version where its key's next one starts. A key must have no more versions than there were merges."""
+    next_start = F.lead(VALID_FROM).over(Window.partitionBy(*keys).orderBy(VALID_FROM))
+    return versions.withColumns({VALID_TO: next_start, IS_CURRENT: next_start.isNull()})
+
+
 def active_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's current row; the latest if it has several."""
     return latest_per_key(history.where(IS_CURRENT), keys, [VALID_FROM])
@@ -214,26 +242,6 @@ def _valid_at(instant: datetime) -> Column:
     return (F.col(VALID_FROM) <= instant) & (F.isnull(VALID_TO) | (F.col(VALID_TO) > instant))
 
 
-def _versions_to_open(
-    history: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    clock: datetime,
-    sequence: str | None,
-) -> DataFrame:
-    require_same_types(history.schema, source.schema)
-    # All of a key's current rows equal the source exactly if the least and the greatest of them do.
-    summary = {"_least": F.min(packed(tracked)), "_greatest": F.max(packed(tracked))}
-    opens = ~(packed(tracked).eqNullSafe(F.col("_least")) & packed(tracked).eqNullSafe(F.col("_greatest")))
-    if sequence is not None:
-        summary["_newest"] = F.max(sequence)
-        opens &= ~F.coalesce(F.col(sequence) < F.col("_newest"), F.lit(False))
-    current = history.where(IS_CURRENT).groupBy(*keys).agg(*(value.alias(name) for name, value in summary.items()))
-    changed = require_unique_keys(source, keys).join(current, list(keys), "left").where(opens).drop(*summary)
-    return materialize(open_versions(changed, clock))
-
-
 def _close_and_open(history: DataFrame, opening: DataFrame, keys: Sequence[str], clock: datetime) -> DataFrame:
     marked = join_skewed(history, opening.select(*keys, F.lit(True).alias("_reopened")), keys, "left")
     closes = F.col(IS_CURRENT) & F.isnotnull("_reopened")

@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltline.functions.columns import quoted, scatter
+from siltline.functions.times import clock_or_now
 from siltline.operators.ordered import with_cuts_passed, with_running_sum
 from siltline.session import run_together
-from siltline.sources.filesystem import Location
+from siltline.sources.batch_table import BatchFolder, BatchTable
+from siltline.sources.filesystem import Location, write_once
 from siltline.sources.landing import decoded_path
 from siltline.sources.records import from_records
 from siltline.sources.snapshot_table import PARTITION, Change, SnapshotTable, Version
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 CLUSTERING = "clustering"
+# A read names at most this many files. Beyond that, Parquet's own statistics skip those that cannot match.
+MOST_NAMED_FILES = 10_000
 _SAMPLES_PER_STRIPE = 200
 
 
@@ -32,6 +37,10 @@ class Footprint:
     files: int = 0
     bytes: int = 0
 
+    @classmethod
+    def total(cls, parts: Iterable[Footprint]) -> Footprint:
+        return cls(*map(sum, zip(*((part.files, part.bytes) for part in parts))))
+
     def files_needed(self, target_file_bytes: int) -> int:
         return max(1, math.ceil(self.bytes / target_file_bytes))
 
@@ -45,12 +54,11 @@ class PrunedRead:
     files_total: int
 
 
-def list_files(table: SnapshotTable, folders: Sequence[str] | None = None) -> DataFrame:
-    """The ``file_path``, ``folder``, ``file_bytes`` and ``modified_at`` of the live files, or of those in ``folders``.
+def list_files(table: SnapshotTable | BatchTable, folders: Sequence[str]) -> DataFrame:
+    """The ``file_path``, ``folder``, ``file_bytes`` and ``modified_at`` of the data files in some of a table's folders.
 
     This lists storage and opens no file.
     """
-    folders = table.version().folders if folders is None else folders
     if folders:
         paths = [f"{table.path}/{folder}" for folder in folders]
         listing = table.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
@@ -67,14 +75,53 @@ def list_files(table: SnapshotTable, folders: Sequence[str] | None = None) -> Da
 def footprints(table: SnapshotTable) -> dict[str, Footprint]:
     """The footprint of each partition. A table without partitions has one, under the empty name."""
     partition = F.regexp_extract("folder", f"/{PARTITION}=(.*)", 1)
-    sizes = list_files(table).groupBy(partition).agg(F.count("*"), F.sum("file_bytes")).collect()
-    return {name: Footprint(files, size) for name, files, size in sizes}
+    sizes = list_files(table, table.version().folders).groupBy(partition).agg(F.count("*"), F.sum("file_bytes"))
+    return {name: Footprint(files, size) for name, files, size in sizes.collect()}
+
+
+def batch_footprints(table: BatchTable) -> dict[BatchFolder, Footprint]:
+    """The footprint of each live folder, in order."""
+    folders = table.folders()
+    sizes = list_files(table, [folder.name for folder in folders]).groupBy("folder").agg(F.count("*"), F.sum("file_bytes"))
+    found = {name: Footprint(files, size) for name, files, size in sizes.collect()}
+    return {folder: found.get(folder.name, Footprint()) for folder in folders}
 
 
-def footprint(table: SnapshotTable) -> Footprint:
+def footprint(table: SnapshotTable | BatchTable) -> Footprint:
     """The footprint of the whole table."""
-    parts = footprints(table).values()
-    return Footprint(sum(part.files for part in parts), sum(part.bytes for part in parts))
+    return Footprint.total((batch_footprints(table) if isinstance(table, BatchTable) else footprints(table)).values())
+
+
+def compact_batches(
+    table: BatchTable,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    clock: datetime | None = None,
+    load_of: Callable[[int], Any] = lambda batch_id: None,
+    least_growth: float = 0.0,
+) -> int:
+    """Merge the small files of neighbouring batches, without a shuffle, and return how many merges that took.
+
+    A folder of half the target size or more is never merged with others, and nor are batches that ``load_of`` tells
+    apart. With ``least_growth``, a folder waits until the later ones add that share to it, which spares frequent small
+    runs from rewriting it each time. Each merge counts by itself, so after a stop the next run carries on.
+    """
+    clock, sizes = clock_or_now(clock), batch_footprints(table)
+
+    def merges_with(folder: BatchFolder) -> tuple:
+        return load_of(folder.first), folder if 2 * sizes[folder].bytes >= target_file_bytes else None
+
+    merges = []
+    for _, neighbours in groupby(sizes, merges_with):
+        folders = list(neighbours)
+        size = Footprint.total(map(sizes.get, folders))
+        while len(folders) > 1 and size.bytes < (1 + least_growth) * sizes[folders[0]].bytes:
+            size = Footprint.total(map(sizes.get, folders := folders[1:]))
+        is_final = len(folders) == 1 and folders[0].is_merged
+        if not is_final and (needed := size.files_needed(target_file_bytes)) < size.files:
+            merges.append(partial(table.merge, folders, needed, clock))
+    run_together(table.spark, *merges)
+    table.register()
+    return len(merges)
 
 
 def compact(
@@ -157,19 +204,23 @@ def file_ranges(table: SnapshotTable) -> DataFrame:
         .withColumnRenamed("file_size", "file_bytes")
     )
     saved = Location(table.spark, f"{table.path}/file_ranges/{_version_that_wrote_live_files(table).number:08d}")
-    if not (saved / "_SUCCESS").exists():
-        saved.set_aside()
-        ranges.write.parquet(saved.path)
+    write_once(ranges, saved)
     return table.spark.read.schema(ranges.schema).parquet(saved.path)
 
 
 def read_between(table: SnapshotTable, column: str, low: Any, high: Any) -> PrunedRead:
     """Read the rows whose clustering column lies within ``low..high``, opening only files that can hold any."""
     can_match = (F.col(quoted(f"min_{column}")) <= F.lit(high)) & (F.col(quoted(f"max_{column}")) >= F.lit(low))
-    total, paths = file_ranges(table).agg(F.count("*"), F.collect_list(F.when(can_match, F.col("file_path")))).first()
-    schema = table.version().schema
-    rows = table.spark.read.schema(schema).parquet(*paths) if paths else from_records(table.spark, [], schema)
-    return PrunedRead(rows.where(F.col(quoted(column)).between(F.lit(low), F.lit(high))), len(paths), total)
+    ranges, schema = file_ranges(table), table.version().schema
+    total, matching = ranges.agg(F.count("*"), F.count_if(can_match)).first()
+    if not matching:
+        rows = from_records(table.spark, [], schema)
+    elif matching <= MOST_NAMED_FILES:
+        paths = (row.file_path for row in ranges.where(can_match).select("file_path").collect())
+        rows = table.spark.read.schema(schema).parquet(*paths)
+    else:
+        rows = table.read()
+    return PrunedRead(rows.where(F.col(quoted(column)).between(F.lit(low), F.lit(high))), matching, total)
 
 
 def layout_report(table: SnapshotTable) -> DataFrame:

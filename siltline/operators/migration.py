@@ -20,23 +20,25 @@ class Migration:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Rename where the old name exists and the new one does not, and drop what is present."""
-        return rows.withColumnsRenamed(self._due(rows)).drop(*self.drops)
+        return rows.withColumnsRenamed(self._due(rows.columns)).drop(*self.drops)
 
     def follow(self, source: DataFrame, target_columns: Collection[str]) -> DataFrame:
         """Give a source the names that its target uses, whether or not the target has been migrated yet."""
-        return source.withColumnsRenamed({old: new for old, new in self._due(source).items() if new in target_columns})
+        due = self._due(source.columns)
+        return source.withColumnsRenamed({old: new for old, new in due.items() if new in target_columns})
 
-    def _due(self, rows: DataFrame) -> dict[str, str]:
-        present = set(rows.columns)
+    def is_due(self, columns: Collection[str]) -> bool:
+        """Whether a table with these columns would change."""
+        return bool(self._due(columns)) or any(name in columns for name in self.drops)
+
+    def _due(self, present: Collection[str]) -> dict[str, str]:
         return {old: new for old, new in self.renames.items() if old in present and new not in present}
 
 
 def migrate(table: SnapshotTable, migration: Migration, clock: datetime | None = None) -> bool:
     """Publish the migrated table as a new version. Returns False, having written nothing, if nothing was due."""
-    stored = table.read()
-    migrated = migration.apply(stored)
-    if migrated.columns == stored.columns:
+    if not migration.is_due(table.version().schema.names):
         return False
     parameters = {"renames": dict(migration.renames), "drops": list(migration.drops)}
-    table.overwrite(migrated, Change("MIGRATE", clock, parameters))
+    table.overwrite(migration.apply(table.read()), Change("MIGRATE", clock, parameters))
     return True

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,3 +47,8 @@ def parse_with_rescue(lines: DataFrame, text: str, schema: StructType) -> DataFr
 def with_rescued_data(parsed: DataFrame) -> DataFrame:
     """Turn ``_rescued`` into its stored form, ``_rescued_data``: a JSON object, or null if nothing was rescued."""
     return parsed.withColumn(RESCUED_DATA, F.when(F.size(RESCUED) > 0, F.to_json(RESCUED))).drop(RESCUED, IS_CORRUPT)
+
+
+def was_corrupt() -> Column:
+    """Whether a stored row stands for a corrupt line."""
+    return F.coalesce(F.col(RESCUED_DATA).startswith(f'{{"{CORRUPT_RECORD}":'), F.lit(False))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from siltline.functions.columns import all_of, quoted
 from siltline.operators.joins import split_affected
+from siltline.operators.migration import Migration
 from siltline.sources.schema_log import added_fields
 from siltline.sources.snapshot_table import Change, SnapshotTable, Version
 
@@ -33,6 +34,12 @@ def upsert(
     return merged.unionByName(others.withColumn(ACTION, F.lit("kept")), allowMissingColumns=True)
 
 
+def changed_by_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
+    """Only the rows that :func:`upsert` inserts or updates."""
+    merged = _merge(target, source, keys, sequence, evolve=False)
+    return merged.where(F.col(ACTION).isin("inserted", "updated")).drop(ACTION)
+
+
 def upsert_into(
     table: SnapshotTable,
     source: DataFrame,
@@ -40,20 +47,23 @@ def upsert_into(
     sequence: Sequence[str],
     change: Change = Change("MERGE"),
     evolve: bool = False,
+    migration: Migration = Migration(),
 ) -> Version:
     """Publish :func:`upsert` as the table's next version, whose metrics count the actions.
 
     A missing table is created in the shape of the source. If the table is partitioned, which must be by a function
-    of the keys, only the partitions that the source touches are read and rewritten.
+    of the keys, only the partitions that the source touches are read and rewritten. A ``migration`` that is
+    still due is applied to the stored rows within the same write.
     """
     table.create_if_absent(source.schema, change.clock)
-    touched = table.partitions_of(source.select(*map(quoted, keys)))
+    migrates = migration.is_due(table.version().schema.names)
+    touched = None if migrates else table.partitions_of(source.select(*map(quoted, keys)))
     change = replace(change, metrics=Observation())
     actions = ("inserted", "updated", "skipped", "kept")
     counts = (F.expr(f"count_if({ACTION} = '{action}') AS {action}_rows") for action in actions)
-    merged = upsert(table.read(partitions=touched), source, keys, sequence, evolve)
-    merged = table.gathered(merged).observe(change.metrics, *counts)
-    return table.replace_partitions(touched, merged.drop(ACTION), change)
+    merged = upsert(migration.apply(table.read(partitions=touched)), source, keys, sequence, evolve)
+    merged = table.gathered(merged).observe(change.metrics, *counts).drop(ACTION)
+    return table.overwrite(merged, change) if migrates else table.replace_partitions(touched, merged, change)
 
 
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

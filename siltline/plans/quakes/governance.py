@@ -22,17 +22,20 @@ from siltline.operators.quality import (
     violated_constraints,
 )
 from siltline.operators.rescue import RESCUED_DATA
+from siltline.operators.upsert import upsert_into
 from siltline.plans.quakes.events import (
+    KEY,
     MAGNITUDE_RANGE,
     MIGRATED_FIELDS,
     QUERY_CLOCK,
     RISK_SCORE,
     SENSOR_DATA,
+    SEQUENCE,
     SILVER_MIGRATION,
     contract_violations,
     staged_events,
 )
-from siltline.plans.quakes.silver import SILVER_COLUMNS, copy_of_current_state, merge_staged
+from siltline.plans.quakes.silver import SILVER_COLUMNS, copy_of_current_state
 from siltline.sources.datasets import load
 from siltline.sources.json_text import sourced_field, with_fields
 from siltline.sources.snapshot_table import Change, SnapshotTable
@@ -59,15 +62,13 @@ def run_governed_merge(
 ) -> int:
     """Quarantine violations, migrate the current-state table, merge the rest into it, and test the constraint.
 
-    The table is migrated first; otherwise the merge would add the new column name beside the old one. It gains
-    approved columns only. Returns the number of rows that keep the magnitude constraint from being recorded.
+    The stored rows are migrated on their way into the merge, so the table is written once. It gains approved
+    columns only. Returns the number of rows that keep the magnitude constraint from being recorded.
     """
     clock = clock_or_now(clock)
     valid = quarantine_violations(bronze, quarantine, clock)
-    if current.exists():
-        migrate(current, SILVER_MIGRATION, clock)
-    staged = SILVER_MIGRATION.apply(staged_events(valid, SILVER_COLUMNS))
-    merge_staged(staged, current, Change("MERGE", clock), evolve=True)
+    staged = SILVER_MIGRATION.apply(staged_events(valid, SILVER_COLUMNS)).withColumn("_updated_at", F.lit(clock))
+    upsert_into(current, staged, KEY, SEQUENCE, Change("MERGE", clock), evolve=True, migration=SILVER_MIGRATION)
     failing = add_constraint(current, MAGNITUDE_RANGE, clock)
     if failing:
         log.warning("%s is not recorded: %d rows of %s fail it", MAGNITUDE_RANGE.name, failing, current.path)

@@ -1,27 +1,31 @@
 """The whole seismic workflow: landed lines to bronze, quarantine, current state and history, then upkeep.
 
 Every table remembers the last bronze batch that it has absorbed and reads only later ones. So no stage goes
-through old bronze rows again, and a run that stopped after any stage is finished by the next.
+through old bronze rows again, and a run that stopped after any stage is finished by the next. The merges write
+only the rows that change, as a new layer of their table.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import reduce
+from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.functions.columns import any_of, quoted
-from siltline.functions.times import clock_or_now
+from siltline.functions.times import EPOCH, clock_or_now
 from siltline.operators.dedup import latest_per_key
-from siltline.operators.history import history_table, merge_history
-from siltline.operators.layout import optimize
+from siltline.operators.history import LAST_OPENED_AT, chain_versions, open_versions, versions_to_open
+from siltline.operators.layers import FLATTEN_AT_SHARE, LayeredTable
+from siltline.operators.layout import compact_batches
 from siltline.operators.quality import for_quarantine, split_by_contract
 from siltline.operators.rescue import RESCUED_DATA
+from siltline.operators.retention import RETENTION, expired_batch_files, expired_files
+from siltline.operators.upsert import changed_by_upsert
 from siltline.plans.quakes.bronze import ingest_lines
 from siltline.plans.quakes.events import (
     APPROVED_SCHEMA,
@@ -31,57 +35,67 @@ from siltline.plans.quakes.events import (
     MIGRATED_FIELDS,
     QUERY_CLOCK,
     RISK_SCORE,
+    SEQUENCE,
     SILVER_MIGRATION,
     TRACKED,
 )
 from siltline.plans.quakes.landing import TRACE_FIELDS
-from siltline.plans.quakes.silver import merge_staged
 from siltline.session import run_together
 from siltline.sources.batch_table import BATCH_ID, BatchTable
 from siltline.sources.datasets import load
+from siltline.sources.records import from_records
 from siltline.sources.schema_log import SchemaLog
-from siltline.sources.snapshot_table import LAST_BATCH, Change, SnapshotTable
-from siltline.sources.workspace import scratch_path
+from siltline.sources.snapshot_table import LAST_BATCH, Change
+from siltline.sources.workspace import materialize, passing_stages, scratch_path
 from siltline.streaming.replay import Replay
 
 log = logging.getLogger(__name__)
 
+_RETENTION_CLOCK = datetime(2026, 3, 24, tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class RunReport:
-    """The rows in each table after a run, and the current events whose magnitude is outside 0..10."""
+    """The rows in each table after a run, the current events with a magnitude outside 0..10, and the expired files."""
 
     bronze: int
     quarantine: int
     current: int
     history: int
     out_of_range: int
+    expired_files: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 class Medallion:
     """The seismic tables under one root. ``staged`` holds each event's best valid line so far.
 
     A value in any field that is not approved sends its line to quarantine, except in the ``tolerated`` fields,
-    which stay in bronze only.
+    which stay in bronze only. Files expire once they have been out of use for longer than ``retention``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tolerated: Collection[str] = TRACE_FIELDS):
+    def __init__(
+        self, spark: SparkSession, root: str, tolerated: Collection[str] = TRACE_FIELDS, retention: timedelta = RETENTION
+    ):
         self.spark = spark
         self.tolerated = set(tolerated)
+        self.retention = retention
         self.bronze = BatchTable(spark, f"{root}/bronze")
         self.quarantine = BatchTable(spark, f"{root}/quarantine")
-        self.staged = SnapshotTable(spark, f"{root}/staged")
-        self.current = SnapshotTable(spark, f"{root}/current")
-        self.history = history_table(spark, f"{root}/history")
+        newest = partial(latest_per_key, keys=KEY, order=[BATCH_ID])
+        self.staged = LayeredTable(spark, f"{root}/staged", KEY, newest)
+        self.current = LayeredTable(spark, f"{root}/current", KEY, newest, CLUSTER_BY)
+        self.history = LayeredTable(spark, f"{root}/history", KEY, partial(chain_versions, keys=KEY))
+        self._layered = {"staged": self.staged, "current": self.current, "history": self.history}
         self._checkpoint, self._schema_location = f"{root}/state/checkpoint", f"{root}/state/schema"
 
-    def run(self, lines: DataFrame, clock: datetime | None = None) -> RunReport:
-        """Take a stream's new lines through every stage. The clock must be later than that of the previous run."""
+    def run(self, lines: DataFrame, clock: datetime | None = None, expire_as_of: datetime | None = None) -> RunReport:
+        """Take a stream's new lines through every stage. Retention is judged at ``expire_as_of``, or else the clock."""
         clock = clock_or_now(clock)
         self.ingest(lines)
         run_together(self.spark, lambda: self.quarantine_violations(clock), lambda: self.stage(clock))
         run_together(self.spark, lambda: self.update_current_state(clock), lambda: self.update_history(clock))
-        report = self.report()
+        counts, _ = run_together(self.spark, self.row_counts, lambda: self.compact(clock))
+        report = RunReport(**counts, expired_files=self.expired_files(expire_as_of or clock))
         log.info("seismic run at %s: %s", clock, report)
         return report
 
@@ -90,43 +104,78 @@ class Medallion:
 
     def quarantine_violations(self, clock: datetime) -> None:
         """Set aside the new rows that are corrupt, carry an unapproved field, or have no key."""
-        rejected = for_quarantine(self._split_new_rows(self.quarantine.last_batch)[1], clock)
+        rejected = for_quarantine(self._split_new_rows(self.quarantine.last_batch)[1], clock).drop(BATCH_ID)
         self.quarantine.create_if_absent(rejected.schema)
         if self.quarantine.last_batch < self.bronze.last_batch:
             self.quarantine.append(rejected, self.bronze.last_batch)
 
     def stage(self, clock: datetime) -> None:
-        """Let the new valid lines compete with each event's best line so far."""
+        """Let the new valid lines compete with each event's best line so far, and store those that win."""
         if not self._is_behind(self.staged, self.bronze):
             return
         lines = SILVER_MIGRATION.apply(self._split_new_rows(self.staged.last_batch)[0])
         # Lines read from plain files have no id; the hash then settles ties the same way on every attempt.
         by_file = ["landed_at", "_source_file", F.xxhash64(*MIGRATED_FIELDS)]
         order = ["event_time", *(["line_id"] if "line_id" in lines.columns else by_file)]
-        contenders = self.staged.read().unionByName(lines) if self.staged.exists() else lines
-        self.staged.overwrite(latest_per_key(contenders, KEY, order), self._up_to(self.bronze, clock))
+        with passing_stages(self.spark):
+            if self.staged.has_layers():
+                lines = lines.unionByName(self.staged.read_matching(lines.select(*KEY).distinct()))
+            winners = latest_per_key(lines, KEY, order).where(F.col(BATCH_ID) > self.staged.last_batch)
+            self.staged.add(winners, self._up_to(self.bronze, clock))
 
     def update_current_state(self, clock: datetime) -> None:
-        """Upsert the events that have a new best line, then cluster and compact the table."""
-        if self._is_behind(self.current, self.staged):
-            merge_staged(self._newly_staged(self.current), self.current, self._up_to(self.staged, clock))
-        optimize(self.current, CLUSTER_BY, clock=clock)
+        """Upsert the events that have a new best line."""
+        if not self._is_behind(self.current, self.staged):
+            return
+        with passing_stages(self.spark):
+            changed = self._newly_staged(self.current).withColumn("_updated_at", F.lit(clock))
+            if self.current.has_layers():
+                changed = changed_by_upsert(self.current.read_matching(changed.select(*KEY)), changed, KEY, SEQUENCE)
+            self.current.add(changed.sortWithinPartitions(*CLUSTER_BY), self._up_to(self.staged, clock))
 
     def update_history(self, clock: datetime) -> None:
-        """Open a version for each event whose new best line changes a tracked column."""
-        if self._is_behind(self.history, self.staged):
-            merge_history(self.history, self._newly_staged(self.history), KEY, TRACKED, self._up_to(self.staged, clock))
-
-    def report(self) -> RunReport:
-        counted = {
-            "bronze": self.bronze.read(),
-            "quarantine": self.quarantine.read(),
-            "current": self.current.read(),
-            "history": self.history.read(),
-            "out_of_range": self.current.read().where(~MAGNITUDE_RANGE.holds()),
-        }
-        counts = (rows.selectExpr(f"'{name}'", "count(*)") for name, rows in counted.items())
-        return RunReport(**dict(reduce(DataFrame.union, counts).collect()))
+        """Open a version for each event whose new best line changes a tracked column.
+
+        It is valid from the clock, or from just after the previous run's versions if the clock has not moved on.
+        """
+        if not self._is_behind(self.history, self.staged):
+            return
+        previous = self.history.layers.properties.get(LAST_OPENED_AT)
+        start = max(clock, datetime.fromisoformat(previous) + timedelta.resolution) if previous else clock
+        with passing_stages(self.spark):
+            source = self._newly_staged(self.history).drop(BATCH_ID)
+            if self.history.has_layers():
+                opened = versions_to_open(self.history.read_matching(source.select(*KEY)), source, KEY, TRACKED, start)
+            else:
+                opened = open_versions(source, start)
+            self.history.add(opened, self._up_to(self.staged, clock).keeping(**{LAST_OPENED_AT: start.isoformat()}))
+
+    def compact(self, clock: datetime) -> None:
+        """Merge the small files of bronze and flatten the other tables, where that is due. No row changes."""
+        flattenings = (partial(table.flatten, clock) for table in self._layered.values())
+        merging = partial(compact_batches, self.bronze, clock=clock, least_growth=FLATTEN_AT_SHARE)
+        run_together(self.spark, merging, *flattenings)
+
+    def expired_files(self, clock: datetime) -> DataFrame:
+        """List, by ``table_name``, the files of any run that no table needs and that are past retention.
+
+        ``retired_by_batch`` is the last bronze batch of the run that put a file out of use. Nothing is deleted.
+        """
+        listings = {name: expired_files(table.layers, clock, self.retention) for name, table in self._layered.items()}
+        listings["bronze"] = expired_batch_files(self.bronze, clock, self.retention)
+        named = (
+            files.select(F.lit(name).alias("table_name"), "file_path", "file_bytes", "retired_by_batch")
+            for name, files in listings.items()
+        )
+        return reduce(DataFrame.union, named)
+
+    def row_counts(self) -> dict[str, int]:
+        stored = {"bronze": self.bronze, "quarantine": self.quarantine, "history": self.history.layers}
+        counts = (table.read().selectExpr(f"'{name}'", "count(*)") for name, table in stored.items())
+        events = self.current.read(*KEY, BATCH_ID, "magnitude").agg(
+            F.count("*").alias("current"), F.count_if(~MAGNITUDE_RANGE.holds()).alias("out_of_range")
+        )
+        return dict(reduce(DataFrame.union, counts, events.unpivot([], events.columns, "name", "count")).collect())
 
     def _split_new_rows(self, after: int) -> tuple[DataFrame, DataFrame]:
         unapproved = set(SchemaLog(self.spark, self._schema_location).latest().names) - set(APPROVED_SCHEMA.names)
@@ -138,15 +187,16 @@ class Medallion:
         valid, rejected = split_by_contract(self.bronze.read(after), violations)
         return valid.drop(RESCUED_DATA, *unapproved), rejected
 
-    def _newly_staged(self, target: SnapshotTable) -> DataFrame:
-        return self.staged.read().where(F.col(BATCH_ID) > target.last_batch).drop(BATCH_ID)
+    def _newly_staged(self, target: LayeredTable) -> DataFrame:
+        recent = self.staged.read_layers_since(target.last_batch)
+        return self.staged.combine(recent.where(F.col(BATCH_ID) > target.last_batch))
 
     @staticmethod
-    def _is_behind(table: SnapshotTable, source: BatchTable | SnapshotTable) -> bool:
-        return not table.exists() or table.last_batch < source.last_batch
+    def _is_behind(table: LayeredTable, source: BatchTable | LayeredTable) -> bool:
+        return not table.layers.exists() or table.last_batch < source.last_batch
 
     @staticmethod
-    def _up_to(source: BatchTable | SnapshotTable, clock: datetime) -> Change:
+    def _up_to(source: BatchTable | LayeredTable, clock: datetime) -> Change:
         return Change("MERGE", clock, properties={LAST_BATCH: source.last_batch})
 
 
@@ -157,5 +207,26 @@ def quakes_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, batch_no in enumerate(landing.waiting() or [0]):
         landing.release(batch_no)
         medallion.run(landing.stream(), QUERY_CLOCK + timedelta(hours=run_no))
-    versions = medallion.history.read().groupBy(*KEY).agg(F.count("*").alias("version_count"))
+    versions = medallion.history.layers.read().groupBy(*KEY).agg(F.count("*").alias("version_count"))
     return medallion.current.read().select(*MIGRATED_FIELDS, RISK_SCORE, "batch_no").join(versions, KEY)
+
+
+def quakes_workflow_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and run of the workflow: its rows, and the files that the run left unused and that have expired."""
+    lines = load(spark, data_dir, "quake_lines")
+    landing = Replay(lines, F.col("batch_no"))
+    medallion = Medallion(spark, scratch_path(spark, "medallion"), tolerated=())
+    runs, expired = [], medallion.expired_files(_RETENTION_CLOCK)
+    for batch_no, last_landed in sorted(lines.groupBy("batch_no").agg(F.max(F.unix_micros("landed_at"))).collect()):
+        run_at = EPOCH + timedelta(microseconds=last_landed)
+        landing.release(batch_no)
+        report = medallion.run(landing.stream(), run_at, expire_as_of=_RETENTION_CLOCK)
+        facts = run_at, run_at < _RETENTION_CLOCK - medallion.retention, medallion.bronze.last_batch
+        runs += [(name, batch_no, getattr(report, name), *facts) for name in ("bronze", "current", "history")]
+        expired = report.expired_files
+
+    run_key = ["table_name", "retired_by_batch"]
+    freed = expired.groupBy(*run_key).agg(F.expr("count(*) AS expired_files"), F.expr("sum(file_bytes) AS expired_bytes"))
+    schema = "table_name string, batch_no int, row_count bigint, run_at timestamp, past_retention boolean"
+    logged = from_records(spark, runs, f"{schema}, retired_by_batch bigint")
+    return logged.join(freed, run_key, "left").drop("retired_by_batch").fillna(0, ["expired_files", "expired_bytes"])

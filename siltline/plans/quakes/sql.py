@@ -208,8 +208,7 @@ SELECT file_path, count(is_bad) AS line_count, count(*) FILTER (is_bad) AS bad_l
     if(accepted, line_count, 0) AS stored_rows
 FROM quake_lines LEFT JOIN judged USING (line_id) GROUP BY file_path"""
 
-QUAKES_MEDALLION = f"""
-WITH {_LINES},
+_WORKFLOW_RUNS = f"""{_LINES},
 valid AS (
     SELECT * FROM lines ANTI JOIN (SELECT * FROM members WHERE is_misfit) USING (line_id) WHERE event_id IS NOT NULL
 ),
@@ -222,7 +221,42 @@ merges AS (
     SELECT *, tracked IS DISTINCT FROM lag(tracked) OVER runs AS opens,
         row_number() OVER runs = 1 OR first_value(event_time) OVER runs IS NOT NULL AS is_stored
     FROM staged WINDOW runs AS (PARTITION BY event_id ORDER BY run)
+)"""
+
+WORKFLOW_ROW_COUNTS = f"""
+WITH {_WORKFLOW_RUNS},
+runs AS (SELECT batch_no, {utc("max(landed_at)")} AS run_at FROM quake_lines GROUP BY batch_no)
+SELECT unnest(['bronze', 'current', 'history']) AS table_name, batch_no,
+    unnest([
+        (SELECT count(*) FROM lines WHERE lines.batch_no <= runs.batch_no),
+        (SELECT count(*) FROM merges WHERE run = runs.batch_no),
+        (SELECT count(*) FROM merges WHERE opens AND run <= runs.batch_no)
+    ]) AS row_count,
+    run_at, run_at < TIMESTAMP '2026-03-17' AS past_retention
+FROM runs"""
+
+INGESTED_BATCHES = f"""
+WITH {_LINES}
+SELECT batch_no, count(line_id) AS row_count, count(DISTINCT line_id) AS distinct_lines,
+    count(line_id) FILTER (doc IS NULL) AS corrupt_rows, count(DISTINCT file_path) AS source_files,
+    count(DISTINCT event_id) AS event_count, count(aftershock_risk_score) AS scored_rows
+FROM (SELECT DISTINCT batch_no FROM quake_lines) LEFT JOIN lines USING (batch_no) GROUP BY batch_no"""
+
+QUAKES_WITHDRAW_FILES = f"""
+WITH {_BRONZE},
+repaired AS (
+    SELECT * FROM clean ANTI JOIN (FROM bronze WHERE unauthorized_sensor_data IS NOT NULL) USING (_source_file)
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_NEWEST_FIRST}) = 1
 )
+SELECT event_id,
+    CASE WHEN new.arrival_id IS NULL THEN 'deleted' WHEN new.arrival_id = old.arrival_id THEN 'kept'
+         ELSE 'reverted' END AS outcome,
+    if(outcome = 'kept', NULL, old._source_file) AS withdrawn_file,
+    new.arrival_id, new.magnitude, new.place, new.event_time, new.depth_km, new._source_file
+FROM staged AS old LEFT JOIN repaired AS new USING (event_id)"""
+
+QUAKES_MEDALLION = f"""
+WITH {_WORKFLOW_RUNS}
 SELECT {_MIGRATED}, aftershock_risk_score, batch_no, count(*) FILTER (opens) OVER event AS version_count
 FROM merges WINDOW event AS (PARTITION BY event_id) QUALIFY run = max(run) FILTER (is_stored) OVER event"""
 

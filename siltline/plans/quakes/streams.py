@@ -1,8 +1,7 @@
-"""Silver tables that follow bronze as a stream, so that no run reads the whole of bronze again."""
+"""Silver tables that follow bronze as a stream. No run reads old bronze rows, and no batch rewrites stored ones."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 
 from siltline.functions.times import clock_or_now
 from siltline.operators.dedup import latest_per_key
-from siltline.operators.joins import join_skewed
+from siltline.operators.history import compare_by_key
+from siltline.operators.layers import LayeredTable
 from siltline.operators.ordered import collapse_runs
 from siltline.operators.quality import for_quarantine, split_by_contract
 from siltline.plans.quakes.events import (
@@ -22,27 +22,26 @@ from siltline.plans.quakes.events import (
     contract_violations,
     is_clean,
 )
-from siltline.sources.batch_table import BatchTable
+from siltline.sources.batch_table import BATCH_ID, BatchTable
 from siltline.sources.datasets import load_stream
-from siltline.sources.snapshot_table import SnapshotTable
 from siltline.sources.workspace import materialize, scratch_path
-from siltline.streaming.drain import drain
-from siltline.streaming.fold import fold_batch, refresh_batch
-
-# More buckets mean that a small batch rewrites less. A table keeps the number that it was created with.
-KEY_BUCKETS = 8
+from siltline.streaming.drain import drain, kept_for_batch
+from siltline.streaming.fold import batch_change, layer_batch
 
 _MEASURED = ["magnitude", "depth_km"]
 _REPORT_KEY = [*KEY, "from_time"]
+_VERSION = ["to_time", "is_current", *_MEASURED]
+_REMOVED = "_removed"
 
 
-def bucketed_table(spark: SparkSession, path: str, buckets: int = KEY_BUCKETS) -> SnapshotTable:
-    """A table partitioned by a hash of the event, so that a batch rewrites only the buckets of its own events."""
-    return SnapshotTable(spark, path, partition_by=f"pmod(xxhash64(event_id), {buckets})")
+def current_state_table(spark: SparkSession, path: str) -> LayeredTable:
+    """Each event's newest report, and its number of reports."""
+    newest = partial(latest_per_key, keys=KEY, order=REPORT_ORDER, report_count=F.sum("report_count"))
+    return LayeredTable(spark, path, KEY, newest)
 
 
-def follow_current_state(bronze: DataFrame, current: SnapshotTable, quarantine: BatchTable, checkpoint: str) -> None:
-    """Fold new bronze rows into a :func:`bucketed_table` of each event's newest report, and quarantine unfit rows."""
+def follow_current_state(bronze: DataFrame, current: LayeredTable, quarantine: BatchTable, checkpoint: str) -> None:
+    """Fold new bronze rows into a :func:`current_state_table` and quarantine unfit rows; then flatten it if due."""
     violations = {
         "missing_key": F.isnull("event_id"),
         "missing_time": F.isnull("event_time"),
@@ -55,57 +54,59 @@ def follow_current_state(bronze: DataFrame, current: SnapshotTable, quarantine:
         reports = accepted.select(*FIELDS, RISK_SCORE, "arrival_id", F.lit(1).cast("bigint").alias("report_count"))
         return reports, for_quarantine(rejected, clock_or_now(None))
 
-    def newest(reports: DataFrame) -> DataFrame:
-        return latest_per_key(reports, KEY, REPORT_ORDER, report_count=F.sum("report_count"))
-
     def store(batch: DataFrame, batch_id: int) -> None:
         reports, rejected = split(batch)
         quarantine.append(rejected, batch_id)
-        fold_batch(current, reports, batch_id, KEY, newest)
+        layer_batch(current, reports, batch_id)
 
     for table, rows in zip((current, quarantine), split(bronze)):
         table.create_if_absent(rows.schema)
-    drain(bronze, checkpoint, store, [current, quarantine])
+    drain(bronze, checkpoint, store, [current.layers, quarantine])
+    current.flatten()
 
 
-def follow_history(bronze: DataFrame, reports: SnapshotTable, history: SnapshotTable, checkpoint: str) -> None:
-    """Keep a history by event time up to date from new bronze rows. Both tables need the same buckets.
+def follow_history(bronze: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Keep a history by event time under ``root`` up to date from new bronze rows, and return it.
 
-    A late report can split a version or join two, and then reports that opened no version matter again. So
-    ``reports`` keeps one row per event and event time, from which the versions of a reported event are derived anew.
+    A late report can split a version or join two, and then reports that opened no version matter again. So a second
+    table keeps one row per event and event time. The versions of a reported event are derived from it anew, and only
+    those that differ from the stored ones are written.
     """
+    spark = bronze.sparkSession
+    last_arrivals = partial(latest_per_key, keys=_REPORT_KEY, order=["arrival_id"])
+    reports = LayeredTable(spark, f"{root}/reports", _REPORT_KEY, last_arrivals)
+    history = LayeredTable(spark, f"{root}/history", _REPORT_KEY, _surviving_versions)
     usable = bronze.where(is_clean() & F.isnotnull("event_time")).selectExpr(
         *KEY, "event_time AS from_time", *_MEASURED, "arrival_id"
     )
 
-    def last_arrivals(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, _REPORT_KEY, ["arrival_id"])
-
-    def versions(counted: DataFrame) -> DataFrame:
-        runs = collapse_runs(counted, KEY, _MEASURED, "from_time", "to_time", "report_count")
-        return runs.selectExpr(*KEY, "from_time", "to_time", "to_time IS NULL AS is_current", *_MEASURED)
-
-    def revised(batch: DataFrame, buckets: Collection[str]) -> DataFrame:
-        counted = reports.read(partitions=buckets)
-        if not history.version().folders:
-            return versions(counted)
-        reported = materialize(batch.select(*KEY).distinct())
-        unchanged = join_skewed(history.read(partitions=buckets), reported, KEY, "left_anti")
-        return unchanged.unionByName(versions(materialize(join_skewed(counted, reported, KEY, "left_semi"))))
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(reports, batch, batch_id, _REPORT_KEY, last_arrivals)
-        refresh_batch(history, reports, batch_id, partial(revised, batch))
+        layer_batch(reports, batch, batch_id)
+        if batch_id <= history.last_batch:
+            return
+        if not history.has_layers():
+            history.add(_versions(reports.read(), batch_id), batch_change(batch_id))
+            return
+        reported = materialize(batch.select(*KEY).distinct())
+        with kept_for_batch(reports.read_matching(reported)) as counted:
+            stored, derived = history.read_matching(reported), _versions(counted, batch_id)
+            revisions = compare_by_key(stored, derived, _REPORT_KEY, _VERSION, "full").selectExpr(
+                *_REPORT_KEY, "new.*", f"{batch_id}L AS {BATCH_ID}", f"new IS NULL AS {_REMOVED}"
+            )
+            history.add(revisions, batch_change(batch_id))
 
     reports.create_if_absent(usable.schema)
-    history.create_if_absent(versions(reports.read(partitions=[])).schema)
-    drain(usable, checkpoint, store, [reports, history])
+    history.create_if_absent(_versions(reports.layers.read(partitions=[]), 0).schema)
+    drain(usable, checkpoint, store, [reports.layers, history.layers])
+    for table in (reports, history):
+        table.flatten()
+    return history.read().select(*_REPORT_KEY, *_VERSION)
 
 
 def quakes_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-state table after following all of bronze as a stream."""
     root = scratch_path(spark, "quakes")
-    current, quarantine = bucketed_table(spark, f"{root}/current"), BatchTable(spark, f"{root}/quarantine")
+    current, quarantine = current_state_table(spark, f"{root}/current"), BatchTable(spark, f"{root}/quarantine")
     follow_current_state(load_stream(spark, data_dir, "quake_bronze"), current, quarantine, f"{root}/checkpoint")
     return current.read()
 
@@ -113,6 +114,14 @@ def quakes_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def quakes_stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history by event time after following all of bronze as a stream."""
     root = scratch_path(spark, "quakes")
-    reports, history = bucketed_table(spark, f"{root}/reports"), bucketed_table(spark, f"{root}/history")
-    follow_history(load_stream(spark, data_dir, "quake_bronze"), reports, history, f"{root}/checkpoint")
-    return history.read()
+    return follow_history(load_stream(spark, data_dir, "quake_bronze"), f"{root}/tables", f"{root}/checkpoint")
+
+
+def _versions(counted: DataFrame, batch_id: int) -> DataFrame:
+    runs = collapse_runs(counted, KEY, _MEASURED, "from_time", "to_time", "report_count")
+    closed = runs.withColumn("is_current", F.isnull("to_time"))
+    return closed.selectExpr(*_REPORT_KEY, *_VERSION, f"{batch_id}L AS {BATCH_ID}", f"false AS {_REMOVED}")
+
+
+def _surviving_versions(revisions: DataFrame) -> DataFrame:
+    return latest_per_key(revisions, _REPORT_KEY, [BATCH_ID]).where(~F.col(_REMOVED))

@@ -4,39 +4,45 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
-from functools import partial
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltline.functions.times import DAY, clock_or_now, epoch_millis, midnight, utc_day_sql
+from siltline.functions.columns import row_digest
+from siltline.functions.times import clock_or_now, epoch_millis
 from siltline.operators.layout import (
     TARGET_FILE_BYTES,
     Footprint,
-    compact,
+    batch_footprints,
+    compact_batches,
     file_ranges,
     footprint,
-    footprints,
     layout_report,
     optimize,
     read_between,
     write_clustered,
 )
-from siltline.operators.rescue import RESCUED_DATA
+from siltline.operators.rescue import RESCUED_DATA, was_corrupt
 from siltline.operators.retention import RETENTION, clear_expired
-from siltline.plans.quakes.events import CLUSTER_BY, FIELDS, QUERY_CLOCK, load_day, load_sizes
-from siltline.session import run_together
+from siltline.plans.quakes.bronze import ingest_lines
+from siltline.plans.quakes.events import CLUSTER_BY, FIELDS, QUERY_CLOCK, RISK_SCORE, load_day
+from siltline.sources.batch_table import BATCH_ID, BatchTable
 from siltline.sources.datasets import load, stored_bytes
 from siltline.sources.records import from_records
 from siltline.sources.snapshot_table import Change, SnapshotTable
 from siltline.sources.workspace import scratch_path
+from siltline.streaming.drain import forget_last_commit
+from siltline.streaming.replay import Replay
 
 log = logging.getLogger(__name__)
 
 # The most rows that a micro-batch leaves in one file.
 _SMALL_FILE_ROWS = 100_000
+_LEAST_SMALL_FILES = 16
+_BATCHES_PER_LOAD = 8
 # Even a small table is clustered into a four by four grid of files, so that reads have something to skip.
 _LEAST_CLUSTERED_FILES = 16
 
@@ -64,48 +70,93 @@ def run_upkeep(
     return UpkeepReport(before, after, clear_expired(table, clock, retention))
 
 
-def quakes_table_optimize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-state table after upkeep of its many small files, with the file that now holds each row."""
-    current, table = load(spark, data_dir, "quake_current"), SnapshotTable(spark, scratch_path(spark, "quakes"))
-    table.overwrite(current, Change("CREATE", QUERY_CLOCK), _small_file_rows(current.count(), least_files=16))
-    small = footprint(table)
-    four_small_files = math.ceil(4 * small.bytes / small.files)
-    run_upkeep(table, four_small_files if small.bytes < 4 * TARGET_FILE_BYTES else TARGET_FILE_BYTES, clock=QUERY_CLOCK)
+def optimized_copy(events: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Store events as many small files, run upkeep, and return them with the number of the file that holds each."""
+    table = SnapshotTable(events.sparkSession, scratch_path(events.sparkSession, "quakes"))
+    rows_per_file = min(max(events.count() // _LEAST_SMALL_FILES, 1), _SMALL_FILE_ROWS)
+    table.overwrite(events, Change("CREATE", QUERY_CLOCK), rows_per_file)
+    run_upkeep(table, target_file_bytes, clock=QUERY_CLOCK)
     file_no = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
     return table.read().select(*FIELDS, "_updated_at", file_no.alias("file_no"))
 
 
-def quakes_compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load of bronze after its small files were compacted, with proof that no row changed."""
-    bronze = load(spark, data_dir, "quake_bronze")
-    table = SnapshotTable(spark, scratch_path(spark, "quakes"), partition_by=utc_day_sql("_ingested_at"))
-    table.create_if_absent(bronze.schema)
+def ingest_and_compact(
+    lines: DataFrame, bronze: BatchTable, state: str, target_file_bytes: int = TARGET_FILE_BYTES
+) -> tuple[Footprint, Footprint]:
+    """One run of bronze's life cycle, with its progress under ``state``. Returns the files around the compaction."""
+    ingest_lines(lines, bronze, f"{state}/checkpoint", f"{state}/schema")
+    before = footprint(bronze)
+    after = footprint(bronze) if compact_batches(bronze, target_file_bytes) else before
+    log.info("compaction of %s: %s before, %s after", bronze.path, before, after)
+    return before, after
 
-    def store_load(day: date, rows: int) -> None:
-        loaded = bronze.where((F.col("_ingested_at") >= midnight(day)) & (F.col("_ingested_at") < midnight(day) + DAY))
-        table.append(loaded, rows_per_file=_small_file_rows(rows, least_files=8))
 
-    run_together(spark, *(partial(store_load, *size) for size in load_sizes(bronze).items()))
-    before = footprints(table)
-    compact(table)
-    file_counts = [(day, before[day].files, after.files) for day, after in footprints(table).items()]
+def quakes_table_optimize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-state table after upkeep of its many small files, with the file that now holds each row."""
+    return optimized_copy(load(spark, data_dir, "quake_current"))
+
+
+def quakes_compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load of bronze after the small files of its micro-batches were compacted, with proof that no row changed."""
+    bronze, table = load(spark, data_dir, "quake_bronze"), BatchTable(spark, scratch_path(spark, "quakes"))
+    # Days count from the year 1, since a batch id cannot be negative. Each task deals a day's rows out in turn.
+    day_no = F.datediff(load_day(), F.expr("DATE '0001-01-01'")).alias("day_no")
+    batch_id = day_no * _BATCHES_PER_LOAD + F.monotonically_increasing_id() % _BATCHES_PER_LOAD
+    table.backfill(bronze.sortWithinPartitions("_ingested_at").withColumn(BATCH_ID, batch_id))
+
+    def files_per_day() -> Counter[int]:
+        counts = Counter()
+        for folder, size in batch_footprints(table).items():
+            counts[folder.first // _BATCHES_PER_LOAD] += size.files
+        return counts
+
+    def digests(rows: DataFrame, stored: int) -> DataFrame:
+        marks = {"rescued": F.isnotnull(RESCUED_DATA), "digest": row_digest(bronze.columns), "stored": F.lit(stored)}
+        return rows.withColumns(marks).select(load_day(), day_no, "arrival_id", *marks)
+
+    before = files_per_day()
+    compact_batches(table, load_of=lambda batch_id: batch_id // _BATCHES_PER_LOAD)
+    file_counts = [(day, before[day], after) for day, after in files_per_day().items()]
 
     # Equal rows meet in one group, where the compacted table counts up and the input counts down.
     copies = (
-        table.read()
-        .withColumn("stored", F.lit(1))
-        .unionByName(bronze.withColumn("stored", F.lit(0)))
-        .groupBy(*bronze.columns)
+        digests(table.read(), 1)
+        .union(digests(bronze, 0))
+        .groupBy("load_day", "day_no", "arrival_id", "rescued", "digest")
         .agg(F.sum("stored").alias("stored"), F.expr("abs(sum(2 * stored - 1)) AS changed"))
     )
-    contents = copies.groupBy(load_day()).agg(
+    contents = copies.groupBy("load_day", "day_no").agg(
         F.sum("stored").alias("row_count"),
         F.expr("count(DISTINCT if(stored > 0, arrival_id, NULL)) AS distinct_arrivals"),
-        F.expr(f"sum(if({RESCUED_DATA} IS NULL, 0, stored)) AS rescued_rows"),
+        F.expr("sum(if(rescued, stored, 0)) AS rescued_rows"),
         F.sum("changed").alias("changed_rows"),
     )
-    files = from_records(spark, file_counts, "load_day string, files_before bigint, files_after bigint")
-    return contents.join(files.withColumn("load_day", F.col("load_day").cast("date")), "load_day")
+    files = from_records(spark, file_counts, "day_no int, files_before bigint, files_after bigint")
+    return contents.join(files, "day_no").drop("day_no")
+
+
+def quakes_bronze_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed batch in a bronze table that was compacted after every run and then had its last batch replayed."""
+    root, landing = scratch_path(spark, "quakes"), Replay(load(spark, data_dir, "quake_lines"), F.col("batch_no"))
+    bronze, runs = BatchTable(spark, f"{root}/bronze"), []
+    for batch_no in landing.waiting():
+        landing.release(batch_no)
+        before, after = ingest_and_compact(landing.stream(), bronze, root)
+        runs.append((batch_no, before.files, after.files))
+    forget_last_commit(spark, f"{root}/checkpoint")
+    ingest_lines(landing.stream(), bronze, f"{root}/checkpoint", f"{root}/schema")
+
+    totals = {
+        "row_count": F.count("*"),
+        "distinct_lines": F.count_distinct("line_id"),
+        "corrupt_rows": F.count_if(was_corrupt()),
+        "source_files": F.count_distinct("_source_file"),
+        "event_count": F.count_distinct("event_id"),
+        "scored_rows": F.count(RISK_SCORE),
+    }
+    stored = bronze.read().groupBy("batch_no").agg(*(total.alias(name) for name, total in totals.items()))
+    logged = from_records(spark, runs, "batch_no int, files_before bigint, files_after bigint")
+    return logged.join(stored, "batch_no", "left").select("batch_no", *totals, "files_before", "files_after").fillna(0)
 
 
 def quakes_clustered_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +182,6 @@ def quakes_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.withColumn("file_name", F.substring_index("file_name", "/", -1))
 
 
-def _small_file_rows(rows: int, least_files: int) -> int:
-    return min(max(rows // least_files, 1), _SMALL_FILE_ROWS)
-
-
 def _clustered_copy(spark: SparkSession, data_dir: str, name: str) -> SnapshotTable:
     table = SnapshotTable(spark, scratch_path(spark, "quakes"))
     files = max(_LEAST_CLUSTERED_FILES, math.ceil(stored_bytes(spark, data_dir, name) / TARGET_FILE_BYTES))

@@ -18,22 +18,24 @@ from siltline.sources.workspace import materialize, scratch_path
 
 # The commit time of a table that was there before any of the loads that are replayed onto it.
 _BEFORE_ALL_LOADS = datetime(1900, 1, 1, tzinfo=UTC)
-_LOADS = "loads"
+_LOADS = "merged_loads"
 
 
 def merge_loads(bronze: DataFrame, current: SnapshotTable) -> None:
     """Merge each load that the table has not had yet, in order, as a version dated to the load's day.
 
-    Bronze is staged once for all loads, and each merge reads only its own day of the result.
+    A day is merged again if its number of rows or its last ingestion has changed since. Bronze is staged once for
+    all loads, and each merge reads only its own day of the result.
     """
-    applied = current.properties.get(_LOADS, [])
-    pending = {day: rows for day, rows in load_sizes(bronze).items() if day.isoformat() not in applied}
+    applied = current.properties.get(_LOADS, {})
+    loads = sorted(bronze.groupBy(load_day()).agg(F.count("*"), F.max(F.unix_micros("_ingested_at"))).collect())
+    pending = {day: extent for day, *extent in loads if applied.get(day.isoformat()) != extent}
     if not pending:
         return
     reports = bronze.where(F.col("_ingested_at") >= midnight(min(pending))).select("*", load_day())
     staged = materialize(staged_events(reports, SILVER_COLUMNS, per=["load_day"]), partition_by="load_day")
-    for day, source_rows in pending.items():
-        applied = [*applied, day.isoformat()]
+    for day, (source_rows, last_ingested) in pending.items():
+        applied = {**applied, day.isoformat(): [source_rows, last_ingested]}
         parameters = {"load_day": day.isoformat(), "source_rows": source_rows}
         change = Change("MERGE", midnight(day), parameters, properties={_LOADS: applied})
         merge_staged(staged.where(F.col("load_day") == day).drop("load_day"), current, change)

@@ -1,26 +1,47 @@
-"""An append-only Parquet table with one partition per micro-batch."""
+"""An append-only Parquet table with one folder per micro-batch, until small neighbours are merged."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from siltline.sources.ddl import column_list, location_clause
-from siltline.sources.filesystem import Location
+from siltline.sources.filesystem import Location, is_complete, mark_complete, write_once
 from siltline.sources.records import from_records
 from siltline.sources.schema_log import SchemaLog, added_fields
 
 BATCH_ID = "_batch_id"
 
+_FOLDER_NAME = re.compile(rf"{BATCH_ID}=(\d+)|batches-(\d+)-(\d+)")
+_MERGE_RECORD = "_merged.json"
+
+
+class BatchFolder(NamedTuple):
+    """The folder of one batch as it was appended, or one into which the batches ``first..last`` were merged."""
+
+    first: int
+    last: int
+    is_merged: bool = False
+
+    @property
+    def name(self) -> str:
+        return f"batches-{self.first}-{self.last}" if self.is_merged else f"{BATCH_ID}={self.last}"
+
 
 class BatchTable:
-    """Folders ``_batch_id=N`` under one path, optionally registered in the catalog as ``name``.
+    """Folders ``_batch_id=N`` and ``batches-M-N`` under one path, optionally registered in the catalog as ``name``.
 
-    A batch counts once Spark has written its ``_SUCCESS`` marker. Appending it again does nothing, which turns
-    the at-least-once calls of ``foreachBatch`` into exactly-once storage. Batches may add columns; earlier rows
-    read them as null.
+    A folder counts once its marker is written, and until a merged folder covers its batches. Appending a stored batch
+    again does nothing, which turns the at-least-once calls of ``foreachBatch`` into exactly-once storage. Batches may
+    add columns; earlier rows read them as null. Read by name, a merged row shows the last batch id of its folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
@@ -30,51 +51,128 @@ class BatchTable:
         self._folder = Location(spark, path)
         self._schemas = SchemaLog(spark, f"{path}/_schema")
 
-    def batch_ids(self) -> list[int]:
-        """The complete batches, in order."""
-        folders = self._folder.folders_holding("_SUCCESS")
-        return sorted(int(name.partition("=")[2]) for name in folders if name.startswith(f"{BATCH_ID}="))
+    def folders(self) -> list[BatchFolder]:
+        """The folders that make up the table, in order."""
+        live: list[BatchFolder] = []
+        for folder in self._all_folders():
+            if (not live or folder.last > live[-1].last) and self._is_complete(folder):
+                live.append(folder)
+        return live
+
+    def replaced_folders(self) -> dict[BatchFolder, BatchFolder]:
+        """Each folder that is on storage but out of use, and the merged folder that took its place."""
+        replaced, enclosing = {}, []
+        for folder in self._all_folders():
+            while enclosing and enclosing[-1].last < folder.last:
+                enclosing.pop()
+            if enclosing:
+                replaced[folder] = enclosing[-1]
+            if folder.is_merged and self._is_complete(folder):
+                enclosing.append(folder)
+        return replaced
+
+    def merged_at(self, folder: BatchFolder) -> datetime:
+        return datetime.fromisoformat((self._folder / folder.name / _MERGE_RECORD).read_json()["merged_at"])
 
     @property
     def last_batch(self) -> int:
         """The newest complete batch, or -1."""
-        return max(self.batch_ids(), default=-1)
+        newest_first = sorted(self._all_folders(), key=lambda folder: -folder.last)
+        return next((folder.last for folder in newest_first if self._is_complete(folder)), -1)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table readable before it has rows."""
-        self._register(self._schemas.extend(schema), self.batch_ids())
+        self._schemas.extend(schema)
+        self.register()
 
     def register(self) -> None:
         """Bring the catalog up to date with what earlier runs stored, which a new session may know nothing of."""
-        if schema := self._schemas.latest():
-            self._register(schema, self.batch_ids())
+        if self.name is None or not (schema := self._schemas.latest()):
+            return
+        folders = self.folders()
+        if not any(folder.is_merged for folder in folders):
+            self._register(self.name, schema, folders)
+            return
+        # The name moves only once all partitions are declared, so it never shows a row twice or leaves one out.
+        draft = re.sub(r"(`?)$", rf"_{uuid4().hex}\1", self.name, count=1)
+        self._register(draft, schema, folders)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch, unless it is already stored."""
         schema = self._schemas.extend(rows.schema)
-        folder = self._folder / f"{BATCH_ID}={batch_id}"
-        if not (folder / "_SUCCESS").exists():
-            folder.set_aside()
-            rows.write.parquet(folder.path)
-        self._register(schema, [batch_id])
+        merged = (folder for folder in self._all_folders() if folder.is_merged)
+        if not any(folder.first <= batch_id <= folder.last and self._is_complete(folder) for folder in merged):
+            folder = BatchFolder(batch_id, batch_id)
+            write_once(rows, self._folder / folder.name)
+            if self.name is not None:
+                self._register(self.name, schema, [folder])
+
+    def backfill(self, rows: DataFrame) -> None:
+        """Store, in one pass, rows that name their own ``_batch_id``. Batches up to the last stored one are skipped."""
+        self._schemas.extend(rows.drop(BATCH_ID).schema)
+        draft = (self._folder / BATCH_ID).hidden_sibling("draft")
+        rows.where(F.col(BATCH_ID) > self.last_batch).write.partitionBy(BATCH_ID).parquet(draft.path)
+        for folder in _folders_in(draft):
+            mark_complete(draft / folder.name)
+            (self._folder / folder.name).set_aside()
+            (draft / folder.name).move_to(self._folder / folder.name)
+        self.register()
+
+    def merge(self, folders: Sequence[BatchFolder], files: int, clock: datetime) -> None:
+        """Put one folder of so many files in the place of neighbouring folders, which stay on storage."""
+        target = self._folder / BatchFolder(folders[0].first, folders[-1].last, is_merged=True).name
+        if (target / _MERGE_RECORD).exists():
+            return
+        target.set_aside()
+        self._read(folders).coalesce(files).write.parquet(target.path)
+        (target / _MERGE_RECORD).publish_json({"merged_at": clock.isoformat()})
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows of the complete batches later than ``after``, with their ``_batch_id``."""
-        schema = StructType([*self._schemas.latest(), StructField(BATCH_ID, LongType())])
-        folders = [f"{self.path}/{BATCH_ID}={batch_id}" for batch_id in self.batch_ids() if batch_id > after]
-        if not folders:
-            return from_records(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _register(self, schema: StructType, batch_ids: Iterable[int]) -> None:
-        if self.name is None:
-            return
-        if not self.spark.catalog.tableExists(self.name):
+        folders = [folder for folder in self.folders() if folder.last > after]
+        rows = self._read(folders)
+        return rows.where(F.col(BATCH_ID) > after) if folders and folders[0].first <= after else rows
+
+    def _read(self, folders: Sequence[BatchFolder]) -> DataFrame:
+        stored = [field for field in self._schemas.latest() if field.name != BATCH_ID]
+        schema = StructType([*stored, StructField(BATCH_ID, LongType())])
+        parts = []
+        if merged := [f"{self.path}/{folder.name}" for folder in folders if folder.is_merged]:
+            parts.append(self.spark.read.schema(schema).parquet(*merged))
+        if appended := [f"{self.path}/{folder.name}" for folder in folders if not folder.is_merged]:
+            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*appended))
+        return reduce(DataFrame.union, parts) if parts else from_records(self.spark, [], schema)
+
+    def _all_folders(self) -> list[BatchFolder]:
+        return _folders_in(self._folder)
+
+    def _is_complete(self, folder: BatchFolder) -> bool:
+        location = self._folder / folder.name
+        return (location / _MERGE_RECORD).exists() if folder.is_merged else is_complete(location)
+
+    def _register(self, name: str, schema: StructType, folders: Sequence[BatchFolder]) -> None:
+        if not self.spark.catalog.tableExists(name):
             self.spark.sql(
-                f"CREATE TABLE {self.name} ({column_list(schema)}, {BATCH_ID} bigint) USING parquet "
+                f"CREATE TABLE {name} ({column_list(schema)}, {BATCH_ID} bigint) USING parquet "
                 f"PARTITIONED BY ({BATCH_ID}) {location_clause(self.spark, self.path)}"
             )
-        elif added := added_fields(self.spark.table(self.name).schema, schema):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_list(added)})")
-        if partitions := " ".join(f"PARTITION ({BATCH_ID} = {batch_id})" for batch_id in batch_ids):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        elif added := added_fields(self.spark.table(name).schema, schema):
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_list(added)})")
+        partitions = (
+            f"PARTITION ({BATCH_ID} = {folder.last}) {location_clause(self.spark, f'{self.path}/{folder.name}')}"
+            for folder in folders
+        )
+        if folders:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+
+def _folders_in(parent: Location) -> list[BatchFolder]:
+    """All folders of batches, complete or not, each before those that it covers."""
+    found = [
+        BatchFolder(int(match[1]), int(match[1])) if match[1] else BatchFolder(int(match[2]), int(match[3]), True)
+        for match in map(_FOLDER_NAME.fullmatch, parent.names())
+        if match
+    ]
+    return sorted(found, key=lambda folder: (folder.first, -folder.last, not folder.is_merged))

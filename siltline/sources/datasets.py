@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siltline.sources.filesystem import Location
@@ -53,12 +55,35 @@ _SPREAD_BELOW = {
     "track_files": 64 * _MIB,
 }
 _LEAST_TASK_BYTES = 128 * 1024
-_BATCH_BYTES_PER_CORE = 512 * _MIB
+# A stream over Parquet files cuts a larger backlog into several micro-batches. No result depends on the cuts.
+BATCH_BYTES = 256 * 1024 * _MIB
+
+
+@dataclass(frozen=True)
+class Archive:
+    """A table with one landed file per row, as a feed that reads it in place. Its batches are limited in bytes."""
+
+    spark: SparkSession
+    data_dir: str
+    name: str
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        if max_files is not None:
+            raise ValueError("an archive cannot be limited to a number of files; replay it in bundles instead")
+        return load_stream(self.spark, self.data_dir, self.name)
+
+    def file_count(self) -> int:
+        return load(self.spark, self.data_dir, self.name).count()
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    return _spread(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), data_dir, name)
+    return _spread(load_as_stored(spark, data_dir, name), data_dir, name)
+
+
+def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`load` without dealing a small table out to all cores."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,9 +92,8 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def parquet_stream(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    """Stream Parquet files, cutting a large backlog into micro-batches of a size that the cluster can hold."""
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.schema(schema).options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes).parquet(path)
+    """Stream Parquet files, cutting a large backlog into micro-batches of about ``BATCH_BYTES``."""
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE, maxBytesPerTrigger=BATCH_BYTES).parquet(path)
 
 
 def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:

@@ -6,7 +6,10 @@ import json
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SUCCESS_MARKERS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARKER = "_SUCCESS"
 
 
 class Location:
@@ -37,11 +40,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def folders_holding(self, name: str) -> list[str]:
-        """The sorted names of the subfolders that have a file called ``name``."""
-        found = self._fs.globStatus((self / f"*/{name}")._path) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
-
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
@@ -92,3 +90,21 @@ class NewFolder(Location):
     def delete_on_exit(self) -> None:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+
+
+def is_complete(folder: Location) -> bool:
+    """Whether a write into the folder has finished."""
+    return (folder / _MARKER).exists()
+
+
+def mark_complete(folder: Location) -> None:
+    if not is_complete(folder):
+        (folder / _MARKER).publish_json({})
+
+
+def write_once(rows: DataFrame, folder: Location) -> None:
+    """Have Spark write the rows unless the folder is complete, and mark it, whatever the session's committer does."""
+    if not is_complete(folder):
+        folder.set_aside()
+        rows.write.option(SUCCESS_MARKERS, "true").parquet(folder.path)
+        mark_complete(folder)

@@ -103,7 +103,7 @@ class SnapshotTable:
 
     def version_at(self, instant: datetime) -> Version:
         """The newest version that was committed at or before an instant."""
-        for version in reversed(self.versions()):
+        for version in map(self.version, range(self._newest_number(), -1, -1)):
             if version.committed_at <= instant:
                 return version
         raise LookupError(f"{self.path} did not exist at {instant}")
@@ -139,10 +139,14 @@ class SnapshotTable:
 
     def partitions_since(self, batch_id: int) -> set[str]:
         """The partitions whose files have changed since a micro-batch was applied."""
-        earlier = newest = self.version()
-        while earlier.number > 0 and earlier.properties.get(LAST_BATCH, -1) > batch_id:
-            earlier = self.version(earlier.number - 1)
-        return set(map(partition_of, set(newest.folders) ^ set(earlier.folders)))
+        return set(map(partition_of, set(self.version().folders) ^ set(self.version_after(batch_id).folders)))
+
+    def version_after(self, batch_id: int) -> Version:
+        """The newest version to which no later micro-batch had been applied."""
+        version = self.version()
+        while version.number > 0 and version.properties.get(LAST_BATCH, -1) > batch_id:
+            version = self.version(version.number - 1)
+        return version
 
     def create_if_absent(self, schema: StructType, clock: datetime | None = None) -> None:
         """Create the table without rows, unless it exists."""

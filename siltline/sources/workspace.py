@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltline.sources.filesystem import NewFolder
+from siltline.sources.filesystem import SUCCESS_MARKERS, NewFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_passing_folder: ContextVar[NewFolder | None] = ContextVar("passing_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="siltline-"))
     return configured or context.getCheckpointDir()
@@ -27,13 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder, which is cleared when it ends."""
-    parent = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, parent)
-    if run not in _run_folders:
-        folder = NewFolder(spark, parent, "siltline")
-        folder.delete_on_exit()
-        _run_folders[run] = folder.path
-    return f"{_run_folders[run]}/{label}-{uuid4().hex[:12]}"
+    return f"{_run_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, whatever this thread materializes within it."""
+    folder = NewFolder(spark, _run_folder(spark), "stages")
+    token = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(token)
+        folder.delete()
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -43,9 +53,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     ``partition_by``, a filter on that column reads only its own files.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=partition_by)
+    passing = _passing_folder.get()
+    path = f"{passing.path}/{uuid4().hex[:12]}" if passing else scratch_path(spark, "stage")
+    rows.write.option(SUCCESS_MARKERS, "false").parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -53,3 +63,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once as a reliable checkpoint, which keeps their partitions and order but not their size."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, parent)
+    if run not in _run_folders:
+        folder = NewFolder(spark, parent, "siltline")
+        folder.delete_on_exit()
+        _run_folders[run] = folder.path
+    return _run_folders[run]

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from siltline.sources.batch_table import BatchTable
 from siltline.sources.filesystem import Location
 from siltline.sources.snapshot_table import SnapshotTable
+from siltline.sources.workspace import passing_stages
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -22,13 +23,19 @@ def drain(
 
     After a failure Spark hands over the same batch under the same id, and the ``sinks`` use that id to store it
     once. A new checkpoint would start the ids again and they would discard real data, so that is refused.
+    Whatever ``handle`` materializes is deleted when it returns.
     """
     if not Location(stream.sparkSession, checkpoint).names():
         for sink in sinks:
             if sink.last_batch >= 0:
                 raise ValueError(f"{sink.path} was written under another checkpoint than {checkpoint}")
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with passing_stages(stream.sparkSession):
+            handle(batch, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_release)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -47,6 +54,13 @@ def drain_into(stream: DataFrame, checkpoint: str, table: BatchTable) -> Streami
     return drain(stream, checkpoint, table.append, [table])
 
 
+def forget_last_commit(spark: SparkSession, checkpoint: str) -> None:
+    """A recovery drill: hide the record that the last micro-batch ended, so that the next run is handed it again."""
+    commits = Location(spark, f"{checkpoint}/commits")
+    if numbers := [int(name) for name in commits.names() if name.isdigit()]:
+        (commits / str(max(numbers))).set_aside()
+
+
 @contextmanager
 def kept_for_batch(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes of one micro-batch. A lost executor's share is simply computed again."""

@@ -1,43 +1,53 @@
 """Stored tables that absorb a stream one micro-batch at a time.
 
 A watermark bounds Spark's state by dropping late rows. Where every row must count however late it comes, the
-state is kept in the result table itself instead. A batch rewrites only the partitions that it touches, and the
-table records the batch's id in the same step, so a replay changes nothing.
+state is kept in the result table itself instead. A batch either rewrites only the partitions that it touches, which
+suits tables by day, or adds a layer. The table records the batch's id in the same step, so a replay changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from siltline.operators.joins import split_affected
+from siltline.operators.layers import Combine, LayeredTable
 from siltline.sources.snapshot_table import LAST_BATCH, Change, SnapshotTable
 from siltline.sources.workspace import materialize
 
-Combine = Callable[[DataFrame], DataFrame]
-
 
 def batch_change(batch_id: int) -> Change:
     """The record of a write that applies one micro-batch."""
     return Change("STREAMING UPDATE", parameters={"batch_id": batch_id}, properties={LAST_BATCH: batch_id})
 
 
-def fold_batch(table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Sequence[str], combine: Combine) -> None:
+def layer_batch(table: LayeredTable, rows: DataFrame, batch_id: int) -> None:
+    """Combine a batch's rows among themselves and add them as a layer, unless the table has had the batch."""
+    if batch_id > table.last_batch:
+        table.add(table.combine(rows), batch_change(batch_id))
+
+
+def fold_batch(
+    table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Sequence[str], combine: Combine, **properties: Any
+) -> None:
     """Merge a batch's rows, which have the table's columns, into a table that is partitioned by its keys.
 
     ``combine`` reduces such rows to one per value of ``keys``, and must give the same answer in any grouping and order.
+    The ``properties`` are recorded with the batch.
     """
     if batch_id <= table.last_batch:
         return
+    change = batch_change(batch_id).keeping(**properties)
     if not table.version().folders:
-        table.append(table.gathered(combine(rows)), batch_change(batch_id))
+        table.append(table.gathered(combine(rows)), change)
         return
     incoming = materialize(combine(rows))
     touched = table.partitions_of(incoming.select(*keys))
     affected, others = split_affected(table.read(partitions=touched), incoming, keys)
     merged = table.gathered(combine(affected.unionByName(incoming)))
-    table.replace_partitions(touched, merged.unionByName(others), batch_change(batch_id))
+    table.replace_partitions(touched, merged.unionByName(others), change)
 
 
 def append_unseen(table: SnapshotTable, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
