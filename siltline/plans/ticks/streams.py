@@ -25,7 +25,7 @@ from siltline.plans.ticks.messages import (
 from siltline.sources.batch_table import BatchTable
 from siltline.sources.datasets import load_stream
 from siltline.sources.json_text import IS_OBJECT
-from siltline.sources.snapshot_table import SnapshotTable
+from siltline.sources.snapshot_table import Change, SnapshotTable
 from siltline.sources.workspace import scratch_path
 from siltline.streaming.drain import drain, kept_for_batch
 from siltline.streaming.fold import append_unseen, batch_change, fold_batch
@@ -146,12 +146,17 @@ def publish_final_bars(
     """Publish each bar once, ``wait`` after its window ends, and set aside the ticks that come later.
 
     Time is the topic's own clock, the greatest enqueue time so far, which one tick with a wrong event time cannot
-    move. Unlike a watermark this drops nothing: every tick is in a final bar, an open bar, or the late table.
+    move. A tick is late by its own enqueue time, or if an earlier run has published its bar. Bars are published only
+    once the backlog is drained, so it does not matter how that is cut into micro-batches or in what order they come.
+    Unlike a watermark this drops nothing: every tick is in a final bar, an open bar, or the late table.
     """
 
     def deadline(instant: str) -> Column:
         return F.unix_micros(window_start(instant, BAR_WIDTH)) + micros(BAR_WIDTH + wait)
 
+    def saved(name: str) -> Column:
+        return F.lit(open_bars.properties.get(name)).cast("bigint")
+
     ticks = valid_ticks(messages)
     late_ticks.create_if_absent(ticks.schema)
     final_bars.create_if_absent(as_bars(ticks).schema)
@@ -161,17 +166,24 @@ def publish_final_bars(
         if batch_id <= open_bars.last_batch:
             return
         with kept_for_batch(batch):
-            clock = open_bars.properties.get("topic_clock_us")
-            arrival = F.greatest(F.unix_micros("enqueued_at"), F.lit(clock))
-            is_late = arrival >= deadline("event_timestamp")
-            clock = batch.agg(F.coalesce(F.max(arrival), F.lit(clock))).first()[0]
+            enqueued = F.unix_micros("enqueued_at")
+            is_late = F.greatest(enqueued, saved("published_until_us")) >= deadline("event_timestamp")
+            clock = batch.agg(F.greatest(F.max(enqueued), saved("topic_clock_us"))).first()[0]
             late_ticks.append(batch.where(is_late), batch_id)
-            with kept_for_batch(combine_bars(open_bars.read().unionByName(as_bars(batch.where(~is_late))))) as bars:
-                is_due = deadline("bar_start") <= F.lit(clock)
-                final_bars.append(bars.where(is_due), batch_id)
-                open_bars.overwrite(bars.where(~is_due), batch_change(batch_id).keeping(topic_clock_us=clock))
-
+            fold_batch(open_bars, as_bars(batch.where(~is_late)), batch_id, BAR_KEY, combine_bars, topic_clock_us=clock)
+
+    def publish_due_bars() -> None:
+        state, last_batch = open_bars.properties, open_bars.last_batch
+        if last_batch > state.get("published_batch", -1):
+            bars, is_due = open_bars.read(), deadline("bar_start") <= saved("topic_clock_us")
+            final_bars.append(bars.where(is_due), last_batch)
+            published = {"published_batch": last_batch, "published_until_us": state["topic_clock_us"]}
+            open_bars.overwrite(bars.where(~is_due), Change("PUBLISH", properties=published))
+
+    if final_bars.last_batch == open_bars.last_batch:
+        publish_due_bars()  # The previous run may have stopped between its two writes.
     drain(ticks, checkpoint, store, [final_bars, late_ticks, open_bars])
+    publish_due_bars()
 
 
 def ticks_stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +220,7 @@ def ticks_stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar as ``final``, still ``open``, or ``missed`` because all its ticks were late, with its late ticks."""
     messages, path, checkpoint = _scratch_job(spark, data_dir)
     final_bars, late_ticks = BatchTable(spark, f"{path}/final_bars"), BatchTable(spark, f"{path}/late_ticks")
-    open_bars = SnapshotTable(spark, f"{path}/open_bars")
+    open_bars = bars_table(spark, f"{path}/open_bars")
     publish_final_bars(messages, final_bars, late_ticks, open_bars, checkpoint)
 
     columns = [*BAR_KEY, "open_price", "high_price", "low_price", "close_price", "tick_count"]
