@@ -1,6 +1,6 @@
 """What the news queries return, in DuckDB SQL."""
 
-from siltline.plans.sql_parts import json_integer, json_object, response_objects, utc, utc_day
+from siltline.plans.sql_parts import comma_pieces, json_integer, json_object, response_objects, utc, utc_day
 
 NEWS_DOCUMENTS = f"documents AS (SELECT *, {json_object('file_text')} AS doc FROM news_files)"
 
@@ -56,6 +56,20 @@ SELECT file_name, doc ->> 'id' AS article_id, doc ->> 'category' AS category, do
     doc IS NULL AS is_corrupt
 FROM documents WHERE regexp_matches(file_text, '\\S')"""
 
+NEWS_MEDALLION = f"""
+WITH {_WINNERS}, {NEWS_DOCUMENTS},
+landed AS (
+    SELECT doc, 1 AS run_no, doc ->> '_schema_phase' AS _schema_phase, modified_at, file_name FROM documents
+    UNION ALL BY NAME SELECT doc, 2 AS run_no, _schema_phase FROM winners
+),
+articles AS (SELECT *, doc ->> 'id' AS article_id, doc ->> 'datetime' AS written FROM landed)
+SELECT article_id, run_no, count(*) OVER (PARTITION BY article_id) AS landings, doc ->> 'headline' AS headline,
+    doc ->> 'category' AS category, _schema_phase,
+    make_timestamp(TRY_CAST(regexp_extract(written, '^[0-9]{{1,11}}$') AS BIGINT) * 1000000) AS published_at,
+    nullif(array_to_string(list_sort({comma_pieces("doc ->> 'related'")}), ','), '') AS symbols
+FROM articles WHERE article_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY run_no DESC, modified_at DESC, file_name DESC) = 1"""
+
 NEWS_PHASE_COUNTS = f"""
 WITH {NEWS_DOCUMENTS}
 SELECT doc ->> '_schema_phase' AS _schema_phase, count(*) AS row_count, count(DISTINCT doc ->> 'id') AS distinct_ids,
