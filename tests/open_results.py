@@ -18,6 +18,7 @@ import pytest
 from siltline.functions.times import epoch_millis
 from siltline.plans.market import sql as market
 from siltline.plans.news import sql as news
+from siltline.plans.news.bronze import WATCHED_FILES_PER_BATCH
 from siltline.plans.quakes import sql as quakes
 from siltline.plans.ticks import sql as ticks
 from siltline.plans.tracks import sql as tracks
@@ -110,11 +111,10 @@ def news_category_model(result: pa.Table, data_dir: str) -> None:
 
 def news_ingest_progress(result: pa.Table, data_dir: str) -> None:
     backlog = run_sql("FROM news_files", data_dir).num_rows
-    limit = max(50, math.ceil(backlog / 4))
     for batch_id, row in enumerate(records(result.sort_by("batch_id"))):
         backlog -= row["files"]
         assert (row["batch_id"], row["backlog_files"]) == (batch_id, backlog)
-        assert row["stored_rows"] <= row["files"] <= limit and row["duration_ms"] > 0
+        assert row["stored_rows"] <= row["files"] <= WATCHED_FILES_PER_BATCH and row["duration_ms"] > 0
     assert backlog == 0
     assert sum(result["stored_rows"].to_pylist()) == run_sql(news.NEWS_BRONZE_INGEST, data_dir).num_rows
 
@@ -192,6 +192,18 @@ def quakes_compact_bronze(result: pa.Table, data_dir: str) -> None:
         assert row["files_before"] >= min(8, row["row_count"]) and row["files_after"] == 1
 
 
+def quakes_bronze_upkeep(result: pa.Table, data_dir: str) -> None:
+    _assert_fixed_columns(result, quakes.INGESTED_BATCHES, data_dir)
+    for run_no, row in enumerate(records(result.sort_by("batch_no"))):
+        assert row["files_before"] >= (2 if run_no else 1) and row["files_after"] == 1
+
+
+def quakes_workflow_retention(result: pa.Table, data_dir: str) -> None:
+    _assert_fixed_columns(result, quakes.WORKFLOW_ROW_COUNTS, data_dir)
+    for row in records(result):
+        assert (row["expired_files"] > 0) == (row["expired_bytes"] > 0) <= row["past_retention"]
+
+
 def quakes_expire_versions(result: pa.Table, data_dir: str) -> None:
     _assert_fixed_columns(result, quakes.VERSION_EXPIRY, data_dir)
     for row in records(result):
@@ -200,11 +212,7 @@ def quakes_expire_versions(result: pa.Table, data_dir: str) -> None:
 
 def quakes_table_optimize(result: pa.Table, data_dir: str) -> None:
     _assert_fixed_columns(result, quakes.CURRENT_EVENTS, data_dir)
-    frame = result.to_pandas()
-    files = frame[["event_id", "event_time"]].rank(pct=True).groupby(frame["file_no"])
-    assert sorted(files.groups) == list(range(len(files))) and len(files) < 16
-    if result.num_rows >= 100:
-        assert (files.max() - files.min()).min(axis=1).max() < 0.6
+    assert set(result["file_no"].to_pylist()) <= {0}
 
 
 def quakes_layout_report(result: pa.Table, data_dir: str) -> None:

@@ -4,31 +4,49 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from siltline.sources.datasets import SCHEMAS
 from siltline.sources.records import as_schema, from_records
 
 
 def data_folder(name: str) -> str:
+    """A folder of sample tables. The calling test is skipped if there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def side_by_side(run: Callable[[Any], Any], cases: Iterable[Hashable]) -> Iterator[dict[Any, Future]]:
+    """Start all cases in a few threads. On tables this small, one query alone leaves the machine idle."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(run, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def at(text: str) -> datetime:
     """A UTC instant from ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = tuple(SCHEMAS)) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             # Parquet statistics leave out NaN, and DuckDB would otherwise skip range tests on the strength of them.
@@ -67,6 +85,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(notice: Callable[[DataFrame], Any]) -> Iterator[None]:
+    """Show ``notice`` every DataFrame that is about to be written or checkpointed, in any thread."""
+
+    def noticing(original: Callable) -> Callable:
+        def call(rows: DataFrame, *arguments: Any) -> Any:
+            notice(rows)
+            return original(rows, *arguments)
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(noticing(ClassicDataFrame.write.fget)))
+        patch.setattr(ClassicDataFrame, "checkpoint", noticing(ClassicDataFrame.checkpoint))
+        yield
+
+
 def _normalised(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     types = (pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)

@@ -165,6 +165,15 @@ def test_a_load_is_merged_once_and_a_rollback_keeps_the_undone_versions(spark, t
     assert [bag(current.read(number).select("event_time")) for number in (3, 4)] == [[(4,)], [(3,)]]
 
 
+def test_a_second_delivery_of_a_day_is_merged_too(spark, tmp_path):
+    morning = {"event_id": "a", "event_time": 1, "_ingested_at": MONDAY}
+    evening = {"event_id": "b", "event_time": 2, "_ingested_at": at("2026-03-02T18:00")}
+    current = SnapshotTable(spark, str(tmp_path))
+    for arrived in ([morning], [morning, evening], [morning, evening]):
+        merge_loads(rows_of(spark, "quake_bronze", *arrived), current)
+    assert bag(current.read().select("event_id")) == [("a",), ("b",)] and current.version().number == 2
+
+
 def test_a_migration_does_only_what_is_still_due(spark, make, tmp_path):
     migration, table = Migration({"old": "new"}, ["leftover"]), SnapshotTable(spark, str(tmp_path))
     table.overwrite(make("old int, leftover int", (1, 2)))

@@ -16,6 +16,7 @@ from siltline.plans.quakes.governance import (
     run_governed_merge,
 )
 from siltline.plans.quakes.silver import upsert_current_state
+from siltline.plans.quakes.withdrawal import withdraw_files
 from siltline.sources.snapshot_table import SnapshotTable
 from tests.support import assert_same_rows, bag, rows_of
 
@@ -104,6 +105,7 @@ def test_governed_and_plain_merges_can_alternate_and_repeat(spark, tables):
     current.overwrite(rows_of(spark, "quake_current", report(1, "first")))
     bronze = rows_of(spark, "quake_bronze", report(2, "second"))
     assert run_governed_merge(bronze, current, quarantine, QUERY_CLOCK) == 0
+    assert [version.operation for version in current.versions()] == ["WRITE", "MERGE", "ADD CONSTRAINT"]
     once = current.read()
     run_governed_merge(bronze, current, quarantine, QUERY_CLOCK)
     assert_same_rows(current.read(), once)
@@ -111,3 +113,16 @@ def test_governed_and_plain_merges_can_alternate_and_repeat(spark, tables):
     upsert_current_state(rows_of(spark, "quake_bronze", report(3, "third")), current)
     assert bag(current.read().select("location_name")) == [("third",)] and constraints_of(current) == [MAGNITUDE_RANGE]
     assert not {"place", "_row_num", "_rescued_data", "unauthorized_sensor_data"} & set(current.read().columns)
+
+
+def test_withdrawn_files_stay_withdrawn_and_withdrawing_them_again_changes_nothing(spark, make, tables):
+    current, quarantine, _ = tables
+    reports = [("a", "oldest"), ("a", "older"), ("a", "newest"), ("b", "older")]
+    rows = ({"event_id": key, "event_time": no, "_source_file": file} for no, (key, file) in enumerate(reports))
+    bronze = rows_of(spark, "quake_bronze", *rows)
+    upsert_current_state(bronze, current)
+    for file in ("older", "newest", "older"):
+        versions = current.version(), quarantine.exists() and quarantine.version()
+        withdraw_files(make("_source_file string", (file,)), bronze, current, quarantine)
+    assert versions == (current.version(), quarantine.version()) and quarantine.read().count() == 3
+    assert bag(current.read().select("event_id", "event_time", "_source_file")) == [("a", 0, "oldest")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import suppress
 
 import pytest
@@ -11,20 +12,22 @@ from pyspark.sql import functions as F
 from siltline.plans.market import sql as market_sql
 from siltline.plans.market.streams import join_news_with_trading
 from siltline.plans.quakes import sql as quakes_sql
-from siltline.plans.quakes.streams import bucketed_table, follow_current_state, follow_history
+from siltline.plans.quakes.streams import current_state_table, follow_current_state, follow_history
 from siltline.plans.ticks import sql as ticks_sql
 from siltline.plans.ticks import streams as ticks
 from siltline.plans.ticks.bronze import TICKS_TABLE, fail_after_writing, ingest_ticks
 from siltline.plans.ticks.messages import valid_ticks
 from siltline.sources.batch_table import BatchTable
 from siltline.sources.catalog import Namespace
-from siltline.sources.datasets import load, load_stream
+from siltline.sources.datasets import MESSAGE_SCHEMA, load, load_stream
+from siltline.sources.filesystem import Location
 from siltline.sources.records import from_records
 from siltline.sources.snapshot_table import SnapshotTable
-from siltline.streaming.drain import drain_into
+from siltline.sources.workspace import materialize
+from siltline.streaming.drain import drain, drain_into
 from siltline.streaming.fold import fold_batch
 from siltline.streaming.replay import Replay
-from tests.support import assert_same_rows, bag, run_sql
+from tests.support import assert_same_rows, at, bag, rows_of, run_sql
 
 
 @pytest.fixture
@@ -111,6 +114,32 @@ def test_a_bar_is_final_once_and_no_tick_is_lost(spark, bumpy_ride, odd_dir, tmp
     assert counted == valid_ticks(load(spark, odd_dir, "tick_messages")).count()
 
 
+def test_late_ticks_do_not_depend_on_how_a_backlog_is_cut(spark, tmp_path):
+    def message(offset, happened, enqueued):
+        tick = {"symbol": "A", "current_price": 1, "event_timestamp": f"2026-03-02T{happened}:00Z"}
+        stamps = {"msg_partition": 0, "msg_offset": offset, "enqueued_at": at(f"2026-03-02T{enqueued}")}
+        return {**stamps, "msg_value": json.dumps(tick).encode()}
+
+    backlog = [message(0, "18:00", "18:01"), message(1, "15:00", "15:01"), message(2, "15:05", "15:40")]
+    for offset, row in enumerate(backlog):
+        rows_of(spark, "tick_messages", row).write.parquet(f"{tmp_path}/topic/{offset}")
+    for files in (1, 3):
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(maxFilesPerTrigger=files, recursiveFileLookup=True)
+        final, late = BatchTable(spark, f"{tmp_path}/{files}/final"), BatchTable(spark, f"{tmp_path}/{files}/late")
+        pending = ticks.bars_table(spark, f"{tmp_path}/{files}/open")
+        ticks.publish_final_bars(reader.parquet(f"{tmp_path}/topic"), final, late, pending, f"{tmp_path}/{files}/state")
+        assert pending.last_batch == 3 // files - 1 and bag(late.read().select("msg_offset")) == [(2,)]
+        assert bag(final.read().select("bar_start", "tick_count")) == [(at("2026-03-02T15:00"), 1)]
+        assert bag(pending.read().select("bar_start", "tick_count")) == [(at("2026-03-02T18:00"), 1)]
+
+
+def test_a_batch_leaves_no_intermediate_results_behind(spark, odd_dir, tmp_path):
+    files = []
+    messages = load_stream(spark, odd_dir, "tick_messages")
+    drain(messages, str(tmp_path), lambda batch, _: files.extend(materialize(batch).inputFiles()), [])
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_news_and_ticks_meet_whichever_comes_first(bumpy_ride, odd_dir, tmp_path):
     def job(files, messages):
         return join_news_with_trading(files, messages, f"{tmp_path}/tables", f"{tmp_path}/progress")
@@ -119,7 +148,7 @@ def test_news_and_ticks_meet_whichever_comes_first(bumpy_ride, odd_dir, tmp_path
 
 
 def test_current_state_and_quarantine_account_for_every_bronze_row(spark, bumpy_ride, odd_dir, tmp_path):
-    current, quarantine = bucketed_table(spark, f"{tmp_path}/current"), BatchTable(spark, f"{tmp_path}/quarantine")
+    current, quarantine = current_state_table(spark, f"{tmp_path}/current"), BatchTable(spark, f"{tmp_path}/quarantine")
     bumpy_ride(lambda stream: follow_current_state(stream, current, quarantine, f"{tmp_path}/progress"), "quake_bronze")
     assert_matches(current.read(), quakes_sql.QUAKES_STREAM_UPSERT, odd_dir)
     accepted = current.read().agg(F.sum("report_count")).first()[0]
@@ -127,10 +156,9 @@ def test_current_state_and_quarantine_account_for_every_bronze_row(spark, bumpy_
     assert accepted + rejected == load(spark, odd_dir, "quake_bronze").count()
 
 
-def test_late_reports_split_and_join_versions(spark, bumpy_ride, odd_dir, tmp_path):
-    reports, history = bucketed_table(spark, f"{tmp_path}/reports"), bucketed_table(spark, f"{tmp_path}/history")
-    bumpy_ride(lambda stream: follow_history(stream, reports, history, f"{tmp_path}/progress"), "quake_bronze")
-    assert_matches(history.read(), quakes_sql.QUAKES_STREAM_HISTORY, odd_dir)
+def test_late_reports_split_and_join_versions(bumpy_ride, odd_dir, tmp_path):
+    history = bumpy_ride(lambda rows: follow_history(rows, f"{tmp_path}/tables", f"{tmp_path}/progress"), "quake_bronze")
+    assert_matches(history, quakes_sql.QUAKES_STREAM_HISTORY, odd_dir)
 
 
 def test_a_small_batch_folds_into_a_large_table_and_leaves_other_partitions_alone(spark, tmp_path):

@@ -5,11 +5,24 @@ from pathlib import Path
 
 import pytest
 
-from siltline.operators.layout import compact, footprint, footprints, optimize, read_between, write_clustered
+from siltline.operators import layout
+from siltline.operators.layout import (
+    compact,
+    compact_batches,
+    footprint,
+    footprints,
+    optimize,
+    read_between,
+    write_clustered,
+)
 from siltline.operators.quality import Constraint, add_constraint
-from siltline.operators.retention import clear_expired, expired_files, expired_versions
+from siltline.operators.retention import clear_expired, expired_batch_files, expired_files, expired_versions
+from siltline.plans.quakes.upkeep import optimized_copy
+from siltline.sources.batch_table import BatchTable
+from siltline.sources.catalog import Namespace
+from siltline.sources.filesystem import Location
 from siltline.sources.snapshot_table import Change, SnapshotTable
-from tests.support import assert_same_rows, at, bag
+from tests.support import assert_same_rows, at, bag, rows_of
 
 
 @pytest.fixture
@@ -25,7 +38,9 @@ def daily_versions(spark, make, tmp_path):
     return table
 
 
-def test_clustering_lets_reads_on_either_column_skip_files(spark, events, tmp_path):
+@pytest.mark.parametrize("most_named_files", [1, 100])
+def test_clustering_lets_reads_on_either_column_skip_files(spark, events, tmp_path, monkeypatch, most_named_files):
+    monkeypatch.setattr(layout, "MOST_NAMED_FILES", most_named_files)
     table = SnapshotTable(spark, str(tmp_path / "with space"))
     write_clustered(table, events, ["key", "time"], files=16)
     key = events.first().key
@@ -74,6 +89,42 @@ def test_compaction_resumes_after_a_stop_and_skips_compact_partitions(spark, eve
     assert_same_rows(resumed.read(), events)
 
 
+def test_upkeep_towards_a_small_target_makes_several_narrow_files(spark, events):
+    current = rows_of(spark, "quake_current").unionByName(events.toDF("event_id", "event_time"), True)
+    frame = optimized_copy(current, target_file_bytes=50_000).toPandas()
+    files = frame[["event_id", "event_time"]].rank(pct=True).groupby(frame["file_no"])
+    assert len(frame) == 4000 and sorted(files.groups) == list(range(len(files))) and 1 < len(files) < 16
+    assert (files.max() - files.min()).min(axis=1).max() < 0.6
+
+
+def test_merged_batches_keep_their_rows_by_path_and_by_name_and_are_still_stored_once(spark, make, monkeypatch):
+    namespace = Namespace.scratch(spark, "test")
+    table, batches = namespace.batch_table("events"), [make("a int", (0,)), make("a int, b string", (1, "x"))]
+    for batch_id, rows in enumerate(batches):
+        table.append(rows, batch_id)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Location, "publish_json")
+        compact_batches(table)
+    assert footprint(table).files == 2 and expired_batch_files(table, at("2100-01-01")).isEmpty()
+
+    assert [compact_batches(table, clock=at("2026-03-01")), compact_batches(table)] == [1, 0]
+    assert footprint(table).files == 1
+    for batch_id, rows in enumerate([*batches, make("a int", (2,))]):
+        table.append(rows, batch_id)
+    assert bag(table.read()) == [(0, None, 0), (1, "x", 1), (2, None, 2)] and table.last_batch == 2
+    assert bag(table.read(after=0).select("a")) == [(1,), (2,)]
+    assert bag(namespace.read("events").select("a", "b")) == [(0, None), (1, "x"), (2, None)]
+    assert [expired_batch_files(table, at(day)).count() for day in ("2026-03-08", "2026-03-09")] == [0, 2]
+
+
+def test_a_large_batch_is_not_rewritten_with_its_small_neighbours(spark, events, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    for batch_id, rows in enumerate([4000, 1, 1]):
+        table.append(events.limit(rows).coalesce(1), batch_id)
+    compact_batches(table, target_file_bytes=100_000)
+    assert [folder.name for folder in table.folders()] == ["_batch_id=0", "batches-1-2"]
+
+
 def test_a_version_expires_strictly_after_retention_and_the_newest_never(daily_versions):
     boundary = at("2026-03-09")
     assert expired_versions(daily_versions, boundary) == []

@@ -16,6 +16,7 @@ from siltline.operators.naive_bayes import WordModel
 from siltline.plans.market.streams import run_bronze_workflow
 from siltline.plans.news.bronze import NewsBronze
 from siltline.plans.news.landing import land_articles
+from siltline.plans.news.medallion import NewsMedallion
 from siltline.plans.quakes.checks import distinct_event_estimates, store_event_sketches
 from siltline.plans.quakes.events import FIELDS, RISK_SCORE
 from siltline.plans.quakes.landing import flatten_features, land_snapshot
@@ -28,6 +29,7 @@ from siltline.plans.universities.tables import summarize_by_size
 from siltline.sources.batch_table import BatchTable
 from siltline.sources.catalog import Namespace
 from siltline.sources.datasets import FILE_SCHEMA, load, load_stream
+from siltline.sources.filesystem import SUCCESS_MARKERS
 from siltline.sources.landing import LandingFolder, replace_json_lines
 from siltline.sources.snapshot_table import SnapshotTable
 from tests.support import at, bag, records, rows_of
@@ -48,7 +50,10 @@ def hundred_quakes(spark):
     )
 
 
-def test_a_baseline_a_drifted_and_a_corrupt_batch(spark, hundred_quakes, tmp_path):
+@pytest.mark.parametrize("success_markers", ["true", "false"])
+def test_a_baseline_a_drifted_and_a_corrupt_batch(spark, hundred_quakes, tmp_path, success_markers):
+    spark = spark.newSession()
+    spark.conf.set(SUCCESS_MARKERS, success_markers)
     landing, medallion = LandingFolder(spark, f"{tmp_path}/landing"), Medallion(spark, f"{tmp_path}/tables")
     baseline = land_snapshot(hundred_quakes, f"{landing.path}/batch_1").select(FIELDS)
     assert medallion.run(landing.stream_lines(), at("2026-03-01")) == RunReport(100, 0, 100, 100, 0)
@@ -83,6 +88,43 @@ def test_a_run_that_stops_after_any_stage_is_finished_by_the_next(spark, tmp_pat
         assert bag(restarted.current.read().select("event_time")) == [(run,)]
 
 
+def test_the_workflow_lists_exactly_the_files_that_earlier_runs_left_unused(spark, tmp_path):
+    landing, root = LandingFolder(spark, str(tmp_path / "landing")), str(tmp_path / "tables")
+    for run, day in enumerate(["01", "02", "09"]):
+        (tmp_path / "landing" / f"batch_{run}").mkdir(parents=True)
+        (tmp_path / "landing" / f"batch_{run}" / "a.json").write_text(f'{{"event_id": "a", "event_time": {run}}}')
+        report = Medallion(spark, root).run(landing.stream_lines(), at(f"2026-03-{day}"))
+    assert report.expired_files.isEmpty()
+
+    expired = records(Medallion(spark, root).expired_files(at("2026-03-09T00:01")))
+    assert {(file["table_name"], file["retired_by_batch"]) for file in expired} == {
+        ("current", 0), ("bronze", 1), ("staged", 1), ("current", 1), ("history", 1)
+    }
+    for file in expired:
+        os.remove(file["file_path"].removeprefix("file:"))
+    tables = Medallion(spark, root)
+    assert RunReport(**tables.row_counts()) == report == RunReport(3, 0, 1, 3, 0)
+    assert bag(tables.history.read().select("event_time", "valid_to", "is_current")) == [
+        (0, at("2026-03-02"), False), (1, at("2026-03-09"), False), (2, None, True)
+    ]
+
+
+def test_news_reach_silver_once_within_a_quota_and_the_unfit_are_quarantined(spark, tmp_path):
+    for name, text in {"cut": '{"id": 1', "bare": "{}", "old": '{"id": 1, "headline": "old"}'}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    tables = NewsMedallion(Namespace.scratch(spark, "news"), LandingFolder(spark, str(tmp_path)))
+    body = '[{"id": "1", "related": " b, a,b,", "datetime": "60"}, {"id": 2, "datetime": -1}, {"id": 3}]'
+    tables.run(1)
+    tables.run(2, rows_of(spark, "news_responses", {"feed": "general", "http_status": 200, "body": body}), quota=2)
+    version = tables.silver.layers.version()
+    tables.run(3)
+    assert tables.silver.layers.version() == version
+    assert bag(tables.silver.read().select("article_id", "run_no", "landings", "headline", "published_at", "symbols")) == [
+        ("1", 2, 2, None, at("1970-01-01T00:01"), "a,b"), ("2", 2, 1, None, None, None)
+    ]
+    assert bag(tables.quarantine.read().select("_quarantine_reason")) == [("missing_id",), ("unreadable",)]
+
+
 def test_a_snapshot_can_be_limited_per_document(hundred_quakes, tmp_path):
     assert flatten_features(hundred_quakes).count() == 100
     assert bag(land_snapshot(hundred_quakes, f"{tmp_path}/batch", 2).select("event_id")) == [("ev000",), ("ev001",)]
@@ -106,12 +148,13 @@ def test_sketches_of_a_new_load_combine_with_the_stored_ones(spark, tmp_path):
     assert bag(distinct_event_estimates(sketches.read())) == [(date(2026, 3, 1), 2, 2, 2), (date(2026, 3, 2), 3, 2, 3)]
 
 
-def test_chart_files_reach_bronze_once_whatever_their_header_or_age(spark, tmp_path):
+@pytest.mark.parametrize("read", [LandingFolder.stream, LandingFolder.stream_splits])
+def test_chart_files_reach_bronze_once_whatever_their_header_or_age(spark, tmp_path, read):
     namespace, landing = Namespace.scratch(spark, "charts"), LandingFolder(spark, str(tmp_path))
 
     def run():
         state = namespace.checkpoint_path("charts"), namespace.schema_path("charts")
-        return ingest_chart_files(landing.stream(), *state, namespace.batch_table("charts"))
+        return ingest_chart_files(read(landing), *state, namespace.batch_table("charts"))
 
     assert run() == 0
     (tmp_path / "week 1+2 é%.csv").write_text("Track ID,Tempo (BPM)\na,90\n")
@@ -126,6 +169,18 @@ def test_chart_files_reach_bronze_once_whatever_their_header_or_age(spark, tmp_p
     ]
 
 
+def test_several_tasks_share_one_large_chart_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    header, lines = "Live %,Track ID\r\n", [f'{no % 100},"t,{no}"\r\n' for no in range(1500)]
+    (tmp_path / "export.csv").write_bytes(f"\ufeff{'\n' * 5000}{header}{''.join(lines)}{header}7,a\rb".encode())
+    namespace = Namespace.scratch(session, "charts")
+    bronze, state = namespace.batch_table("charts"), (namespace.checkpoint_path("x"), namespace.schema_path("x"))
+    ingest_chart_files(LandingFolder(session, str(tmp_path)).stream_splits(), *state, bronze)
+    expected = [*((f"t,{no}", str(no % 100)) for no in range(1500)), ("Track ID", "Live %"), ("a\rb", "7")]
+    assert bag(bronze.read().select("Track ID", "Live %")) == sorted(expected) and len(bronze.read().inputFiles()) >= 4
+
+
 def test_a_track_record_wins_whole_and_a_replayed_run_changes_nothing(spark, make, tmp_path):
     tracks, quarantine = SnapshotTable(spark, f"{tmp_path}/tracks"), BatchTable(spark, f"{tmp_path}/quarantine")
     runs = [
@@ -192,6 +247,7 @@ def test_a_failed_stream_fails_the_job_without_undoing_the_other(spark, odd_dir)
 
 def test_the_mean_score_is_exact_at_half_a_cent(make):
     scores = {"up": [1.0, 1.01], "down": [-1.0, -1.01], "below": [1.004999999], "none": [None], "vast": [1e40, 0.0]}
+    scores |= {"cancels": [1_000_000_000.0, -999_999_999.99], "cancels far": [1e22, 0.015, -1e22], "large": [3e22, 1e22]}
     rankings = make(
         "Institution_Name string, Location string, SIZE string, Academic_Reputation_Score double",
         *(("A", "Land", size, score) for size, values in scores.items() for score in values),
@@ -200,7 +256,10 @@ def test_the_mean_score_is_exact_at_half_a_cent(make):
     summary = summarize_by_size(rankings, directory, "Land")
     assert bag(summary) == [
         ("below", 1.0, 3),
+        ("cancels", 0.01, 6),
+        ("cancels far", 0.01, 9),
         ("down", -1.01, 6),
+        ("large", 2e22, 6),
         ("none", None, 3),
         ("up", 1.01, 6),
         ("vast", pytest.approx(5e39), 6),
@@ -221,6 +280,13 @@ def test_saved_models_score_later_rows(spark, make, tmp_path):
     ]
 
 
+def test_a_word_model_has_any_number_of_labels_and_one_without_evidence_can_win(make, tmp_path):
+    examples = [*(([f"word {no}"], f"label {no}") for no in range(1001)), *[([], "common")] * 3]
+    model = WordModel.fit(make("words array<string>, topic string", *examples), "words", "topic", f"{tmp_path}/words")
+    later = make("no int, words array<string>", (1, ["word 1000"] * 2), (2, ["word 7"]), (3, ["unheard"]), (4, None))
+    assert bag(model.predict(later, "words", "topic")) == [(1, "label 1000"), (2, "common"), (3, "common"), (4, "common")]
+
+
 @pytest.mark.parametrize("flag", [0, 1])
 def test_a_classifier_that_saw_one_class_predicts_it(make, flag):
     rows = make("x double, flag int", (1.0, flag), (2.0, flag))
