@@ -20,6 +20,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from siltline.functions.columns import as_column
 from siltline.llm.batches import (
+    SLICE_BYTES,
     binary_array,
     flat_bytes,
     flat_lists,
@@ -66,7 +67,7 @@ def round_trip_pieces(text: Column | str, model: PieceModel) -> Column:
         ids = shared.value.encode(texts)
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
-    return map_texts(text, round_trip, "struct<ids: array<int>, decoded: string>")
+    return map_texts(text, round_trip, "struct<ids: array<int>, decoded: string>", SLICE_BYTES // 2)
 
 
 class PieceModel:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siltline.functions.columns import evaluate_once
 from siltline.llm.bloom import MOST_BLOCKS, ListedKeys
-from siltline.llm.columns import carry, lower_ascii, release, whole_text
+from siltline.llm.columns import carry, let, lower_ascii, release, whole_text
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only say how a visitor arrived.
@@ -46,7 +46,7 @@ def canonical_url(url: Column | str) -> Column:
     segment. Needless percent escapes are decoded and the others upper-cased. Parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:80|:443|:)?$", "")
-    segments = F.aggregate(F.split(_plain_escapes(url_path(url)), "/"), F.array().cast("array<string>"), _follow)
+    segments = let(F.filter(F.split(_plain_escapes(url_path(url)), "/"), lambda step: ~step.isin("", ".")), _resolved)
     parameters = F.filter(F.split(_plain_escapes(_part(url, 3)), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(host != "", F.concat_ws("?", F.concat(host, F.lit("/"), F.array_join(segments, "/")), query))
@@ -95,9 +95,14 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(whole_text(url), _HOST_PATH_QUERY, group)
 
 
-def _follow(segments: Column, step: Column) -> Column:
-    parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-    return F.when(step.isin("", "."), segments).when(step == "..", parent).otherwise(F.array_append(segments, step))
+def _resolved(steps: Column) -> Column:
+    """Path segments after each ``..`` has removed the one before it."""
+
+    def follow(segments: Column, step: Column) -> Column:
+        parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
+        return F.when(step == "..", parent).otherwise(F.concat(segments, F.array(step)))
+
+    return F.when(F.array_contains(steps, ".."), F.aggregate(steps, F.slice(steps, 1, 0), follow)).otherwise(steps)
 
 
 def _plain_escapes(text: Column) -> Column:
