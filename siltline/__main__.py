@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from siltline.plans import all_queries
+from siltline.plans import Query, all_queries
 from siltline.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    queries = all_queries()
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> None:
+    queries = queries or all_queries()
     parser = argparse.ArgumentParser(prog="siltline")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every query")

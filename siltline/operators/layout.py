@@ -82,7 +82,8 @@ def footprints(table: SnapshotTable) -> dict[str, Footprint]:
 def batch_footprints(table: BatchTable) -> dict[BatchFolder, Footprint]:
     """The footprint of each live folder, in order."""
     folders = table.folders()
-    sizes = list_files(table, [folder.name for folder in folders]).groupBy("folder").agg(F.count("*"), F.sum("file_bytes"))
+    listing = list_files(table, [folder.name for folder in folders])
+    sizes = listing.groupBy("folder").agg(F.count("*"), F.sum("file_bytes"))
     found = {name: Footprint(files, size) for name, files, size in sizes.collect()}
     return {folder: found.get(folder.name, Footprint()) for folder in folders}
 

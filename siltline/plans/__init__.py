@@ -11,6 +11,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every query of this package, by name."""
-    modules = (import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}."))
+    return queries_in(*(import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")))
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions of ``(spark, data_dir)`` in some modules, by name."""
     queries = {
         name: function
         for module in modules

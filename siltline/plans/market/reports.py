@@ -78,12 +78,13 @@ def symbol_risk(messages: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     A return is the log ratio of the closes of two adjacent windows. The index return is the mean of all symbols'
     returns in a window. Ticks are reduced to closes first, so the calendar bounds the rows of any symbol.
     """
-    closes = valid_ticks(messages).groupBy("symbol", F.unix_micros(window_start("event_timestamp", width)).alias("start"))
+    ticks = valid_ticks(messages).withColumn("start", F.unix_micros(window_start("event_timestamp", width)))
     in_order = Window.partitionBy("symbol").orderBy("start")
     follows_previous = F.col("start") - F.lag("start").over(in_order) == micros(width)
     change = F.when(follows_previous, F.log(F.col("close") / F.lag("close").over(in_order)))
     returns = materialize(
-        closes.agg(F.max_by("current_price", packed(TICK_ORDER)).alias("close"))
+        ticks.groupBy("symbol", "start")
+        .agg(F.max_by("current_price", packed(TICK_ORDER)).alias("close"))
         .select("symbol", "start", change.alias("own"))
         .where(F.col("own").between(-SPIKE_RETURN, SPIKE_RETURN))
     )

@@ -46,7 +46,7 @@ from siltline.sources.datasets import load
 from siltline.sources.records import from_records
 from siltline.sources.schema_log import SchemaLog
 from siltline.sources.snapshot_table import LAST_BATCH, Change
-from siltline.sources.workspace import materialize, passing_stages, scratch_path
+from siltline.sources.workspace import passing_stages, scratch_path
 from siltline.streaming.replay import Replay
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,11 @@ class Medallion:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, tolerated: Collection[str] = TRACE_FIELDS, retention: timedelta = RETENTION
+        self,
+        spark: SparkSession,
+        root: str,
+        tolerated: Collection[str] = TRACE_FIELDS,
+        retention: timedelta = RETENTION,
     ):
         self.spark = spark
         self.tolerated = set(tolerated)
@@ -226,7 +230,9 @@ def quakes_workflow_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         expired = report.expired_files
 
     run_key = ["table_name", "retired_by_batch"]
-    freed = expired.groupBy(*run_key).agg(F.expr("count(*) AS expired_files"), F.expr("sum(file_bytes) AS expired_bytes"))
+    freed = expired.groupBy(*run_key).agg(
+        F.count("*").alias("expired_files"), F.sum("file_bytes").alias("expired_bytes")
+    )
     schema = "table_name string, batch_no int, row_count bigint, run_at timestamp, past_retention boolean"
     logged = from_records(spark, runs, f"{schema}, retired_by_batch bigint")
     return logged.join(freed, run_key, "left").drop("retired_by_batch").fillna(0, ["expired_files", "expired_bytes"])

@@ -63,7 +63,7 @@ def quakes_withdraw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     withdraw_files(bronze.where(F.isnotnull(SENSOR_DATA)), bronze, current, quarantine, clock=QUERY_CLOCK)
     return before.join(current.read(), KEY, "left").selectExpr(
         *KEY,
-        "CASE WHEN arrival_id IS NULL THEN 'deleted' WHEN arrival_id = former_id THEN 'kept' ELSE 'reverted' END outcome",
+        "if(arrival_id IS NULL, 'deleted', if(arrival_id = former_id, 'kept', 'reverted')) AS outcome",
         "if(arrival_id = former_id, NULL, former_file) AS withdrawn_file",
         *("arrival_id", "magnitude", "place", "event_time", "depth_km", "_source_file"),
     )

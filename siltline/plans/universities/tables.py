@@ -85,9 +85,10 @@ def summarize_by_size(rankings: DataFrame, directory: DataFrame, country: str) -
         .groupBy(F.col("institution_name_api").alias("name"))
         .agg(F.count("*").alias("entries"))
     )
+    sums = ("wholes", "fractions", "beyond_decimals")
     totals = join_skewed(records, entries, ["name"]).groupBy("size").agg(
         F.expr("sum(records * entries) AS university_count"),
-        *(F.expr(f"coalesce(sum({name} * entries), 0) AS {name}") for name in ("wholes", "fractions", "beyond_decimals")),
+        *(F.expr(f"coalesce(sum({name} * entries), 0) AS {name}") for name in sums),
         F.expr("CAST(nullif(sum(scores * entries), 0) AS decimal(20, 0)) AS scores"),
     )
     # Long division in two steps, so that no figure outgrows a decimal. A half cent is rounded away from zero.

@@ -42,13 +42,13 @@ def with_header(files: DataFrame) -> DataFrame:
 
 
 def with_line_order(lines: DataFrame) -> DataFrame:
-    """Drop the empty lines of file splits, and replace ``split_start`` with ``line_order``, which sorts a file's lines."""
+    """Drop empty lines, and replace ``split_start`` with ``line_order``, which sorts a file's lines."""
     order = F.struct("split_start", F.monotonically_increasing_id().alias("position"))
     return lines.where("line_text != ''").withColumn("line_order", order).drop("split_start")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each ``file_path`` with its ``header`` and that line's ``header_order``. A split passes on only its first line."""
+    """Each ``file_path`` with its ``header`` and that line's ``header_order``. A split passes on just one line."""
     first_line = F.min_by("line_text", "line_order").alias("line_text")
     firsts = lines.groupBy("file_path").agg(F.min("line_order").alias("header_order"), first_line)
     return firsts.select("file_path", "header_order", split_cells("line_text").alias("header"))

@@ -157,7 +157,7 @@ def test_current_state_and_quarantine_account_for_every_bronze_row(spark, bumpy_
 
 
 def test_late_reports_split_and_join_versions(bumpy_ride, odd_dir, tmp_path):
-    history = bumpy_ride(lambda rows: follow_history(rows, f"{tmp_path}/tables", f"{tmp_path}/progress"), "quake_bronze")
+    history = bumpy_ride(lambda rows: follow_history(rows, str(tmp_path), f"{tmp_path}/progress"), "quake_bronze")
     assert_matches(history, quakes_sql.QUAKES_STREAM_HISTORY, odd_dir)
 
 

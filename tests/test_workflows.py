@@ -119,7 +119,8 @@ def test_news_reach_silver_once_within_a_quota_and_the_unfit_are_quarantined(spa
     version = tables.silver.layers.version()
     tables.run(3)
     assert tables.silver.layers.version() == version
-    assert bag(tables.silver.read().select("article_id", "run_no", "landings", "headline", "published_at", "symbols")) == [
+    shown = ["article_id", "run_no", "landings", "headline", "published_at", "symbols"]
+    assert bag(tables.silver.read().select(shown)) == [
         ("1", 2, 2, None, at("1970-01-01T00:01"), "a,b"), ("2", 2, 1, None, None, None)
     ]
     assert bag(tables.quarantine.read().select("_quarantine_reason")) == [("missing_id",), ("unreadable",)]
@@ -247,7 +248,7 @@ def test_a_failed_stream_fails_the_job_without_undoing_the_other(spark, odd_dir)
 
 def test_the_mean_score_is_exact_at_half_a_cent(make):
     scores = {"up": [1.0, 1.01], "down": [-1.0, -1.01], "below": [1.004999999], "none": [None], "vast": [1e40, 0.0]}
-    scores |= {"cancels": [1_000_000_000.0, -999_999_999.99], "cancels far": [1e22, 0.015, -1e22], "large": [3e22, 1e22]}
+    scores |= {"cancels": [1e9, -999_999_999.99], "cancels far": [1e22, 0.015, -1e22], "large": [3e22, 1e22]}
     rankings = make(
         "Institution_Name string, Location string, SIZE string, Academic_Reputation_Score double",
         *(("A", "Land", size, score) for size, values in scores.items() for score in values),
@@ -284,7 +285,7 @@ def test_a_word_model_has_any_number_of_labels_and_one_without_evidence_can_win(
     examples = [*(([f"word {no}"], f"label {no}") for no in range(1001)), *[([], "common")] * 3]
     model = WordModel.fit(make("words array<string>, topic string", *examples), "words", "topic", f"{tmp_path}/words")
     later = make("no int, words array<string>", (1, ["word 1000"] * 2), (2, ["word 7"]), (3, ["unheard"]), (4, None))
-    assert bag(model.predict(later, "words", "topic")) == [(1, "label 1000"), (2, "common"), (3, "common"), (4, "common")]
+    assert [topic for _, topic in bag(model.predict(later, "words", "topic"))] == ["label 1000", *["common"] * 3]
 
 
 @pytest.mark.parametrize("flag", [0, 1])

@@ -91,7 +91,8 @@ def test_objects_that_repeat_a_name_are_kept_and_strings_are_not_taken_for_objec
     both = [("A",), ("B",)]
     assert bag(answer("directory_load", directory_responses=call(body)).select("institution_name_api")) == both
     assert bag(answer("news_land_articles", news_responses=call(body)).select("article_id")) == both
-    assert bag(answer("quakes_land_snapshot", quake_responses=call(f'{{"features":{body}}}')).select("event_id")) == both
+    landed = answer("quakes_land_snapshot", quake_responses=call(f'{{"features":{body}}}'))
+    assert bag(landed.select("event_id")) == both
 
 
 def test_a_name_repeated_within_a_value_does_not_spoil_its_line(answer):
