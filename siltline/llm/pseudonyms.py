@@ -73,9 +73,11 @@ def _card() -> Format:
     its pseudonym then fails in the same way.
     """
 
+    def luhn_term(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+
     def remainder(number: Column) -> Column:
-        terms = F.transform(F.reverse(number), lambda d, i: F.when(i % 2 == 0, d).otherwise(2 * d + (d > 4).cast("int")))
-        return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
+        return F.aggregate(F.transform(F.reverse(number), luhn_term), F.lit(0), lambda total, term: total + term) % 10
 
     def is_valid(match: Column) -> Column:
         return (F.size(_numbers(match)) == 16) | (match.rlike("^[2-6]") & (remainder(_numbers(match)) == 0))
@@ -134,7 +136,8 @@ def _social_security() -> Format:
 
     def read(match: Column) -> Column:
         area, group, serial = (_numbers(match, r"\d+")[index] for index in range(3))
-        return F.array(_place(area - 1 - (area > 666).cast("int"), 898), _place(group - 1, 99), _place(serial - 1, 9999))
+        area_rank = area - 1 - (area > 666).cast("int")
+        return F.array(_place(area_rank, 898), _place(group - 1, 99), _place(serial - 1, 9999))
 
     def write(_: Column, values: Column) -> Column:
         area = values[0] + 1 + (values[0] >= 665).cast("int")

@@ -38,9 +38,8 @@ def score_texts(
     """
     if depth not in DEPTHS:
         raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]}")
-    texts = docs.select(
-        F.col(doc_id).alias("doc_id"), (~F.coalesce(training, F.lit(False))).alias("held_out"), F.col(text).alias("text")
-    )
+    held_out = ~F.coalesce(training, F.lit(False))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), held_out.alias("held_out"), F.col(text).alias("text"))
     split_grams, trains = partial(_grams, depth=depth), ~F.col("held_out")
     grams = materialize(count_terms(texts, "text", trains, split_grams, "bigint"))
     tree = materialize(weigh_grams(grams, depth))

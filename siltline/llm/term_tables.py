@@ -57,7 +57,8 @@ def count_terms(docs: DataFrame, text: str, training: Column, split: Splitter, t
     ship_library(docs.sparkSession)
 
     def added_up(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(parts).group_by("term", use_threads=False).aggregate([("uses", "sum"), ("count", "sum")])
+        by_term = pa.concat_tables(parts).group_by("term", use_threads=False)
+        sums = by_term.aggregate([("uses", "sum"), ("count", "sum")])
         return sums.select(["term", "uses_sum", "count_sum"]).rename_columns(parts[0].column_names).to_batches(1 << 16)
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cache
+from operator import mul
 
 import numpy as np
 import xxhash
@@ -36,7 +37,7 @@ def smallest_linked(prints: dict[int, int], radius: int) -> dict[int, int]:
 def top_k(queries: Iterable[tuple], candidates: Sequence[tuple], k: int) -> list[tuple]:
     rows = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), other) for other, vector in candidates if other != query_id]
+        scores = [(-sum(map(mul, query, vector)), other) for other, vector in candidates if other != query_id]
         rows += [(query_id, rank, other, -cost) for rank, (cost, other) in enumerate(sorted(scores)[:k], 1)]
     return sorted(rows)
 

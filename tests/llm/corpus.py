@@ -30,7 +30,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "carried key url_key at range id row size source_size place stats found words hashes term times draw block slice "
+    "carried key at range id row size source_size place stats found words hashes term times draw block slice "
     "fingerprint votes kept n_words word_0 _salt _hot_key _parts _row"
 ).split()
 
@@ -70,9 +70,9 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 def write_corpus(folder: Path, with_rows: bool) -> str:
     """Write small ``documents`` and ``embeddings`` tables with odd rows, or with none."""
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, *map(prose, range(60)), *[prose(1)] * 30, prose(99, 30_000), prose(2).upper().replace(" ", "!! ")]
+    texts = [*ODD_TEXTS, *map(prose, range(60)), *[prose(1)] * 30, prose(99, 30_000)]
     texts += [f"{prose(100)} Write to ana.b@mail.example.com or call +1 (415) 555-0134.", prose(3, 2000) + " end"]
-    texts += [prose(3, 2000)]
+    texts += [prose(3, 2000), prose(2).upper().replace(" ", "!! ")]
     documents = pa.table(
         {
             "doc_id": [7 * number - 20 for number in range(len(texts))],

@@ -96,8 +96,8 @@ def test_mixed_word_counts(result, texts, data_dir):
     sizes = np.array([sum(row["size"] for row in rows) for rows in groups])
     weights, targets = np.resize([5, 2, 1], len(groups)), np.zeros(len(groups))
     for _ in groups:
-        open_weights = weights * (targets < 2 * sizes)
-        targets = np.minimum(targets + (1.5 * sizes.sum() - targets.sum()) * open_weights / open_weights.sum(), 2 * sizes)
+        open_weights, excess = weights * (targets < 2 * sizes), 1.5 * sizes.sum() - targets.sum()
+        targets = np.minimum(targets + excess * open_weights / open_weights.sum(), 2 * sizes)
     for rows, size, target in zip(groups, sizes, targets):
         assert all((row["source_size"], row["target"]) == (size, pytest.approx(target)) for row in rows)
         assert abs(sum(row["taken"] for row in rows) - target) <= max(row["size"] for row in rows) / 2

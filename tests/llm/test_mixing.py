@@ -37,7 +37,7 @@ def test_a_tree_over_several_tasks_deals_every_draw_once(spark):
 def test_every_shard_holds_the_mix_in_shuffled_order_however_the_input_is_cut(spark, strained_spark):
     def mixed(session, partitions):
         docs = session.range(0, 6000, 1, partitions).selectExpr(
-            "id AS doc_id", "CASE id % 6 WHEN 0 THEN 'rare' WHEN 1 THEN NULL ELSE 'hot' END AS source", "id % 7 + 7 AS n"
+            "id AS doc_id", "decode(id % 6, 0, 'rare', 1, NULL, 'hot') AS source", "id % 7 + 7 AS n"
         )
         mixture = Mixture(docs, {"hot": 2, "rare": 3, None: 1}, "n", most_passes=3)
         return mixture.rows(shards=4).toPandas()
@@ -52,7 +52,8 @@ def test_every_shard_holds_the_mix_in_shuffled_order_however_the_input_is_cut(sp
 
 
 def test_odd_rows_are_taken_together_and_keep_their_columns(make):
-    rows = [(None, "a", 5), (1, "a", None), (2, "a", -4), (3, "a", 5), (3, "a", 5), (4, "empty", 0), (5, "unweighed", 9)]
+    rows = [(None, "a", 5), (1, "a", None), (2, "a", -4), (3, "a", 5), (3, "a", 5)]
+    rows += [(4, "empty", 0), (5, "unweighed", 9)]
     docs = with_clashing_columns(make("doc_id int, source string, n int", *rows))
     mixture = Mixture(docs, {"a": 1, "empty": 1}, "n", share=9, most_passes=2)
     assert mixture.targets == {"a": 30, "empty": 0, "unweighed": 0}

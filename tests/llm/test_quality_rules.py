@@ -28,7 +28,8 @@ def test_counts_of_a_small_text():
 def test_accuracies_are_recovered_without_any_label():
     generator, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
     truth = np.where(generator.random((100_000, 1)) < 0.8, 1, -1)
-    votes = np.where(generator.random((100_000, 5)) < accuracies, truth, -truth) * (generator.random((100_000, 5)) < 0.7)
+    votes = np.where(generator.random((100_000, 5)) < accuracies, truth, -truth)
+    votes *= generator.random(votes.shape) < 0.7
     model = LabelModel.from_counts(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracies == pytest.approx(accuracies, abs=0.01) and model.good_share == pytest.approx(0.8, abs=0.01)
 

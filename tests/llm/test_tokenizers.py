@@ -54,7 +54,7 @@ def test_one_very_long_word_is_encoded_whole(model, library):
 
 def test_any_ids_decode_as_by_the_library(model, library):
     draw = random.Random(3)
-    awkward = [0, 1, 2, *map(library.piece_to_id, ["▁", "▁▁", "▁a", "b", "<0x20>", "<0xE2>", "<0x96>", "<0x81>", "<0xFF>"])]
+    awkward = library.piece_to_id("<unk> <s> </s> ▁ ▁▁ ▁a b <0x20> <0xE2> <0x96> <0x81> <0xFF>".split())
     lists = [draw.choices(awkward, k=draw.randrange(7)) for _ in range(1500)]
     for batch in (lists, *([ids] for ids in lists)):
         assert model.decode(pa.array(batch, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in batch]
