@@ -62,7 +62,7 @@ def bumpy_ride(spark, odd_dir, monkeypatch):
                 feed.release(part)
             while True:
                 kills = len(killed_after)
-                with suppress(StreamingQueryException):
+                with suppress(StreamingQueryException, InterruptedError):
                     result = job(*(feed.stream() for feed in feeds))
                     break
                 assert len(killed_after) > kills, "the job failed on its own"

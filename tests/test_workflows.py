@@ -94,7 +94,7 @@ def test_the_workflow_lists_exactly_the_files_that_earlier_runs_left_unused(spar
         (tmp_path / "landing" / f"batch_{run}").mkdir(parents=True)
         (tmp_path / "landing" / f"batch_{run}" / "a.json").write_text(f'{{"event_id": "a", "event_time": {run}}}')
         report = Medallion(spark, root).run(landing.stream_lines(), at(f"2026-03-{day}"))
-    assert report.expired_files.isEmpty()
+    assert bag(report.expired_files.select("table_name", "retired_by_batch").distinct()) == [("current", 0)]
 
     expired = records(Medallion(spark, root).expired_files(at("2026-03-09T00:01")))
     assert {(file["table_name"], file["retired_by_batch"]) for file in expired} == {
