@@ -69,7 +69,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``radius`` bits. Texts without a word share the fingerprint 0. Every
     row is returned, repeated ones too. A null id links like any other, but names a group only if all its ids are null.
     """
-    return group_fingerprints(materialize(fingerprints(docs, doc_id, text, shingle_words)), radius)
+    return group_fingerprints(materialize(fingerprints(docs, doc_id, text, shingle_words)), radius).drop("root")
 
 
 def drop_near_duplicates(
@@ -81,9 +81,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each of the :func:`near_duplicate_groups`.
 
-    An id is kept once: of several rows under it, the one with the least text stays. Null counts as one such id.
+    Exactly one row of each group stays, also where ids are null or repeated: a tie goes to the least text.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, radius)
+    groups = group_fingerprints(materialize(fingerprints(docs, doc_id, text, shingle_words)), radius)
     by_id = groups.groupBy(F.struct("doc_id").alias("id")).agg(
         F.expr("bool_or(doc_id <=> component_id) AS leads"), F.expr("count(*) > 1 AS repeats")
     )
@@ -92,12 +92,20 @@ def drop_near_duplicates(
     kept = release(join_skewed(rows.drop("text"), unusual, ["id"], "left_anti"))
     if unusual.where("leads").isEmpty():
         return kept
-    repeated_leaders = join_skewed(rows, unusual.where("leads"), ["id"], "left_semi")
-    return kept.union(release(first_per_key(repeated_leaders, ["id"], ["text"])))
+
+    # Rows that share an id are told apart by taking their fingerprints again.
+    sharing = join_skewed(rows, unusual.where("leads"), ["id"], "left_semi").withColumn("row", F.struct("*"))
+    printed = fingerprints(sharing, "row", "text", shingle_words).select("doc_id.*", "fingerprint")
+    leaders = groups.where("doc_id <=> component_id").select(F.struct("doc_id").alias("id"), "fingerprint", "root")
+    contenders = join_skewed(materialize(printed), leaders.distinct(), ["id", "fingerprint"])
+    return kept.union(release(first_per_key(contenders, ["root"], ["text"])))
 
 
 def group_fingerprints(prints: DataFrame, radius: int = RADIUS, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``. The limit never changes the result."""
+    """Add ``component_id`` and ``root``, the group's least fingerprint, to stored rows of :func:`fingerprints`.
+
+    The limit on a bucket's size never changes the result.
+    """
     if not 0 <= radius <= 62:
         raise ValueError("the radius must be from 0 to 62")
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -105,8 +113,8 @@ def group_fingerprints(prints: DataFrame, radius: int = RADIUS, bucket_limit: in
     joined = classes.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(joined.withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = join_skewed(rooted, names, ["root"]).select("fingerprint", "component_id")
-    return join_skewed(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    named = join_skewed(rooted, names, ["root"]).drop("first_id")
+    return join_skewed(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id", "root")
 
 
 def _majority_bits(lists: pa.Array) -> pa.Array:

@@ -60,7 +60,7 @@ def prose(seed: int, length: int = 120) -> str:
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns with awkward names and types, which no operator may read or lose."""
     added = {name: F.lit(name) for name in [*CLASHING, "a.b `c`"] if name not in rows.columns}
-    return rows.withColumns({**added, "tags": F.create_map(F.lit("k"), F.lit(1))})
+    return rows.withColumns({**added, "tags": F.expr("map('a', 1, 'b', NULL)")})
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:

@@ -57,7 +57,8 @@ def test_chains_and_stars_are_named_by_their_smallest_member(make):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(make):
     long_text = prose(1, 3000)
-    stay = [(None, prose(5)), (1, long_text), (4, None), (7, prose(2)), (9, prose(3))]
+    stay = [(None, prose(5)), (1, long_text), (4, None), (7, prose(2)), (7, prose(3)), (None, prose(4))]
     go = [(2, long_text.upper()), (3, f"{long_text} more"), (5, ""), (6, " "), (7, prose(2)), (8, prose(2))]
+    go += [(None, prose(4)), (None, prose(3)), (7, long_text)]
     kept = drop_near_duplicates(with_clashing_columns(make(DOCUMENTS, *go, *stay)))
     assert_same_rows(kept, with_clashing_columns(make(DOCUMENTS, *stay)))
