@@ -34,7 +34,7 @@ from siltline.sources.datasets import load, stored_bytes
 from siltline.sources.records import from_records
 from siltline.sources.snapshot_table import Change, SnapshotTable
 from siltline.sources.workspace import scratch_path
-from siltline.streaming.drain import forget_last_commit
+from siltline.streaming.drain import allowing_planned_failure, failing_after
 from siltline.streaming.replay import Replay
 
 log = logging.getLogger(__name__)
@@ -80,11 +80,8 @@ def optimized_copy(events: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES
     return table.read().select(*FIELDS, "_updated_at", file_no.alias("file_no"))
 
 
-def ingest_and_compact(
-    lines: DataFrame, bronze: BatchTable, state: str, target_file_bytes: int = TARGET_FILE_BYTES
-) -> tuple[Footprint, Footprint]:
-    """One run of bronze's life cycle, with its progress under ``state``. Returns the files around the compaction."""
-    ingest_lines(lines, bronze, f"{state}/checkpoint", f"{state}/schema")
+def compact_bronze(bronze: BatchTable, target_file_bytes: int = TARGET_FILE_BYTES) -> tuple[Footprint, Footprint]:
+    """Compact the table that ingestion appends to, between two runs. Returns its live files before and after."""
     before = footprint(bronze)
     after = footprint(bronze) if compact_batches(bronze, target_file_bytes) else before
     log.info("compaction of %s: %s before, %s after", bronze.path, before, after)
@@ -139,12 +136,14 @@ def quakes_bronze_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed batch in a bronze table that was compacted after every run and then had its last batch replayed."""
     root, landing = scratch_path(spark, "quakes"), Replay(load(spark, data_dir, "quake_lines"), F.col("batch_no"))
     bronze, runs = BatchTable(spark, f"{root}/bronze"), []
-    for batch_no in landing.waiting():
+    state, batch_nos = (f"{root}/checkpoint", f"{root}/schema"), landing.waiting()
+    for batch_no in batch_nos:
         landing.release(batch_no)
-        before, after = ingest_and_compact(landing.stream(), bronze, root)
-        runs.append((batch_no, before.files, after.files))
-    forget_last_commit(spark, f"{root}/checkpoint")
-    ingest_lines(landing.stream(), bronze, f"{root}/checkpoint", f"{root}/schema")
+        # The last run fails once it has written, so that the next is handed the same batch after its compaction.
+        with allowing_planned_failure():
+            ingest_lines(landing.stream(), bronze, *state, wrap=failing_after if batch_no == batch_nos[-1] else None)
+        runs.append((batch_no, *(size.files for size in compact_bronze(bronze))))
+    ingest_lines(landing.stream(), bronze, *state)
 
     totals = {
         "row_count": F.count("*"),

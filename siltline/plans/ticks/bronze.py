@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from siltline.sources.json_text import objects
 from siltline.sources.responses import successful
 from siltline.sources.topics import FolderTopic, Topic
 from siltline.sources.workspace import scratch_path
-from siltline.streaming.drain import drain, drain_into
+from siltline.streaming.drain import allowing_planned_failure, drain, drain_into, failing_after
 from siltline.streaming.replay import Replay
 
 log = logging.getLogger(__name__)
@@ -33,10 +32,6 @@ TICKS_TABLE = "raw_ticks"
 QUOTE_FIELDS = {"c": "current_price", "h": "high_price", "l": "low_price", "o": "open_price", "pc": "previous_close"}
 
 
-class PlannedFailure(RuntimeError):
-    """Raised on purpose by the recovery drill."""
-
-
 def quote_messages(calls: DataFrame, missing_price: float = 0.0) -> DataFrame:
     """One JSON message per successful quote call, keyed by symbol.
 
@@ -82,16 +77,8 @@ def run_price_workflow(calls: DataFrame, topic: Topic, namespace: Namespace, tab
 def fail_after_writing(messages: DataFrame, namespace: Namespace, table: str = TICKS_TABLE) -> None:
     """A recovery drill: start :func:`ingest_ticks`, but fail between writing a batch and recording its progress."""
     bronze = namespace.batch_table(table)
-
-    def write_then_fail(batch: DataFrame, batch_id: int) -> None:
-        bronze.append(batch, batch_id)
-        raise PlannedFailure(f"stopping after batch {batch_id} was written")
-
-    try:
-        drain(bronze_ticks(messages), namespace.checkpoint_path(table), write_then_fail, [bronze])
-    except StreamingQueryException as error:
-        if PlannedFailure.__name__ not in str(error):
-            raise
+    with allowing_planned_failure():
+        drain(bronze_ticks(messages), namespace.checkpoint_path(table), failing_after(bronze.append), [bronze])
 
 
 def quotes_publish(spark: SparkSession, data_dir: str) -> DataFrame:

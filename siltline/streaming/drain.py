@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from siltline.sources.batch_table import BatchTable
@@ -16,6 +17,10 @@ from siltline.sources.workspace import passing_stages
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+class PlannedFailure(RuntimeError):
+    """The failure that a recovery drill causes on purpose."""
+
+
 def drain(
     stream: DataFrame, checkpoint: str, handle: BatchHandler, sinks: Iterable[BatchTable | SnapshotTable]
 ) -> StreamingQuery:
@@ -54,11 +59,24 @@ def drain_into(stream: DataFrame, checkpoint: str, table: BatchTable) -> Streami
     return drain(stream, checkpoint, table.append, [table])
 
 
-def forget_last_commit(spark: SparkSession, checkpoint: str) -> None:
-    """A recovery drill: hide the record that the last micro-batch ended, so that the next run is handed it again."""
-    commits = Location(spark, f"{checkpoint}/commits")
-    if numbers := [int(name) for name in commits.names() if name.isdigit()]:
-        (commits / str(max(numbers))).set_aside()
+def failing_after(handle: BatchHandler) -> BatchHandler:
+    """For a recovery drill: handle a batch, and then fail before its progress is recorded."""
+
+    def handle_then_fail(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        raise PlannedFailure(f"stopping after batch {batch_id} was written")
+
+    return handle_then_fail
+
+
+@contextmanager
+def allowing_planned_failure() -> Iterator[None]:
+    """Carry on after a stream was stopped by :func:`failing_after`, and after no other failure."""
+    try:
+        yield
+    except StreamingQueryException as error:
+        if PlannedFailure.__name__ not in str(error):
+            raise
 
 
 @contextmanager
