@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Sequence
 from datetime import datetime
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from siltline.sources.ddl import column_list, location_clause
+from siltline.sources.ddl import column_list, forget_table, location_clause
 from siltline.sources.filesystem import Location, is_complete, mark_complete, write_once
 from siltline.sources.records import from_records
 from siltline.sources.schema_log import SchemaLog, added_fields
@@ -89,14 +90,14 @@ class BatchTable:
         """Bring the catalog up to date with what earlier runs stored, which a new session may know nothing of."""
         if self.name is None or not (schema := self._schemas.latest()):
             return
-        folders = self.folders()
-        if not any(folder.is_merged for folder in folders):
+        folders, catalog = self.folders(), self.spark.catalog
+        if not catalog.tableExists(self.name) or catalog.getTable(self.name).description == _layout_of(folders):
             self._register(self.name, schema, folders)
             return
         # The name moves only once all partitions are declared, so it never shows a row twice or leaves one out.
         draft = re.sub(r"(`?)$", rf"_{uuid4().hex}\1", self.name, count=1)
         self._register(draft, schema, folders)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        forget_table(self.spark, self.name)
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -156,7 +157,7 @@ class BatchTable:
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(
                 f"CREATE TABLE {name} ({column_list(schema)}, {BATCH_ID} bigint) USING parquet "
-                f"PARTITIONED BY ({BATCH_ID}) {location_clause(self.spark, self.path)}"
+                f"PARTITIONED BY ({BATCH_ID}) {location_clause(self.spark, self.path)} COMMENT '{_layout_of(folders)}'"
             )
         elif added := added_fields(self.spark.table(name).schema, schema):
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_list(added)})")
@@ -168,6 +169,12 @@ class BatchTable:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
+def _layout_of(folders: Sequence[BatchFolder]) -> str:
+    """A label that changes with every merge, by which a catalog entry is known to be out of date."""
+    merged = " ".join(folder.name for folder in folders if folder.is_merged)
+    return f"layout {hashlib.sha256(merged.encode()).hexdigest()[:16]}"
+
+
 def _folders_in(parent: Location) -> list[BatchFolder]:
     """All folders of batches, complete or not, each before those that it covers."""
     found = [

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltline.functions.columns import quoted
 from siltline.sources.batch_table import BatchTable
-from siltline.sources.ddl import column_list, location_clause
+from siltline.sources.ddl import column_list, forget_table, location_clause
 from siltline.sources.schema_log import conformed
 from siltline.sources.snapshot_table import SnapshotTable
 from siltline.sources.workspace import scratch_path
@@ -70,6 +70,6 @@ class Namespace:
         if keeps_schema:
             self.spark.sql(f"ALTER TABLE {name} SET {location}")
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            forget_table(self.spark, name)
             self.spark.sql(f"CREATE TABLE {name} ({column_list(rows.schema)}) USING parquet {location}")
         return self.read(table)

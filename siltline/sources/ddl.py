@@ -20,3 +20,11 @@ def location_clause(spark: SparkSession, path: str) -> str:
 def column_list(fields: Iterable[StructField]) -> str:
     """Column definitions for a DDL statement."""
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a name out of the catalog, if it is there. A managed table is refused, since its files would go with it."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, and will not be replaced")
+        spark.sql(f"DROP TABLE {name}")

@@ -102,6 +102,15 @@ def test_overwriting_a_named_table_keeps_or_replaces_its_schema(spark, make, tmp
     assert replaced.columns == ["c"] and bag(replaced) == [(3,)]
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, make):
+    namespace = Namespace.scratch(spark, "test")
+    namespace.create_if_absent()
+    make("a int", (1,)).write.saveAsTable(namespace.table_name("theirs"))
+    with pytest.raises(ValueError, match="not an external table"):
+        namespace.overwrite("theirs", make("b int", (2,)), replace_schema=True)
+    assert bag(namespace.read("theirs")) == [(1,)]
+
+
 def test_named_tables_can_live_under_a_relative_path(spark, make, tmp_path):
     namespace = Namespace(spark, "relative", os.path.relpath(tmp_path))
     namespace.batch_table("appended").append(make("a int", (1,)), 0)
