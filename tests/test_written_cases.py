@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from siltline.operators.formats import JsonLines
+from siltline.operators.formats import JsonLines, read_all
 from siltline.plans import all_queries
 from siltline.plans.news.bronze import NewsBronze
 from siltline.sources.batch_table import BatchTable
@@ -16,6 +16,7 @@ from siltline.sources.catalog import Namespace
 from siltline.sources.datasets import SCHEMAS
 from siltline.sources.landing import LandingFolder
 from siltline.sources.records import as_schema
+from siltline.sources.workspace import materialize
 from siltline.streaming.ingest import ingest
 from tests.odd_tables import write_tables
 from tests.support import at, bag
@@ -77,6 +78,11 @@ def test_a_very_wide_header_crowds_out_no_chart_column(answer):
     assert bag(stored.select("track_id", "live_pct")) == [("t", "5")]
 
 
+def test_a_very_wide_line_gives_every_field_a_typed_column(make):
+    parsed = materialize(read_all(make("line_text string", (WIDE_ARTICLE,), ('{"later": 1}',)), JsonLines()))
+    assert bag(parsed.select("A1099", "later", "_rescued_data")) == [(None, 1, None), ("A1099", None, None)]
+
+
 def test_an_optional_limit_on_columns_fails_instead_of_dropping_any(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.json").write_text('{"a": 1, "b": 2}')
