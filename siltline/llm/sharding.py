@@ -47,7 +47,11 @@ def assign_shards(
         F.shiftrightunsigned(F.xxhash64(identity), 64 - _TIE_BITS).alias("tie"),
     )
     weight = F.greatest(as_column(size).cast("bigint"), F.lit(1))
-    cuts, ranges = _balanced_ranges(materialize(rows.select(position.alias("at"), weight.alias("size"))), shards, seed)
+    # Exact repeats are weighed as one, or they would be drawn no more often than any one of them.
+    weighed = rows.groupBy(position.alias("at")).agg(
+        F.count("*").alias("rows"), F.sum(weight).alias("size"), F.max(weight).alias("largest")
+    )
+    cuts, ranges = _balanced_ranges(materialize(weighed), shards, seed)
     shard_of, first_slot = _pack(ranges, len(cuts) + 1, shards)
 
     located = carry(rows, at=position).withColumn("range", _range_of(cuts))
@@ -81,9 +85,9 @@ def _balanced_ranges(weighed: DataFrame, shards: int, seed: int) -> tuple[list[C
 def _measure(weighed: DataFrame, cuts: list[Cut]) -> list[Row]:
     """One row for each range that is not empty, in order."""
     totals = weighed.groupBy(_range_of(cuts).alias("range")).agg(
-        F.expr("count(*) AS rows"),
+        F.expr("sum(rows) AS rows"),
         F.expr("sum(size) AS size"),
-        F.expr("max(size) AS largest"),
+        F.expr("max(largest) AS largest"),
         F.expr("min(at.key) = max(at.key) AS one_key"),
         F.expr("min(at.tie) = max(at.tie) AS one_tie"),
     )
@@ -97,7 +101,7 @@ def _splitters(weighed: DataFrame, cuts: list[Cut], overfull: list[Row], ideal:
     # A row is drawn in proportion to its size, and then stands for one step of size, or its own if that is more.
     step = ideal / SAMPLES_PER_RANGE
     drawn = weighed.where(uniform_from(seed, "at") * step < F.col("size")).withColumn("range", _range_of(cuts))
-    sample = drawn.where(is_overfull[F.col("range")]).groupBy("range", "at").agg(F.max("size").alias("size"))
+    sample = drawn.where(is_overfull[F.col("range")])
     weight = F.greatest("size", F.lit(step))
     reached = F.sum(weight).over(Window.partitionBy("range").orderBy("at"))
     # A range's first sample always counts, so that every attempt that draws a row makes progress.

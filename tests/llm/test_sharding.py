@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from siltline.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import with_clashing_columns
@@ -27,6 +28,14 @@ def test_shards_are_equal_ranges_and_only_an_overfull_key_is_divided(spark):
     assert shards_per_key[shards_per_key > 1].index.tolist() == [5000]
 
 
+def test_a_row_repeated_very_often_gets_a_shard_to_itself(spark):
+    rows = spark.range(300_000).selectExpr("if(id BETWEEN 100000 AND 199999, 100000, id) AS id")
+    assigned = assign_shards(rows, 3, "id", "id", F.lit(1))
+    assert bag(assigned.groupBy("shard").agg(F.min("id"), F.count("*"))) == [
+        (shard, shard * 100_000, 100_000) for shard in range(3)
+    ]
+
+
 def test_odd_rows_each_get_a_slot_and_are_written_in_order(make, tmp_path):
     rows = [(None, None, None), (1, 1, 40), (1, 1, 40), (2, 2, 0), (3, 3, 500), (4, 4, -2), (5, 5, 90)]
     docs = with_clashing_columns(make("doc_id int, k int, n int", *rows))
