@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from siltline.llm.columns import whole_text
 
-# A task works on about this much text at a time. Only a single longer text makes a slice larger.
-SLICE_BYTES = 4 << 20
+# A task works on about this much text at a time, with some fifty bytes of arrays for each byte of it. The larger size
+# is for work with a fixed cost per slice. Only a single longer text makes a slice larger.
+SLICE_BYTES = 1 << 20
+LARGE_SLICE_BYTES = 4 << 20
 _BYTES_PER_ROW = 64
 
 _shipped_to: set[str] = set()
@@ -42,6 +44,8 @@ def map_texts(
         for texts in batches:
             for rows in text_spans(texts, slice_bytes):
                 yield compute(texts[rows])
+                # Workers outlive their tasks, and Arrow would keep for good all the memory that it ever needed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, result_type)(whole_text(text))
 
@@ -55,7 +59,7 @@ def spans(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         first = end
 
 
-def text_spans(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def text_spans(texts: pa.Array, slice_bytes: int = LARGE_SLICE_BYTES) -> Iterator[slice]:
     return spans(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW, slice_bytes)
 
 

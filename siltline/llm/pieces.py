@@ -20,7 +20,6 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from siltline.functions.columns import as_column
 from siltline.llm.batches import (
-    SLICE_BYTES,
     binary_array,
     flat_bytes,
     flat_lists,
@@ -29,11 +28,13 @@ from siltline.llm.batches import (
     offsets_of,
     ship_library,
 )
-from siltline.llm.word_cache import WordCache, byte_pairs
+from siltline.llm.word_cache import WordCache
 
 # A word needs up to one round per symbol, so longer ones take the same merges from a heap instead.
 LONGEST_ROUND_WORD = 512
 
+# Merging a word again costs little, so a small cache will do.
+_CACHE_BYTES = 12 << 20
 _Piece = ModelProto.SentencePiece
 _SPACE_MARK = "▁"
 _NO_RANK = (1 << 31) - 1
@@ -67,7 +68,7 @@ def round_trip_pieces(text: Column | str, model: PieceModel) -> Column:
         ids = shared.value.encode(texts)
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
-    return map_texts(text, round_trip, "struct<ids: array<int>, decoded: string>", SLICE_BYTES // 2)
+    return map_texts(text, round_trip, "struct<ids: array<int>, decoded: string>")
 
 
 class PieceModel:
@@ -89,7 +90,7 @@ class PieceModel:
         self._character_ids = {ord(text): index for text, index in ids.items() if len(text) == 1}
         self._index_merges(ids, np.array([piece.score for piece in model.pieces]))
         self._index_spellings(ids, kinds == _Piece.UNKNOWN, model.trainer_spec.unk_surface)
-        self._cache = WordCache()
+        self._cache = WordCache(_CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of non-null texts."""
@@ -97,7 +98,8 @@ class PieceModel:
         if self._adds_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
         data, offsets = flat_bytes(texts)
-        return self._cache.encode(data, offsets, self._parts_words[byte_pairs(data)], self._encode_words)
+        with_previous = np.roll(data, 1).astype(np.uint16) << 8 | data
+        return self._cache.encode(data, offsets, self._parts_words[with_previous], self._encode_words)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The texts of lists of ids. Control ids spell nothing, and each byte that is not UTF-8 becomes U+FFFD."""

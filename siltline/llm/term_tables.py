@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltline.llm.batches import list_array, map_texts, run_sums, ship_library, text_spans
+from siltline.llm.batches import LARGE_SLICE_BYTES, list_array, map_texts, run_sums, ship_library, text_spans
 from siltline.llm.columns import carry, release, whole_text
 from siltline.operators.joins import join_skewed
 from siltline.sources.workspace import materialize
@@ -92,7 +92,8 @@ def sum_over_terms(
         parts = (_sum_listed(*split(texts), common) for split, common in zip(splitters, shared.value))
         return pa.StructArray.from_arrays(list(chain.from_iterable(parts)), list(fields))
 
-    found = map_texts(text, look_up, f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>")
+    declared = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    found = map_texts(text, look_up, f"struct<{declared}>", LARGE_SLICE_BYTES)
     rows = carry(docs, [name for name in docs.columns if name != text], found=found)
     partial = materialize(rows.select("*", "found.*", F.monotonically_increasing_id().alias("row")).drop("found"))
 

@@ -38,7 +38,6 @@ _SYMBOL = r"[#*$%&|<>]"
 _CLOSER = r"[)\"'”’»]"
 _PLAIN_WORD = rf"^[(\"'“‘„«¿¡]?[\pL\pM]+(['’-][\pL\pM]+)*{_CLOSER}?[.,;:!?]?{_CLOSER}?$"
 _SENTENCE_ENDS = list(".!?…\"”»。！？")
-_SLICE_BYTES = 2 << 20
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,7 +51,7 @@ def text_stats(text: Column | str) -> Column:
     ``n_dup_lines`` are those equal to an earlier one.
     """
     fields = ", ".join(f"{name}: bigint" for name in STAT_NAMES)
-    return map_texts(text, measure, f"struct<{fields}>", _SLICE_BYTES)
+    return map_texts(text, measure, f"struct<{fields}>")
 
 
 def measure(texts: pa.Array) -> pa.StructArray:
