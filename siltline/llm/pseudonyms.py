@@ -28,8 +28,9 @@ ROUNDS = 10
 class Format:
     """One way of writing one kind of value. Formats of the same ``kind`` give equal values equal pseudonyms.
 
-    ``pattern`` tests only classes of characters, so that it also finds every pseudonym. ``read`` turns a valid match
-    into an array of ``(value, radix)``, and ``write`` puts an array of new values into the match's layout.
+    ``pattern`` matches within a line and tests only classes of characters, so that it also finds every pseudonym.
+    ``read`` turns a valid match into an array of ``(value, radix)``, and ``write`` puts an array of new values into
+    the match's layout.
     """
 
     kind: str
@@ -237,12 +238,13 @@ def restore(docs: DataFrame, key: str, text: str = "text", formats: Sequence[For
 def personal_kinds(text: Column | str, formats: Sequence[Format] = FORMATS) -> Column:
     """The kind of each value that :func:`pseudonymize` replaces, in order; none for a null text."""
     text, kinds = as_column(text), F.lit([form.kind for form in formats])
-    found = F.transform(_parts(text, _any_of(formats)), lambda match: F.get(kinds, _format_number(match, formats)))
+    lines = F.array_join(F.filter(F.split(text, "\n"), _may_hold_values), "\n")
+    found = F.transform(_parts(lines, _any_of(formats)), lambda match: F.get(kinds, _format_number(match, formats)))
     return F.when(_may_hold_values(text), F.array_compact(found)).otherwise(F.array())
 
 
 def _may_hold_values(text: Column) -> Column:
-    """A quick test that spares most prose the search: every format has a digit or an at sign."""
+    """A quick test that spares most texts and lines the search: every format has a digit or an at sign."""
     return text.rlike(r"[0-9@]")
 
 
@@ -269,11 +271,16 @@ def _rewrite(text: Column, key: str, formats: Sequence[Format], direction: int)
         written = let(values, lambda new: by_format(lambda form: form.write(match, new)))
         return F.when(number.isNull(), match).otherwise(written)
 
-    pattern = _any_of(formats)
-    parts = F.transform(
-        _parts(text, pattern), lambda match: let(_format_number(match, formats), lambda n: replacement(match, n))
-    )
-    return F.when(_may_hold_values(text), _replace_parts(text, pattern, parts)).otherwise(text)
+    def replace_match(match: Column) -> Column:
+        return let(_format_number(match, formats), lambda number: replacement(match, number))
+
+    def rewrite_line(line: Column) -> Column:
+        pattern = _any_of(formats)
+        rewritten = _replace_parts(line, pattern, F.transform(_parts(line, pattern), replace_match))
+        return F.when(_may_hold_values(line), rewritten).otherwise(line)
+
+    lines = F.transform(F.split(text, "\n"), rewrite_line)
+    return F.when(_may_hold_values(text), F.array_join(lines, "\n")).otherwise(text)
 
 
 def _feistel(places: Column, secret: Column, direction: int) -> Column:
