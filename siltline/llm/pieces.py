@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -197,19 +199,27 @@ class PieceModel:
     def _merge_from_heap(self, symbols: list[int]) -> list[int]:
         """The result of :meth:`_merge_in_rounds` for one very long word, in n log n steps."""
         end = len(symbols)
-        before, after, heap = list(range(-1, end)), list(range(1, end + 1)), []
+        before, after, heap = array("q", range(-1, end)), array("q", range(1, end + 1)), []
+
+        @cache
+        def rank_and_result(key: int) -> tuple[int, int]:
+            pair = self._pairs.get_loc(key) if key in self._pairs else -1
+            return int(self._ranks[pair]), int(self._results[pair])
+
+        def merge_at(left: int) -> tuple[int, int]:
+            has_pair = left >= 0 and after[left] < end
+            return rank_and_result(symbols[left] << 32 | symbols[after[left]] if has_pair else -1)
 
         def offer(left: int) -> None:
-            if left >= 0 and after[left] < end and (key := symbols[left] << 32 | symbols[after[left]]) in self._pairs:
-                pair = self._pairs.get_loc(key)
-                heapq.heappush(heap, (int(self._ranks[pair]), left, key, int(self._results[pair])))
+            if (rank := merge_at(left)[0]) != _NO_RANK:
+                heapq.heappush(heap, rank << 32 | left)
 
         for position in range(end):
             offer(position)
         while heap:
-            _, left, key, result = heapq.heappop(heap)
-            right = after[left]
-            if right < end and symbols[left] << 32 | symbols[right] == key:
+            offered_rank, left = divmod(heapq.heappop(heap), 1 << 32)
+            (rank, result), right = merge_at(left), after[left]
+            if rank == offered_rank:
                 symbols[left], symbols[right] = result, _MERGED_AWAY
                 after[left], before[after[right]] = after[right], left
                 offer(before[left])
