@@ -88,35 +88,42 @@ def top_k_search(
 
 
 class SortedLists:
-    """Vectors, and for each dimension their rows in descending and in ascending order."""
+    """Vectors, and each dimension's list of them in descending and in ascending order.
+
+    The lists are read in rounds of doubling depth. For each round, a list is kept as the bit set of the rows read by
+    its end and the last value read, so that a query unites the sorted accesses of all its lists in one step.
+    """
 
     def __init__(self, vectors: np.ndarray):
-        self._vectors = vectors
+        self._vectors, self._rounds, self.rows_scored = vectors, [], 0
         ascending = np.argsort(vectors.T, axis=1)
-        self._lists = np.stack([ascending[:, ::-1], ascending])
-        self.rows_scored = 0
+        lists, dimensions = np.stack([ascending[:, ::-1], ascending]), np.arange(vectors.shape[1])
+        is_read, depth = np.zeros(lists.shape, bool), 0
+        while depth < len(vectors):
+            read = lists[:, :, depth : max(_FIRST_DEPTH, 2 * depth)]
+            np.put_along_axis(is_read, read, True, axis=2)
+            self._rounds.append((np.packbits(is_read, axis=2), vectors[read[:, :, -1], dimensions]))
+            depth += read.shape[2]
 
     def top_k(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best rows that are not ``excluded``, and their scores. Ties go to the earlier row."""
         dimensions = np.flatnonzero(query) if query.any() else np.zeros(1, int)
-        from_lowest = (query[dimensions] < 0).astype(int)
-        best, scores = np.zeros(0, int), np.zeros(0, self._vectors.dtype)
-        met, depth = excluded.copy(), 0
-        while not met.all():
-            reach = max(_FIRST_DEPTH, 2 * depth)
-            read, met_before = self._lists[from_lowest, dimensions, depth:reach], met.copy()
-            met[read] = True
-            new = np.flatnonzero(met != met_before)
+        own_lists = (query[dimensions] < 0).astype(int), dimensions
+        best, scores, unmet = np.zeros(0, int), np.zeros(0, self._vectors.dtype), np.packbits(~excluded)
+        for rows_read, last_values in self._rounds:
+            newly_met = np.bitwise_or.reduce(rows_read[own_lists]) & unmet
+            unmet ^= newly_met
+            new = np.flatnonzero(np.unpackbits(newly_met).view(bool))
             new_scores = _saturated(self._vectors.take(new, axis=0) @ query)
             self.rows_scored += len(new)
 
             contends = new_scores >= scores[-1] if len(best) == k else slice(None)
-            best, scores = np.append(best, new[contends]), np.append(scores, new_scores[contends])
+            best, scores = np.concatenate([best, new[contends]]), np.concatenate([scores, new_scores[contends]])
             order = np.lexsort((best, -scores))[:k]
-            best, scores, depth = best[order], scores[order], reach
+            best, scores = best[order], scores[order]
             # An equal bound is not enough: a row not yet met could tie with the k-th and come before it.
-            bound = _saturated(self._vectors[read[:, -1], dimensions][None] @ query[dimensions])[0]
-            if len(best) == k and bound < scores[-1]:
+            bound = _saturated(last_values[own_lists][None] @ query[dimensions])[0]
+            if not unmet.any() or (len(best) == k and bound < scores[-1]):
                 break
         return best, scores
 
