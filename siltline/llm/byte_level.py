@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 from itertools import chain
-from string import ascii_letters
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from siltline.llm.batches import flat_bytes, list_array, offsets_of, text_spans
-from siltline.llm.word_cache import WordCache, byte_pairs
+from siltline.llm.word_cache import WordCache
 
-# The first bytes, in UTF-8, of every character that may count as white space.
-_MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-# The library's result takes some hundred bytes per token, so it is given this much text at a time.
-_CALL_BYTES = 256 << 10
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+# The library's result takes some hundred bytes per token, so it is quickest on little text at a time.
+_CALL_BYTES = 16 << 10
 
 
 class LibraryTokenizer:
@@ -33,17 +34,9 @@ class LibraryTokenizer:
         definition = json.loads(self._definition)
         self._by_word = _is_plain_byte_level(definition)
         self._cache = WordCache()
-
-        letters = list(ascii_letters.encode())
-        ends_word, opens_word = np.zeros((2, 256, 256), bool)
-        ends_word[letters, :0x80] = True
-        ends_word[:, letters] = False
-        for added in definition["added_tokens"]:
-            spelling = list(added["content"].encode())
-            ends_word[spelling[:-1], spelling[1:]] = False
-        opens_word[ord(" ")] = True
-        opens_word[:, _MAY_START_SPACE] = False
-        self._ends_word, self._opens_word = ends_word.ravel(), opens_word.ravel()
+        # The characters that follow a letter within an added token, before which a text must not be cut.
+        added = " ".join(token["content"] for token in definition["added_tokens"]).encode()
+        self._inseparable = set(map(ord, re.findall(rb"[A-Za-z]([^A-Za-z ])", added)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of non-null texts."""
@@ -51,16 +44,33 @@ class LibraryTokenizer:
             parts = (self._ask(texts[rows].to_pylist(), False) for rows in text_spans(texts, _CALL_BYTES))
             return pa.array(list(chain.from_iterable(parts)), pa.list_(pa.int32()))
         data, offsets = flat_bytes(texts)
-        pairs = byte_pairs(data)
-        starts_word = self._ends_word[pairs]
-        starts_word[:-1] |= self._opens_word[pairs[1:]]
-        return self._cache.encode(data, offsets, starts_word, self._encode_words)
+        return self._cache.encode(data, offsets, self._word_starts(data), self._encode_words)
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        # Bytes wrap around, so one comparison tests a range.
+        is_letter = (data | 0x20) - ord("a") < 26
+        starts = ~is_letter & (data < 0x80) & np.roll(is_letter, 1)
+        for byte in self._inseparable:
+            starts &= data != byte
+        # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
+        is_visible = (data > ord(" ")) & (data != 0xC2) & (data - 0xE1 > 2)
+        return starts | (data == ord(" ")) & np.append(is_visible[1:], False)[: len(data)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Byte-level tokens spell their text exactly, so their lengths tell where each word's ids end."""
-        words = words.cast(pa.string())
-        ids = np.concatenate([self._ask([words[rows].to_pylist()], True)[0] for rows in text_spans(words, _CALL_BYTES)])
-        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))
+        is_simple = np.asarray(pc.match_substring_regex(words.cast(pa.string()), f"^ ?[{_LATIN_LETTERS}]+$"))
+        simple, others = (words.filter(chosen).cast(pa.string()) for chosen in (is_simple, ~is_simple))
+        asked = (self._ask([others[rows].to_pylist()], True)[0] for rows in text_spans(others, _CALL_BYTES))
+        ids = np.concatenate([self._ask_model(simple.to_pylist()), *asked])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(pa.concat_arrays([simple, others]))[1])
+        places = np.where(is_simple, is_simple.cumsum(), len(simple) + (~is_simple).cumsum()) - 1
+        return list_array(ids, ends).take(places)
+
+    def _ask_model(self, words: list[str]) -> np.ndarray:
+        """A run of letters is one piece, and skips the pre-tokenizer, which takes twice as long as the merges."""
+        pieces = "\n".join(words).translate(self._byte_level_spelling).splitlines()
+        tokens = chain.from_iterable(map(self._tokenizer.model.tokenize, pieces))
+        return np.fromiter(map(attrgetter("id"), tokens), np.int32)
 
     def _ask(self, inputs: list, as_words: bool) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized=as_words, add_special_tokens=False)
@@ -73,6 +83,11 @@ class LibraryTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _byte_level_spelling(self) -> dict[int, str]:
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(character): split(character)[0][0] for character in f" {_LATIN_LETTERS}"}
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         vocabulary = self._tokenizer.get_vocab()
@@ -85,7 +100,7 @@ class LibraryTokenizer:
 
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether the tokenizer splits by the usual byte-level pattern alone, and spells every byte of its input."""
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -94,8 +109,6 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(
-            " " in added["content"] or added["lstrip"] or added["rstrip"] or added["single_word"]
-            for added in definition["added_tokens"]
-        )
+        and not any(" " in token["content"] or token["content"].isalpha() for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )

@@ -66,10 +66,3 @@ class WordCache:
             self._words, self._ids = self._words.take(recent), self._ids.take(recent)
             self._idle_calls = self._idle_calls[recent]
         return found
-
-
-def byte_pairs(data: np.ndarray) -> np.ndarray:
-    """For each byte, 256 times the byte before it plus itself: an index into a flattened 256 by 256 table."""
-    pairs = data.astype(np.uint16)
-    pairs[1:] |= pairs[:-1] << 8
-    return pairs

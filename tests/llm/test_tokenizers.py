@@ -27,7 +27,8 @@ FRAGMENTS = [*"  \n\r\t▁aeinst'.,-=*1é日😀\xa0 ", "the", "ing", "'s", "'
 def jumbled_texts(count):
     draw = random.Random(1)
     jumbles = ("".join(draw.choices(FRAGMENTS, k=draw.randrange(40))) for _ in range(count))
-    return [*ODD_TEXTS[1:], *jumbles, *(unit * times for unit in (" ", "a", "-", "ab") for times in range(70))]
+    latin = " ".join(f"a{chr(point)}b" for point in range(0x300))
+    return [*ODD_TEXTS[1:], latin, *jumbles, *(unit * times for unit in (" ", "a", "-", "ab") for times in range(70))]
 
 
 @pytest.fixture(scope="module")
