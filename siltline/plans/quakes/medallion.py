@@ -98,8 +98,13 @@ class Medallion:
         self.ingest(lines)
         run_together(self.spark, lambda: self.quarantine_violations(clock), lambda: self.stage(clock))
         run_together(self.spark, lambda: self.update_current_state(clock), lambda: self.update_history(clock))
-        counts, _ = run_together(self.spark, self.row_counts, lambda: self.compact(clock))
-        report = RunReport(**counts, expired_files=self.expired_files(expire_as_of or clock))
+
+        def upkeep() -> DataFrame:
+            self.compact(clock)
+            return self.expired_files(expire_as_of or clock)
+
+        counts, expired = run_together(self.spark, self.row_counts, upkeep)
+        report = RunReport(**counts, expired_files=expired)
         log.info("seismic run at %s: %s", clock, report)
         return report
 
