@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltline.functions.columns import packed
 from siltline.llm.byte_level import LibraryTokenizer
 from siltline.llm.columns import word_count
 from siltline.llm.mixing import Mixture, weights_in_turn
@@ -111,11 +112,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, those of its source, the source's target, and the words that the mix takes of it."""
+    """Per document: its words, those of its source, the source's target, and the words that the mix takes of it.
+
+    Every row is returned once with its own words, also where its id is null or repeated, or recurs in another source.
+    """
     docs = load_table(spark, data_dir, "documents")
     mixture = training_mixture(materialize(docs.select("doc_id", "source", word_count("text").alias("size"))), "size")
-    passes = mixture.rows().groupBy("doc_id").agg((F.max("epoch") + 1).alias("passes"))
-    described = mixture.with_targets().join(passes, "doc_id", "left")
+    document = packed(["doc_id", "source"]).alias("document")
+    passes = mixture.rows().groupBy(document).agg((F.max("epoch") + 1).alias("passes"))
+    described = mixture.with_targets().select("*", document).join(passes, "document", "left")
     return described.selectExpr("doc_id", "size", "source_size", "target", "size * coalesce(passes, 0) AS taken")
 
 

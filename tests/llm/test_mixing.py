@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from siltline.llm.mixing import Mixture, capped_targets
+from siltline.llm.queries import mixed_word_counts
 from siltline.llm.splitting_tree import Node, deal_draws
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, records
@@ -59,3 +60,10 @@ def test_odd_rows_are_taken_together_and_keep_their_columns(make):
     assert mixture.targets == {"a": 30, "empty": 0, "unweighed": 0}
     taken = records(mixture.rows(labels=()))
     assert sorted(map(repr, taken)) == sorted(map(repr, records(docs.where("source = 'a'")) * 2))
+
+
+def test_words_taken_are_reported_for_null_and_shared_ids(spark, make, tmp_path):
+    rows = [(None, "a", "w " * 4), (1, "a", "w"), (1, "a", "w"), (1, None, "w " * 12)]
+    make("doc_id bigint, source string, text string", *rows).write.parquet(f"{tmp_path}/documents.parquet")
+    taken_twice, taken_once = [(None, 4, 6, 12.0, 8), *[(1, 1, 6, 12.0, 2)] * 2], [(1, 12, 12, 15.0, 12)]
+    assert bag(mixed_word_counts(spark, str(tmp_path))) == taken_twice + taken_once
