@@ -23,6 +23,9 @@ from siltline.llm.columns import let
 
 ROUNDS = 10
 
+_FIRST_DAY = date(1900, 1, 1)
+_DATE_FIELDS = {"yyyy": F.year, "MM": F.month, "dd": F.dayofmonth}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -171,29 +174,72 @@ def _ip_address() -> Format:
     return Format("ip", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), is_valid, read, write)
 
 
+def _read_day(match: Column, layout: str) -> Column:
+    parts = (F.substring(match, layout.index(name) + 1, len(name)) for name in _DATE_FIELDS)
+    return F.concat_ws("-", *parts).try_cast("date")
+
+
+def _write_day(match: Column, layout: str, day: Column) -> Column:
+    names = sorted(_DATE_FIELDS, key=layout.index)
+    parts = (F.lpad(_DATE_FIELDS[name](day).cast("string"), len(name), "0") for name in names)
+    return _replace_parts(match, r"\d+", F.array(*parts))
+
+
+def _date_pattern(layout: str) -> str:
+    shape = re.sub("[yMd]", r"\\d", re.escape(layout))
+    return rf"{_standing_alone(shape)}|(?<![\w.-]){shape}(?=T\d\d:)"
+
+
+def _two_places(number: Column, radices: tuple[int, int]) -> Column:
+    return F.array(_place(number % radices[0], radices[0]), _place(F.floor(number / radices[0]), radices[1]))
+
+
 def date_format(layout: str) -> Format:
     """Real days from 1900 to 2099 in a layout of ``yyyy``, ``MM`` and ``dd``. Use only one layout of each shape."""
-    first_day, radices = date(1900, 1, 1), (17, 4297)  # Their product is the 73,049 days of those years.
-    fields = {"yyyy": F.year, "MM": F.month, "dd": F.dayofmonth}
+    radices = 17, 4297  # Their product is the 73,049 days of those years.
 
     def day_number(match: Column) -> Column:
-        iso = F.concat_ws("-", *(F.substring(match, layout.index(name) + 1, len(name)) for name in fields))
-        return F.datediff(iso.try_cast("date"), F.lit(first_day))
+        return F.datediff(_read_day(match, layout), F.lit(_FIRST_DAY))
 
-    def read(match: Column) -> Column:
-        number = day_number(match)
-        return F.array(_place(number % radices[0], radices[0]), _place(F.floor(number / radices[0]), radices[1]))
+    def write(match: Column, values: Column) -> Column:
+        return _write_day(match, layout, F.date_add(F.lit(_FIRST_DAY), values[0] + values[1] * radices[0]))
+
+    def is_valid(match: Column) -> Column:
+        return day_number(match).between(0, radices[0] * radices[1] - 1)
+
+    return Format("date", _date_pattern(layout), is_valid, lambda m: _two_places(day_number(m), radices), write)
+
+
+def _day_first_date() -> Format:
+    """Dates as ``dd/MM/yyyy`` whose day is over 12, so that they cannot be read month first.
+
+    They are permuted among themselves, so a pseudonym is never mistaken for a month-first date. The price is that
+    they are not linked to the same day in another layout.
+    """
+    layout, skipped = "dd/MM/yyyy", 12
+    radices = 177, 250  # The 44,249 such days from 1900 to 2099, a prime number, and the next one.
+
+    def rank(day: Column) -> Column:
+        months = 12 * (F.year(day) - _FIRST_DAY.year) + F.month(day)
+        return F.when(F.dayofmonth(day) > skipped, F.datediff(day, F.lit(_FIRST_DAY)) - skipped * months)
+
+    def day_number(match: Column) -> Column:
+        return let(_read_day(match, layout), rank)
 
     def write(match: Column, values: Column) -> Column:
-        day = F.date_add(F.lit(first_day), values[0] + values[1] * radices[0])
-        parts = (F.lpad(fields[name](day).cast("string"), len(name), "0") for name in sorted(fields, key=layout.index))
-        return _replace_parts(match, r"\d+", F.array(*parts))
+        number = values[0] + values[1] * radices[0]
+        # The mean length of a month gives the number of months to within one.
+        guess = F.floor(number / (365.25 / 12 - skipped)).cast("int") + 1
+        near = F.array(*(F.date_add(F.lit(_FIRST_DAY), number + skipped * (guess + step)) for step in (-1, 0, 1)))
+        return let(F.filter(near, lambda day: rank(day) == number)[0], lambda day: _write_day(match, layout, day))
 
     def is_valid(match: Column) -> Column:
         return day_number(match).between(0, radices[0] * radices[1] - 1)
 
-    shape = re.sub("[yMd]", r"\\d", re.escape(layout))
-    return Format("date", rf"{_standing_alone(shape)}|(?<![\w.-]){shape}(?=T\d\d:)", is_valid, read, write)
+    def read(match: Column) -> Column:
+        return _two_places(day_number(match), radices)
+
+    return Format("day_first_date", _date_pattern(layout), is_valid, read, write)
 
 
 def _email() -> Format:
@@ -217,7 +263,7 @@ def _email() -> Format:
     return Format("email", pattern, lambda _: F.lit(True), lambda m: F.transform(_parts(m, permuted), place), write)
 
 
-DATE_FORMATS = tuple(map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")))
+DATE_FORMATS = (*map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")), _day_first_date())
 FORMATS = (_email(), _iban(), _card(), _social_security(), _ip_address(), *DATE_FORMATS, _phone())
 
 
@@ -249,7 +295,7 @@ def _may_hold_values(text: Column) -> Column:
 
 
 def _any_of(formats: Sequence[Format]) -> str:
-    return "|".join(form.pattern for form in formats)
+    return "|".join(dict.fromkeys(form.pattern for form in formats))
 
 
 def _format_number(match: Column, formats: Sequence[Format]) -> Column:

@@ -7,12 +7,13 @@ import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from siltline.llm.pseudonyms import personal_kinds, pseudonymize, restore
+from siltline.llm.pseudonyms import FORMATS, personal_kinds, pseudonymize, restore
 from siltline.sources.records import from_records
 from siltline.sources.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import plan_of, records
+from tests.support import bag, plan_of, records
 
 KEY = "a key for the tests"
 PERSONAL = {
@@ -22,12 +23,14 @@ PERSONAL = {
     "ssn": ["078-05-1120", "665-01-0001", "667-99-9999", "899-12-3456"],
     "ip": ["192.0.2.17", "10.255.99.100", "0.0.0.0"],
     "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1984/02/29", "1900-01-01", "2099-12-31"],
+    "day_first_date": ["29/02/1984", "13/01/1900", "31/12/2099"],
     "email": ["ana.b+tag@mail.example.com", "ANA.B+TAG@MAIL.EXAMPLE.COM", "é.17@x-y.example.org", "иван@example.net"],
 }
 HARMLESS = [
     *ODD_TEXTS,
     "version 4.0, 3.14159 and 1,204 in 1984",
     "2023-02-29 1899-12-31 13/13/2020 256.1.1.1 01.2.3.4 1.2.3.4.5 666-12-3456 123-00-4567",
+    "29/02/2023 31/04/2020 31/12/1899 14/01/2100",
     "1700000000000 x4111111111111111 DE00370400440532013000 a@b @example.com +1 23",
     "9" * 5000 + "@" + "a." * 5000,
 ]
@@ -102,6 +105,16 @@ def test_pseudonyms_are_as_valid_as_their_values(rows):
     assert not any(re.search("^(000|666|9)|-00-|0000$", text) for text in pseudonyms(rows, "ssn"))
 
 
+def test_every_day_first_date_has_its_own_number_and_is_written_back(spark):
+    (form,) = (form for form in FORMATS if form.kind == "day_first_date")
+    days = map(date.fromordinal, range(date(1900, 1, 1).toordinal(), date(2100, 1, 14).toordinal()))
+    texts = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    read = from_records(spark, zip(texts), "text string").withColumn("places", form.read(F.col("text")))
+    number = F.expr("places[0].value + places[0].radix * places[1].value").alias("number")
+    written = form.write(F.col("text"), F.col("places.value")).alias("written")
+    assert bag(materialize(read).select(number, written)) == list(enumerate(texts))
+
+
 def test_an_empty_key_is_refused(make):
     with pytest.raises(ValueError, match="key"):
         pseudonymize(make("text string"), "")
