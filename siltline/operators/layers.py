@@ -17,6 +17,7 @@ from siltline.operators.joins import join_skewed, split_affected
 from siltline.operators.layout import CLUSTERING, TARGET_FILE_BYTES, Footprint, write_clustered
 from siltline.sources.filesystem import Location
 from siltline.sources.records import from_records
+from siltline.sources.schema_log import conformed
 from siltline.sources.snapshot_table import Change, SnapshotTable
 
 FLATTEN_AT_SHARE = 0.5
@@ -53,6 +54,26 @@ class LayeredTable:
         self.create_if_absent(rows.schema, change.clock)
         self.layers.append(rows, change)
 
+    def flatten_with(self, rows: DataFrame, growth: float, change: Change) -> bool:
+        """Rewrite the table and these uncombined rows as one layer, if a layer of them would be flattened at once.
+
+        ``growth`` estimates the size of that layer, as a share of the table's. Returns whether the rows were stored.
+        """
+        if not growth or not self.has_layers():
+            return False
+        state, (first, *later) = self.layers.version(), self._layer_bytes()
+        size = int((first + sum(later)) * (1 + growth))
+        if size - first <= FLATTEN_AT_SHARE * first:
+            return False
+        stored = self._read(state.folders[:1])
+        incoming = self._read(state.folders[1:]).unionByName(conformed(rows, state.schema))
+        affected, _ = split_affected(stored, incoming, self._keys)
+        # Rows whose keys would be broadcast become a layer first, in which keys are distinct and the size is known.
+        if affected is not stored:
+            return False
+        self._rewrite(self.combine(affected.unionByName(incoming)), size, TARGET_FILE_BYTES, change)
+        return True
+
     def read(self, *columns: str) -> DataFrame:
         """The table's rows, or only such ``columns`` as ``combine`` can work with.
 
@@ -81,18 +102,23 @@ class LayeredTable:
         """Rewrite the table as one layer if the later ones have reached ``share`` of the first, or are very many."""
         if not self.has_layers():
             return False
-        folders = self.layers.version().folders
-        first, *later = (Location(self.spark, f"{self.path}/{folder}").total_bytes() for folder in folders)
+        first, *later = self._layer_bytes()
         never_clustered = self._cluster_by and CLUSTERING not in self.layers.properties
         if not (never_clustered or sum(later) > share * first or len(later) >= FLATTEN_AT_LAYERS):
             return False
-        change = Change("FLATTEN", clock, {"layers": len(folders), "target_file_bytes": target_file_bytes})
+        change = Change("FLATTEN", clock, {"layers": 1 + len(later), "target_file_bytes": target_file_bytes})
+        self._rewrite(self.read(), first + sum(later), target_file_bytes, change)
+        return True
+
+    def _rewrite(self, rows: DataFrame, size: int, target_file_bytes: int, change: Change) -> None:
         if self._cluster_by:
-            files = Footprint(bytes=first + sum(later)).files_needed(target_file_bytes)
-            write_clustered(self.layers, self.read(), self._cluster_by, files, change)
+            files = Footprint(bytes=size).files_needed(target_file_bytes)
+            write_clustered(self.layers, rows, self._cluster_by, files, change)
         else:
-            self.layers.overwrite(self.read(), change)
-        return True
+            self.layers.overwrite(rows, change)
+
+    def _layer_bytes(self) -> list[int]:
+        return [Location(self.spark, f"{self.path}/{folder}").total_bytes() for folder in self.layers.version().folders]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         schema, paths = self.layers.version().schema, [f"{self.path}/{folder}" for folder in folders]

@@ -82,7 +82,8 @@ class NewsMedallion:
             *_LANDED_AS,
         )
         self.silver.create_if_absent(landings.schema)
-        layer_batch(self.silver, landings, self.bronze.table.last_batch)
+        bronze = self.bronze.table
+        layer_batch(self.silver, landings, bronze.last_batch, bronze.growth_since(self.silver.last_batch))
 
     def _split_new_rows(self, after: int) -> tuple[DataFrame, DataFrame]:
         has_no_id = ~F.col(IS_CORRUPT) & column_for(self.bronze.schemas.latest(), "id").isNull()

@@ -23,10 +23,15 @@ def batch_change(batch_id: int) -> Change:
     return Change("STREAMING UPDATE", parameters={"batch_id": batch_id}, properties={LAST_BATCH: batch_id})
 
 
-def layer_batch(table: LayeredTable, rows: DataFrame, batch_id: int) -> None:
-    """Combine a batch's rows among themselves and add them as a layer, unless the table has had the batch."""
-    if batch_id > table.last_batch:
-        table.add(table.combine(rows), batch_change(batch_id))
+def layer_batch(table: LayeredTable, rows: DataFrame, batch_id: int, growth: float = 0.0) -> None:
+    """Combine a batch's rows among themselves and add them as a layer, unless the table has had the batch.
+
+    ``growth`` is the batch's size as a share of all earlier ones, if that is known. A batch so large that upkeep would
+    read its layer straight back is then combined with the stored rows in one write instead.
+    """
+    change = batch_change(batch_id)
+    if batch_id > table.last_batch and not table.flatten_with(rows, growth, change):
+        table.add(table.combine(rows), change)
 
 
 def fold_batch(
