nearest_embeddings: let queries read the sorted lists in groups

Symptom: The threshold search spent about 70% of its CPU in Python.
Evidence: In a profile of one tile, each query copied and scored the rows it met on its own; those copies and the per-query loop took three quarters of the time. Python used 584 of 845 CPU s a GB.
Fix: Up to 128 queries read the lists together, and one matrix product scores the rows they meet. Each query keeps its own bound and stops on its own, so the results are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 203 -> 162 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3412 -> 746 s, shuffle 5.83 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 252 -> 168 MB; with hot keys, at 0.6 GB of input CPU 192 -> 178 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,7 +3,8 @@
 Queries and candidates are dealt into blocks of a bounded size, and each task takes one block of either. It sorts the
 candidates once per dimension. A query reads all lists in step, each from the end that favours it, and scores every
 candidate that it meets. The values last read bound the score of any candidate not yet met, and the query stops when
-that bound falls below its k-th score. The blocks' winners are merged by a top-k that starts on the map side.
+that bound falls below its k-th score. Queries read in groups and share the candidates that they meet, so that one
+matrix product scores them. The blocks' winners are merged by a top-k that starts on the map side.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ CANDIDATES_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 1_024
 
 _FIRST_DEPTH = 4
+# A task holds the scores of at most so many queries for so many candidates at a time.
+_QUERIES_PER_GROUP = 128
+_ROWS_PER_STEP = 2_048
+_NO_ROW = -1
 _LONG = np.iinfo(np.int64)
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -69,10 +74,13 @@ def top_k_search(
         query_ids, ids = asking["id"].to_numpy(), offered["id"].to_numpy()
         vectors = _exact_matrix(pa.concat_arrays([*asking["v"].chunks, *offered["v"].chunks]))
         lists = SortedLists(vectors[len(query_ids) :])
-        found = [lists.top_k(query, k, (ids == own) & skip_own_id) for own, query in zip(query_ids, vectors)]
-        rows, scores = (np.concatenate(parts) for parts in zip(*found))
-        asked_by = np.repeat(query_ids, [len(best) for best, _ in found])
-        return pa.table([asked_by, ids[rows], scores.astype(np.int64)], schema=_MATCHES)
+        found = []
+        for group in np.array_split(np.arange(len(query_ids)), math.ceil(len(query_ids) / _QUERIES_PER_GROUP)):
+            rows, scores = lists.top_k(vectors[group], k, (ids == query_ids[group, None]) & skip_own_id)
+            filled = np.nonzero(rows != _NO_ROW)
+            matches = [query_ids[group][filled[0]], ids[rows[filled]], scores[filled].astype(np.int64)]
+            found.append(pa.table(matches, schema=_MATCHES))
+        return pa.concat_tables(found)
 
     asking, every_query_block = in_blocks(queries, "query_block", queries_per_block)
     offered, every_candidate_block = in_blocks(candidates, "candidate_block", candidates_per_block)
@@ -88,44 +96,75 @@ def top_k_search(
 
 
 class SortedLists:
-    """Vectors, and each dimension's list of them in descending and in ascending order.
-
-    The lists are read in rounds of doubling depth. For each round, a list is kept as the bit set of the rows read by
-    its end and the last value read, so that a query unites the sorted accesses of all its lists in one step.
-    """
+    """Vectors, and each dimension's sorted list of them, which is read from either end in rounds of doubling depth."""
 
     def __init__(self, vectors: np.ndarray):
-        self._vectors, self._rounds, self.rows_scored = vectors, [], 0
-        ascending = np.argsort(vectors.T, axis=1)
-        lists, dimensions = np.stack([ascending[:, ::-1], ascending]), np.arange(vectors.shape[1])
-        is_read, depth = np.zeros(lists.shape, bool), 0
-        while depth < len(vectors):
-            read = lists[:, :, depth : max(_FIRST_DEPTH, 2 * depth)]
-            np.put_along_axis(is_read, read, True, axis=2)
-            self._rounds.append((np.packbits(is_read, axis=2), vectors[read[:, :, -1], dimensions]))
-            depth += read.shape[2]
-
-    def top_k(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows that are not ``excluded``, and their scores. Ties go to the earlier row."""
-        dimensions = np.flatnonzero(query) if query.any() else np.zeros(1, int)
-        own_lists = (query[dimensions] < 0).astype(int), dimensions
-        best, scores, unmet = np.zeros(0, int), np.zeros(0, self._vectors.dtype), np.packbits(~excluded)
-        for rows_read, last_values in self._rounds:
-            newly_met = np.bitwise_or.reduce(rows_read[own_lists]) & unmet
-            unmet ^= newly_met
-            new = np.flatnonzero(np.unpackbits(newly_met).view(bool))
-            new_scores = _saturated(self._vectors.take(new, axis=0) @ query)
-            self.rows_scored += len(new)
-
-            contends = new_scores >= scores[-1] if len(best) == k else slice(None)
-            best, scores = np.concatenate([best, new[contends]]), np.concatenate([scores, new_scores[contends]])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            # An equal bound is not enough: a row not yet met could tie with the k-th and come before it.
-            bound = _saturated(last_values[own_lists][None] @ query[dimensions])[0]
-            if not unmet.any() or (len(best) == k and bound < scores[-1]):
-                break
-        return best, scores
+        self._vectors, self.rows_scored = vectors, 0
+        self._ascending = np.argsort(vectors.T, axis=1)
+        self._descending = self._ascending[:, ::-1]
+
+    def top_k(self, queries: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best rows that are not ``excluded``, and their scores, for one query or for each row of a matrix of them.
+
+        Ties go to the earlier row. A place for which too few rows are left holds the row -1.
+        """
+        shape, queries, excluded = queries.shape[:-1], np.atleast_2d(queries), np.atleast_2d(excluded)
+        leaders = _Leaders(excluded, min(k, len(self._vectors)), self._vectors.dtype)
+        active, dimensions = np.arange(len(queries)), np.arange(queries.shape[1])
+        is_met, depth = np.zeros(len(self._vectors), bool), 0
+        while len(active) and not is_met.all():
+            asking, end = queries[active], min(max(_FIRST_DEPTH, 2 * depth), len(is_met))
+            new = np.flatnonzero(self._rows_read(asking, slice(depth, end)) & ~is_met)
+            while len(new):
+                # Steps start small, so that most scores are already below the k-th and need no ranking.
+                rows, new = np.split(new, [min(k + np.count_nonzero(is_met), _ROWS_PER_STEP)])
+                leaders.offer(active, rows, _saturated(asking @ self._vectors[rows].T))
+                is_met[rows] = True
+                self.rows_scored += len(active) * len(rows)
+
+            highest = self._vectors[self._descending[:, end - 1], dimensions]
+            lowest = self._vectors[self._ascending[:, end - 1], dimensions]
+            bound = _saturated((asking * np.where(asking < 0, lowest, highest)).sum(axis=1))
+            # An equal bound is not enough to stop: a row not yet met could tie with the k-th and come before it.
+            active, depth = active[bound >= leaders.scores[active, -1]], end
+        return leaders.rows.reshape(*shape, -1), leaders.scores.reshape(*shape, -1)
+
+    def _rows_read(self, queries: np.ndarray, depths: slice) -> np.ndarray:
+        """Mark the rows at these depths of every list that a query favours. A query of zeros takes the first list."""
+        positive, negative = (queries > 0).any(axis=0), (queries < 0).any(axis=0)
+        positive[0] |= (queries == 0).all(axis=1).any()
+        is_read = np.zeros(len(self._vectors), bool)
+        is_read[self._descending[positive, depths]] = True
+        is_read[self._ascending[negative, depths]] = True
+        return is_read
+
+
+class _Leaders:
+    """Each query's ``k`` best ``rows`` so far that it does not exclude, and their ``scores``, best first."""
+
+    def __init__(self, excluded: np.ndarray, k: int, score_type: np.dtype):
+        self._excluded = excluded
+        self.rows = np.full((len(excluded), k), _NO_ROW)
+        self.scores = np.full(self.rows.shape, -np.inf, score_type)
+
+    def offer(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Rank new rows, given a matrix of the scores that some of the queries give them."""
+        last_row, last_score = self.rows[queries, -1:], self.scores[queries, -1:]
+        beats_last = (scores > last_score) | ((scores == last_score) & (rows < last_row))
+        asker, place = np.divmod(np.flatnonzero(beats_last), len(rows))
+        allowed = ~self._excluded[queries[asker], rows[place]]
+        asker, place = asker[allowed], place[allowed]
+
+        # Each query's entrants line up behind its leaders, and every line is then sorted on its own.
+        k, counts = self.rows.shape[1], np.bincount(asker, minlength=len(queries))
+        lined_rows = np.full((len(queries), k + counts.max()), _NO_ROW)
+        lined_scores = np.full(lined_rows.shape, -np.inf, scores.dtype)
+        lined_rows[:, :k], lined_scores[:, :k] = self.rows[queries], self.scores[queries]
+        is_taken = np.arange(counts.max()) < counts[:, None]
+        lined_rows[:, k:][is_taken], lined_scores[:, k:][is_taken] = rows[place], scores[asker, place]
+        best = np.lexsort((lined_rows, -lined_scores))[:, :k]
+        self.rows[queries] = np.take_along_axis(lined_rows, best, axis=1)
+        self.scores[queries] = np.take_along_axis(lined_scores, best, axis=1)
 
 
 def _exact_matrix(lists: pa.Array) -> np.ndarray:

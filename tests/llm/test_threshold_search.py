@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 
@@ -29,6 +30,46 @@ def test_ties_go_to_the_earlier_row_wherever_the_search_stops():
         assert SortedLists(vectors).top_k(query, 5, excluded)[0].tolist() == expected
 
 
+def test_each_query_of_a_group_gets_its_own_ranking():
+    generator = np.random.default_rng(3)
+    for _ in range(100):
+        vectors, queries = generator.integers(-2, 3, (200, 2)).astype(float), generator.integers(-1, 2, (4, 2))
+        excluded = generator.random((4, 200)) < 0.1
+        scores = np.where(excluded, -np.inf, queries @ vectors.T)
+        expected = np.argsort(-scores, kind="stable")[:, :5]
+        best, best_scores = SortedLists(vectors).top_k(queries, 5, excluded)
+        assert (best == expected).all() and (best_scores == np.take_along_axis(scores, expected, 1)).all()
+
+
+def test_a_group_stops_early_and_no_query_waits_for_one_that_must_read_on():
+    generator = np.random.default_rng(4)
+    vectors = generator.normal(0, 100, (20_000, 2)).round()
+    queries, lists = np.vstack([vectors[:99], np.zeros(2)]), SortedLists(vectors)
+    best, _ = lists.top_k(queries, 10, np.zeros((100, len(vectors)), bool))
+    assert (best == np.argsort(-queries @ vectors.T, kind="stable")[:, :10]).all()
+    assert lists.rows_scored < 99 * 2_000 + len(vectors)
+
+
+def test_many_queries_with_repeated_ids_copied_vectors_and_nulls(make):
+    draw = random.Random(5)
+    usable = [(no % 280, draw.choice([[], [2, -1], [draw.randint(-9, 9) for _ in range(3)]])) for no in range(300)]
+    rows = make(VECTORS, *usable, (None, [9]), (1, None), (2, [None, 9]))
+    by_id = defaultdict(list)
+    for query_id, _, vec_id, score in brute_force.top_k(usable, usable, 4):
+        by_id[query_id].append((-score, vec_id))
+    assert bag(top_k_search(rows, rows, 4, skip_own_id=True)) == [
+        (query_id, rank, vec_id, -cost)
+        for query_id, matches in by_id.items()
+        for rank, (cost, vec_id) in enumerate(sorted(matches)[:4], 1)
+    ]
+
+
+def test_a_query_that_excludes_most_or_all_candidates_gets_only_the_rest(make):
+    rows = make(VECTORS, (1, [2]), (1, [3]), (-1, [-1]))
+    assert bag(top_k_search(rows, rows.where("vec_id = 1"), 5, skip_own_id=True)) == [(-1, 1, 1, -2), (-1, 2, 1, -3)]
+    assert bag(top_k_search(rows.where("vec_id = 1"), rows, 5, skip_own_id=True)) == [(1, 1, -1, -2), (1, 2, -1, -3)]
+
+
 def test_blocks_give_the_brute_force_ranking_of_odd_vectors(make):
     draw = random.Random(2)
     usable = [(no, [draw.randint(-3, 3) for _ in range(draw.choice([0, 2, 4, 4, 4]))]) for no in range(120)]
