nearest_embeddings: count the vectors while they are stored

Symptom: The search read and decoded every stored query and candidate once more, only to choose the number of blocks.
Evidence: The two counts took 4 of 13 stages, 53,847 of 210,258 rows read and about a tenth of the JVM's CPU.
Fix: The rows are counted during the write that stores them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 203 -> 162 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3412 -> 746 s, shuffle 5.83 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 252 -> 168 MB; with hot keys, at 0.6 GB of input CPU 192 -> 178 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltline.functions.columns import scatter
@@ -62,8 +62,10 @@ def top_k_search(
 
     def in_blocks(rows: DataFrame, block: str, size: int) -> tuple[DataFrame, Column]:
         named = rows.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<bigint>").alias("v"))
-        stored = materialize(named).where("id IS NOT NULL AND size(array_compact(v)) = size(v) AND v IS NOT NULL")
-        blocks = max(1, math.ceil(stored.count() / size))
+        written, is_given = Observation(), F.isnotnull("id") & F.isnotnull("v")
+        stored = materialize(named.observe(written, F.count_if(is_given).alias("rows")))
+        stored = stored.where(is_given & F.expr("size(array_compact(v)) = size(v)"))
+        blocks = max(1, math.ceil(written.get["rows"] / size))
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
         return stored.withColumn(block, F.pmod(scatter(stored), blocks).cast("int")), every_block
 

@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import GroupedData
 
 from siltline.llm.threshold_search import SortedLists, quantize, top_k_search
 from tests.llm import brute_force
@@ -13,6 +15,19 @@ from tests.support import bag
 VECTORS = "vec_id bigint, vector array<bigint>"
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """The ``queries`` and ``candidates`` that the latest search sends to its tiles, every copy included."""
+    sides = {}
+
+    def cogroup(left, right, original=GroupedData.cogroup):
+        sides.update(queries=left._df, candidates=right._df)
+        return original(left, right)
+
+    monkeypatch.setattr(GroupedData, "cogroup", cogroup)
+    return sides
+
+
 def test_the_search_stops_long_before_the_lists_end():
     generator = np.random.default_rng(0)
     vectors, query = generator.normal(0, 100, (20_000, 3)).round(), np.array([3.0, 0.0, -2.0])
@@ -81,6 +96,24 @@ def test_blocks_give_the_brute_force_ranking_of_odd_vectors(make):
     assert bag(found) == brute_force.top_k((row for row in usable if row[0] % 10 == 0), usable, 7)
 
 
+def test_blocks_are_sized_by_the_two_jobs_that_store_the_vectors(spark, shipped):
+    rows = spark.range(100).selectExpr("id AS vec_id", "if(id < 30, array(id), NULL) AS vector")
+    spark.sparkContext.addJobTag("blocks")
+    try:
+        found = top_k_search(rows, rows, 1, candidates_per_block=10, queries_per_block=15)
+    finally:
+        spark.sparkContext.removeJobTag("blocks")
+    assert bag(found.where("query_id > 0").select("vec_id").distinct()) == [(29,)]
+    assert len(spark._jsc.sc().statusTracker().getJobIdsForTag("blocks")) == 2
+    assert (shipped["queries"].count(), shipped["candidates"].count()) == (3 * 30, 2 * 30)
+
+
+def test_no_usable_row_on_either_side(make):
+    rows, unusable = make(VECTORS, (1, [1])), make(VECTORS, (None, [1]), (2, None), (3, [None]))
+    for nothing in (unusable, rows.where("false"), rows.repartition(2).where("rand() < 0")):
+        assert top_k_search(nothing, rows, 5).isEmpty() and top_k_search(rows, nothing, 5).isEmpty()
+
+
 def test_few_or_no_candidates_and_scores_beyond_a_long(make):
     rows = make(VECTORS, (1, [2**62]), (2, [-(2**62)]))
     assert bag(top_k_search(rows.where("vec_id = 1"), rows, 5)) == [(1, 1, 1, 2**63 - 1), (1, 2, 2, -(2**63))]
