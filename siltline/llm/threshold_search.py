nearest_embeddings: send vectors in the narrowest integer type

Symptom: Every vector was copied to its tiles at eight bytes a component, however small its values were.
Evidence: Those copies were 33 of 50 MB shuffled, and the stages that write and read them took almost half of the JVM's CPU. They grow with queries times candidates.
Fix: The write that stores the vectors also finds their least and greatest component, and they travel in the narrowest integer type that holds both.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 203 -> 162 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3412 -> 746 s, shuffle 5.83 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 252 -> 168 MB; with hot keys, at 0.6 GB of input CPU 192 -> 178 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -30,6 +30,7 @@ _QUERIES_PER_GROUP = 128
 _ROWS_PER_STEP = 2_048
 _NO_ROW = -1
 _LONG = np.iinfo(np.int64)
+_INTEGER_TYPES = {"byte": np.iinfo(np.int8), "short": np.iinfo(np.int16), "int": np.iinfo(np.int32), "long": _LONG}
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -62,10 +63,8 @@ def top_k_search(
 
     def in_blocks(rows: DataFrame, block: str, size: int) -> tuple[DataFrame, Column]:
         named = rows.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<bigint>").alias("v"))
-        written, is_given = Observation(), F.isnotnull("id") & F.isnotnull("v")
-        stored = materialize(named.observe(written, F.count_if(is_given).alias("rows")))
-        stored = stored.where(is_given & F.expr("size(array_compact(v)) = size(v)"))
-        blocks = max(1, math.ceil(written.get["rows"] / size))
+        stored, count = _store_usable(named)
+        blocks = max(1, math.ceil(count / size))
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
         return stored.withColumn(block, F.pmod(scatter(stored), blocks).cast("int")), every_block
 
@@ -74,7 +73,8 @@ def top_k_search(
             return _MATCHES.empty_table()
         offered = offered.sort_by("id")
         query_ids, ids = asking["id"].to_numpy(), offered["id"].to_numpy()
-        vectors = _exact_matrix(pa.concat_arrays([*asking["v"].chunks, *offered["v"].chunks]))
+        both = pa.concat_tables([asking, offered], promote_options="permissive")
+        vectors = _exact_matrix(both["v"].combine_chunks())
         lists = SortedLists(vectors[len(query_ids) :])
         found = []
         for group in np.array_split(np.arange(len(query_ids)), math.ceil(len(query_ids) / _QUERIES_PER_GROUP)):
@@ -169,11 +169,25 @@ class _Leaders:
         self.scores[queries] = np.take_along_axis(lined_scores, best, axis=1)
 
 
+def _store_usable(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows of ``id`` and ``v``. Returns those without nulls, and a number that their count cannot exceed.
+
+    Vectors are copied to many tiles, so they come in the narrowest integer type that holds all their components.
+    """
+    written, is_given = Observation(), F.isnotnull("id") & F.isnotnull("v")
+    extremes = F.min(F.array_min("v")).alias("low"), F.max(F.array_max("v")).alias("high")
+    stored = materialize(rows.observe(written, F.count_if(is_given).alias("rows"), *extremes))
+    usable = stored.where(is_given & F.expr("size(array_compact(v)) = size(v)"))
+    count, low, high = (written.get[name] or 0 for name in ("rows", "low", "high"))
+    narrowest = next(name for name, limits in _INTEGER_TYPES.items() if limits.min <= low and high <= limits.max)
+    return usable.withColumn("v", F.col("v").cast(f"array<{narrowest}>")), count
+
+
 def _exact_matrix(lists: pa.Array) -> np.ndarray:
     """Vectors as zero-padded rows, in the narrowest type in which all their inner products are exact."""
     values, offsets = flat_lists(lists)
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lists), max(1, lengths.max())), np.int64)
+    matrix = np.zeros((len(lists), max(1, lengths.max())), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     greatest = np.square(matrix, dtype=float).sum(axis=1).max()
     return matrix.astype(np.float32 if greatest < 2**23 else np.float64 if greatest < 2**52 else object)

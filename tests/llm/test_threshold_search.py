@@ -108,6 +108,23 @@ def test_blocks_are_sized_by_the_two_jobs_that_store_the_vectors(spark, shipped)
     assert (shipped["queries"].count(), shipped["candidates"].count()) == (3 * 30, 2 * 30)
 
 
+@pytest.mark.parametrize(
+    "low, high, sent_as",
+    [
+        (-128, 127, "tinyint"),
+        (-129, 0, "smallint"),
+        (0, 128, "smallint"),
+        (-(2**31), 2**15, "int"),
+        (-1, 2**31, "bigint"),
+    ],
+)
+def test_vectors_travel_in_the_narrowest_type_that_holds_them(make, shipped, low, high, sent_as):
+    asking, offered = [(0, [-128, 127])], [(1, [low, high]), (2, [high, low]), (3, [])]
+    found = top_k_search(make(VECTORS, *asking), make(VECTORS, *offered, (4, [None, 1]), (5, None)), 5)
+    assert bag(found) == brute_force.top_k(asking, offered, 5)
+    assert [dict(side.dtypes)["v"] for side in shipped.values()] == ["array<tinyint>", f"array<{sent_as}>"]
+
+
 def test_no_usable_row_on_either_side(make):
     rows, unusable = make(VECTORS, (1, [1])), make(VECTORS, (None, [1]), (2, None), (3, [None]))
     for nothing in (unusable, rows.where("false"), rows.repartition(2).where("rand() < 0")):
