nearest_embeddings: search short vectors in smaller groups

Symptom: On vectors of a few dimensions, searching in groups needed more memory than searching query by query.
Evidence: The scores of 128 queries take the same room at any width, while the sorted lists shrink with it.
Fix: A group's size follows the number of dimensions, up to the same 128.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 203 -> 162 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3412 -> 746 s, shuffle 5.83 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 252 -> 168 MB; with hot keys, at 0.6 GB of input CPU 192 -> 178 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -77,7 +77,7 @@ def top_k_search(
         vectors = _exact_matrix(both["v"].combine_chunks())
         lists = SortedLists(vectors[len(query_ids) :])
         found = []
-        for group in np.array_split(np.arange(len(query_ids)), math.ceil(len(query_ids) / _QUERIES_PER_GROUP)):
+        for group in np.array_split(np.arange(len(query_ids)), math.ceil(len(query_ids) / lists.group_size)):
             rows, scores = lists.top_k(vectors[group], k, (ids == query_ids[group, None]) & skip_own_id)
             filled = np.nonzero(rows != _NO_ROW)
             matches = [query_ids[group][filled[0]], ids[rows[filled]], scores[filled].astype(np.int64)]
@@ -104,6 +104,8 @@ class SortedLists:
         self._vectors, self.rows_scored = vectors, 0
         self._ascending = np.argsort(vectors.T, axis=1)
         self._descending = self._ascending[:, ::-1]
+        # Short vectors take smaller groups of queries, whose scores would otherwise need more memory than the lists.
+        self.group_size = min(_QUERIES_PER_GROUP, 8 + 2 * vectors.shape[1])
 
     def top_k(self, queries: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best rows that are not ``excluded``, and their scores, for one query or for each row of a matrix of them.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -65,6 +66,18 @@ def test_a_group_stops_early_and_no_query_waits_for_one_that_must_read_on():
     assert lists.rows_scored < 99 * 2_000 + len(vectors)
 
 
+@pytest.mark.parametrize("dimensions", [3, 8, 64])
+def test_a_group_needs_memory_in_proportion_to_the_vectors(dimensions):
+    vectors = np.random.default_rng(6).normal(0, 100, (16_384, dimensions)).round()
+    lists = SortedLists(vectors)
+    tracemalloc.start()
+    try:
+        lists.top_k(vectors[: lists.group_size], 20, np.eye(lists.group_size, len(vectors), dtype=bool))
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * vectors.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_many_queries_with_repeated_ids_copied_vectors_and_nulls(make):
     draw = random.Random(5)
     usable = [(no % 280, draw.choice([[], [2, -1], [draw.randint(-9, 9) for _ in range(3)]])) for no in range(300)]
